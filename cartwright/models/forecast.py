@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import or_zero
 from cartwright.functions.times import month_number, month_number_of
+from cartwright.jobs import job
 from cartwright.plans.shop.model import load_held_products
 from cartwright.sources.feeds import CARTS
 from cartwright.sources.scratch import materialize
@@ -17,6 +18,7 @@ DECAYS = (0.65, 0.35, 0.5, 0.8)
 BACKTEST_MONTHS = 3
 
 
+@job
 def product_abandonment_forecast(
     spark: SparkSession, data_dir: str, month: date = TARGET_MONTH
 ) -> DataFrame:

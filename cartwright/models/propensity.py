@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import or_zero
+from cartwright.jobs import job
 from cartwright.operators.cleaning import with_known
 from cartwright.operators.joins import lookup
 from cartwright.plans.shop.model import is_zero_priced
@@ -22,6 +23,7 @@ HASHED_FEATURES = 2**12
 REGULARIZATION = 0.005
 
 
+@job
 def checkout_propensity_model(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:

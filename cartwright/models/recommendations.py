@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwright.jobs import job
 from cartwright.operators.joins import lookup
 from cartwright.operators.ranking import top_per_group
 from cartwright.operators.running import OrderedBlocks, running_count
@@ -19,6 +20,7 @@ SHRINKAGE = 20
 POPULARITY_WEIGHT = 0.001
 
 
+@job
 def remarketing_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, n: int = 10
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.jobs import job
 from cartwright.plans.shop.model import load_member_carts
 from cartwright.sources.scratch import materialize
 
@@ -13,6 +14,7 @@ SEED = 7
 CENTRE_TOLERANCE = 0.005
 
 
+@job
 def shopper_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Cluster identified shoppers by k-means on standardized log carts, log value and idle days.
 
@@ -34,7 +36,7 @@ def shopper_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> D
         F.max("last_day"), F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))
     ).first()
     described = shoppers.withColumn("idle_days", F.lit(latest_day) - F.col("last_day"))
-    if latest_day is None:
+    if not any(spreads):
         return described.drop("last_day").withColumn("segment", F.lit(0))
 
     scaled = ((axis - mean) / (spread or 1.0) for axis, mean, spread in zip(axes, means, spreads))

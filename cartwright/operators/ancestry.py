@@ -23,19 +23,25 @@ def ancestry_lines(
     an unknown id if orphaned, and a node of the line if cyclic. `attributes` maps the names of
     further arrays, parallel to `line`, to columns of `nodes`.
 
-    Each pass appends to every unfinished line the line of the node beyond it, so a depth of d
-    takes about log2(d) passes. Finished lines are not written again.
+    Only parents take part in the search, and everyone else joins their parent's line at the end.
+    Work and space grow with the sum of all depths, as any list of all ancestors does.
     """
     arrays = {"line": key, **(attributes or {})}
-    unfinished = nodes.select(
+    alone = nodes.select(
         F.col(key).alias("node"),
         *(F.array(column).alias(name) for name, column in arrays.items()),
         F.col(parent).alias("beyond"),
         F.when(F.isnull(parent), ROOTED).alias("status"),
     )
-    lines, finished = unfinished, []
+    parents = alone.join(nodes.select(F.col(parent).alias("node")).distinct(), "node", "left_semi")
+    return _extend(alone, _complete(parents, list(arrays)), list(arrays))
+
+
+def _complete(lines: DataFrame, arrays: list[str]) -> DataFrame:
+    """Double all unfinished lines until none is left, which takes log2(depth) passes."""
+    unfinished, finished = lines, []
     while True:
-        extended = materialize(_extend(unfinished, lines, list(arrays)), "ancestry")
+        extended = materialize(_extend(unfinished, lines, arrays), "ancestry")
         lines = reduce(DataFrame.unionByName, finished, extended)
         unfinished = extended.where(F.isnull("status"))
         if unfinished.isEmpty():
@@ -44,6 +50,7 @@ def ancestry_lines(
 
 
 def _extend(unfinished: DataFrame, lines: DataFrame, arrays: list[str]) -> DataFrame:
+    """Append to each unfinished line the line of the node beyond it."""
     upper = lines.select(
         F.col("node").alias("beyond"), F.struct(*arrays, "beyond", "status").alias("upper")
     )
@@ -65,6 +72,6 @@ def _extend(unfinished: DataFrame, lines: DataFrame, arrays: list[str]) -> DataF
     return joined.withColumn("status", status).select(
         "node",
         *(F.slice(name, 1, F.size(distinct)).alias(name) for name in arrays),
-        "beyond",
+        F.coalesce(F.get("line", F.size(distinct)), "beyond").alias("beyond"),
         "status",
     )

@@ -15,9 +15,12 @@ from pyspark.sql.types import ArrayType
 
 from cartwright.functions.numbers import add_known
 
-MIN_CUTS = 256
+MIN_CUTS = 100
 CUTS_PER_PARTITION = 4
+SAMPLES_PER_CUT = 20
 _BLOCK = "_block"
+_IS_CUT = "_is_cut"
+_POSITION = "_position"
 
 
 class Carry(NamedTuple):
@@ -64,34 +67,28 @@ class OrderedBlocks:
     blocked: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
-    in_cut_group: Column
 
     @classmethod
     def cut(cls, df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
-        """Cut at a few random rows per shuffle partition, so that groups are cut by their size.
+        """Make a few evenly spaced cuts per shuffle partition, so groups are cut by their size.
 
         `order` ascends with nulls first and must be unique within a group. Without keys the
         table is one group. `df` is read several times: materialize it if it is costly.
         """
-        group = F.xxhash64(F.lit(0), *keys)
-        position = F.struct(group.alias("group"), F.struct(*order).alias("order"))
-        positions = df.select(position.alias("position"))
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = max(MIN_CUTS, CUTS_PER_PARTITION * partitions)
-        drawn = (
-            positions.sample(wanted / max(df.count(), wanted), seed=0)
-            .agg(
-                F.to_json(F.collect_list("position")).alias("cuts"),
-                F.count("*").alias("size"),
-                F.collect_set("position.group").alias("groups"),
-            )
-            .first()
+        position = F.struct(F.xxhash64(F.lit(0), *keys).alias("group"), F.struct(*order))
+        placed = df.withColumn(_POSITION, position)
+        cuts = _draw_cuts(placed.select(_POSITION))
+        groups = ", ".join(map(str, cuts.groups)) or "NULL"
+        blocked = placed.withColumns(
+            {_IS_CUT: F.expr(f"{_POSITION}.group IN ({groups})"), _BLOCK: F.lit(0)}
         )
-        cuts = F.sort_array(F.from_json(F.lit(drawn.cuts), ArrayType(positions.schema[0].dataType)))
-        in_cut_group = group.isin(drawn.groups)
-        block = F.when(in_cut_group, _count_below(cuts, drawn.size, F.col("_position")))
-        blocked = df.withColumn("_position", position).withColumn(_BLOCK, block.otherwise(0))
-        return cls(blocked.drop("_position"), keys, order, in_cut_group)
+        # A row's block is the number of cuts before it. The binary search for it is spelled out
+        # step by step, because a higher-order function would run interpreted.
+        for bit in reversed(range(cuts.size.bit_length())):
+            further = F.col(_BLOCK) + (1 << bit)
+            is_past = F.col(_IS_CUT) & (F.get(cuts.positions, further - 1) < F.col(_POSITION))
+            blocked = blocked.withColumn(_BLOCK, F.when(is_past, further).otherwise(F.col(_BLOCK)))
+        return cls(blocked.drop(_POSITION), keys, order)
 
     @property
     def window(self) -> WindowSpec:
@@ -110,7 +107,7 @@ class OrderedBlocks:
         blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK)
         renamed = {name: f"_of_{name}" for name in (*self.keys, _BLOCK)}
         received = (
-            self.blocked.where(self.in_cut_group)
+            self.blocked.where(_IS_CUT)
             .groupBy(*renamed)
             .agg(*(carry.summary.alias(name) for name, carry in carries.items()))
             .withColumns({name: carry.fold(F.col(name), blocks) for name, carry in carries.items()})
@@ -133,15 +130,25 @@ class OrderedBlocks:
 
     def rows(self) -> DataFrame:
         """The input rows with the columns added since."""
-        return self.blocked.drop(_BLOCK)
+        return self.blocked.drop(_BLOCK, _IS_CUT)
 
 
-def _count_below(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are below `value`, by binary search."""
-    strides = F.lit([1 << bit for bit in range(size.bit_length(), -1, -1)])
+class _Cuts(NamedTuple):
+    positions: Column
+    size: int
+    groups: list[int]
 
-    def advance(passed: Column, stride: Column) -> Column:
-        probe = F.get(ascending, passed + stride - 1)
-        return F.when(probe < value, passed + stride).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance)
+def _draw_cuts(positions: DataFrame) -> _Cuts:
+    """Sample positions once and freeze them in a sorted literal, so that all tasks agree on them.
+
+    They travel as JSON, which keeps their types and lets no time zone touch them.
+    """
+    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = SAMPLES_PER_CUT * max(MIN_CUTS, CUTS_PER_PARTITION * partitions)
+    sample = positions.sample(wanted / max(positions.count(), wanted), seed=0)
+    in_order = F.sort_array(F.collect_list(_POSITION))
+    cuts = F.filter(in_order, lambda _, at: at % SAMPLES_PER_CUT == 0)
+    text, groups = sample.agg(F.to_json(cuts), cuts["group"]).first()
+    literal = F.from_json(F.lit(text), ArrayType(positions.schema[_POSITION].dataType))
+    return _Cuts(F.sort_array(literal), len(groups), sorted(set(groups)))

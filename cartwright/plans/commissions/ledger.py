@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import cents, or_zero
 from cartwright.functions.times import month_number, month_text
+from cartwright.jobs import job
 from cartwright.operators.running import OrderedBlocks, running_count, running_sum
 from cartwright.sources.feeds import PAYMENTS
 
@@ -24,11 +25,13 @@ def ledger(payments: DataFrame) -> DataFrame:
     )
 
 
+@job
 def seller_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every payment its place in the seller's ledger and the total so far."""
     return ledger(load_payments(spark, data_dir).drop("buyer"))
 
 
+@job
 def seller_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts, refunds and balance per seller and month. Undated payments form a first, null month."""
     amount = F.col("amount")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import cents, or_zero
+from cartwright.jobs import job
 from cartwright.operators.cleaning import with_known
 from cartwright.operators.ranking import top_per_group
 from cartwright.plans.commissions.ledger import ledger, load_payments
@@ -53,6 +54,7 @@ def transfers_needed(threshold: Decimal = THRESHOLD, n: int = MAX_PAYMENTS) -> C
     return F.coalesce(*(F.when(sum_of_largest(k) >= threshold, k) for k in range(1, n + 1)))
 
 
+@job
 def sellers_running_threshold(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
@@ -66,11 +68,13 @@ def sellers_running_threshold(
     return lake.publish(sellers, GOLD, "commissioned_sellers").orderBy("seller")
 
 
+@job
 def sellers_min_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sellers who reach 1024 with at most three payments, and the fewest that do it."""
     return fewest_transfers(load_payments(spark, data_dir))
 
 
+@job
 def seller_threshold_crossing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment with which each seller first reached 1024, and whether refunds later undid it."""
     reached = F.col("running_total") >= THRESHOLD
@@ -89,6 +93,7 @@ def seller_threshold_crossing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def commission_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every seller, which of the two rules grants the commission."""
     payments = load_payments(spark, data_dir)

@@ -5,11 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.jobs import job
 from cartwright.sources.feeds import EMPLOYEES, MATCHES
 from cartwright.sources.lakehouse import LANDING, Lakehouse
 from cartwright.sources.tables import table_detail
 
 
+@job
 def stored_table_detail(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store the raw matches as an external and the employees as a managed table, and describe both."""
     lake = lake or Lakehouse.scratch(spark)

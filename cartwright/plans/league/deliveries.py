@@ -3,23 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.jobs import job
 from cartwright.operators.joins import lookup
 from cartwright.sources.feeds import MATCHES, TEAMS, delivery_numbers
 from cartwright.sources.lakehouse import SILVER, Lakehouse
-from cartwright.sources.tables import insert_new_keys, register_table
+from cartwright.sources.tables import insert_new_keys
 
 
+@job
 def insert_new_matches(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Load the deliveries in order into a stored table, adding only match ids that it lacks."""
     lake = lake or Lakehouse.scratch(spark)
     raw = MATCHES.read(spark, data_dir)
-    table = lake.table_name(SILVER, "delivered_matches")
-    register_table(spark, table, raw.schema, lake.path(SILVER, "delivered_matches"))
+    table = lake.register(SILVER, "delivered_matches", raw.schema)
     for number in delivery_numbers(raw):
         insert_new_keys(raw.where(F.col("batch_no") == number), table, MATCHES.key)
     return spark.table(table)
 
 
+@job
 def match_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per match and fault: conflicting rows, a self-match, an unknown team, negative goals."""
     raw = MATCHES.read(spark, data_dir)

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.jobs import job
 from cartwright.operators.joins import lookup
 from cartwright.plans.league.scoring import load_contested_matches, team_games
 from cartwright.sources.scratch import materialize
@@ -13,6 +14,7 @@ OPPONENT_WEIGHT = 0.5
 STEPS_PER_CHECK = 6
 
 
+@job
 def team_strength_ratings(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
     """Rate each team as its points per match plus half the mean rating of the opponents it met.
 

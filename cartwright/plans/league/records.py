@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import or_zero
+from cartwright.jobs import job
 from cartwright.operators.running import Carry, OrderedBlocks, running_count, running_max, running_sum
 from cartwright.plans.league.scoring import STANDARD_SCORING, load_contested_matches, team_games
 from cartwright.sources.scratch import materialize
@@ -11,6 +12,7 @@ from cartwright.sources.scratch import materialize
 FORM_LENGTH = 5
 
 
+@job
 def league_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record between every two teams that have met, whoever was at home."""
     return (
@@ -29,6 +31,7 @@ def league_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def team_points_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's points so far, last five results and unbeaten run after each of its matches."""
     scored, conceded = F.col("scored"), F.col("conceded")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.jobs import job
 from cartwright.sources.feeds import MATCHES
 
 
@@ -55,6 +56,7 @@ def load_contested_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return MATCHES.load(spark, data_dir).where(F.col("home_id") != F.col("away_id"))
 
 
+@job
 def match_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score both sides of every match: three points for a win and one for a draw."""
     return score_matches(MATCHES.load(spark, data_dir).drop("batch_no"))

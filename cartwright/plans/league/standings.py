@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwright.functions.numbers import or_zero
+from cartwright.jobs import job
 from cartwright.operators.running import OrderedBlocks, running_count
 from cartwright.plans.league.scoring import STANDARD_SCORING, Scoring, team_games
 from cartwright.sources.feeds import MATCHES, TEAMS, refuse_nulls
@@ -28,6 +29,7 @@ def standings(
     )
 
 
+@job
 def league_standings(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Load teams and matches into tables, and publish the league table, best team first."""
     lake = lake or Lakehouse.scratch(spark)
@@ -35,12 +37,13 @@ def league_standings(spark: SparkSession, data_dir: str, lake: Lakehouse | None
     counted = MATCHES.clean(refuse_nulls(MATCHES.read(spark, data_dir)))
     matches = lake.save_external(counted, SILVER, "matches")
 
-    table = lake.table_name(GOLD, "league_standings")
-    replace_table(spark, table, StructType.fromDDL(STANDINGS_SCHEMA), lake.path(GOLD, "league_standings"))
+    table, folder = lake.table_name(GOLD, "league_standings"), lake.path(GOLD, "league_standings")
+    replace_table(spark, table, StructType.fromDDL(STANDINGS_SCHEMA), folder, lake.fmt)
     standings(teams, matches).write.insertInto(table, overwrite=True)
     return spark.table(table).orderBy(F.desc("points"), "team_id")
 
 
+@job
 def league_full_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, results, goals and points of every listed team that has played."""
     scored, conceded = F.col("scored"), F.col("conceded")

@@ -5,6 +5,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.jobs import job
 from cartwright.operators.joins import lookup
 from cartwright.plans.org.structure import reporting_lines
 from cartwright.sources.feeds import EMPLOYEES
@@ -47,11 +48,13 @@ def with_boss_name(employees: DataFrame) -> DataFrame:
     return named.select("employee_id", "employee_name", "boss_name")
 
 
+@job
 def direct_boss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every employee's immediate boss."""
     return with_boss_name(EMPLOYEES.read(spark, data_dir))
 
 
+@job
 def qualifying_boss(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The org-chart job: publish each employee's lowest-id boss who earns at least twice as much."""
     lake = lake or Lakehouse.scratch(spark)
@@ -60,6 +63,7 @@ def qualifying_boss(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
     return lake.save_managed(published, TRUSTED, "qualifying_bosses").orderBy("employee_id")
 
 
+@job
 def nearest_qualifying_boss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's closest boss up the line who earns at least twice as much."""
     return better_paid_boss(EMPLOYEES.read(spark, data_dir), pick="nearest")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import or_zero
+from cartwright.jobs import job
 from cartwright.operators.ancestry import CYCLIC, ORPHANED, ROOTED, ancestry_lines
 from cartwright.sources.feeds import EMPLOYEES
 
@@ -26,11 +27,13 @@ def all_bosses(employees: DataFrame) -> DataFrame:
     return steps.where(F.col("depth") > 0).select("employee_id", "ancestor_id", "depth")
 
 
+@job
 def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every direct and indirect boss of every employee, with the distance."""
     return all_bosses(EMPLOYEES.read(spark, data_dir))
 
 
+@job
 def hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee's level and reporting line from the top. A line into a cycle has no top."""
     path = F.when(F.col("status") != CYCLIC, F.reverse("line"))
@@ -43,6 +46,7 @@ def hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def hierarchy_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cycle and unknown manager, with the number of people that it cuts off from any root."""
     line = F.col("line")
@@ -60,6 +64,7 @@ def hierarchy_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def manager_span_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headcount, payroll and number of levels under every manager."""
     lines = reporting_lines(EMPLOYEES.read(spark, data_dir), salaries="salary")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.concurrency import run_together
+from cartwright.jobs import job
 from cartwright.plans.shop import baskets, export, geography, listings, products, reports, trends
 from cartwright.plans.shop.silver import receive_all, store_silver
 from cartwright.sources.feeds import ADDRESSES, CARTS, ENTRIES, REGIONS, Feed
@@ -15,6 +16,7 @@ from cartwright.sources.lakehouse import EXPORTS, GOLD, Lakehouse
 EXPORTED_CARTS = 50
 
 
+@job
 def abandoned_cart_analysis(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:

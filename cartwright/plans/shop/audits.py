@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwright.concurrency import run_together
 from cartwright.functions.numbers import cents, or_zero
+from cartwright.jobs import job
 from cartwright.operators.cleaning import mark_survivors, survivor_order, with_known
 from cartwright.operators.joins import lookup
 from cartwright.operators.profiling import profile_columns
@@ -42,6 +43,7 @@ FOREIGN_KEYS = (
 )
 
 
+@job
 def quarantine_cart_entries(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
@@ -81,6 +83,7 @@ def quarantine_cart_entries(
     )
 
 
+@job
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that repeat in the large feeds, and whether as copies, versions or conflicts.
 
@@ -108,6 +111,7 @@ def _repeated_keys(feed: Feed, raw: DataFrame) -> DataFrame:
     )
 
 
+@job
 def broken_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each foreign key between the cleaned feeds, the rows where it is null or dangling."""
     links, usages, parent_keys = [], [], []
@@ -138,6 +142,7 @@ def broken_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def cart_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and the weight of the commonest value, per column of the cart feeds."""
     profiles = (
@@ -149,6 +154,7 @@ def cart_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, profiles)
 
 
+@job
 def cart_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each cart's own total, which exports show, with the entry sum that reports use."""
     sums = sum_entries(ENTRIES.load(spark, data_dir, "cart_id", "entry_total"), "cart_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import or_zero
 from cartwright.functions.times import month_number, month_text
+from cartwright.jobs import job
 from cartwright.operators.cleaning import with_known
 from cartwright.operators.components import connected_components
 from cartwright.operators.itemsets import frequent_itemsets
@@ -64,17 +65,20 @@ def _frequency_threshold(items: DataFrame, one_in: int) -> int:
     return max(MIN_FREQUENT_BASKETS, math.ceil(_basket_count(items).first()[0] / one_in))
 
 
+@job
 def abandoned_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the carts that hold each pair of products, at any price."""
     return product_pairs(ENTRIES.load(spark, data_dir, "cart_id", "product_id"))
 
 
+@job
 def zero_priced_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the carts in which both products of a pair were left as zero-priced entries."""
     entries = ENTRIES.load(spark, data_dir, "cart_id", "product_id", "entry_total_unrounded")
     return count_pairs(basket_items(entries.where(is_zero_priced()))).withColumnsRenamed(_SHOP_NAMES)
 
 
+@job
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence and lift of the pairs in three or more carts, to tell affinity from popularity."""
     items = _load_items(spark, data_dir)
@@ -93,12 +97,14 @@ def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def product_companions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """For every product, the five others that are most often abandoned with it."""
     partners = top_partners(_load_items(spark, data_dir), n)
     return partners.select("item", "position", "partner", "baskets").withColumnsRenamed(_SHOP_NAMES)
 
 
+@job
 def rising_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that share more carts than in the calendar month before, when they shared some.
 
@@ -131,6 +137,7 @@ def rising_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def product_bundle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group products into families that chains of strong links tie together.
 
@@ -147,6 +154,7 @@ def product_bundle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.select("product_id", "group_id", "group_size")
 
 
+@job
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of two or more products that lie in one basket in 10,000, and in five at least."""
     items = _load_items(spark, data_dir)
@@ -157,6 +165,7 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick list of the most abandoned pairs: those in one basket in 2,000, and in five at least.
 
@@ -170,6 +179,7 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.withColumnsRenamed(_SHOP_NAMES)
 
 
+@job
 def approx_similar_products(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Candidates for kits: products in five or more carts that share half of the carts of either.
 

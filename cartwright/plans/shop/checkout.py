@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import cents
 from cartwright.functions.times import month_number, month_text
+from cartwright.jobs import job
 from cartwright.plans.shop.model import sum_entries
 from cartwright.sources.feeds import CARTS, ENTRIES, PAYMENT_INFOS, PAYMENT_MODES
 
@@ -17,6 +18,7 @@ FUNNEL_STEPS = {
 }
 
 
+@job
 def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and month, the carts that passed each checkout step and all steps before it."""
     carts = CARTS.load(
@@ -34,6 +36,7 @@ def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def abandonment_by_payment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carts and their value per payment mode and number of installments, unknown ones included.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import cents, or_zero
+from cartwright.jobs import job
 from cartwright.operators.cleaning import survivor_order, with_known
 from cartwright.operators.ranking import first_per_key
 from cartwright.operators.running import Carry, OrderedBlocks, running_count
@@ -22,6 +23,7 @@ def _delivery(raw: DataFrame, number: int) -> DataFrame:
     return raw.where(F.col("batch_no") == number)
 
 
+@job
 def upsert_carts(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Merge each unmerged delivery into the stored cart table: insert, update, or ignore as stale.
 
@@ -45,6 +47,7 @@ def _newest_with_first_batch(stored: DataFrame, delivered: DataFrame) -> DataFra
     return CARTS.clean(contenders.withColumn("first_batch", first_batch))
 
 
+@job
 def cart_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cart's versions in order of modification, with the span in which each one held."""
     valid = CARTS.valid(CARTS.narrow(CARTS.read(spark, data_dir), *_TRACKED))
@@ -175,6 +178,7 @@ def _sums(*names: str) -> list[Column]:
     return [or_zero(F.sum(name)).alias(name) for name in names]
 
 
+@job
 def daily_report_refresh(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Bring the stored daily report up to date, one delivery at a time, restating past days."""
     report = IncrementalDailyReport(lake or Lakehouse.scratch(spark), "refreshed_daily_report")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.times import month_number, month_text
+from cartwright.jobs import job
 from cartwright.operators.cleaning import with_known
 from cartwright.sources.feeds import CARTS, ENTRIES
 from cartwright.sources.lakehouse import GOLD, Lakehouse
@@ -15,6 +16,7 @@ PERCENTILE_ACCURACY = 1_000
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
+@job
 def approx_product_cart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview distinct carts per product and month from the raw entry feed, in a single shuffle.
 
@@ -54,6 +56,7 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
+@job
 def approx_shopper_reach(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store a small summary per site and day, and estimate distinct shoppers per period from those."""
     lake = lake or Lakehouse.scratch(spark)
@@ -61,6 +64,7 @@ def approx_shopper_reach(spark: SparkSession, data_dir: str, lake: Lakehouse | N
     return reach_by_period(lake.publish(daily_shopper_sketches(carts), GOLD, "daily_shopper_sketches"))
 
 
+@job
 def approx_cart_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper percentiles of cart value per site and month."""
     carts = CARTS.load(spark, data_dir, "created_ts", "cart_total_unrounded", "site_id")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.times import month_number, month_text
+from cartwright.jobs import job
 from cartwright.operators.cleaning import with_known
 from cartwright.operators.joins import lookup
 from cartwright.plans.shop.model import is_zero_priced, load_carts_with_state
@@ -19,6 +20,7 @@ REGULAR_PRICE_MARGIN = 0.1
 _RISE = ("product_id", "month")
 
 
+@job
 def abandonment_increase_drivers(
     spark: SparkSession, data_dir: str, segments_per_rise: int = 3
 ) -> DataFrame:

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from cartwright.functions.numbers import cents, or_zero
 from cartwright.functions.text import delimited, single_field, split_fields
 from cartwright.functions.times import time_text
+from cartwright.jobs import job
 from cartwright.operators.joins import fits_broadcast
 from cartwright.operators.ranking import first_per_key, top_rows
-from cartwright.operators.running import OrderedBlocks, running_count, running_max
+from cartwright.operators.running import OrderedBlocks, running_max
 from cartwright.plans.shop.listings import nest_entries
-from cartwright.sources.delimited import read_ordered_lines, write_text_file, write_text_groups
+from cartwright.sources.delimited import read_numbered_lines, write_text_file
 from cartwright.sources.feeds import CARTS, ENTRIES
 from cartwright.sources.lakehouse import EXPORTS, Lakehouse
-from cartwright.sources.scratch import materialize
+from cartwright.sources.scratch import checkpointed, materialize
 
 # The fields of the two kinds of line, in order, with the types that they are read back as.
 HEADER_LAYOUT = {
@@ -110,6 +111,7 @@ def _load_entries_around(spark: SparkSession, data_dir: str, carts: DataFrame) -
     return ENTRIES.current(raw, *EXPORTED_ENTRY_COLUMNS)
 
 
+@job
 def export_top_carts(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, n: int = 50
 ) -> DataFrame:
@@ -124,6 +126,7 @@ def export_top_carts(
     return write_records(records, lake.path(EXPORTS, "top_carts")).orderBy("position")
 
 
+@job
 def export_carts_by_details(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, n: int = 50
 ) -> DataFrame:
@@ -152,31 +155,39 @@ def export_lines(carts: DataFrame, entries: DataFrame) -> DataFrame:
     """`cart_id`, `line_no` and `line`: each cart's header as line 0, then its entries by id.
 
     Delimiters and line breaks inside text become spaces, so the lines can be parsed. A cart's
-    lines must end up in one file and thus pass one task, but they stream through it as rows.
+    lines must end up in one file, so they are returned together and in order in one partition.
+    They pass through it as rows that can spill, never as one value.
     """
-    sums = entries.groupBy("cart_id").agg(
-        F.sum("quantity").alias("total_quantity"), F.count("*").alias("count_entries")
-    )
-    headers = carts.join(sums, "cart_id", "left").select(
-        "cart_id", _render(HEADER_LAYOUT, parseable=True).alias("line")
-    )
+    own_fields = {name: HEADER_LAYOUT[name] for name in EXPORTED_CART_COLUMNS}
+    headers = carts.select("cart_id", _render(own_fields, parseable=True).alias("text"))
     lines = entries.where(F.isnotnull("cart_id")).select(
-        "cart_id", "entry_id", _render(ENTRY_LAYOUT).alias("line")
+        "cart_id", "entry_id", "quantity", _render(ENTRY_LAYOUT).alias("text")
     )
     header_first = Window.partitionBy("cart_id").orderBy(F.asc_nulls_first("entry_id"))
+    cart = header_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_header = F.isnull("entry_id")
+    header = delimited([F.col("text"), F.col("total_quantity"), F.nullif("count_entries", F.lit(0))])
     return (
         headers.unionByName(lines, allowMissingColumns=True)
         .withColumns(
             {
                 "line_no": F.row_number().over(header_first) - 1,
-                "has_header": F.isnull(F.first("entry_id").over(header_first)),
+                "is_known_cart": F.bool_or(is_header).over(cart),
+                "total_quantity": F.sum("quantity").over(cart),
+                "count_entries": F.count("entry_id").over(cart),
             }
         )
-        .where("has_header")
-        .select("cart_id", "line_no", "line")
+        .where("is_known_cart")
+        .sortWithinPartitions("cart_id", "entry_id")
+        .select("cart_id", "line_no", F.when(is_header, header).otherwise(F.col("text")).alias("line"))
     )
 
 
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Replace `folder` with the text of `export_lines`, one file per partition."""
+    lines.select("line").write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
+
+
 def _load_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_lines(
         CARTS.load(spark, data_dir, *EXPORTED_CART_COLUMNS),
@@ -184,17 +195,18 @@ def _load_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def export_all_carts(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Export every cart as parseable text, in many files, with each cart's lines together."""
     lake = lake or Lakehouse.scratch(spark)
-    lines = materialize(_load_export_lines(spark, data_dir), "export-lines")
-    write_text_groups(lines, "line", "cart_id", ["line_no"], lake.path(EXPORTS, "all_carts"))
+    lines = checkpointed(_load_export_lines(spark, data_dir))
+    write_lines(lines, lake.path(EXPORTS, "all_carts"))
     return lines
 
 
 def _parse(layout: Mapping[str, str], *names: str) -> Column:
     """The named fields as a struct, for the lines that have as many fields as the layout."""
-    fields = F.col("fields")
+    fields = split_fields(F.col("value"))
     texts = {name: F.nullif(fields[list(layout).index(name)], F.lit("")) for name in names}
     typed = (text.cast(layout[name]).alias(name) for name, text in texts.items())
     return F.when(F.size(fields) == len(layout), F.struct(*typed))
@@ -206,24 +218,17 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     Raises `MalformedExport` unless every line fits a layout and every header is followed by as
     many entry lines as it announces.
     """
-    parsed = read_ordered_lines(spark, folder).withColumn("fields", split_fields(F.col("line"))).select(
-        "file",
-        "split",
-        "index",
+    numbered = read_numbered_lines(
+        spark,
+        folder,
         _parse(HEADER_LAYOUT, "cart_id", "created_ts", "count_entries").alias("header"),
         _parse(ENTRY_LAYOUT, *ENTRY_LAYOUT).alias("entry"),
     )
-    is_header, is_entry = F.isnotnull("header"), F.isnotnull("entry")
-    lines = materialize(
-        OrderedBlocks.cut(materialize(parsed, "parsed-lines"), ["file"], ["split", "index"])
-        .with_running(place=running_count())
-        .with_running(cart=running_max(F.when(is_header, F.struct("place", "header.*"))))
-        .rows()
-        .drop("split", "index"),
-        "attributed-lines",
-    )
+    header_above = running_max(F.when(F.isnotnull("header"), F.struct("place", "header.*")))
+    attributed = OrderedBlocks.cut(numbered, ["file"], ["place"]).with_running(cart=header_above)
+    lines = materialize(attributed.rows().drop("header"), "attributed-lines")
     _check_entry_counts(lines)
-    return lines.where(is_entry).select(
+    return lines.where(F.isnotnull("entry")).select(
         "cart.cart_id",
         (F.col("place") - F.col("cart.place")).cast("int").alias("line_no"),
         "cart.created_ts",
@@ -244,8 +249,9 @@ def _check_entry_counts(lines: DataFrame) -> None:
         )
 
 
+@job
 def import_cart_export(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Export every cart, then read that text back into typed and checked entry rows."""
     folder = (lake or Lakehouse.scratch(spark)).path(EXPORTS, "all_carts")
-    write_text_groups(_load_export_lines(spark, data_dir), "line", "cart_id", ["line_no"], folder)
+    write_lines(_load_export_lines(spark, data_dir), folder)
     return read_export(spark, folder)

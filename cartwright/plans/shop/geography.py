@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import cents
 from cartwright.functions.times import month_number, month_text
+from cartwright.jobs import job
 from cartwright.operators.cleaning import with_known
 from cartwright.operators.ranking import top_per_group
 from cartwright.plans.shop.model import (
@@ -28,6 +29,7 @@ def carts_by_state(carts: DataFrame, addresses: DataFrame, regions: DataFrame) -
     )
 
 
+@job
 def abandonment_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count abandoned carts per delivery state."""
     return carts_by_state(
@@ -37,6 +39,7 @@ def abandonment_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def top_products_per_state(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ten products that most of each delivery state's carts hold."""
     carts = with_known(load_carts_with_state(spark, data_dir), "state_code")
@@ -49,6 +52,7 @@ def top_products_per_state(spark: SparkSession, data_dir: str, n: int = 10) -> D
     return top.select("state_code", "position", "product_id", "cart_count")
 
 
+@job
 def state_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's carts per month, gaps included, against the month and the year before."""
     monthly = (
@@ -75,6 +79,7 @@ def state_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def abandonment_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carts, shoppers and value by state, site and year, with all subtotals.
 

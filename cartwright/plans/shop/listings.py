@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import cents
+from cartwright.jobs import job
 from cartwright.operators.joins import lookup
 from cartwright.operators.ranking import top_per_group, top_rows
 from cartwright.plans.shop.model import address_states
@@ -59,6 +60,7 @@ def dearest_lines(
     ).orderBy("position")
 
 
+@job
 def top_cart_lines(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     """The 50 dearest cart lines, with their shopper, payment, site and address details."""
     return dearest_lines(
@@ -69,6 +71,7 @@ def top_cart_lines(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame
     )
 
 
+@job
 def enriched_carts(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Publish one wide row per cart with its shopper, payment, site and delivery details."""
     lake = lake or Lakehouse.scratch(spark)
@@ -104,6 +107,7 @@ def nest_entries(carts: DataFrame, entries: DataFrame) -> DataFrame:
     return carts.join(nested, "cart_id", "left")
 
 
+@job
 def cart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested record per cart, holding its entries and their totals."""
     carts = CARTS.load(spark, data_dir, "created_ts", "cart_total")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import cents
+from cartwright.jobs import job
 from cartwright.operators.cleaning import with_known
 from cartwright.operators.joins import lookup
 from cartwright.operators.running import OrderedBlocks, running_count, running_max, running_sum
@@ -27,12 +28,14 @@ def quantity_by_product(entries: DataFrame, abandoned: Column | None = None) ->
     )
 
 
+@job
 def top_abandoned_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank products by the quantity left in zero-priced entries."""
     entries = ENTRIES.load(spark, data_dir, "product_id", "quantity", "entry_total_unrounded")
     return quantity_by_product(entries)
 
 
+@job
 def products_by_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank products by the carts that hold them, with their share of all carts that hold any.
 
@@ -62,6 +65,7 @@ def products_by_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+@job
 def product_value_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class products A, B or C by their place in the cumulative share of unbilled value.
 
@@ -90,6 +94,7 @@ def product_value_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def zero_priced_value_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each zero-priced entry at the last unit price that its product had by then.
 

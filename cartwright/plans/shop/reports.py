@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.numbers import cents, or_zero
 from cartwright.functions.text import money_text
 from cartwright.functions.times import month_number, month_text
+from cartwright.jobs import job
 from cartwright.operators.cleaning import with_known
 from cartwright.plans.shop.model import cart_products, filled_carts
 from cartwright.sources.feeds import CARTS, ENTRIES
@@ -60,16 +61,19 @@ def _report_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     )
 
 
+@job
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abandoned carts, items and unbilled value for each day."""
     return with_unbilled_text(totals_by_day(*_report_inputs(spark, data_dir)))
 
 
+@job
 def monthly_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abandoned carts, items and unbilled value per product and month of the year, years merged."""
     return with_unbilled_text(totals_by_month_and_product(*_report_inputs(spark, data_dir)))
 
 
+@job
 def year_month_product_report(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
@@ -79,6 +83,7 @@ def year_month_product_report(
     return lake.publish(report, GOLD, "year_month_product_report", partition_by=["month"])
 
 
+@job
 def rolling_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free calendar of carts, with 7-day carts and value and 28-day distinct shoppers.
 

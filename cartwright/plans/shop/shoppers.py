@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import cents, or_zero
 from cartwright.functions.times import duration, time_slot
+from cartwright.jobs import job
 from cartwright.plans.shop.model import (
     GUEST_UID,
     filled_carts,
@@ -16,6 +17,7 @@ from cartwright.sources.feeds import CARTS, ENTRIES, USERS
 REPEAT_WITHIN_SECONDS = 30 * 24 * 3600
 
 
+@job
 def remarketing_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shoppers who can be reached, with what they abandoned and their latest cart's products."""
     entries = ENTRIES.load(spark, data_dir, "cart_id", "product_id", "entry_total")
@@ -40,6 +42,7 @@ def remarketing_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def repeat_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the carts in which a shopper abandoned it again within 30 days.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.times import month_number, month_text
+from cartwright.jobs import job
 from cartwright.operators.cleaning import with_known
 from cartwright.operators.joins import lookup
 from cartwright.operators.ranking import first_per_key
@@ -70,11 +71,13 @@ def _trend_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     )
 
 
+@job
 def abandonment_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a product had more abandoned entries than in its previous observed month."""
     return monthly_increases(*_trend_inputs(spark, data_dir))
 
 
+@job
 def abandonment_growth_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of three or more consecutive months in which a product's entries kept rising."""
     monthly = with_known(entries_by_month(*_trend_inputs(spark, data_dir)), "product_id")
@@ -97,11 +100,13 @@ def abandonment_growth_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def launch_month_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's abandoned entries and carts in the month in which it first appears."""
     return launch_months(ENTRIES.load(spark, data_dir, "created_ts", "cart_id", "product_id"))
 
 
+@job
 def launch_cohort_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the products launched in each month through the months after their launch."""
     entries = ENTRIES.load(spark, data_dir, "created_ts", "cart_id", "product_id")

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.text import DELIMITER
+from cartwright.operators.joins import lookup
+from cartwright.sources.scratch import materialize
 
 # With these, delimiters, quotes, backslashes, outer spaces and line breaks survive a round trip.
 _CSV_DIALECT = {
@@ -20,7 +22,8 @@ _CSV_DIALECT = {
 
 def write_csv(df: DataFrame, folder: str, sep: str = DELIMITER) -> None:
     """Replace `folder` with CSV files that each have a header."""
-    df.write.mode("overwrite").options(**_CSV_DIALECT).csv(folder, sep=sep, quoteAll=True)
+    writer = df.write.options(**_CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    writer.csv(folder, mode="overwrite", sep=sep, quoteAll=True)
 
 
 def read_csv(
@@ -43,22 +46,24 @@ def write_text_file(df: DataFrame, record: Column, order: Sequence[str], folder:
     ordered.select(record).write.mode("overwrite").text(folder)
 
 
-def write_text_groups(
-    df: DataFrame, line: str, group: str, order: Sequence[str], folder: str
-) -> None:
-    """Replace `folder` with text files in which each group's lines stay together, in order."""
-    ordered = df.repartition(group).sortWithinPartitions(group, *order)
-    ordered.select(line).write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
+def read_numbered_lines(spark: SparkSession, folder: str, *parsed: Column) -> DataFrame:
+    """The `parsed` columns of each text line (`value`), with its `file` and `place` there from 1.
 
-
-def read_ordered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each `line` with its `file`, in which (`split`, `index`) gives the order of lines.
-
-    Large files are read in parallel splits. `index` is only meaningful within one evaluation.
+    Large files are read in parallel splits, in which a running id numbers the lines. The sizes of
+    the splits before it turn that id into the place in the file.
     """
-    return spark.read.text(folder).select(
+    lines = spark.read.text(folder).select(
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("index"),
-        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("id"),
+        *parsed,
+    )
+    lines = materialize(lines, "text-lines")
+    splits = lines.groupBy("file", "split").agg(F.count("*").alias("size"), F.max("id").alias("last"))
+    last_place = F.sum("size").over(Window.partitionBy("file").orderBy("split"))
+    shifts = splits.select("file", "split", (last_place - F.col("last")).alias("shift"))
+    return (
+        lookup(lines, materialize(shifts, "text-splits"), ["file", "split"], spread_by="id")
+        .withColumn("place", F.col("id") + F.col("shift"))
+        .drop("split", "id", "shift")
     )

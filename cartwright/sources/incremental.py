@@ -39,7 +39,9 @@ class _CommittedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from before the given commit."""
-        return self._resolve(self._history(before)).select(self.schema.names)
+        folders = self._live_folders(before)
+        history = self._scan(folders)
+        return (self._resolve(history) if len(folders) > 1 else history).select(self.schema.names)
 
     def changes(self, number: int) -> DataFrame:
         """The rows that a commit added or removed, with their `SIGN`."""
@@ -70,9 +72,6 @@ class _CommittedTable:
         since = [number for number in commits if not snapshots or number > snapshots[-1]]
         return [f"snapshot_{n}" for n in snapshots[-1:]] + [f"commit_{n}" for n in since]
 
-    def _history(self, before: int | None) -> DataFrame:
-        return self._scan(self._live_folders(before))
-
     def _scan(self, names: Sequence[str]) -> DataFrame:
         rows = self.spark.read.schema(self._file_schema).parquet(
             *(f"{self.folder}/{name}" for name in names)
@@ -128,16 +127,15 @@ class KeyedTable(_CommittedTable):
         `incoming`, and gives their replacements. Only rows that really change are written.
         """
         if not self.has_commit(number):
-            touched = having_keys(self._history(before=number), incoming.select(*(on or self.keys)))
+            folders = self._live_folders()
+            touched = having_keys(self._scan(folders), incoming.select(*(on or self.keys)))
             stored = self._resolve(touched).select(self.schema.names)
-            differences = (
-                self._signed(combine(stored, incoming), 1)
-                .unionByName(self._signed(stored, -1))
-                .groupBy(self.schema.names)
-                .agg(F.sum(SIGN).alias(SIGN))
-                .where(F.col(SIGN) != 0)
-            )
-            self._commit(number, differences)
+            changes = self._signed(combine(stored, incoming), 1)
+            if folders:
+                both = changes.unionByName(self._signed(stored, -1))
+                net = both.groupBy(self.schema.names).agg(F.sum(SIGN).alias(SIGN))
+                changes = net.where(F.col(SIGN) != 0)
+            self._commit(number, changes)
         return self.changes(number)
 
     def merge_versions(self, number: int, feed: Feed, raw: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from cartwright.sources.files import qualified
 from cartwright.sources.scratch import new_folder
-from cartwright.sources.tables import create_schema, register_table, save_table
+from cartwright.sources.tables import create_schema, register_table, save_managed_table
 
 LANDING = "landing"
 SILVER = "silver"
@@ -17,16 +19,22 @@ TRUSTED = "trusted"
 GOLD = "gold"
 EXPORTS = "exports"
 MODELS = "models"
+RESULTS = "results"
 STATE = "state"
 
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """Datasets live in `<root>/<layer>/<name>`, and tables are named `<prefix><layer>.<name>`."""
+    """Datasets live in `<root>/<layer>/<name>`, and tables are named `<prefix><layer>.<name>`.
+
+    `fmt` is any format that the session can read and write, such as `orc`, or `delta` where that
+    is installed.
+    """
 
     spark: SparkSession
     root: str
     prefix: str = ""
+    fmt: str = "parquet"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -34,7 +42,8 @@ class Lakehouse:
         return cls(spark, new_folder(spark, "run"), f"run_{uuid.uuid4().hex[:12]}_")
 
     def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+        """A dataset's full location. The catalog would take a relative one to mean elsewhere."""
+        return qualified(self.spark, f"{self.root}/{layer}/{name}")
 
     def table_name(self, layer: str, name: str) -> str:
         """The qualified name of a table, in a schema that is created if absent.
@@ -53,16 +62,20 @@ class Lakehouse:
         folder = self.path(layer, name)
         balanced = df.hint("rebalance", *partition_by) if partition_by else df
         writer = balanced.write.option("partitionOverwriteMode", "static")
-        writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
-        return self.spark.read.schema(df.schema).parquet(folder).select(df.columns)
+        writer.save(folder, self.fmt, "overwrite", list(partition_by))
+        return self.spark.read.load(folder, self.fmt, df.schema).select(df.columns)
+
+    def register(self, layer: str, name: str, schema: StructType) -> str:
+        """Make a dataset known as an external table, if it is not yet, and return its name."""
+        table = self.table_name(layer, name)
+        register_table(self.spark, table, schema, self.path(layer, name), self.fmt)
+        return table
 
     def save_external(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Publish a dataset, register it as a table if absent, and return that table."""
+        """Publish and register a dataset, and return its table."""
         self.publish(df, layer, name)
-        table = self.table_name(layer, name)
-        register_table(self.spark, table, df.schema, self.path(layer, name))
-        return self.spark.table(table)
+        return self.spark.table(self.register(layer, name, df.schema))
 
     def save_managed(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace a managed table and return it."""
-        return save_table(df, self.table_name(layer, name))
+        return save_managed_table(df, self.table_name(layer, name), self.fmt)

@@ -25,6 +25,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/cartwright/{label}-{uuid.uuid4().hex}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint, for when the partitions of `df` and their order must be kept."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` once into shared storage and return a scan of that copy.
 

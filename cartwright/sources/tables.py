@@ -1,11 +1,13 @@
 """Catalog tables: creating, replacing, extending and describing them."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwright.operators.cleaning import clean_table
-from cartwright.sources.files import make_folder
+from cartwright.sources.files import make_folder, qualified
 
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
@@ -19,30 +21,38 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def register_table(spark: SparkSession, name: str, schema: StructType, folder: str) -> None:
-    """Make a Parquet folder known as a table, if it is not yet, and pick up its current files."""
+def register_table(
+    spark: SparkSession, name: str, schema: StructType, folder: str, fmt: str = "parquet"
+) -> None:
+    """Make a folder known as a table, if it is not yet, and pick up its current files."""
     if spark.catalog.tableExists(name):
+        if _properties(spark, name)["Location"] != qualified(spark, folder):
+            raise ValueError(f"Table {name} already exists, but not over {folder}")
         spark.catalog.refreshTable(name)
     else:
         make_folder(spark, folder)
-        spark.catalog.createTable(name, folder, "parquet", schema)
+        spark.catalog.createTable(name, folder, fmt, schema)
 
 
 def replace_table(
-    spark: SparkSession, name: str, schema: StructType, folder: str | None = None
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    folder: str | None = None,
+    fmt: str = "parquet",
 ) -> None:
-    """Create or replace a typed table: over `folder`, or managed if there is none."""
+    """Create or replace a typed table: over `folder`, or empty and managed if there is none."""
     drop_table(spark, name)
-    spark.catalog.createTable(name, folder, "parquet", schema)
+    spark.catalog.createTable(name, folder, fmt, schema)
 
 
-def save_table(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
-    """Replace a table's definition and rows, and return the rows read back.
+def save_managed_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+    """Replace a managed table's definition and rows, and return the rows read back.
 
     The definition comes first, so a run that stops halfway leaves no files that the catalog does
     not know about and that would block the next run.
     """
-    replace_table(df.sparkSession, name, df.schema, folder)
+    replace_table(df.sparkSession, name, df.schema, fmt=fmt)
     df.write.insertInto(name, overwrite=True)
     return df.sparkSession.table(name)
 
@@ -60,7 +70,7 @@ def insert_new_keys(df: DataFrame, name: str, key: str) -> None:
 
 def table_detail(spark: SparkSession, name: str) -> DataFrame:
     """One row that describes a stored table: kind, rows, columns, format, location and files."""
-    properties = dict(spark.sql(f"DESCRIBE TABLE EXTENDED {name}").drop("comment").collect())
+    properties = _properties(spark, name)
     location = properties["Location"]
     rows = spark.table(name)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
@@ -77,3 +87,8 @@ def table_detail(spark: SparkSession, name: str) -> DataFrame:
             F.coalesce(F.sum("length"), F.lit(0)).alias("size_bytes"),
         )
     )
+
+
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    described = dict(spark.sql(f"DESCRIBE TABLE EXTENDED {name}").drop("comment").collect())
+    return {**described, "Location": qualified(spark, unquote(described["Location"]))}

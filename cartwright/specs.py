@@ -10,10 +10,13 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def over_cleaned_feeds(query: str) -> str:
+    """A complete statement for a query that reads the cleaned feeds."""
+    cleaned_feeds = (_PACKAGE / "sources" / "cleaned_feeds.sql").read_text(encoding="utf-8")
+    return f"{cleaned_feeds}SELECT * FROM (\n{query}\n)"
+
+
 def load_specs() -> dict[str, str]:
     """A complete statement for each job that has one, by the job's name."""
-    cleaned_feeds = (_PACKAGE / "sources" / "cleaned_feeds.sql").read_text(encoding="utf-8")
-    return {
-        file.stem: f"{cleaned_feeds}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
-        for file in sorted(_PACKAGE.rglob("sql/*.sql"))
-    }
+    files = sorted(_PACKAGE.rglob("sql/*.sql"))
+    return {file.stem: over_cleaned_feeds(file.read_text(encoding="utf-8")) for file in files}

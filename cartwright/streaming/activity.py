@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.times import duration, seconds_between, time_slot
+from cartwright.jobs import job
 from cartwright.operators.cleaning import with_known
 from cartwright.operators.joins import having_keys, lookup
 from cartwright.operators.sessions import with_session_start
@@ -24,6 +25,7 @@ def _version_stream(spark: SparkSession, data_dir: str, feed: Feed, *names: str)
     return with_known(feed.typed(feed.valid(feed_stream(spark, data_dir, feed)), *names), *names)
 
 
+@job
 def stream_zero_priced_windows(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
@@ -59,6 +61,7 @@ def stream_zero_priced_windows(
     return counts.read()
 
 
+@job
 def stream_cart_idle_sessions(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
@@ -97,6 +100,7 @@ def stream_cart_idle_sessions(
     return sessions.read()
 
 
+@job
 def stream_cart_entry_match(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:

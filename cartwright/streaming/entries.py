@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.jobs import job
 from cartwright.operators.cleaning import add_audit_column
 from cartwright.operators.joins import having_keys
 from cartwright.plans.shop.deliveries import IncrementalDailyReport
@@ -14,6 +15,7 @@ from cartwright.sources.lakehouse import SILVER, Lakehouse
 from cartwright.streaming.runner import feed_stream, process_available
 
 
+@job
 def stream_silver_entries(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Upsert arriving entry rows into a stamped table. A late old version never replaces a newer."""
     lake = lake or Lakehouse.scratch(spark)
@@ -28,6 +30,7 @@ def stream_silver_entries(spark: SparkSession, data_dir: str, lake: Lakehouse |
     return ENTRIES.typed(table.read(), *TYPED_ENTRY_COLUMNS)
 
 
+@job
 def stream_daily_report(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Keep the daily report live as entry rows and their corrections arrive. Carts are static."""
     lake = lake or Lakehouse.scratch(spark)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.jobs import job
 from cartwright.plans.league.scoring import team_games
 from cartwright.sources.feeds import MATCHES, TEAMS
 from cartwright.sources.incremental import SIGN, KeyedTable
@@ -10,6 +11,7 @@ from cartwright.sources.lakehouse import GOLD, STATE, Lakehouse
 from cartwright.streaming.runner import feed_stream, process_available
 
 
+@job
 def stream_league_standings(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import cents, or_zero
+from cartwright.jobs import job
 from cartwright.plans.commissions.rules import (
     MAX_PAYMENTS,
     largest_amounts,
@@ -16,6 +17,7 @@ from cartwright.sources.lakehouse import GOLD, Lakehouse
 from cartwright.streaming.runner import feed_stream, process_available
 
 
+@job
 def stream_seller_qualification(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:

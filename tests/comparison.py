@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's, type by type and row by row."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cartwright.sources.feeds import ALL_FEEDS
+from cartwright.specs import over_cleaned_feeds
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -21,6 +24,23 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def query_cleaned(query: str, data_dir: str) -> pa.Table:
+    """`run_sql` for a query that reads the cleaned feeds."""
+    return run_sql(over_cleaned_feeds(query), data_dir)
+
+
+def cleaned_rows(query: str, data_dir: str) -> list[tuple]:
+    """The result of `query_cleaned` as plain tuples."""
+    return list(zip(*(column.to_pylist() for column in query_cleaned(query, data_dir).columns)))
+
+
+def plan_of(df: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows as plain tuples, in the order in which Spark returns them."""
     return [tuple(row) for row in df.collect()]
