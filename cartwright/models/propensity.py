@@ -64,10 +64,10 @@ def _labelled_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    """Text columns are categories, the others are numbers."""
+    """Text columns are categories, the others are numbers. All take only a few values."""
 
     def magnitude(name: str) -> Column:
-        return F.log1p(F.greatest(F.col(name), F.lit(0)))
+        return F.rint(2 * F.log1p(F.greatest(F.col(name), F.lit(0))))
 
     return {
         "site": F.col("site_id").cast("string"),
@@ -76,10 +76,10 @@ def _features() -> dict[str, Column]:
         "has_entries": F.isnotnull("entries").cast("double"),
         "has_value": (or_zero("value") > 0).cast("double"),
         "has_zero_price": (or_zero("zero_priced") > 0).cast("double"),
-        "log_entries": magnitude("entries"),
-        "log_quantity": magnitude("quantity"),
-        "log_value": magnitude("value"),
-        "value_band": F.round(magnitude("value")).cast("string"),
+        "entry_magnitude": magnitude("entries"),
+        "quantity_magnitude": magnitude("quantity"),
+        "value_magnitude": magnitude("value"),
+        "value_band": magnitude("value").cast("string"),
     }
 
 
@@ -88,9 +88,17 @@ def _examples(carts: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def _train(examples: DataFrame) -> PipelineModel:
-    """Fit the model. One featureless example of each class keeps it defined on scant history."""
-    labelled = examples.withColumn("label", F.col("reached_payment").cast("double"))
-    prior = examples.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double").alias("label"))
-    hasher = FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(regParam=REGULARIZATION, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(labelled.unionByName(prior, allowMissingColumns=True))
+    """Fit on the distinct examples, weighted by their counts, so that carts are read only once.
+
+    One featureless example of each class keeps the model defined on scant history.
+    """
+    features = list(_features())
+    label = F.col("reached_payment").cast("double").alias("label")
+    distinct = examples.groupBy(*features, label).count()
+    prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS label", "1 AS count")
+    stages = [
+        FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES),
+        LogisticRegression(weightCol="count", regParam=REGULARIZATION, maxIter=30, tol=1e-4),
+    ]
+    weighted = materialize(distinct.unionByName(prior, allowMissingColumns=True), "examples")
+    return Pipeline(stages=stages).fit(weighted)

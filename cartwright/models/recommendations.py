@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwright.jobs import job
 from cartwright.operators.joins import lookup
+from cartwright.operators.pairs import both_ways
 from cartwright.operators.ranking import top_per_group
 from cartwright.operators.running import OrderedBlocks, running_count
 from cartwright.plans.shop.model import load_held_products, load_member_carts
@@ -66,11 +67,8 @@ def _neighbours(histories: DataFrame) -> DataFrame:
     close = steps.withColumn("step", ahead).join(
         steps.withColumnRenamed("product_id", "later"), ["user_id", "step"]
     )
-    both_ways = F.array(
-        F.struct("product_id", F.col("later").alias("neighbour")),
-        F.struct(F.col("later").alias("product_id"), F.col("product_id").alias("neighbour")),
-    )
-    sightings = close.select(F.inline(both_ways)).groupBy("product_id", "neighbour").count()
+    names = ("product_id", "neighbour")
+    sightings = close.select(both_ways("product_id", "later", names)).groupBy(*names).count()
     nearest = top_per_group(sightings, ["product_id"], [F.desc("count"), F.asc("neighbour")], NEIGHBOURS)
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("product_id")) + SHRINKAGE)
     vote = F.struct(F.col("neighbour").alias("product_id"), "score")

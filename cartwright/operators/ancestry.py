@@ -1,4 +1,4 @@
-"""Following parent links to their end, at any depth, by pointer doubling."""
+"""Following parent links to their end, at any depth, by pointer jumping."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -34,14 +34,15 @@ def ancestry_lines(
         F.when(F.isnull(parent), ROOTED).alias("status"),
     )
     parents = alone.join(nodes.select(F.col(parent).alias("node")).distinct(), "node", "left_semi")
-    return _extend(alone, _complete(parents, list(arrays)), list(arrays))
+    return _extend(alone, _complete(materialize(parents, "parents"), list(arrays)), list(arrays))
 
 
 def _complete(lines: DataFrame, arrays: list[str]) -> DataFrame:
-    """Double all unfinished lines until none is left, which takes log2(depth) passes."""
+    """Triple all unfinished lines until none is left, which takes log3(depth) passes."""
     unfinished, finished = lines, []
     while True:
-        extended = materialize(_extend(unfinished, lines, arrays), "ancestry")
+        doubled = _extend(unfinished, lines, arrays)
+        extended = materialize(_extend(doubled, lines, arrays), "ancestry")
         lines = reduce(DataFrame.unionByName, finished, extended)
         unfinished = extended.where(F.isnull("status"))
         if unfinished.isEmpty():

@@ -1,5 +1,6 @@
 """Frequent sets of items of any size, mined level by level with joins."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -7,24 +8,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cartwright.operators.joins import lookup
-from cartwright.operators.pairs import frequent_items, pairs_within, set_aside_giants, shared_giants
+from cartwright.operators.pairs import Baskets, shared_giants
 from cartwright.sources.scratch import materialize
 
 
-def frequent_itemsets(items: DataFrame, min_count: int) -> DataFrame:
+def frequent_itemsets(baskets: Baskets, min_count: int) -> DataFrame:
     """Each ascending array of two or more `items` that at least `min_count` `baskets` contain.
 
     A set is written as a prefix and a last item. It can only be frequent if it joins two frequent
     sets with the same prefix, so each level pairs up the previous level's occurrences within a
     basket and prefix. Unlike an FP-tree, this never holds a basket or an item's database in memory.
     """
-    frequent = frequent_items(items, min_count).drop("support")
-    ordinary, _ = set_aside_giants(frequent, min_count - 1)
-    no_prefix = F.array().cast(ArrayType(items.schema["item"].dataType))
-    occurrences = ordinary.withColumn("prefix", no_prefix)
+    ordinary, _ = baskets.with_frequent_items(min_count).split_off_giants(min_count - 1)
+    no_prefix = F.array().cast(ArrayType(baskets.items.schema["item"].dataType))
+    occurrences = ordinary.items.drop("support").withColumn("prefix", no_prefix)
     levels = []
     while True:
-        candidates = pairs_within(occurrences, ["basket", "prefix"]).select(
+        pairs = replace(ordinary, items=occurrences).pairs("prefix")
+        candidates = pairs.select(
             "basket",
             F.array_append("prefix", F.col("item1")).alias("prefix"),
             F.col("item2").alias("item"),

@@ -1,12 +1,14 @@
 """Many-to-one joins that stay parallel when a key is hot or mostly null."""
 
 from collections.abc import Sequence
+from operator import eq
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 50_000
 MAX_SPLIT_GROUPS = 100_000
+ROWS = "_rows"
 PARTS = "_parts"
 
 
@@ -16,15 +18,20 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def large_groups(df: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
-    """The groups that need splitting, each with its number of `PARTS`, ready to broadcast.
+def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number of `ROWS` in each group."""
+    return df.groupBy(*keys).agg(F.count("*").alias(ROWS))
+
+
+def parts_of_largest(sizes: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
+    """The `group_sizes` that need splitting, each with its number of `PARTS`, to be broadcast.
 
     The list holds at most `MAX_SPLIT_GROUPS` groups, the largest. One that is left off stays in
     one piece, and has less than a hundred-thousandth of the rows.
     """
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_part)
-    largest = sizes.orderBy(F.desc("_rows"), *keys).limit(MAX_SPLIT_GROUPS)
-    parts = F.ceil(F.col("_rows") / rows_per_part).cast("int")
+    too_large = sizes.where(F.col(ROWS) > rows_per_part)
+    largest = too_large.orderBy(F.desc(ROWS), *keys).limit(MAX_SPLIT_GROUPS)
+    parts = F.ceil(F.col(ROWS) / rows_per_part).cast("int")
     return F.broadcast(largest.select(*keys, parts.alias(PARTS)))
 
 
@@ -52,7 +59,8 @@ def lookup(
         wanted = dimension.join(F.broadcast(facts.select(*keys)), keys, "left_semi")
         return facts.join(wanted, keys, how)
 
-    hot = large_groups(facts if key_usage is None else key_usage, keys, ROWS_PER_SALT)
+    sizes = group_sizes(facts if key_usage is None else key_usage, keys)
+    hot = parts_of_largest(sizes, keys, ROWS_PER_SALT)
     parts = F.coalesce(PARTS, F.lit(1))
     scatter = F.hash(spread_by)
     has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
@@ -65,9 +73,10 @@ def lookup(
     return salted.drop(PARTS).join(copies.drop(PARTS), [*keys, "_salt"], how).drop("_salt")
 
 
-def having_keys(df: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of `df` that agree with some row of `wanted` in all its columns, nulls included."""
+def having_keys(df: DataFrame, wanted: DataFrame, match_nulls: bool = False) -> DataFrame:
+    """The rows of `df` that agree with some row of `wanted` in all its columns."""
     probe = wanted.toDF(*(f"_wanted_{name}" for name in wanted.columns))
-    same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in wanted.columns]
     probe = F.broadcast(probe) if fits_broadcast(probe) else probe.distinct()
+    equal = F.equal_null if match_nulls else eq
+    same = [equal(F.col(name), F.col(f"_wanted_{name}")) for name in wanted.columns]
     return df.join(probe, same, "left_semi")

@@ -1,16 +1,18 @@
 """Counting the items that share a basket, without letting one basket dominate the work.
 
-All functions take distinct rows of `basket` and `item`. No basket is ever collected into a row
-or sent to one task, and none is cut short.
+No basket is ever collected into a row or sent to one task, and none is cut short. Where every
+pair is asked for, large baskets are tiled. Where only frequent or best pairs are, rare items are
+removed first and the pairs of giant baskets are not listed at all.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.operators.joins import PARTS, large_groups, lookup
+from cartwright.operators.cleaning import with_known
+from cartwright.operators.joins import PARTS, ROWS, group_sizes, lookup, parts_of_largest
 from cartwright.operators.ranking import top_per_group
 from cartwright.sources.scratch import materialize
 
@@ -20,66 +22,85 @@ MAX_GIANTS = 63
 MAX_GIANTS_FOR_PARTNERS = 4
 
 
-def pairs_within(items: DataFrame, basket: Sequence[str] = ("basket",)) -> DataFrame:
-    """One row per basket and pair with `item1 < item2`. Other columns come twice, as 1 and 2.
+@dataclass(frozen=True)
+class Baskets:
+    """Distinct rows of `basket` and `item`, and the sizes of the baskets.
 
-    A large basket is hashed into chunks. Each two chunks form a tile that is a join key of its
-    own, so the basket's pairs are produced all over the cluster, a few thousand per tile.
+    `sizes` has a row for each basket that needs tiling, and one with a null `basket` for the rest.
     """
-    described = [name for name in items.columns if name not in basket]
-    chunks = F.coalesce(PARTS, F.lit(1))
-    tiles = (
-        items.join(large_groups(items, basket, ITEMS_PER_CHUNK), list(basket), "left")
-        .withColumn("_chunk", F.pmod(F.hash("item"), chunks))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        .withColumns({"_low": F.least("_chunk", "_other"), "_high": F.greatest("_chunk", "_other")})
-    )
-    tile = [*basket, "_low", "_high"]
-    first, second = (
-        tiles.select(*tile, *(F.col(name).alias(name + side) for name in (*described, "_chunk")))
-        for side in "12"
-    )
-    belongs_here = (F.col("_low") == F.col("_high")) | (F.col("_chunk1") != F.col("_chunk2"))
-    return (
-        first.join(second.hint("merge"), tile)
-        .where((F.col("item1") < F.col("item2")) & belongs_here)
-        .drop("_low", "_high", "_chunk1", "_chunk2")
-    )
-
-
-def frequent_items(items: DataFrame, min_count: int) -> DataFrame:
-    """The rows of items that are in at least `min_count` baskets, with that number as `support`."""
-    supports = items.groupBy("item").agg(F.count("*").alias("support"))
-    frequent = materialize(supports.where(F.col("support") >= min_count), "item-supports")
-    return lookup(items, frequent, "item", spread_by="basket", how="inner")
-
-
-class SplitBaskets(NamedTuple):
-    """Rows of the ordinary and the giant baskets. `giants` has a bit per giant with the item."""
 
-    ordinary: DataFrame
-    giant: DataFrame
-
-
-def set_aside_giants(items: DataFrame, at_most: int) -> SplitBaskets:
-    """Separate the largest few baskets, if they are huge, so that their pairs are never listed.
-
-    A pair that needs more than `at_most` baskets also occurs in an ordinary one and is found
-    there. The giants that hold it too are then counted exactly, by `shared_giants`.
-    """
-    huge = items.groupBy("basket").count().where(F.col("count") > GIANT_BASKET_ITEMS)
-    largest = huge.orderBy(F.desc("count"), "basket").take(min(at_most, MAX_GIANTS))
-    giants = [row.basket for row in largest]
-    in_giant = F.col("basket").isin(giants)
-    if giants:
-        place = F.array_position(F.lit(giants), F.col("basket")).cast("int") - 1
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-        masks = items.where(in_giant).groupBy("item").agg(F.bit_or(bit).alias("giants"))
-        marked = lookup(items, materialize(masks, "giant-baskets"), "item", spread_by="basket")
-        marked = marked.fillna({"giants": 0})
-    else:
-        marked = items.withColumn("giants", F.lit(0).cast("bigint"))
-    return SplitBaskets(marked.where(~in_giant), marked.where(in_giant))
+    items: DataFrame
+    sizes: DataFrame
+
+    @classmethod
+    def of(cls, items: DataFrame) -> Self:
+        """Baskets that are used in a single query."""
+        large_basket = F.when(F.col(ROWS) > ITEMS_PER_CHUNK, F.col("basket")).alias("basket")
+        sizes = group_sizes(items, ["basket"]).groupBy(large_basket)
+        return cls(items, sizes.agg(F.max(ROWS).alias(ROWS), F.count("*").alias("baskets")))
+
+    @classmethod
+    def stored(cls, items: DataFrame) -> Self:
+        """Baskets that are computed once and can be used many times."""
+        baskets = cls.of(materialize(items, "basket-items"))
+        return replace(baskets, sizes=materialize(baskets.sizes, "basket-sizes"))
+
+    def count(self) -> int:
+        """The number of baskets, before any narrowing."""
+        return self.sizes.agg(F.sum("baskets")).first()[0] or 0
+
+    def pairs(self, *shared: str) -> DataFrame:
+        """One row per basket and pair with `item1 < item2` that agrees in the `shared` columns.
+
+        Other columns come twice, as 1 and 2. A large basket is hashed into chunks. Each two chunks
+        form a tile that is a join key of its own, so its pairs are produced all over the cluster.
+        """
+        keys = ["basket", *shared]
+        chunks = F.coalesce(PARTS, F.lit(1))
+        tiles = (
+            self.items.join(parts_of_largest(self.sizes, ["basket"], ITEMS_PER_CHUNK), "basket", "left")
+            .withColumn("_chunk", F.pmod(F.hash("item"), chunks))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+            .withColumn("_low", F.least("_chunk", "_other"))
+            .withColumn("_high", F.greatest("_chunk", "_other"))
+        )
+        tile = [*keys, "_low", "_high"]
+        own = ["_chunk", *(name for name in self.items.columns if name not in keys)]
+        first, second = (
+            tiles.select(*tile, *(F.col(name).alias(name + side) for name in own)) for side in "12"
+        )
+        belongs_here = (F.col("_low") == F.col("_high")) | (F.col("_chunk1") != F.col("_chunk2"))
+        return (
+            first.join(second.hint("merge"), tile)
+            .where((F.col("item1") < F.col("item2")) & belongs_here)
+            .drop("_low", "_high", "_chunk1", "_chunk2")
+        )
+
+    def with_frequent_items(self, min_count: int) -> Self:
+        """Only the items in at least `min_count` baskets, with that number as `support`."""
+        supports = self.items.groupBy("item").agg(F.count("*").alias("support"))
+        frequent = materialize(supports.where(F.col("support") >= min_count), "item-supports")
+        return replace(self, items=lookup(self.items, frequent, "item", "basket", how="inner"))
+
+    def split_off_giants(self, at_most: int) -> tuple[Self, DataFrame]:
+        """The ordinary baskets, and the rows of the largest few if those are huge.
+
+        Both gain `giants`, with a bit for each giant that holds the item. A pair that needs more
+        than `at_most` baskets also occurs in an ordinary one and is found there. The giants that
+        hold it too are then counted exactly, by `shared_giants`.
+        """
+        huge = with_known(self.sizes, "basket").where(F.col(ROWS) > GIANT_BASKET_ITEMS)
+        largest = huge.orderBy(F.desc(ROWS), "basket").take(min(at_most, MAX_GIANTS))
+        giants = [row.basket for row in largest]
+        in_giant = F.col("basket").isin(giants)
+        marked = self.items.withColumn("giants", F.lit(0).cast("bigint"))
+        if giants:
+            place = F.array_position(F.lit(giants), F.col("basket")).cast("int") - 1
+            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+            masks = self.items.where(in_giant).groupBy("item").agg(F.bit_or(bit).alias("giants"))
+            masks = materialize(masks, "giant-baskets")
+            marked = lookup(self.items, masks, "item", "basket").fillna({"giants": 0})
+        return replace(self, items=marked.where(~in_giant)), marked.where(in_giant)
 
 
 def shared_giants() -> Column:
@@ -87,40 +108,47 @@ def shared_giants() -> Column:
     return F.col("giants1").bitwiseAND(F.col("giants2"))
 
 
-def count_pairs(items: DataFrame) -> DataFrame:
+def both_ways(one: str, other: str, names: tuple[str, str]) -> Column:
+    """A generator of two rows, with the two columns in either order, under new names."""
+    orders = ((one, other), (other, one))
+    rows = (F.struct(*(F.col(c).alias(name) for c, name in zip(order, names))) for order in orders)
+    return F.inline(F.array(*rows))
+
+
+def count_pairs(baskets: Baskets) -> DataFrame:
     """`item1`, `item2` and the number of `baskets` with both, for every pair that occurs."""
-    return pairs_within(items).groupBy("item1", "item2").agg(F.count("*").alias("baskets"))
+    return baskets.pairs().groupBy("item1", "item2").agg(F.count("*").alias("baskets"))
 
 
-def frequent_pairs(items: DataFrame, min_count: int) -> DataFrame:
-    """The pairs in at least `min_count` baskets, with each item's own count as `support1` and 2."""
-    ordinary, _ = set_aside_giants(frequent_items(items, min_count), min_count - 1)
+def frequent_pairs(baskets: Baskets, min_count: int) -> DataFrame:
+    """The pairs in at least `min_count` baskets, with each item's own count as its `support`."""
+    ordinary, _ = baskets.with_frequent_items(min_count).split_off_giants(min_count - 1)
     return (
-        pairs_within(ordinary)
+        ordinary.pairs()
         .groupBy("item1", "item2", "support1", "support2")
         .agg((F.count("*") + F.bit_count(F.max(shared_giants()))).alias("baskets"))
         .where(F.col("baskets") >= min_count)
     )
 
 
-def top_partners(items: DataFrame, n: int) -> DataFrame:
+def top_partners(baskets: Baskets, n: int) -> DataFrame:
     """For each `item`, the `n` partners that share the most `baskets`; ties go to the lowest.
 
     Partners that an item meets only in the same giant baskets are all tied, so just the lowest
-    few of each such set can make the list. Those stand in for the giants' pairs.
+    `n + 1` of each such set can make the list. Those stand in for the giants' pairs, and as four
+    giants form at most 15 sets, they are few enough to broadcast.
     """
-    ordinary, giant = set_aside_giants(items, MAX_GIANTS_FOR_PARTNERS)
-    both_ways = F.array(
-        F.struct(F.col("item1").alias("item"), F.col("item2").alias("partner")),
-        F.struct(F.col("item2").alias("item"), F.col("item1").alias("partner")),
-    )
-    met = pairs_within(ordinary).select(
-        F.inline(both_ways), shared_giants().alias("giants"), F.lit(1).alias("meetings")
+    ordinary, giant = baskets.split_off_giants(MAX_GIANTS_FOR_PARTNERS)
+    met = ordinary.pairs().select(
+        both_ways("item1", "item2", ("item", "partner")),
+        shared_giants().alias("giants"),
+        F.lit(1).alias("meetings"),
     )
     lowest = top_per_group(giant, ["basket", "giants"], [F.asc("item")], n + 1)
+    lowest = lowest.withColumnsRenamed({"item": "partner", "giants": "giants2"})
     stand_ins = (
         giant.withColumnRenamed("giants", "giants1")
-        .join(F.broadcast(lowest.withColumnsRenamed({"item": "partner", "giants": "giants2"})), "basket")
+        .join(F.broadcast(lowest), "basket")
         .where(F.col("item") != F.col("partner"))
         .select("item", "partner", shared_giants().alias("giants"), F.lit(0).alias("meetings"))
     )

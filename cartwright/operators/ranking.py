@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwright.sources.scratch import materialize
+
 
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, position: str = "position"
@@ -23,8 +25,19 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return top_per_group(df, keys, order, 1, "_position").drop("_position")
 
 
-def top_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
-    """The first `n` rows with their `position`. Each task keeps its own best `n`; none sorts all."""
-    return df.orderBy(*order).limit(n).withColumn(
-        "position", F.row_number().over(Window.orderBy(*order))
-    )
+def top_rows(
+    df: DataFrame, order: Sequence[Column], n: int, leaders: DataFrame | None = None
+) -> DataFrame:
+    """The first `n` rows with their `position`, materialized. Each task keeps only its best `n`.
+
+    `leaders` is a shortcut for a costly `df`: any number of its very first rows. If they turn out
+    to be enough, `df` is never computed.
+    """
+
+    def first_of(rows: DataFrame) -> DataFrame:
+        position = F.row_number().over(Window.orderBy(*order))
+        return materialize(rows.orderBy(*order).limit(n).withColumn("position", position), "top")
+
+    if leaders is not None and (top := first_of(leaders)).count() == n:
+        return top
+    return first_of(df)

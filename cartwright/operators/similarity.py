@@ -2,10 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.operators.pairs import pairs_within
+from cartwright.operators.joins import lookup
+from cartwright.operators.pairs import Baskets
 from cartwright.sources.scratch import materialize
 
 HASHES_PER_BAND = 2
@@ -20,12 +21,21 @@ def similar_items(
     compared, so the cost does not depend on the size of baskets. A pair right at the threshold is
     missed with probability `miss_rate`, and closer pairs far less often.
     """
-    candidates = materialize(_candidates(items, threshold, min_support, miss_rate), "candidates")
-    second_items = items.select("basket", F.col("item").alias("item2"))
+    buckets = _band_buckets(items, threshold, miss_rate).where(F.col("support") >= min_support)
+    supports = F.col("support1"), F.col("support2")
+    candidates = materialize(
+        Baskets.stored(buckets)
+        .pairs()
+        .where(F.least(*supports) / F.greatest(*supports) >= threshold)
+        .select("item1", "item2", (supports[0] + supports[1]).alias("supports"))
+        .distinct(),
+        "candidates",
+    )
+    first, second = (items.select("basket", F.col("item").alias(f"item{side}")) for side in "12")
     shared = F.count("*")
     return (
-        candidates.join(items.select("basket", F.col("item").alias("item1")), "item1")
-        .join(second_items, ["basket", "item2"], "left_semi")
+        lookup(first, candidates, "item1", spread_by="basket", how="inner")
+        .join(second, ["basket", "item2"])
         .groupBy("item1", "item2", "supports")
         .agg((shared / (F.col("supports") - shared)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
@@ -33,24 +43,14 @@ def similar_items(
     )
 
 
-def _candidates(items: DataFrame, threshold: float, min_support: int, miss_rate: float) -> DataFrame:
-    band_miss = max(1 - threshold**HASHES_PER_BAND, miss_rate)
-    bands = [
-        F.xxhash64(
-            *(F.min(F.xxhash64(F.lit(band * HASHES_PER_BAND + row), "basket")) for row in range(HASHES_PER_BAND))
-        )
-        for band in range(math.ceil(math.log(miss_rate, band_miss)))
-    ]
-    buckets = (
-        items.groupBy("item")
-        .agg(F.count("*").alias("support"), F.array(*bands).alias("bands"))
-        .where(F.col("support") >= min_support)
-        .select(F.explode("bands").alias("basket"), "item", "support")
-    )
-    supports = F.col("support1"), F.col("support2")
-    return (
-        pairs_within(buckets)
-        .where(F.least(*supports) / F.greatest(*supports) >= threshold)
-        .select("item1", "item2", (supports[0] + supports[1]).alias("supports"))
-        .distinct()
-    )
+def _band_buckets(items: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """Each item with its `support`, once per band. The band's hash takes the place of `basket`."""
+
+    def band(number: int) -> Column:
+        seeds = range(number * HASHES_PER_BAND, (number + 1) * HASHES_PER_BAND)
+        return F.xxhash64(*(F.min(F.xxhash64(F.lit(seed), "basket")) for seed in seeds))
+
+    miss_per_band = max(1 - threshold**HASHES_PER_BAND, miss_rate)
+    bands = F.array(*map(band, range(math.ceil(math.log(miss_rate, miss_per_band)))))
+    signatures = items.groupBy("item").agg(F.count("*").alias("support"), bands.alias("bands"))
+    return signatures.select(F.explode("bands").alias("basket"), "item", "support")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.jobs import job
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import fits_broadcast, lookup
 from cartwright.plans.league.scoring import load_contested_matches, team_games
 from cartwright.sources.scratch import materialize
 
@@ -33,15 +33,23 @@ def team_strength_ratings(spark: SparkSession, data_dir: str, tolerance: float =
     ratings = materialize(_rate(typical), "ratings")
     steps = STEPS_PER_CHECK
     while steps > 0:
-        previous = ratings
-        for _ in range(steps):
-            opponents = ratings.select("team_id", "rating").toDF("opponent_id", "opponent_rating")
-            ratings = _rate(lookup(schedule, opponents, "opponent_id", spread_by="team_id"))
-        ratings = materialize(ratings, "ratings")
+        previous, ratings = ratings, materialize(_refine(schedule, ratings, steps), "ratings")
         steps = _steps_still_needed(previous, ratings, steps, tolerance)
     return ratings
 
 
+def _refine(schedule: DataFrame, ratings: DataFrame, steps: int) -> DataFrame:
+    """Substitute several times. Each step has as many rows as `ratings`, whose size is known."""
+    are_few = fits_broadcast(ratings)
+    for _ in range(steps):
+        opponents = ratings.select("team_id", "rating").toDF("opponent_id", "opponent_rating")
+        if are_few:
+            ratings = _rate(schedule.join(F.broadcast(opponents), "opponent_id"))
+        else:
+            ratings = _rate(lookup(schedule, opponents, "opponent_id", spread_by="team_id"))
+    return ratings
+
+
 def _rate(schedule: DataFrame) -> DataFrame:
     played = F.sum("games")
     points_per_match = F.sum("points") / played

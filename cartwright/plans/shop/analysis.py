@@ -13,8 +13,6 @@ from cartwright.plans.shop.silver import receive_all, store_silver
 from cartwright.sources.feeds import ADDRESSES, CARTS, ENTRIES, REGIONS, Feed
 from cartwright.sources.lakehouse import EXPORTS, GOLD, Lakehouse
 
-EXPORTED_CARTS = 50
-
 
 @job
 def abandoned_cart_analysis(
@@ -62,5 +60,5 @@ def abandoned_cart_analysis(
 
 
 def _store_export(carts: DataFrame, entries: DataFrame, folder: str) -> DataFrame:
-    records = export.cart_records(export.dearest_carts(carts, carts, EXPORTED_CARTS), entries)
+    records = export.cart_records(export.dearest_carts(carts), entries)
     return export.count_records(export.write_records(records, folder), folder)

@@ -13,10 +13,9 @@ from cartwright.operators.components import connected_components
 from cartwright.operators.itemsets import frequent_itemsets
 from cartwright.operators.joins import lookup
 from cartwright.operators.pairs import (
+    Baskets,
     count_pairs,
     frequent_pairs,
-    pairs_within,
-    set_aside_giants,
     shared_giants,
     top_partners,
 )
@@ -48,21 +47,20 @@ def basket_items(entries: DataFrame) -> DataFrame:
 
 def product_pairs(entries: DataFrame) -> DataFrame:
     """The number of carts for each pair of products that share one, largest first."""
-    pairs = count_pairs(basket_items(entries)).withColumnsRenamed(_SHOP_NAMES)
+    pairs = count_pairs(Baskets.of(basket_items(entries))).withColumnsRenamed(_SHOP_NAMES)
     return pairs.orderBy(F.desc("cart_count"), "product1", "product2")
 
 
 def _load_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries = ENTRIES.load(spark, data_dir, "cart_id", "product_id")
-    return materialize(basket_items(entries), "basket-items")
+    return basket_items(ENTRIES.load(spark, data_dir, "cart_id", "product_id"))
 
 
-def _basket_count(items: DataFrame) -> DataFrame:
-    return items.agg(F.count_distinct("basket"))
+def _load_baskets(spark: SparkSession, data_dir: str) -> Baskets:
+    return Baskets.stored(_load_items(spark, data_dir))
 
 
-def _frequency_threshold(items: DataFrame, one_in: int) -> int:
-    return max(MIN_FREQUENT_BASKETS, math.ceil(_basket_count(items).first()[0] / one_in))
+def _frequency_threshold(baskets: Baskets, one_in: int) -> int:
+    return max(MIN_FREQUENT_BASKETS, math.ceil(baskets.count() / one_in))
 
 
 @job
@@ -75,23 +73,24 @@ def abandoned_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def zero_priced_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the carts in which both products of a pair were left as zero-priced entries."""
     entries = ENTRIES.load(spark, data_dir, "cart_id", "product_id", "entry_total_unrounded")
-    return count_pairs(basket_items(entries.where(is_zero_priced()))).withColumnsRenamed(_SHOP_NAMES)
+    baskets = Baskets.of(basket_items(entries.where(is_zero_priced())))
+    return count_pairs(baskets).withColumnsRenamed(_SHOP_NAMES)
 
 
 @job
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence and lift of the pairs in three or more carts, to tell affinity from popularity."""
-    items = _load_items(spark, data_dir)
+    baskets = _load_baskets(spark, data_dir)
     both, first, second = (F.col(name).cast("double") for name in ("baskets", "support1", "support2"))
     return (
-        frequent_pairs(items, MIN_SHARED_BASKETS)
+        frequent_pairs(baskets, MIN_SHARED_BASKETS)
         .select(
             "item1",
             "item2",
             "baskets",
             (both / first).alias("confidence_1_to_2"),
             (both / second).alias("confidence_2_to_1"),
-            (both * _basket_count(items).scalar() / (first * second)).alias("lift"),
+            (both * baskets.count() / (first * second)).alias("lift"),
         )
         .withColumnsRenamed(_SHOP_NAMES)
     )
@@ -100,7 +99,7 @@ def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def product_companions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """For every product, the five others that are most often abandoned with it."""
-    partners = top_partners(_load_items(spark, data_dir), n)
+    partners = top_partners(_load_baskets(spark, data_dir), n)
     return partners.select("item", "position", "partner", "baskets").withColumnsRenamed(_SHOP_NAMES)
 
 
@@ -113,8 +112,8 @@ def rising_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     months = CARTS.load(spark, data_dir, "created_ts").select(
         F.col("cart_id").alias("basket"), month_number("created_ts").alias("month")
     )
-    items = basket_items(ENTRIES.load(spark, data_dir, "cart_id", "product_id")).join(months, "basket")
-    ordinary, giant = set_aside_giants(materialize(items, "dated-items"), 1)
+    baskets = Baskets.stored(_load_items(spark, data_dir).join(months, "basket"))
+    ordinary, giant = baskets.split_off_giants(1)
     giant_months = [row.month for row in giant.select("month").take(1)]
     month = F.col("month")
     month_before = Window.partitionBy("item1", "item2").orderBy(month).rangeBetween(-1, -1)
@@ -122,7 +121,7 @@ def rising_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(at.isin(giant_months), F.col("in_giant")).otherwise(0) for at in (month, month - 1)
     )
     return (
-        pairs_within(ordinary, ["basket", "month"])
+        ordinary.pairs("month")
         .groupBy("item1", "item2", "month")
         .agg(F.count("*").alias("ordinary"), F.max(shared_giants()).alias("in_giant"))
         .withColumns(
@@ -145,7 +144,7 @@ def product_bundle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     carts that hold either. A family is named after its lowest product.
     """
     shared = F.col("baskets")
-    links = frequent_pairs(_load_items(spark, data_dir), MIN_SHARED_BASKETS).where(
+    links = frequent_pairs(_load_baskets(spark, data_dir), MIN_SHARED_BASKETS).where(
         shared * MAX_BASKETS_PER_SHARED_ONE >= F.col("support1") + F.col("support2") - shared
     )
     members = connected_components(links, "item1", "item2").toDF("product_id", "group_id")
@@ -157,8 +156,9 @@ def product_bundle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of two or more products that lie in one basket in 10,000, and in five at least."""
-    items = _load_items(spark, data_dir)
-    return frequent_itemsets(items, _frequency_threshold(items, BASKETS_PER_FREQUENT_SET)).select(
+    baskets = _load_baskets(spark, data_dir)
+    threshold = _frequency_threshold(baskets, BASKETS_PER_FREQUENT_SET)
+    return frequent_itemsets(baskets, threshold).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_set"),
         F.size("items").alias("set_size"),
         F.col("baskets").alias("cart_count"),
@@ -173,8 +173,8 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     there are at most 2,000 of them per product in the average basket. That leaves so little to
     count that `cart_estimate` needs no sampling and has no error.
     """
-    items = _load_items(spark, data_dir)
-    pairs = frequent_pairs(items, _frequency_threshold(items, BASKETS_PER_FREQUENT_PAIR))
+    baskets = _load_baskets(spark, data_dir)
+    pairs = frequent_pairs(baskets, _frequency_threshold(baskets, BASKETS_PER_FREQUENT_PAIR))
     estimates = pairs.select("item1", "item2", F.col("baskets").alias("cart_estimate"))
     return estimates.withColumnsRenamed(_SHOP_NAMES)
 
@@ -185,5 +185,5 @@ def approx_similar_products(spark: SparkSession, data_dir: str, threshold: float
 
     Similarities are exact. At most about one qualifying pair in a thousand is missed.
     """
-    pairs = similar_items(_load_items(spark, data_dir), threshold, MIN_FREQUENT_BASKETS)
-    return pairs.withColumnsRenamed(_SHOP_NAMES)
+    items = materialize(_load_items(spark, data_dir), "basket-items")
+    return similar_items(items, threshold, MIN_FREQUENT_BASKETS).withColumnsRenamed(_SHOP_NAMES)

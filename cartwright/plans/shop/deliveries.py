@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import cents, or_zero
@@ -34,17 +34,11 @@ def upsert_carts(spark: SparkSession, data_dir: str, lake: Lakehouse | None = No
     schema = f"{CARTS.schema}, first_batch int"
     table = KeyedTable(spark, lake.path(SILVER, "merged_carts"), schema, [CARTS.key])
     for number in delivery_numbers(raw):
-        table.merge(number, _delivery(raw, number), _newest_with_first_batch)
-    stored = table.read()
-    return stored.select(
-        *CARTS.plain_columns(*_TRACKED), "first_batch", F.col("batch_no").alias("last_batch")
-    ).withColumn("cart_total", cents(F.col("cart_total")))
-
-
-def _newest_with_first_batch(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    contenders = stored.unionByName(CARTS.clean(delivered).withColumn("first_batch", F.col("batch_no")))
-    first_batch = F.min("first_batch").over(Window.partitionBy(CARTS.key))
-    return CARTS.clean(contenders.withColumn("first_batch", first_batch))
+        delivered = _delivery(raw, number).withColumn("first_batch", F.col("batch_no"))
+        table.merge_versions(number, CARTS, delivered, insert_only=["first_batch"])
+    last_batch = F.col("batch_no").alias("last_batch")
+    carts = table.read().select(*CARTS.plain_columns(*_TRACKED), "first_batch", last_batch)
+    return carts.withColumn("cart_total", cents(F.col("cart_total")))
 
 
 @job

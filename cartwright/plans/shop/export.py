@@ -15,8 +15,8 @@ from cartwright.jobs import job
 from cartwright.operators.joins import fits_broadcast
 from cartwright.operators.ranking import first_per_key, top_rows
 from cartwright.operators.running import OrderedBlocks, running_max
-from cartwright.plans.shop.listings import nest_entries
-from cartwright.sources.delimited import read_numbered_lines, write_text_file
+from cartwright.plans.shop.listings import LISTED_ROWS, SHORTLIST_FACTOR, nest_entries
+from cartwright.sources.delimited import read_numbered_lines, write_text_file, write_text_partitions
 from cartwright.sources.feeds import CARTS, ENTRIES
 from cartwright.sources.lakehouse import EXPORTS, Lakehouse
 from cartwright.sources.scratch import checkpointed, materialize
@@ -36,6 +36,7 @@ HEADER_LAYOUT = {
 }
 ENTRY_LAYOUT = {"product_id": "bigint", "quantity": "bigint", "entry_total": "decimal(18,2)"}
 
+EXPORT_FILE = "carts.txt"
 EXPORTED_CART_COLUMNS = tuple(name for name in HEADER_LAYOUT if name in CARTS.plain)
 EXPORTED_ENTRY_COLUMNS = ("cart_id", *ENTRY_LAYOUT)
 
@@ -72,19 +73,19 @@ def cart_records(carts: DataFrame, entries: DataFrame, keep_empty: bool = True)
     )
 
 
-def dearest_carts(totals: DataFrame, carts: DataFrame, n: int) -> DataFrame:
-    """The `n` carts with the highest `totals`, which are ranked without their wide text columns."""
+def dearest_carts(
+    carts: DataFrame, n: int = LISTED_ROWS, leaders: DataFrame | None = None
+) -> DataFrame:
+    """The `top_rows` by unrounded total; ties go to the lowest id."""
     by_total = [F.desc_nulls_last("cart_total_unrounded"), F.asc("cart_id")]
-    chosen = materialize(top_rows(totals, by_total, n).select("cart_id", "position"), "top-cart-ids")
-    whole = carts.join(F.broadcast(chosen), "cart_id", "left_semi")
-    return materialize(whole.join(F.broadcast(chosen), "cart_id"), "top-carts")
+    return top_rows(carts, by_total, n, leaders)
 
 
 def write_records(records: DataFrame, folder: str) -> DataFrame:
     """Replace `folder` with one text file of the records in `position` order, and return them."""
     records = materialize(records.select("cart_id", "position", "header", "details"), "records")
     record = F.concat_ws("\n", "header", F.nullif("details", F.lit("")))
-    write_text_file(records, record, ["position"], folder)
+    write_text_file(records, record, ["position"], folder, EXPORT_FILE)
     return records
 
 
@@ -113,22 +114,20 @@ def _load_entries_around(spark: SparkSession, data_dir: str, carts: DataFrame) -
 
 @job
 def export_top_carts(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, n: int = 50
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, n: int = LISTED_ROWS
 ) -> DataFrame:
     """Export the 50 carts with the highest totals as one text file."""
     lake = lake or Lakehouse.scratch(spark)
-    carts = dearest_carts(
-        CARTS.load(spark, data_dir, "cart_total_unrounded"),
-        CARTS.load(spark, data_dir, *EXPORTED_CART_COLUMNS),
-        n,
-    )
+    raw, total = CARTS.read(spark, data_dir), "cart_total_unrounded"
+    leaders = CARTS.leaders(raw, total, SHORTLIST_FACTOR * n, *EXPORTED_CART_COLUMNS)
+    carts = dearest_carts(CARTS.current(raw, total, *EXPORTED_CART_COLUMNS), n, leaders)
     records = cart_records(carts, _load_entries_around(spark, data_dir, carts))
     return write_records(records, lake.path(EXPORTS, "top_carts")).orderBy("position")
 
 
 @job
 def export_carts_by_details(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, n: int = 50
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, n: int = LISTED_ROWS
 ) -> DataFrame:
     """The legacy export: the 50 carts whose entry text sorts highest, with null fields left out.
 
@@ -183,11 +182,6 @@ def export_lines(carts: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Replace `folder` with the text of `export_lines`, one file per partition."""
-    lines.select("line").write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
-
-
 def _load_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_lines(
         CARTS.load(spark, data_dir, *EXPORTED_CART_COLUMNS),
@@ -200,7 +194,7 @@ def export_all_carts(spark: SparkSession, data_dir: str, lake: Lakehouse | None
     """Export every cart as parseable text, in many files, with each cart's lines together."""
     lake = lake or Lakehouse.scratch(spark)
     lines = checkpointed(_load_export_lines(spark, data_dir))
-    write_lines(lines, lake.path(EXPORTS, "all_carts"))
+    write_text_partitions(lines.select("line"), lake.path(EXPORTS, "all_carts"))
     return lines
 
 
@@ -253,5 +247,5 @@ def _check_entry_counts(lines: DataFrame) -> None:
 def import_cart_export(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Export every cart, then read that text back into typed and checked entry rows."""
     folder = (lake or Lakehouse.scratch(spark)).path(EXPORTS, "all_carts")
-    write_lines(_load_export_lines(spark, data_dir), folder)
+    write_text_partitions(_load_export_lines(spark, data_dir).select("line"), folder)
     return read_export(spark, folder)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import cents
 from cartwright.jobs import job
+from cartwright.operators.cleaning import with_known
 from cartwright.operators.joins import lookup
 from cartwright.operators.ranking import top_per_group, top_rows
 from cartwright.plans.shop.model import address_states
@@ -23,6 +24,9 @@ from cartwright.sources.feeds import (
 from cartwright.sources.lakehouse import GOLD, Lakehouse
 from cartwright.sources.scratch import materialize
 
+LISTED_ROWS = 50
+# How many times more rows than are wanted go on a short list, to allow for stale and orphaned ones.
+SHORTLIST_FACTOR = 40
 CART_LINKS = ("user_id", "payment_mode_id", "payment_info_id", "site_id", "address_id")
 CART_DETAILS = {
     "uid": USERS,
@@ -34,16 +38,27 @@ CART_DETAILS = {
 
 
 def dearest_lines(
-    carts: DataFrame, entries: DataFrame, dimensions: Iterable[DataFrame], n: int = 50
+    carts: DataFrame,
+    entries: DataFrame,
+    dimensions: Iterable[DataFrame],
+    n: int = LISTED_ROWS,
+    dearest_entries: DataFrame | None = None,
 ) -> DataFrame:
     """The `n` lines with the highest price; a cart without entries is one line without a price.
 
-    Each dimension has a key that carts share, then the details to add. The lines are chosen
-    first, so the dimensions are only searched for `n` keys and never shuffled.
+    A short list of the `dearest_entries` nearly always holds them, and only if too few of those
+    have a cart are all entries joined. Each dimension has a key that carts share, then the details
+    to add. The lines are chosen first, so dimensions are searched for `n` keys and not shuffled.
     """
     by_price = [F.desc_nulls_last("entry_total_unrounded"), F.asc("cart_id"), F.asc("entry_id")]
+    if dearest_entries is None:
+        priced = with_known(entries, "entry_total_unrounded")
+        dearest_entries = priced.orderBy(*by_price).limit(SHORTLIST_FACTOR * n)
+    shortlist = F.broadcast(materialize(dearest_entries, "dearest-entries"))
+    leaders = carts.join(shortlist, "cart_id", "left_semi").join(shortlist, "cart_id")
     contenders = top_per_group(entries, ["cart_id"], by_price, n).drop("position")
-    lines = materialize(top_rows(carts.join(contenders, "cart_id", "left"), by_price, n), "top-lines")
+    lines = top_rows(carts.join(contenders, "cart_id", "left"), by_price, n, leaders)
+
     described, details = lines, []
     for dimension in dimensions:
         key, *added = dimension.columns
@@ -61,13 +76,16 @@ def dearest_lines(
 
 
 @job
-def top_cart_lines(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+def top_cart_lines(spark: SparkSession, data_dir: str, n: int = LISTED_ROWS) -> DataFrame:
     """The 50 dearest cart lines, with their shopper, payment, site and address details."""
+    raw = ENTRIES.read(spark, data_dir)
+    price, listed = "entry_total_unrounded", ("cart_id", "quantity", "entry_total")
     return dearest_lines(
         CARTS.load(spark, data_dir, "created_ts", *CART_LINKS),
-        ENTRIES.load(spark, data_dir, "cart_id", "quantity", "entry_total", "entry_total_unrounded"),
+        ENTRIES.current(raw, price, *listed),
         [feed.load(spark, data_dir, detail) for detail, feed in CART_DETAILS.items()],
         n,
+        ENTRIES.leaders(raw, price, SHORTLIST_FACTOR * n, *listed),
     )
 
 
@@ -75,15 +93,18 @@ def top_cart_lines(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame
 def enriched_carts(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Publish one wide row per cart with its shopper, payment, site and delivery details."""
     lake = lake or Lakehouse.scratch(spark)
-    dimensions = {detail: feed.load(spark, data_dir, detail) for detail, feed in CART_DETAILS.items()}
-    dimensions["postal_code"] = address_states(
-        ADDRESSES.load(spark, data_dir, "region_id", "postal_code"),
-        REGIONS.load(spark, data_dir, "state_code"),
-        how="left",
+    addresses = ADDRESSES.load(spark, data_dir, "region_id", "postal_code")
+    # Each lookup may shuffle the rows, so those that add long text come last.
+    dimensions = (
+        PAYMENT_INFOS.load(spark, data_dir),
+        address_states(addresses, REGIONS.load(spark, data_dir, "state_code"), how="left"),
+        USERS.load(spark, data_dir, "uid"),
+        PAYMENT_MODES.load(spark, data_dir, "payment_code"),
+        SITES.load(spark, data_dir),
     )
     carts = CARTS.load(spark, data_dir, "created_ts", "cart_total", *CART_LINKS)
     versions = CARTS.load_versions(spark, data_dir, *CART_LINKS)
-    for dimension in dimensions.values():
+    for dimension in dimensions:
         key = dimension.columns[0]
         carts = lookup(carts, dimension, key, spread_by="cart_id", key_usage=versions)
     total = cents(F.col("cart_total")).alias("cart_total")

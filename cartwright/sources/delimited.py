@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.text import DELIMITER
 from cartwright.operators.joins import lookup
+from cartwright.sources.files import name_only_part
 from cartwright.sources.scratch import materialize
 
 # With these, delimiters, quotes, backslashes, outer spaces and line breaks survive a round trip.
@@ -40,10 +41,18 @@ def read_csv(
     return reader.csv(path, schema=schema, enforceSchema=False)
 
 
-def write_text_file(df: DataFrame, record: Column, order: Sequence[str], folder: str) -> None:
-    """Replace `folder` with a single text file of ordered records. For short reports only."""
+def write_text_file(
+    df: DataFrame, record: Column, order: Sequence[str], folder: str, name: str
+) -> None:
+    """Replace `folder` with one named text file of ordered records. For short reports only."""
     ordered = df.repartition(1).sortWithinPartitions(*order)
-    ordered.select(record).write.mode("overwrite").text(folder)
+    write_text_partitions(ordered.select(record), folder)
+    name_only_part(df.sparkSession, folder, name)
+
+
+def write_text_partitions(lines: DataFrame, folder: str) -> None:
+    """Replace `folder` with exactly one UTF-8 text file per partition of a one-column frame."""
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
 
 
 def read_numbered_lines(spark: SparkSession, folder: str, *parsed: Column) -> DataFrame:

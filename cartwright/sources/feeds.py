@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.numbers import cents, finite, money, whole
 from cartwright.functions.times import parse_date, parse_time
 from cartwright.operators.cleaning import clean_table, with_known
+from cartwright.sources.scratch import materialize
 
 
 class Converted(NamedTuple):
@@ -98,6 +99,19 @@ class Feed:
         """The key and the named plain columns of each key's winning version."""
         return self.typed(self.clean(self.narrow(raw, *names)), *names)
 
+    def leaders(self, raw: DataFrame, by: str, versions: int, *names: str) -> DataFrame:
+        """Some `current` rows, with a greater `by` than all others, found by two scans.
+
+        Only the keys of the greatest few `versions` are cleaned. A current row above the lowest
+        of those must be among them; how many such rows there are is not known in advance.
+        """
+        source = self._column(by).source
+        greatest = self.valid(raw).orderBy(F.desc_nulls_last(source)).limit(versions)
+        shortlist = materialize(greatest.select(self.key, source), "shortlist")
+        their_versions = raw.join(F.broadcast(shortlist.select(self.key)), self.key, "left_semi")
+        lowest = self.typed(shortlist, by).agg(F.min(by)).scalar()
+        return self.current(their_versions, by, *names).where(F.col(by) > lowest)
+
     def load(self, spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
         """`current` of the feed in `data_dir`."""
         return self.current(self.read(spark, data_dir), *names)

@@ -36,6 +36,14 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in found)
 
 
+def name_only_part(spark: SparkSession, folder: str, name: str) -> None:
+    """Give the single file that Spark has just written to `folder` a name that readers can know."""
+    file_system, parts = _locate(spark, f"{folder}/part-*")
+    (part,) = file_system.globStatus(parts)
+    if not file_system.rename(part.getPath(), _locate(spark, f"{folder}/{name}")[1]):
+        raise OSError(f"Could not create {folder}/{name}")
+
+
 def remove_at_exit(spark: SparkSession, folder: str) -> None:
     """Have a folder that this application created removed when the application ends."""
     file_system, path = _locate(spark, folder)

@@ -12,10 +12,11 @@ A table must have one writer at a time.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartwright.operators.cleaning import survivor_order
 from cartwright.operators.joins import having_keys
 from cartwright.operators.ranking import first_per_key
 from cartwright.sources.feeds import Feed
@@ -34,7 +35,7 @@ class _CommittedTable:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
         self.spark = spark
         self.folder = folder
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._file_schema = StructType(list(self.schema)).add(SIGN, "long").add(_COMMIT, "long")
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -79,8 +80,7 @@ class _CommittedTable:
         return rows if names else rows.limit(0)
 
     def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
-        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        return rows.select(*typed, F.lit(sign).cast("long").alias(SIGN))
+        return rows.to(self.schema).withColumn(SIGN, F.lit(sign).cast("long"))
 
     def _commit(self, number: int, signed_rows: DataFrame) -> None:
         self._write(signed_rows, "commit", number)
@@ -110,13 +110,22 @@ class AppendTable(_CommittedTable):
 
 
 class KeyedTable(_CommittedTable):
-    """A table with one row per key, whose rows can be inserted, updated and removed."""
+    """A table with one row per key, whose rows can be inserted, updated and removed.
+
+    Key columns must not be null unless `null_keys` is set, which can cost a merge another shuffle.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        null_keys: bool = False,
     ):
         super().__init__(spark, folder, schema)
         self.keys = list(keys)
+        self.null_keys = null_keys
 
     def merge(
         self, number: int, incoming: DataFrame, combine: Combine, on: Sequence[str] = ()
@@ -127,28 +136,46 @@ class KeyedTable(_CommittedTable):
         `incoming`, and gives their replacements. Only rows that really change are written.
         """
         if not self.has_commit(number):
-            folders = self._live_folders()
-            touched = having_keys(self._scan(folders), incoming.select(*(on or self.keys)))
-            stored = self._resolve(touched).select(self.schema.names)
+            stored = self._resolve(self._touched_history(incoming, on)).select(self.schema.names)
             changes = self._signed(combine(stored, incoming), 1)
-            if folders:
+            if self._live_folders():
                 both = changes.unionByName(self._signed(stored, -1))
                 net = both.groupBy(self.schema.names).agg(F.sum(SIGN).alias(SIGN))
                 changes = net.where(F.col(SIGN) != 0)
             self._commit(number, changes)
         return self.changes(number)
 
-    def merge_versions(self, number: int, feed: Feed, raw: DataFrame) -> DataFrame:
-        """`merge` raw rows of a feed: the version that the feed's cleaning rule prefers stays."""
-        incoming = raw.select(self.schema.names)
-        return self.merge(number, incoming, lambda stored, new: feed.clean(stored.unionByName(new)))
+    def merge_versions(
+        self, number: int, feed: Feed, raw: DataFrame, insert_only: Sequence[str] = ()
+    ) -> DataFrame:
+        """Like `merge`, for raw rows of a feed: the version that its cleaning rule prefers stays.
+
+        The best incoming row of a key is ranked among the versions stored for it so far. If it
+        wins, it is added and the runner-up removed. `insert_only` columns keep their stored value.
+        """
+        if not self.has_commit(number):
+            incoming = feed.clean(raw.select(self.schema.names))
+            known = self._touched_history(raw).where(F.col(SIGN) > 0)
+            order = survivor_order(incoming.drop(*insert_only), feed.key, feed.precedence)
+            ranking = Window.partitionBy(*self.keys).orderBy(*order, SIGN)
+            is_change = (F.first(SIGN).over(ranking) > 0) & (F.row_number().over(ranking) <= 2)
+            kept = {name: F.coalesce(F.lead(name).over(ranking), name) for name in insert_only}
+            contenders = self._signed(known, -1).unionByName(self._signed(incoming, 1))
+            ranked = contenders.withColumns({**kept, "_is_change": is_change})
+            self._commit(number, ranked.where("_is_change").drop("_is_change"))
+        return self.changes(number)
 
     def accumulate(self, number: int, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """`merge` rows in the table's own layout, by aggregating them with their key's stored row."""
-        incoming = rows.select(self.schema.names)
-        return self.merge(
-            number, incoming, lambda stored, new: stored.unionByName(new).groupBy(self.keys).agg(*aggregates)
-        )
+        """`merge` rows in the table's layout, by aggregating them with their key's stored row."""
+
+        def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            return stored.unionByName(incoming).groupBy(self.keys).agg(*aggregates)
+
+        return self.merge(number, rows.select(self.schema.names), combine)
+
+    def _touched_history(self, incoming: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        history = self._scan(self._live_folders())
+        return having_keys(history, incoming.select(*(on or self.keys)), self.null_keys)
 
     def _resolve(self, history: DataFrame) -> DataFrame:
         latest = first_per_key(history, self.keys, [F.desc(_COMMIT), F.desc(SIGN)])

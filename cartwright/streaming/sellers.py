@@ -32,6 +32,7 @@ def stream_seller_qualification(
         "seller string, payment_count bigint, total_amount decimal(18,2), "
         "best_three decimal(18,2), transfers int, largest array<decimal(18,2)>",
         ["seller"],
+        null_keys=True,
     )
 
     def update(number: int, payments: DataFrame) -> None:

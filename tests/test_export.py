@@ -16,7 +16,7 @@ HEADER = "{}|2022-05-20 12:00:00||||||||{}"
 
 
 def file_texts(lake, name) -> list[str]:
-    return [file.read_bytes().decode() for file in Path(lake.root, EXPORTS, name).glob("part-*")]
+    return [file.read_bytes().decode() for file in Path(lake.root, EXPORTS, name).glob("*.txt")]
 
 
 @pytest.fixture(scope="module")

@@ -29,7 +29,7 @@ STREAMED_FEEDS = {
 
 @pytest.fixture
 def stock(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "stock"), "item string, units int", ["item"])
+    return KeyedTable(spark, str(tmp_path), "item string, units int", ["item"], null_keys=True)
 
 
 def set_stock(table, number, *rows):

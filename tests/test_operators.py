@@ -15,6 +15,7 @@ from cartwright.operators import joins, pairs
 from cartwright.operators.ancestry import CYCLIC, ORPHANED, ROOTED, ancestry_lines
 from cartwright.operators.components import connected_components
 from cartwright.operators.itemsets import frequent_itemsets
+from cartwright.operators.pairs import Baskets
 from cartwright.operators.running import OrderedBlocks, running_count, running_max, running_sum
 from cartwright.operators.similarity import similar_items
 from cartwright.sources.scratch import materialize
@@ -108,20 +109,20 @@ def set_counts(baskets, size) -> Counter:
 
 
 def test_tiles_give_each_pair_once(items, baskets, as_if_huge):
-    counted = {(a, b): n for a, b, n in pairs.count_pairs(items).collect()}
+    counted = {(a, b): n for a, b, n in pairs.count_pairs(Baskets.of(items)).collect()}
     assert counted == set_counts(baskets, 2)
 
 
 def test_a_large_basket_is_paired_in_many_tasks(spark, fixed_partitions):
     basket = spark.range(1500).select((F.col("id") * 0).alias("basket"), F.col("id").alias("item"))
-    assert pairs.pairs_within(basket).count() == 1500 * 1499 // 2
-    assert largest_partition_share(pairs.pairs_within(basket)) < 0.25
+    assert Baskets.of(basket).pairs().count() == 1500 * 1499 // 2
+    assert largest_partition_share(Baskets.of(basket).pairs()) < 0.25
 
 
 @pytest.mark.parametrize("min_count", [1, 3, 8])
 def test_giant_baskets_still_count_toward_frequent_pairs(items, baskets, as_if_huge, min_count):
     supports = set_counts(baskets, 1)
-    assert sorted(rows_of(pairs.frequent_pairs(items, min_count))) == [
+    assert sorted(rows_of(pairs.frequent_pairs(Baskets.of(items), min_count))) == [
         (a, b, supports[a,], supports[b,], n)
         for (a, b), n in sorted(set_counts(baskets, 2).items())
         if n >= min_count
@@ -133,8 +134,8 @@ def test_top_partners_are_exact_despite_giant_baskets(items, baskets, as_if_huge
     for (a, b), n in set_counts(baskets, 2).items():
         partners[a].append((-n, b))
         partners[b].append((-n, a))
-    top = pairs.top_partners(items, 2).select("item", "position", "partner", "baskets")
-    assert sorted(rows_of(top)) == [
+    top = pairs.top_partners(Baskets.of(items), 2)
+    assert sorted(rows_of(top.select("item", "position", "partner", "baskets"))) == [
         (item, position, partner, -n)
         for item in sorted(partners)
         for position, (n, partner) in enumerate(sorted(partners[item])[:2], 1)
@@ -144,7 +145,7 @@ def test_top_partners_are_exact_despite_giant_baskets(items, baskets, as_if_huge
 def test_frequent_itemsets_of_every_size(items, baskets, as_if_huge):
     expected = {s: n for k in range(2, 9) for s, n in set_counts(baskets, k).items() if n >= 3}
     assert 4 <= max(map(len, expected)) < 8
-    assert {tuple(s): n for s, n in frequent_itemsets(items, 3).collect()} == expected
+    assert {tuple(s): n for s, n in frequent_itemsets(Baskets.of(items), 3).collect()} == expected
 
 
 def test_similar_items_are_found_with_their_exact_similarity(items, baskets, as_if_huge):
