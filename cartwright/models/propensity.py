@@ -27,7 +27,7 @@ REGULARIZATION = 0.005
 def checkout_propensity_model(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Learn from carts before the cutoff which ones reach payment details, and score all later ones.
+    """Learn from carts before the cutoff which ones reach payment details, and score later ones.
 
     A logistic regression sees the site, the time of day, the cart's contents and how busy the
     account was before the cutoff, which singles out shared accounts such as the guest's. Columns
@@ -44,11 +44,14 @@ def checkout_propensity_model(
     folder = lake.path(MODELS, "checkout_propensity/pipeline")
     _train(_examples(carts.where(is_past), activity)).write().overwrite().save(folder)
     scored = PipelineModel.load(folder).transform(_examples(carts.where(~is_past), activity))
-    return scored.select("cart_id", "reached_payment", vector_to_array(F.col("probability"))[1].alias("score"))
+    score = vector_to_array(F.col("probability"))[1]
+    return scored.select("cart_id", "reached_payment", score.alias("score"))
 
 
 def _labelled_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries = ENTRIES.load(spark, data_dir, "cart_id", "quantity", "entry_total", "entry_total_unrounded")
+    entries = ENTRIES.load(
+        spark, data_dir, "cart_id", "quantity", "entry_total", "entry_total_unrounded"
+    )
     contents = entries.groupBy("cart_id").agg(
         F.count("*").alias("entries"),
         F.count_if(is_zero_priced()).alias("zero_priced"),

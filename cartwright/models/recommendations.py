@@ -9,7 +9,7 @@ from cartwright.jobs import job
 from cartwright.operators.joins import lookup
 from cartwright.operators.pairs import both_ways
 from cartwright.operators.ranking import top_per_group
-from cartwright.operators.running import OrderedBlocks, running_count
+from cartwright.operators.running import running_count, with_running
 from cartwright.plans.shop.model import load_held_products, load_member_carts
 from cartwright.sources.scratch import materialize
 
@@ -31,7 +31,8 @@ def remarketing_recommendations(
     shortly after one another, which takes a few pairs per product instead of all pairs per
     shopper. Each product in a history votes for its neighbours, and popularity fills up the list.
     """
-    carts = load_member_carts(spark, data_dir, "created_ts").where(F.to_date("created_ts") < F.lit(cutoff))
+    is_past = F.to_date("created_ts") < F.lit(cutoff)
+    carts = load_member_carts(spark, data_dir, "created_ts").where(is_past)
     histories = materialize(
         load_held_products(spark, data_dir, carts)
         .groupBy("user_id", "product_id")
@@ -56,30 +57,27 @@ def remarketing_recommendations(
 
 def _neighbours(histories: DataFrame) -> DataFrame:
     """Per product, its `votes`: the closest other products, each with a score."""
-    steps = materialize(
-        OrderedBlocks.cut(histories, ["user_id"], ["first_seen", "product_id"])
-        .with_running(step=running_count())
-        .rows()
-        .drop("first_seen"),
-        "history-steps",
-    )
+    steps = with_running(histories, ["user_id"], ["first_seen", "product_id"], step=running_count())
+    steps = materialize(steps.drop("first_seen"), "history-steps")
     ahead = F.explode(F.sequence(F.col("step") + 1, F.col("step") + CONTEXT_PRODUCTS))
     close = steps.withColumn("step", ahead).join(
         steps.withColumnRenamed("product_id", "later"), ["user_id", "step"]
     )
     names = ("product_id", "neighbour")
     sightings = close.select(both_ways("product_id", "later", names)).groupBy(*names).count()
-    nearest = top_per_group(sightings, ["product_id"], [F.desc("count"), F.asc("neighbour")], NEIGHBOURS)
+    closest_first = [F.desc("count"), F.asc("neighbour")]
+    nearest = top_per_group(sightings, ["product_id"], closest_first, NEIGHBOURS)
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("product_id")) + SHRINKAGE)
     vote = F.struct(F.col("neighbour").alias("product_id"), "score")
-    return nearest.withColumn("score", share).groupBy("product_id").agg(F.collect_list(vote).alias("votes"))
+    scored = nearest.withColumn("score", share)
+    return scored.groupBy("product_id").agg(F.collect_list(vote).alias("votes"))
 
 
 def _popular_offers(histories: DataFrame, n: int) -> DataFrame:
     """For each shopper, enough of the most popular products that `n` are left without their own."""
     popularity = materialize(histories.groupBy("product_id").count(), "popularity")
-    ranking = OrderedBlocks.cut(popularity, [], [-F.col("count"), "product_id"])
-    ranked = materialize(ranking.with_running(rank=running_count()).rows().drop("count"), "ranks")
+    ranked = with_running(popularity, [], [-F.col("count"), "product_id"], rank=running_count())
+    ranked = materialize(ranked.drop("count"), "ranks")
     wanted = histories.groupBy("user_id").count().select(
         "user_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("count") + n)).alias("rank")
     )

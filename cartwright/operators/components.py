@@ -41,5 +41,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a lower one has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("points"), F.count("*").alias("edges"))
-    return degrees.where((F.col("points") == 1) & (F.col("edges") > 1)).isEmpty()
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("points"), F.count("*").alias("edges"))
+    return nodes.where((F.col("points") == 1) & (F.col("edges") > 1)).isEmpty()

@@ -6,7 +6,8 @@ from operator import eq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 10_000
+SALTS_PER_PARTITION = 8
 MAX_SPLIT_GROUPS = 100_000
 ROWS = "_rows"
 PARTS = "_parts"
@@ -18,6 +19,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that a shuffle of `df` has before any are merged."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The number of `ROWS` in each group."""
     return df.groupBy(*keys).agg(F.count("*").alias(ROWS))
@@ -61,7 +67,8 @@ def lookup(
 
     sizes = group_sizes(facts if key_usage is None else key_usage, keys)
     hot = parts_of_largest(sizes, keys, ROWS_PER_SALT)
-    parts = F.coalesce(PARTS, F.lit(1))
+    most_salts = SALTS_PER_PARTITION * shuffle_partitions(facts)
+    parts = F.least(F.coalesce(PARTS, F.lit(1)), F.lit(most_salts))
     scatter = F.hash(spread_by)
     has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
     salted = facts.join(hot, keys, "left").withColumn(
@@ -74,7 +81,10 @@ def lookup(
 
 
 def having_keys(df: DataFrame, wanted: DataFrame, match_nulls: bool = False) -> DataFrame:
-    """The rows of `df` that agree with some row of `wanted` in all its columns."""
+    """The rows of `df` that agree with some row of `wanted` in all its columns.
+
+    Keys may be hot in `wanted`. If they may be in `df`, use an inner `lookup`.
+    """
     probe = wanted.toDF(*(f"_wanted_{name}" for name in wanted.columns))
     probe = F.broadcast(probe) if fits_broadcast(probe) else probe.distinct()
     equal = F.equal_null if match_nulls else eq

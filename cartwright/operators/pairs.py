@@ -57,8 +57,9 @@ class Baskets:
         """
         keys = ["basket", *shared]
         chunks = F.coalesce(PARTS, F.lit(1))
+        large = parts_of_largest(self.sizes, ["basket"], ITEMS_PER_CHUNK)
         tiles = (
-            self.items.join(parts_of_largest(self.sizes, ["basket"], ITEMS_PER_CHUNK), "basket", "left")
+            self.items.join(large, "basket", "left")
             .withColumn("_chunk", F.pmod(F.hash("item"), chunks))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), chunks - 1)))
             .withColumn("_low", F.least("_chunk", "_other"))

@@ -21,7 +21,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
         )
         return F.struct(F.lit(at).alias("at"), *values)
 
-    cells = df.select(F.inline(F.array(*(cell(at, *column) for at, column in enumerate(df.dtypes)))))
+    row = F.array(*(cell(at, *column) for at, column in enumerate(df.dtypes)))
+    cells = df.select(F.inline(row))
     is_value = F.array_contains(F.array(*map(F.isnotnull, slots.values())), True)
     rows = F.col("count")
     statistics = (
@@ -35,6 +36,6 @@ def profile_columns(df: DataFrame) -> DataFrame:
             F.max(F.when(is_value, rows)).alias("top_count"),
         )
     )
-    names = df.sparkSession.range(1).select(F.posexplode(F.lit(df.columns)).alias("at", "column_name"))
+    names = df.sparkSession.tvf.posexplode(F.lit(df.columns)).toDF("at", "column_name")
     counts = (or_zero(name).alias(name) for name in statistics.columns[1:])
     return names.join(statistics, "at", "left").select("column_name", *counts)

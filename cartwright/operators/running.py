@@ -5,6 +5,8 @@ blocks, windows run within blocks, and what a block needs from its neighbours co
 with one row per block. Where the cuts fall affects the balance of the work, never the result.
 """
 
+import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cartwright.functions.numbers import add_known
+from cartwright.operators.joins import shuffle_partitions
 
 MIN_CUTS = 100
 CUTS_PER_PARTITION = 4
@@ -22,6 +25,9 @@ _BLOCK = "_block"
 _IS_CUT = "_is_cut"
 _POSITION = "_position"
 
+type Aggregate = Callable[[Column], Column]
+type Fold = Callable[[Column, WindowSpec], Column]
+
 
 class Carry(NamedTuple):
     """A value that blocks pass to each other.
@@ -31,19 +37,25 @@ class Carry(NamedTuple):
     """
 
     summary: Column
-    fold: Callable[[Column, WindowSpec], Column]
+    fold: Fold
+
+
+def over_earlier(aggregate: Aggregate) -> Fold:
+    """The fold that aggregates the summaries of all earlier blocks."""
+
+    def fold(summary: Column, blocks: WindowSpec) -> Column:
+        return aggregate(summary).over(blocks.rowsBetween(Window.unboundedPreceding, -1))
+
+    return fold
 
 
 class Running(NamedTuple):
     """A running `aggregate` of `value`; `combine` merges the aggregates of two stretches."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    aggregate: Aggregate
     combine: Callable[[Column, Column], Column]
 
-    def over_earlier(self, summary: Column, blocks: WindowSpec) -> Column:
-        return self.aggregate(summary).over(blocks.rowsBetween(Window.unboundedPreceding, -1))
-
 
 def running_sum(value: Column) -> Running:
     """The sum of the non-null values so far, null while there are none."""
@@ -70,14 +82,14 @@ class OrderedBlocks:
 
     @classmethod
     def cut(cls, df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
-        """Make a few evenly spaced cuts per shuffle partition, so groups are cut by their size.
+        """Cut the groups that would fill a good part of a shuffle partition.
 
         `order` ascends with nulls first and must be unique within a group. Without keys the
         table is one group. `df` is read several times: materialize it if it is costly.
         """
         position = F.struct(F.xxhash64(F.lit(0), *keys).alias("group"), F.struct(*order))
         placed = df.withColumn(_POSITION, position)
-        cuts = _draw_cuts(placed.select(_POSITION))
+        cuts = _choose_cuts(placed.select(_POSITION))
         groups = ", ".join(map(str, cuts.groups)) or "NULL"
         blocked = placed.withColumns(
             {_IS_CUT: F.expr(f"{_POSITION}.group IN ({groups})"), _BLOCK: F.lit(0)}
@@ -95,60 +107,73 @@ class OrderedBlocks:
         """The rows of the current block, in order."""
         return Window.partitionBy(*self.keys, _BLOCK).orderBy(*self.order)
 
+    @property
+    def so_far(self) -> WindowSpec:
+        """The rows of the current block up to the current one."""
+        return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
     def with_columns(self, **columns: Column) -> Self:
         """Add columns, which may be computed over `window`."""
         return replace(self, blocked=self.blocked.withColumns(columns))
 
     def with_carried(self, **carries: Carry) -> Self:
-        """Add the value that each row's block receives; null in a group that is not cut.
+        """Add the values that each row's block receives; null in a group that is not cut.
 
-        The broadcast table has at most two rows per cut, however large the input is.
+        A fold may use those named before it. Each call reads the cut groups once more, so ask for
+        all values at once. The broadcast has at most two rows per cut, however large the input.
         """
-        blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK)
         renamed = {name: f"_of_{name}" for name in (*self.keys, _BLOCK)}
-        received = (
-            self.blocked.where(_IS_CUT)
-            .groupBy(*renamed)
-            .agg(*(carry.summary.alias(name) for name, carry in carries.items()))
-            .withColumns({name: carry.fold(F.col(name), blocks) for name, carry in carries.items()})
-            .withColumnsRenamed(renamed)
-        )
-        same_block = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-        joined = self.blocked.join(F.broadcast(received), same_block, "left")
+        summaries = (carry.summary.alias(name) for name, carry in carries.items())
+        blocks = self.blocked.where(_IS_CUT).groupBy(*renamed).agg(*summaries)
+        in_order = Window.partitionBy(*self.keys).orderBy(_BLOCK)
+        for name, carry in carries.items():
+            blocks = blocks.withColumn(name, carry.fold(F.col(name), in_order))
+        received = F.broadcast(blocks.withColumnsRenamed(renamed))
+        same_block = [F.equal_null(name, other) for name, other in renamed.items()]
+        joined = self.blocked.join(received, same_block, "left")
         return replace(self, blocked=joined.drop(*renamed.values()))
 
-    def with_running(self, **scans: Running) -> Self:
-        """Add aggregates over each row and all that precede it in its group."""
-        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        carries, totals = {}, {}
-        for name, scan in scans.items():
-            before = f"_before_{name}"
-            carries[before] = Carry(scan.aggregate(scan.value), scan.over_earlier)
-            totals[name] = scan.combine(F.col(before), scan.aggregate(scan.value).over(so_far))
-        blocked = self.with_carried(**carries).blocked.withColumns(totals)
-        return replace(self, blocked=blocked.drop(*carries))
-
     def rows(self) -> DataFrame:
         """The input rows with the columns added since."""
         return self.blocked.drop(_BLOCK, _IS_CUT)
 
 
+def with_running(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **scans: Running
+) -> DataFrame:
+    """Add aggregates over each row and all before it in its group. See `OrderedBlocks.cut`."""
+    blocks = OrderedBlocks.cut(df, keys, order)
+    carries, totals = {}, {}
+    for name, (value, aggregate, combine) in scans.items():
+        before = f"_before_{name}"
+        carries[before] = Carry(aggregate(value), over_earlier(aggregate))
+        totals[name] = combine(F.col(before), F.col(name))
+    in_block = {name: s.aggregate(s.value).over(blocks.so_far) for name, s in scans.items()}
+    rows = blocks.with_carried(**carries).with_columns(**in_block).rows()
+    return rows.withColumns(totals).drop(*carries)
+
+
 class _Cuts(NamedTuple):
     positions: Column
     size: int
     groups: list[int]
 
 
-def _draw_cuts(positions: DataFrame) -> _Cuts:
-    """Sample positions once and freeze them in a sorted literal, so that all tasks agree on them.
+def _choose_cuts(positions: DataFrame) -> _Cuts:
+    """Take evenly spaced positions from a sample, and keep those in groups that get several.
 
-    They travel as JSON, which keeps their types and lets no time zone touch them.
+    They are frozen in a sorted literal, so that all tasks and retries agree on them. They travel
+    as JSON, which lets no time zone touch them.
     """
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = SAMPLES_PER_CUT * max(MIN_CUTS, CUTS_PER_PARTITION * partitions)
+    wanted = SAMPLES_PER_CUT * max(MIN_CUTS, CUTS_PER_PARTITION * shuffle_partitions(positions))
     sample = positions.sample(wanted / max(positions.count(), wanted), seed=0)
     in_order = F.sort_array(F.collect_list(_POSITION))
-    cuts = F.filter(in_order, lambda _, at: at % SAMPLES_PER_CUT == 0)
-    text, groups = sample.agg(F.to_json(cuts), cuts["group"]).first()
-    literal = F.from_json(F.lit(text), ArrayType(positions.schema[_POSITION].dataType))
-    return _Cuts(F.sort_array(literal), len(groups), sorted(set(groups)))
+    spaced = F.filter(in_order, lambda _, at: at % SAMPLES_PER_CUT == 0)
+    texts = sample.agg(F.transform(spaced, lambda cut: F.to_json(cut))).first()[0]
+
+    group_of = {text: json.loads(text)["group"] for text in texts}
+    large = {group for group, cuts in Counter(group_of.values()).items() if cuts > 1}
+    kept = [text for text, group in group_of.items() if group in large]
+    kind = ArrayType(positions.schema[_POSITION].dataType)
+    literal = F.from_json(F.lit(f"[{','.join(kept)}]"), kind)
+    return _Cuts(F.sort_array(literal), len(kept), sorted(large))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.numbers import cents, or_zero
 from cartwright.functions.times import month_number, month_text
 from cartwright.jobs import job
-from cartwright.operators.running import OrderedBlocks, running_count, running_sum
+from cartwright.operators.running import running_count, running_sum, with_running
 from cartwright.sources.feeds import PAYMENTS
 
 
@@ -17,12 +17,14 @@ def load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger(payments: DataFrame) -> DataFrame:
     """Add `payment_no` and `running_total`, by date and then id. Undated payments come first."""
-    return (
-        OrderedBlocks.cut(payments, ["seller"], ["paid_on", "payment_id"])
-        .with_running(payment_no=running_count(), running_total=running_sum(F.col("amount")))
-        .rows()
-        .withColumn("running_total", cents(F.col("running_total")))
+    ordered = with_running(
+        payments,
+        ["seller"],
+        ["paid_on", "payment_id"],
+        payment_no=running_count(),
+        running_total=running_sum(F.col("amount")),
     )
+    return ordered.withColumn("running_total", cents(F.col("running_total")))
 
 
 @job
@@ -33,7 +35,7 @@ def seller_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def seller_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receipts, refunds and balance per seller and month. Undated payments form a first, null month."""
+    """Receipts, refunds and balance per seller and month. Undated payments form a first month."""
     amount = F.col("amount")
     months = (
         load_payments(spark, data_dir)
@@ -47,4 +49,4 @@ def seller_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     so_far = Window.partitionBy("seller").orderBy(F.asc_nulls_first("month"))
     balance = F.sum(F.col("received") - F.col("refunded")).over(so_far)
-    return months.withColumn("balance", cents(balance)).withColumn("month", month_text(F.col("month")))
+    return months.withColumns({"balance": cents(balance), "month": month_text(F.col("month"))})

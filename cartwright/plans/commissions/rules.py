@@ -27,7 +27,8 @@ def sellers_at_threshold(
 ) -> DataFrame:
     """The sellers who pass the running-total rule."""
     at_threshold = ledger(payments).where(F.col("running_total") >= threshold)
-    return at_threshold.groupBy("seller").count().where(F.col("count") <= max_payments).select("seller")
+    counts = at_threshold.groupBy("seller").count()
+    return counts.where(F.col("count") <= max_payments).select("seller")
 
 
 def fewest_transfers(
@@ -35,13 +36,15 @@ def fewest_transfers(
 ) -> DataFrame:
     """The sellers who pass the largest-payments rule, with the fewest `transfers` that do it."""
     transfers = transfers_needed(threshold, max_payments).alias("transfers")
-    return with_known(largest_amounts(payments, max_payments).select("seller", transfers), "transfers")
+    sellers = largest_amounts(payments, max_payments).select("seller", transfers)
+    return with_known(sellers, "transfers")
 
 
 def largest_amounts(payments: DataFrame, n: int = MAX_PAYMENTS) -> DataFrame:
     """Each seller's `n` `largest` positive amounts, as a descending array."""
     top = top_per_group(payments.where(F.col("amount") > 0), ["seller"], [F.desc("amount")], n)
-    return top.groupBy("seller").agg(F.sort_array(F.collect_list("amount"), asc=False).alias("largest"))
+    descending = F.sort_array(F.collect_list("amount"), asc=False)
+    return top.groupBy("seller").agg(descending.alias("largest"))
 
 
 def sum_of_largest(n: int = MAX_PAYMENTS) -> Column:

@@ -1,7 +1,5 @@
 """What stored tables consist of."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +10,16 @@ from cartwright.sources.tables import table_detail
 
 
 @job
-def stored_table_detail(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Store the raw matches as an external and the employees as a managed table, and describe both."""
+def stored_table_detail(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
+    """Store the raw matches as an external and employees as a managed table, and describe both."""
     lake = lake or Lakehouse.scratch(spark)
     lake.save_external(MATCHES.read(spark, data_dir), LANDING, MATCHES.name)
     lake.save_managed(EMPLOYEES.read(spark, data_dir), LANDING, EMPLOYEES.name)
-    details = (
-        table_detail(spark, lake.table_name(LANDING, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in (MATCHES.name, EMPLOYEES.name)
-    )
-    return reduce(DataFrame.unionByName, details)
+
+    def describe(name: str) -> DataFrame:
+        detail = table_detail(spark, lake.table_name(LANDING, name))
+        return detail.select(F.lit(name).alias("table_name"), "*")
+
+    return describe(MATCHES.name).unionByName(describe(EMPLOYEES.name))

@@ -1 +1 @@
-"""League tables, records and ratings. Of a match that is delivered again, the first result counts."""
+"""League tables, records and ratings. If a match is delivered again, its first result counts."""

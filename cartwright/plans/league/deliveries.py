@@ -11,7 +11,9 @@ from cartwright.sources.tables import insert_new_keys
 
 
 @job
-def insert_new_matches(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def insert_new_matches(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Load the deliveries in order into a stored table, adding only match ids that it lacks."""
     lake = lake or Lakehouse.scratch(spark)
     raw = MATCHES.read(spark, data_dir)
@@ -23,12 +25,12 @@ def insert_new_matches(spark: SparkSession, data_dir: str, lake: Lakehouse | Non
 
 @job
 def match_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per match and fault: conflicting rows, a self-match, an unknown team, negative goals."""
+    """One row per match and fault: conflicting rows, self-match, unknown team, negative goals."""
     raw = MATCHES.read(spark, data_dir)
     teams = TEAMS.read(spark, data_dir)
     rows = raw
     for side in ("home", "away"):
-        listed = teams.select(F.col("team_id").alias(f"{side}_id"), F.lit(True).alias(f"{side}_listed"))
+        listed = teams.select("team_id", F.lit(True)).toDF(f"{side}_id", f"{side}_listed")
         rows = lookup(rows, listed, f"{side}_id", spread_by="match_id", key_usage=raw)
     result = F.struct("home_id", "away_id", "home_goals", "away_goals")
     faults = {
@@ -40,6 +42,10 @@ def match_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     found = F.array_compact(F.array(*(F.when(applies, fault) for fault, applies in faults.items())))
     return (
         rows.groupBy("match_id")
-        .agg(found.alias("faults"), F.count("*").alias("row_count"), F.min("batch_no").alias("first_batch"))
+        .agg(
+            found.alias("faults"),
+            F.count("*").alias("row_count"),
+            F.min("batch_no").alias("first_batch"),
+        )
         .select("match_id", F.explode("faults").alias("fault"), "row_count", "first_batch")
     )

@@ -15,7 +15,9 @@ STEPS_PER_CHECK = 6
 
 
 @job
-def team_strength_ratings(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
+def team_strength_ratings(
+    spark: SparkSession, data_dir: str, tolerance: float = 0.001
+) -> DataFrame:
     """Rate each team as its points per match plus half the mean rating of the opponents it met.
 
     The equations are solved by substitution, which at least halves the largest error each step.
@@ -61,9 +63,12 @@ def _rate(schedule: DataFrame) -> DataFrame:
     )
 
 
-def _steps_still_needed(previous: DataFrame, ratings: DataFrame, steps: int, tolerance: float) -> int:
+def _steps_still_needed(
+    previous: DataFrame, ratings: DataFrame, steps: int, tolerance: float
+) -> int:
     both = ratings.join(previous.select("team_id", F.col("rating").alias("before")), "team_id")
-    change, lowest = both.agg(F.max(F.abs(F.col("rating") - F.col("before"))), F.min("rating")).first()
+    moved = F.abs(F.col("rating") - F.col("before"))
+    change, lowest = both.agg(F.max(moved), F.min("rating")).first()
     if not change:
         return 0
     shrink = OPPONENT_WEIGHT**steps

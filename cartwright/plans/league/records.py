@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import or_zero
 from cartwright.jobs import job
-from cartwright.operators.running import Carry, OrderedBlocks, running_count, running_max, running_sum
+from cartwright.operators.running import Carry, OrderedBlocks, over_earlier
 from cartwright.plans.league.scoring import STANDARD_SCORING, load_contested_matches, team_games
 from cartwright.sources.scratch import materialize
 
@@ -40,21 +40,34 @@ def team_points_progression(spark: SparkSession, data_dir: str) -> DataFrame:
         "team_id", "match_id", "points", result.alias("result")
     )
     season = OrderedBlocks.cut(materialize(games, "games"), ["team_id"], ["match_id"])
-    return (
-        season.with_running(game_no=running_count(), running_points=running_sum(F.col("points")))
-        .with_columns(block_form=F.concat(_preceding_form(F.col("result"), season.window), "result"))
-        .with_carried(earlier_form=Carry(F.max_by("block_form", "match_id"), _preceding_form))
-        .with_running(last_loss=running_max(F.when(F.col("result") == "L", F.col("game_no"))))
-        .rows()
-        .select(
-            "team_id",
-            "match_id",
-            "points",
-            "running_points",
-            F.right(F.concat_ws("", "earlier_form", "block_form"), F.lit(FORM_LENGTH)).alias("form"),
-            (F.col("game_no") - or_zero("last_loss")).alias("unbeaten_run"),
+    is_loss = F.col("result") == "L"
+    blocks = (
+        season.with_columns(
+            block_games=F.row_number().over(season.window),
+            block_points=F.sum("points").over(season.so_far),
+            block_form=F.concat(_preceding_form(F.col("result"), season.window), "result"),
+        )
+        .with_columns(block_loss=F.max(F.when(is_loss, F.col("block_games"))).over(season.so_far))
+        .with_carried(
+            earlier_games=Carry(F.count("*"), over_earlier(F.sum)),
+            earlier_points=Carry(F.sum("points"), over_earlier(F.sum)),
+            earlier_form=Carry(F.max_by("block_form", "match_id"), _preceding_form),
+            earlier_loss=Carry(F.max("block_loss"), over_earlier(lambda at: F.max(_game_no(at)))),
         )
     )
+    last_loss = F.coalesce(_game_no(F.col("block_loss")), "earlier_loss", F.lit(0))
+    return blocks.rows().select(
+        "team_id",
+        "match_id",
+        "points",
+        (or_zero("earlier_points") + F.col("block_points")).alias("running_points"),
+        F.right(F.concat_ws("", "earlier_form", "block_form"), F.lit(FORM_LENGTH)).alias("form"),
+        (_game_no(F.col("block_games")) - last_loss).alias("unbeaten_run"),
+    )
+
+
+def _game_no(place_in_block: Column) -> Column:
+    return or_zero("earlier_games") + place_in_block
 
 
 def _preceding_form(results: Column, window: WindowSpec) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from cartwright.functions.numbers import or_zero
 from cartwright.jobs import job
-from cartwright.operators.running import OrderedBlocks, running_count
+from cartwright.operators.running import running_count, with_running
 from cartwright.plans.league.scoring import STANDARD_SCORING, Scoring, team_games
 from cartwright.sources.feeds import MATCHES, TEAMS, refuse_nulls
 from cartwright.sources.lakehouse import GOLD, SILVER, Lakehouse
@@ -30,7 +30,9 @@ def standings(
 
 
 @job
-def league_standings(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def league_standings(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Load teams and matches into tables, and publish the league table, best team first."""
     lake = lake or Lakehouse.scratch(spark)
     teams = lake.save_managed(refuse_nulls(TEAMS.read(spark, data_dir)), SILVER, "teams")
@@ -57,7 +59,5 @@ def league_full_table(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("points").alias("points"),
     )
     table = materialize(TEAMS.read(spark, data_dir).join(records, "team_id"), "league-table")
-    ranked = OrderedBlocks.cut(table, [], [-F.col("points"), "team_id"])
-    return ranked.with_running(position=running_count()).rows().select(
-        "team_id", "team_name", "position", *records.columns[1:]
-    )
+    ranked = with_running(table, [], [-F.col("points"), "team_id"], position=running_count())
+    return ranked.select("team_id", "team_name", "position", *records.columns[1:])

@@ -56,7 +56,7 @@ def direct_boss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def qualifying_boss(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """The org-chart job: publish each employee's lowest-id boss who earns at least twice as much."""
+    """The org-chart job: publish everyone's lowest-id boss who earns at least twice as much."""
     lake = lake or Lakehouse.scratch(spark)
     bosses = better_paid_boss(EMPLOYEES.read(spark, data_dir)).select("employee_id", "boss_id")
     published = lake.publish(bosses, TRUSTED, "qualifying_bosses")

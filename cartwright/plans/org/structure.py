@@ -20,7 +20,7 @@ def _with_depth(line: Column, name: str) -> Column:
 
 
 def all_bosses(employees: DataFrame) -> DataFrame:
-    """Each employee with each `ancestor_id` above them and its `depth`, an unknown manager included."""
+    """Each `ancestor_id` above each employee, with its `depth`; an unknown manager is one too."""
     with_unknown = F.array_append("line", F.col("beyond"))
     line = F.when(F.col("status") == ORPHANED, with_unknown).otherwise(F.col("line"))
     steps = reporting_lines(employees).select("employee_id", _with_depth(line, "ancestor_id"))
@@ -51,12 +51,13 @@ def hierarchy_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cycle and unknown manager, with the number of people that it cuts off from any root."""
     line = F.col("line")
     ring = F.slice(line, F.array_position(line, F.col("beyond")).cast("int"), F.size(line))
+    lowest_on_ring, top = F.array_min(ring), F.element_at(line, -1)
     is_cycle = F.col("status") == CYCLIC
     return (
         reporting_lines(EMPLOYEES.read(spark, data_dir))
         .where(F.col("status") != ROOTED)
         .groupBy(
-            F.when(is_cycle, F.array_min(ring)).otherwise(F.element_at(line, -1)).alias("employee_id"),
+            F.when(is_cycle, lowest_on_ring).otherwise(top).alias("employee_id"),
             F.when(is_cycle, "cycle").otherwise("unknown_manager").alias("fault"),
             F.when(is_cycle, F.size(ring)).alias("cycle_length"),
         )

@@ -32,6 +32,7 @@ def abandoned_cart_analysis(
 
     carts, entries = silver(CARTS), silver(ENTRIES)
     undated_entries = entries.drop("created_ts", "modified_ts")
+    dimensions = [silver(feed, detail) for detail, feed in listings.CART_DETAILS.items()]
     tables: dict[str, Callable[[], DataFrame]] = {
         "top_abandoned_products": lambda: products.quantity_by_product(entries),
         "abandoned_product_pairs": lambda: baskets.product_pairs(entries),
@@ -44,14 +45,13 @@ def abandoned_cart_analysis(
             reports.totals_by_month_and_product(carts, entries)
         ),
         "daily_report": lambda: reports.with_unbilled_text(reports.totals_by_day(carts, entries)),
-        "top_cart_lines": lambda: listings.dearest_lines(
-            carts, undated_entries, [silver(feed, name) for name, feed in listings.CART_DETAILS.items()]
-        ),
+        "top_cart_lines": lambda: listings.dearest_lines(carts, undated_entries, dimensions),
     }
 
     def store(name: str) -> DataFrame:
         if name in tables:
-            count = lake.save_external(tables[name](), GOLD, name).agg(F.count("*").alias("row_count"))
+            table = lake.save_external(tables[name](), GOLD, name)
+            count = table.agg(F.count("*").alias("row_count"))
         else:
             count = _store_export(carts, entries, lake.path(EXPORTS, "top_carts"))
         return count.select(F.lit(name).alias("output_name"), "row_count")

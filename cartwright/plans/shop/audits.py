@@ -65,22 +65,18 @@ def quarantine_cart_entries(
     )
     marked = mark_survivors(valid, ENTRIES.key, order, "is_current")
     reason = F.when(~F.col("is_current"), "repeat").when(F.isnull("has_cart"), "no_cart")
-    judged = materialize(
+    classified = materialize(
         lookup(marked, carts, "p_order", spread_by="modifiedts", key_usage=valid)
         .select(*raw.columns, reason.alias("reason"))
         .unionByName(with_known(raw.withColumn("reason", invalid), "reason")),
-        "judged-entries",
+        "classified-entries",
     )
     tables = (
-        (with_known(judged, "reason"), QUARANTINE, ENTRIES.name),
-        (judged.where(F.isnull("reason")).drop("reason"), SILVER, f"accepted_{ENTRIES.name}"),
+        (with_known(classified, "reason"), QUARANTINE, ENTRIES.name),
+        (classified.where(F.isnull("reason")).drop("reason"), SILVER, f"accepted_{ENTRIES.name}"),
     )
     rejected, _ = run_together(spark, lambda table: lake.save_external(*table), tables)
-    return rejected.select(
-        *(F.col(ENTRIES.plain[name]).alias(name) for name in ("entry_id", "cart_id", "modified_ts")),
-        "batch_no",
-        "reason",
-    )
+    return rejected.select(*ENTRIES.plain_columns("cart_id", "modified_ts"), "batch_no", "reason")
 
 
 @job
@@ -90,7 +86,8 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A conflict is two different rows that claim the same modification time. The delivery that
     brought a row does not make it different.
     """
-    audits = (_repeated_keys(feed, feed.read(spark, data_dir)) for feed in (CARTS, ENTRIES, ADDRESSES))
+    feeds = (CARTS, ENTRIES, ADDRESSES)
+    audits = (_repeated_keys(feed, feed.read(spark, data_dir)) for feed in feeds)
     return reduce(DataFrame.unionByName, audits)
 
 
@@ -113,27 +110,27 @@ def _repeated_keys(feed: Feed, raw: DataFrame) -> DataFrame:
 
 @job
 def broken_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each foreign key between the cleaned feeds, the rows where it is null or dangling."""
-    links, usages, parent_keys = [], [], []
+    """For each foreign key between the cleaned feeds, the rows where it is null or dangling.
+
+    Children and parents of all links meet in one aggregation, so no join can be skewed.
+    """
+    sightings = []
     for child, parents in FOREIGN_KEYS:
-        names = {key: f"{child.name}.{child.plain[key]}" for key in parents}
-        values = (F.struct(F.lit(link).alias("link"), F.col(key).alias("key")) for key, link in names.items())
-        usages.append(child.load(spark, data_dir, *parents).select(F.inline(F.array(*values))))
+        links = {key: F.lit(f"{child.name}.{child.plain[key]}") for key in parents}
+        keys_by_link = F.map_from_arrays(F.array(*links.values()), F.array(*links))
+        children = child.load(spark, data_dir, *parents)
+        sightings.append(children.select(F.explode(keys_by_link), F.lit(1)))
         for key, parent in parents.items():
-            known = parent.load_versions(spark, data_dir, key)
-            parent_keys.append(known.select(F.lit(names[key]).alias("link"), F.col(key).alias("key")))
-        links += names.values()
-
-    every_link = spark.range(1).select(F.explode(F.lit(links)).alias("link"))
-    tagged = [
-        *(usage.withColumn("is_child", F.lit(True)) for usage in usages),
-        *(known.withColumn("is_parent", F.lit(True)) for known in parent_keys),
-    ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged, every_link)
-    keys = stacked.groupBy("link", "key").agg(
-        F.count("is_child").alias("rows"), F.count("is_parent").alias("parents")
+            # The extra null key counts for nothing, but gives a link of empty feeds its row.
+            known = parent.load_versions(spark, data_dir, key).union(spark.sql("SELECT NULL"))
+            sightings.append(known.select(links[key], key, F.lit(0)))
+    keys = (
+        reduce(DataFrame.union, sightings)
+        .toDF("link", "key", "is_child")
+        .groupBy("link", "key")
+        .agg(F.sum("is_child").alias("rows"), (F.min("is_child") == 0).alias("has_parent"))
     )
-    dangling = F.isnotnull("key") & (F.col("parents") == 0)
+    dangling = F.isnotnull("key") & ~F.col("has_parent")
     return keys.groupBy("link").agg(
         F.sum("rows").alias("child_rows"),
         or_zero(F.sum(F.when(F.isnull("key"), F.col("rows")))).alias("null_rows"),
@@ -144,7 +141,7 @@ def broken_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def cart_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values and the weight of the commonest value, per column of the cart feeds."""
+    """Nulls, distinct values and rows with the commonest value, per column of the cart feeds."""
     profiles = (
         profile_columns(feed.parse(feed.read(spark, data_dir))).select(
             F.lit(feed.name).alias("table_name"), "*"

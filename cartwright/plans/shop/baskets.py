@@ -42,7 +42,7 @@ _SHOP_NAMES = {
 def basket_items(entries: DataFrame) -> DataFrame:
     """One row per cart (`basket`) and product (`item`), whether or not the cart is known."""
     known = with_known(entries, "cart_id", "product_id")
-    return known.select(F.col("cart_id").alias("basket"), F.col("product_id").alias("item")).distinct()
+    return known.select("cart_id", "product_id").toDF("basket", "item").distinct()
 
 
 def product_pairs(entries: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def zero_priced_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence and lift of the pairs in three or more carts, to tell affinity from popularity."""
     baskets = _load_baskets(spark, data_dir)
-    both, first, second = (F.col(name).cast("double") for name in ("baskets", "support1", "support2"))
+    both, first, second = (F.col(n).cast("double") for n in ("baskets", "support1", "support2"))
     return (
         frequent_pairs(baskets, MIN_SHARED_BASKETS)
         .select(
@@ -180,7 +180,9 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def approx_similar_products(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+def approx_similar_products(
+    spark: SparkSession, data_dir: str, threshold: float = 0.5
+) -> DataFrame:
     """Candidates for kits: products in five or more carts that share half of the carts of either.
 
     Similarities are exact. At most about one qualifying pair in a thousand is missed.

@@ -28,8 +28,9 @@ def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     for step, column in FUNNEL_STEPS.items():
         passed &= F.isnotnull(column)
         counts.append(F.count_if(passed).alias(step))
+    entry_counts = sum_entries(ENTRIES.load(spark, data_dir, "cart_id"), "cart_id")
     return (
-        carts.join(sum_entries(ENTRIES.load(spark, data_dir, "cart_id"), "cart_id"), "cart_id", "left")
+        carts.join(entry_counts, "cart_id", "left")
         .groupBy("site_id", month_number("created_ts").alias("month"))
         .agg(F.count("*").alias("cart_count"), *counts)
         .withColumn("month", month_text(F.col("month")))

@@ -9,8 +9,8 @@ from cartwright.functions.numbers import cents, or_zero
 from cartwright.jobs import job
 from cartwright.operators.cleaning import survivor_order, with_known
 from cartwright.operators.ranking import first_per_key
-from cartwright.operators.running import Carry, OrderedBlocks, running_count
-from cartwright.plans.shop.reports import REPORTED_ENTRY_COLUMNS
+from cartwright.operators.running import Carry, OrderedBlocks, over_earlier
+from cartwright.plans.shop.model import LINE_COLUMNS
 from cartwright.sources.feeds import CARTS, ENTRIES, delivery_numbers
 from cartwright.sources.incremental import SIGN, KeyedTable
 from cartwright.sources.lakehouse import GOLD, SILVER, STATE, Lakehouse
@@ -48,17 +48,21 @@ def cart_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct = first_per_key(valid, [CARTS.key, "modifiedts"], survivor_order(valid, CARTS.key))
     versions = materialize(CARTS.typed(distinct, *_TRACKED), "cart-versions")
     history = OrderedBlocks.cut(versions, ["cart_id"], ["modified_ts"])
-    next_block_start = Carry(F.min("modified_ts"), lambda start, blocks: F.lead(start).over(blocks))
     return (
-        history.with_carried(next_block_start=next_block_start)
-        .with_running(version_no=running_count())
-        .with_columns(next_version=F.lead("modified_ts").over(history.window))
+        history.with_carried(
+            earlier_versions=Carry(F.count("*"), over_earlier(F.sum)),
+            next_block=Carry(F.min("modified_ts"), lambda at, blocks: F.lead(at).over(blocks)),
+        )
+        .with_columns(
+            version_no=or_zero("earlier_versions") + F.row_number().over(history.window),
+            next_version=F.lead("modified_ts").over(history.window),
+        )
         .rows()
         .select(
             "cart_id",
             F.col("version_no").cast("int"),
             F.col("modified_ts").alias("valid_from"),
-            F.coalesce("next_version", "next_block_start").alias("valid_to"),
+            F.coalesce("next_version", "next_block").alias("valid_to"),
             cents(F.col("cart_total")).alias("cart_total"),
             "address_id",
             "payment_mode_id",
@@ -88,7 +92,7 @@ class IncrementalDailyReport:
         self.entries = KeyedTable(
             lake.spark,
             lake.path(STATE, f"{name}/entries"),
-            ENTRIES.narrow_schema(*REPORTED_ENTRY_COLUMNS),
+            ENTRIES.narrow_schema(*LINE_COLUMNS),
             [ENTRIES.key],
         )
         self.carts = KeyedTable(
@@ -114,7 +118,8 @@ class IncrementalDailyReport:
             self._cart_versions(raw_carts), allowMissingColumns=True
         )
         cart_changes = self.carts.merge(number, cart_news, self._update_carts)
-        self.days.merge(number, self._cart_differences(cart_changes), partial(self._update_days, number))
+        day_news = self._cart_differences(cart_changes)
+        self.days.merge(number, day_news, partial(self._update_days, number))
 
     def read(self) -> DataFrame:
         """The stored report, with the `last_batch` that changed each row."""
@@ -122,7 +127,7 @@ class IncrementalDailyReport:
 
     @staticmethod
     def _entry_differences(changes: DataFrame) -> DataFrame:
-        entries = changes.select(*ENTRIES.plain_columns(*REPORTED_ENTRY_COLUMNS), SIGN)
+        entries = changes.select(*ENTRIES.plain_columns(*LINE_COLUMNS), SIGN)
         sign = F.col(SIGN)
         return with_known(entries, "cart_id").select(
             "cart_id",
@@ -173,7 +178,9 @@ def _sums(*names: str) -> list[Column]:
 
 
 @job
-def daily_report_refresh(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def daily_report_refresh(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Bring the stored daily report up to date, one delivery at a time, restating past days."""
     report = IncrementalDailyReport(lake or Lakehouse.scratch(spark), "refreshed_daily_report")
     carts, entries = CARTS.read(spark, data_dir), ENTRIES.read(spark, data_dir)

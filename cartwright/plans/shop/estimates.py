@@ -57,11 +57,14 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
 
 
 @job
-def approx_shopper_reach(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Store a small summary per site and day, and estimate distinct shoppers per period from those."""
+def approx_shopper_reach(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
+    """Store a small summary per site and day, and from those estimate shoppers per period."""
     lake = lake or Lakehouse.scratch(spark)
     carts = CARTS.load_versions(spark, data_dir, "created_ts", "site_id", "user_id")
-    return reach_by_period(lake.publish(daily_shopper_sketches(carts), GOLD, "daily_shopper_sketches"))
+    sketches = lake.publish(daily_shopper_sketches(carts), GOLD, "daily_shopper_sketches")
+    return reach_by_period(sketches)
 
 
 @job

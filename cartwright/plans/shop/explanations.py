@@ -1,4 +1,4 @@
-"""Why a product's abandonment rose: the segments of state, site, payment mode and price behind it."""
+"""Why a product's abandonment rose: the states, sites, payment modes and prices behind it."""
 
 from functools import reduce
 from operator import or_
@@ -109,9 +109,8 @@ def _growing_segments(cells: DataFrame) -> DataFrame:
         )
         .withColumn("contribution", F.col("entry_count") - F.col("previous_count"))
         .where(F.col("contribution") > 0)
-        .withColumn(
-            "z_score", F.col("contribution") / F.sqrt(F.col("entry_count") + F.col("previous_count"))
-        )
+        .withColumn("noise", F.sqrt(F.col("entry_count") + F.col("previous_count")))
+        .withColumn("z_score", F.col("contribution") / F.col("noise"))
     )
 
 
@@ -126,7 +125,7 @@ def _pick_disjoint(segments: DataFrame, n: int) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     segment = F.struct("fixed", *DIMENSIONS)
-    is_open = F.isnull("position")
+    is_open, is_best = F.isnull("position"), segment == F.col("best")
     apart = reduce(
         or_,
         (
@@ -140,7 +139,7 @@ def _pick_disjoint(segments: DataFrame, n: int) -> DataFrame:
     for position in range(1, n + 1):
         remaining = (
             remaining.withColumn("best", F.first(F.when(is_open, segment), True).over(best_first))
-            .withColumn("position", F.coalesce("position", F.when(segment == F.col("best"), position)))
+            .withColumn("position", F.coalesce("position", F.when(is_best, position)))
             .where(~is_open | apart)
         )
     return remaining.where(~is_open)

@@ -12,10 +12,11 @@ from cartwright.functions.numbers import cents, or_zero
 from cartwright.functions.text import delimited, single_field, split_fields
 from cartwright.functions.times import time_text
 from cartwright.jobs import job
-from cartwright.operators.joins import fits_broadcast
+from cartwright.operators.joins import fits_broadcast, having_keys
 from cartwright.operators.ranking import first_per_key, top_rows
-from cartwright.operators.running import OrderedBlocks, running_max
+from cartwright.operators.running import running_max, with_running
 from cartwright.plans.shop.listings import LISTED_ROWS, SHORTLIST_FACTOR, nest_entries
+from cartwright.plans.shop.model import LINE_COLUMNS
 from cartwright.sources.delimited import read_numbered_lines, write_text_file, write_text_partitions
 from cartwright.sources.feeds import CARTS, ENTRIES
 from cartwright.sources.lakehouse import EXPORTS, Lakehouse
@@ -38,7 +39,6 @@ ENTRY_LAYOUT = {"product_id": "bigint", "quantity": "bigint", "entry_total": "de
 
 EXPORT_FILE = "carts.txt"
 EXPORTED_CART_COLUMNS = tuple(name for name in HEADER_LAYOUT if name in CARTS.plain)
-EXPORTED_ENTRY_COLUMNS = ("cart_id", *ENTRY_LAYOUT)
 
 
 class MalformedExport(ValueError):
@@ -68,9 +68,9 @@ def cart_records(carts: DataFrame, entries: DataFrame, keep_empty: bool = True)
     """
     lines = F.transform("entries", lambda entry: _render(ENTRY_LAYOUT, entry.getField, keep_empty))
     own_entries = entries.join(carts.select("cart_id"), "cart_id", "left_semi")
-    return nest_entries(carts, own_entries).withColumns(
-        {"header": _render(HEADER_LAYOUT, keep_empty=keep_empty), "details": F.concat_ws("\n", lines)}
-    )
+    header = _render(HEADER_LAYOUT, keep_empty=keep_empty)
+    nested = nest_entries(carts, own_entries)
+    return nested.withColumns({"header": header, "details": F.concat_ws("\n", lines)})
 
 
 def dearest_carts(
@@ -105,11 +105,11 @@ def _load_entries_around(spark: SparkSession, data_dir: str, carts: DataFrame) -
     An entry can move between carts, so all versions are kept of any that ever was in one of them.
     """
     raw = ENTRIES.read(spark, data_dir)
-    ever_there = ENTRIES.typed(raw, "cart_id").join(carts.select("cart_id"), "cart_id", "left_semi")
-    keys = materialize(ever_there.select(F.col("entry_id").alias(ENTRIES.key)).distinct(), "entry-ids")
+    cart_keys = carts.select(F.col("cart_id").alias("p_order"))
+    keys = materialize(having_keys(raw, cart_keys).select(ENTRIES.key).distinct(), "entry-ids")
     if fits_broadcast(keys):
         raw = raw.join(F.broadcast(keys), ENTRIES.key, "left_semi")
-    return ENTRIES.current(raw, *EXPORTED_ENTRY_COLUMNS)
+    return ENTRIES.current(raw, *LINE_COLUMNS)
 
 
 @job
@@ -135,7 +135,7 @@ def export_carts_by_details(
     anything else. Only those whose first line is among the best 50 are rendered in full.
     """
     lake = lake or Lakehouse.scratch(spark)
-    entries = ENTRIES.load(spark, data_dir, *EXPORTED_ENTRY_COLUMNS)
+    entries = ENTRIES.load(spark, data_dir, *LINE_COLUMNS)
     openings = materialize(
         CARTS.load(spark, data_dir, "cart_id")
         .join(first_per_key(entries, ["cart_id"], [F.asc("entry_id")]), "cart_id", "left")
@@ -144,8 +144,12 @@ def export_carts_by_details(
     )
     cutoff = openings.orderBy(F.desc("opening")).limit(n).agg(F.min("opening")).scalar()
     shortlist = materialize(openings.where(F.col("opening") >= cutoff), "shortlist")
-    carts = CARTS.load(spark, data_dir, *EXPORTED_CART_COLUMNS).join(shortlist, "cart_id", "left_semi")
-    records = cart_records(carts, _load_entries_around(spark, data_dir, shortlist), keep_empty=False)
+    carts = CARTS.load(spark, data_dir, *EXPORTED_CART_COLUMNS)
+    records = cart_records(
+        having_keys(carts, shortlist.select("cart_id")),
+        _load_entries_around(spark, data_dir, shortlist),
+        keep_empty=False,
+    )
     ranked = top_rows(records, [F.desc("details"), F.asc("cart_id")], n)
     return write_records(ranked, lake.path(EXPORTS, "carts_by_details")).orderBy("position")
 
@@ -165,7 +169,8 @@ def export_lines(carts: DataFrame, entries: DataFrame) -> DataFrame:
     header_first = Window.partitionBy("cart_id").orderBy(F.asc_nulls_first("entry_id"))
     cart = header_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_header = F.isnull("entry_id")
-    header = delimited([F.col("text"), F.col("total_quantity"), F.nullif("count_entries", F.lit(0))])
+    totals = [F.col("total_quantity"), F.nullif("count_entries", F.lit(0))]
+    line = F.when(is_header, delimited([F.col("text"), *totals])).otherwise(F.col("text"))
     return (
         headers.unionByName(lines, allowMissingColumns=True)
         .withColumns(
@@ -178,19 +183,21 @@ def export_lines(carts: DataFrame, entries: DataFrame) -> DataFrame:
         )
         .where("is_known_cart")
         .sortWithinPartitions("cart_id", "entry_id")
-        .select("cart_id", "line_no", F.when(is_header, header).otherwise(F.col("text")).alias("line"))
+        .select("cart_id", "line_no", line.alias("line"))
     )
 
 
 def _load_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_lines(
         CARTS.load(spark, data_dir, *EXPORTED_CART_COLUMNS),
-        ENTRIES.load(spark, data_dir, *EXPORTED_ENTRY_COLUMNS),
+        ENTRIES.load(spark, data_dir, *LINE_COLUMNS),
     )
 
 
 @job
-def export_all_carts(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def export_all_carts(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Export every cart as parseable text, in many files, with each cart's lines together."""
     lake = lake or Lakehouse.scratch(spark)
     lines = checkpointed(_load_export_lines(spark, data_dir))
@@ -219,8 +226,8 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
         _parse(ENTRY_LAYOUT, *ENTRY_LAYOUT).alias("entry"),
     )
     header_above = running_max(F.when(F.isnotnull("header"), F.struct("place", "header.*")))
-    attributed = OrderedBlocks.cut(numbered, ["file"], ["place"]).with_running(cart=header_above)
-    lines = materialize(attributed.rows().drop("header"), "attributed-lines")
+    attributed = with_running(numbered, ["file"], ["place"], cart=header_above)
+    lines = materialize(attributed.drop("header"), "attributed-lines")
     _check_entry_counts(lines)
     return lines.where(F.isnotnull("entry")).select(
         "cart.cart_id",
@@ -233,18 +240,22 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 def _check_entry_counts(lines: DataFrame) -> None:
     announced = or_zero("cart.count_entries").alias("announced")
     records = lines.groupBy("file", F.col("cart.place").alias("header_at"), announced).agg(
-        F.count("entry").alias("entries"), F.count("*").alias("lines"), F.min("place").alias("start")
+        F.count("entry").alias("entries"),
+        F.count("*").alias("lines"),
+        F.min("place").alias("start"),
     )
     complete = (F.col("entries") == F.col("announced")) & (F.col("lines") == F.col("entries") + 1)
     for fault in records.where(F.isnull("header_at") | ~complete).take(1):
         raise MalformedExport(
-            f"{fault.file}, line {fault.start}: expected a header and {fault.announced} entry lines, "
+            f"{fault.file}, line {fault.start}: expected a header and {fault.announced} entries, "
             f"but {fault.entries} of the {fault.lines} lines there are entries"
         )
 
 
 @job
-def import_cart_export(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def import_cart_export(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Export every cart, then read that text back into typed and checked entry rows."""
     folder = (lake or Lakehouse.scratch(spark)).path(EXPORTS, "all_carts")
     write_text_partitions(_load_export_lines(spark, data_dir).select("line"), folder)

@@ -10,7 +10,7 @@ from cartwright.jobs import job
 from cartwright.operators.cleaning import with_known
 from cartwright.operators.joins import lookup
 from cartwright.operators.ranking import top_per_group, top_rows
-from cartwright.plans.shop.model import address_states
+from cartwright.plans.shop.model import LINE_COLUMNS, address_states
 from cartwright.sources.feeds import (
     ADDRESSES,
     CARTS,
@@ -132,5 +132,5 @@ def nest_entries(carts: DataFrame, entries: DataFrame) -> DataFrame:
 def cart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested record per cart, holding its entries and their totals."""
     carts = CARTS.load(spark, data_dir, "created_ts", "cart_total")
-    entries = ENTRIES.load(spark, data_dir, "cart_id", "product_id", "quantity", "entry_total")
+    entries = ENTRIES.load(spark, data_dir, *LINE_COLUMNS)
     return nest_entries(carts.withColumn("cart_total", cents(F.col("cart_total"))), entries)

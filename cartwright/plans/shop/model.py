@@ -9,6 +9,7 @@ from cartwright.sources.feeds import ADDRESSES, CARTS, ENTRIES, REGIONS, USERS
 from cartwright.sources.scratch import materialize
 
 GUEST_UID = "anonymous"
+LINE_COLUMNS = ("cart_id", "product_id", "quantity", "entry_total")
 
 
 def is_zero_priced() -> Column:
@@ -18,7 +19,8 @@ def is_zero_priced() -> Column:
 
 def sum_entries(entries: DataFrame, *keys: str) -> DataFrame:
     """`entry_count` per key, and the sums of `quantity` and `entry_total` if entries have them."""
-    sums = [F.sum(name).alias(name) for name in ("quantity", "entry_total") if name in entries.columns]
+    summed = [name for name in ("quantity", "entry_total") if name in entries.columns]
+    sums = (F.sum(name).alias(name) for name in summed)
     return entries.groupBy(*keys).agg(F.count("*").alias("entry_count"), *sums)
 
 
@@ -36,7 +38,9 @@ def cart_products(carts: DataFrame, entries: DataFrame) -> DataFrame:
     return sum_entries(entries, "cart_id", "product_id").join(carts, "cart_id")
 
 
-def load_held_products(spark: SparkSession, data_dir: str, carts: DataFrame, *sums: str) -> DataFrame:
+def load_held_products(
+    spark: SparkSession, data_dir: str, carts: DataFrame, *sums: str
+) -> DataFrame:
     """`cart_products` of the given carts, for known products, with the named entry sums."""
     entries = ENTRIES.load(spark, data_dir, "cart_id", "product_id", *sums)
     return cart_products(carts, with_known(entries, "product_id"))
@@ -44,7 +48,8 @@ def load_held_products(spark: SparkSession, data_dir: str, carts: DataFrame, *su
 
 def address_states(addresses: DataFrame, regions: DataFrame, how: str = "inner") -> DataFrame:
     """Addresses with the `state_code` of their region."""
-    return lookup(addresses, regions, "region_id", spread_by="address_id", how=how).drop("region_id")
+    located = lookup(addresses, regions, "region_id", spread_by="address_id", how=how)
+    return located.drop("region_id")
 
 
 def load_address_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +70,9 @@ def load_carts_with_state(spark: SparkSession, data_dir: str, *names: str) -> Da
 
 
 def load_member_carts(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    """The current carts of identified shoppers: those with a user that was never a guest account."""
+    """The current carts of identified shoppers: those whose user never was a guest account."""
     users = USERS.typed(USERS.read(spark, data_dir), "uid")
-    guests = materialize(users.where(F.col("uid") == GUEST_UID).select("user_id").distinct(), "guests")
+    guests = users.where(F.col("uid") == GUEST_UID).select("user_id")
+    guests = materialize(guests.distinct(), "guests")
     carts = with_known(CARTS.load(spark, data_dir, "user_id", *names), "user_id")
     return carts.join(guests, "user_id", "left_anti")

@@ -9,7 +9,7 @@ from cartwright.functions.numbers import cents
 from cartwright.jobs import job
 from cartwright.operators.cleaning import with_known
 from cartwright.operators.joins import lookup
-from cartwright.operators.running import OrderedBlocks, running_count, running_max, running_sum
+from cartwright.operators.running import running_count, running_max, running_sum, with_running
 from cartwright.plans.shop.model import is_zero_priced, load_held_products
 from cartwright.sources.feeds import CARTS, ENTRIES
 from cartwright.sources.scratch import materialize
@@ -19,7 +19,7 @@ CLASS_B_SHARE = Decimal("0.95")
 
 
 def quantity_by_product(entries: DataFrame, abandoned: Column | None = None) -> DataFrame:
-    """Quantity per product, largest first, over the `abandoned` entries: by default the zero-priced."""
+    """Quantity per product, largest first, in `abandoned` entries: by default the zero-priced."""
     return (
         entries.where(is_zero_priced() if abandoned is None else abandoned)
         .groupBy("product_id")
@@ -50,13 +50,10 @@ def products_by_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame
         "product-carts",
     )
     ties = products.groupBy("cart_count").agg(F.count("*").alias("tied"))
-    ranks = (
-        OrderedBlocks.cut(ties, [], [-F.col("cart_count")])
-        .with_running(ranked=running_sum(F.col("tied")))
-        .rows()
-    )
+    ranks = with_running(ties, [], [-F.col("cart_count")], ranked=running_sum(F.col("tied")))
     all_carts = held.agg(F.count_distinct("cart_id")).scalar()
-    return lookup(products, ranks, "cart_count", spread_by="product_id").select(
+    ranked = lookup(products, materialize(ranks, "ranks"), "cart_count", spread_by="product_id")
+    return ranked.select(
         "product_id",
         "cart_count",
         "total_quantity",
@@ -71,16 +68,18 @@ def product_value_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A product is A while those before it hold under 80% of the value, and B while under 95%.
     """
-    held = load_held_products(spark, data_dir, CARTS.load(spark, data_dir, "cart_id"), "entry_total")
+    carts = CARTS.load(spark, data_dir, "cart_id")
+    held = load_held_products(spark, data_dir, carts, "entry_total")
     value = F.col("unbilled_value")
     products = held.groupBy("product_id").agg(cents(F.sum("entry_total")).alias("unbilled_value"))
     products = materialize(products.where(value > 0), "product-values")
-    ranked = (
-        OrderedBlocks.cut(products, [], [-value, "product_id"])
-        .with_running(position=running_count(), cumulative=running_sum(value))
-        .rows()
-        .withColumn("total", products.agg(F.sum(value)).scalar())
-    )
+    ranked = with_running(
+        products,
+        [],
+        [-value, "product_id"],
+        position=running_count(),
+        cumulative=running_sum(value),
+    ).withColumn("total", products.agg(F.sum(value)).scalar())
     before, total = F.col("cumulative") - value, F.col("total")
     return ranked.select(
         "product_id",
@@ -108,20 +107,16 @@ def zero_priced_value_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     sets_price = (price > 0) & (quantity > 0)
     relevant = with_known(entries, "product_id").where(sets_price | is_zero_priced())
     quote = F.struct("created_ts", "entry_id", (price / quantity).alias("unit_price"))
-    timeline = OrderedBlocks.cut(
+    timeline = with_running(
         materialize(relevant, "priced-entries"),
         ["product_id"],
         ["created_ts", is_zero_priced(), "entry_id"],
+        quote=running_max(F.when(sets_price, quote)),
     )
-    return (
-        timeline.with_running(quote=running_max(F.when(sets_price, quote)))
-        .rows()
-        .where(is_zero_priced())
-        .select(
-            "entry_id",
-            "product_id",
-            F.col("quote.entry_id").alias("price_entry_id"),
-            F.col("quote.unit_price").alias("unit_price"),
-            (F.col("quote.unit_price") * quantity).alias("estimated_value"),
-        )
+    return timeline.where(is_zero_priced()).select(
+        "entry_id",
+        "product_id",
+        F.col("quote.entry_id").alias("price_entry_id"),
+        "quote.unit_price",
+        (F.col("quote.unit_price") * quantity).alias("estimated_value"),
     )

@@ -10,14 +10,13 @@ from cartwright.functions.text import money_text
 from cartwright.functions.times import month_number, month_text
 from cartwright.jobs import job
 from cartwright.operators.cleaning import with_known
-from cartwright.plans.shop.model import cart_products, filled_carts
+from cartwright.plans.shop.model import LINE_COLUMNS, cart_products, filled_carts
 from cartwright.sources.feeds import CARTS, ENTRIES
 from cartwright.sources.lakehouse import GOLD, Lakehouse
 from cartwright.sources.scratch import materialize
 
 TRAILING_CART_DAYS = 7
 TRAILING_USER_DAYS = 28
-REPORTED_ENTRY_COLUMNS = ("cart_id", "product_id", "quantity", "entry_total")
 
 
 def _measures() -> list[Column]:
@@ -35,7 +34,8 @@ def with_unbilled_text(report: DataFrame) -> DataFrame:
 
 def totals_by_day(carts: DataFrame, entries: DataFrame) -> DataFrame:
     """The report measures per date of cart creation. Carts without entries do not count."""
-    return filled_carts(carts, entries).groupBy(F.to_date("created_ts").alias("date")).agg(*_measures())
+    date = F.to_date("created_ts").alias("date")
+    return filled_carts(carts, entries).groupBy(date).agg(*_measures())
 
 
 def totals_by_month_and_product(
@@ -48,7 +48,8 @@ def totals_by_month_and_product(
     `month` is 1 to 12 with the years merged, or yyyy-MM for the grain `year_month`.
     """
     month = {"month_of_year": F.month, "year_month": month_number}[grain]("created_ts")
-    totals = cart_products(carts, entries).groupBy(month.alias("month"), "product_id").agg(*_measures())
+    held = cart_products(carts, entries)
+    totals = held.groupBy(month.alias("month"), "product_id").agg(*_measures())
     if grain == "year_month":
         totals = totals.withColumn("month", month_text(F.col("month")))
     return totals.dropna()
@@ -57,7 +58,7 @@ def totals_by_month_and_product(
 def _report_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
         CARTS.load(spark, data_dir, "created_ts"),
-        ENTRIES.load(spark, data_dir, *REPORTED_ENTRY_COLUMNS),
+        ENTRIES.load(spark, data_dir, *LINE_COLUMNS),
     )
 
 
@@ -77,7 +78,7 @@ def monthly_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_month_product_report(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Publish the product report per calendar month, partitioned so that a month can be read alone."""
+    """Publish the product report per calendar month, stored so that a month can be read alone."""
     lake = lake or Lakehouse.scratch(spark)
     report = totals_by_month_and_product(*_report_inputs(spark, data_dir), grain="year_month")
     return lake.publish(report, GOLD, "year_month_product_report", partition_by=["month"])

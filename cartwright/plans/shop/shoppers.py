@@ -19,7 +19,7 @@ REPEAT_WITHIN_SECONDS = 30 * 24 * 3600
 
 @job
 def remarketing_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shoppers who can be reached, with what they abandoned and their latest cart's products."""
+    """The shoppers who can be reached, with what they abandoned and their last cart's products."""
     entries = ENTRIES.load(spark, data_dir, "cart_id", "product_id", "entry_total")
     latest = F.max(F.struct("created_ts", "cart_id"))
     abandoned = (

@@ -10,7 +10,8 @@ UNION ALL
 SELECT 'launch_month_carts', count(DISTINCT product_id) FROM entry
 UNION ALL
 SELECT 'abandonment_by_state', count(*) FROM (
-    SELECT DISTINCT state_code FROM cart JOIN address USING (address_id) JOIN state USING (region_id))
+    SELECT DISTINCT state_code
+    FROM cart JOIN address USING (address_id) JOIN state USING (region_id))
 UNION ALL
 SELECT 'monthly_product_report', count(*) FROM (
     SELECT month(created_ts), product_id FROM cart_line WHERE product_id IS NOT NULL

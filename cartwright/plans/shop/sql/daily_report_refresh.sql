@@ -17,7 +17,7 @@ report AS (
     FROM cart_then JOIN entry_then USING (step, upto, cart_id)
     GROUP BY 1, 2, 3
 )
-SELECT now.date, now.figures.abandoned_carts, now.figures.items_abandoned, now.figures.unbilled_value,
+SELECT now.date, unnest(now.figures),
     max(now.upto) FILTER (now.figures IS DISTINCT FROM earlier.figures) OVER (PARTITION BY now.date)
         AS last_batch
 FROM report now LEFT JOIN report earlier ON earlier.date = now.date AND earlier.step = now.step - 1

@@ -73,7 +73,7 @@ def _trend_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 @job
 def abandonment_increase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months in which a product had more abandoned entries than in its previous observed month."""
+    """The months in which a product had more entries than in its previous observed month."""
     return monthly_increases(*_trend_inputs(spark, data_dir))
 
 
@@ -114,7 +114,8 @@ def launch_cohort_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_id", "cart_id", month_number("created_ts").alias("month")
     )
     dated = materialize(dated, "dated-entries")
-    launches = materialize(dated.groupBy("product_id").agg(F.min("month").alias("launch")), "launches")
+    launches = dated.groupBy("product_id").agg(F.min("month").alias("launch"))
+    launches = materialize(launches, "launches")
     curve = (
         lookup(dated, launches, "product_id", spread_by="cart_id")
         .groupBy("launch", "month")

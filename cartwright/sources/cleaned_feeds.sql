@@ -176,18 +176,18 @@ best_payments AS (
 ),
 walk AS (
     WITH RECURSIVE step AS (
-        SELECT employee_id, employee_id AS reached, manager_id AS next_id, [employee_id] AS met
+        SELECT employee_id, salary, employee_id AS reached, salary AS reached_salary,
+            manager_id AS next_id, [employee_id] AS met
         FROM employees
         UNION ALL
-        SELECT step.employee_id, boss.employee_id, boss.manager_id, met || [boss.employee_id]
+        SELECT step.employee_id, step.salary, boss.employee_id, boss.salary,
+            boss.manager_id, met || [boss.employee_id]
         FROM step JOIN employees boss ON boss.employee_id = step.next_id
-        WHERE NOT list_contains(met, boss.employee_id))
+        WHERE NOT list_contains(met, next_id))
     SELECT *, (len(met) - 1)::INTEGER AS depth FROM step
 ),
 better_paid AS (
-    SELECT walk.employee_id, reached AS boss_id, depth, boss.salary AS boss_salary
+    SELECT employee_id, reached AS boss_id, depth, reached_salary AS boss_salary
     FROM walk
-    JOIN employees own USING (employee_id)
-    JOIN employees boss ON boss.employee_id = reached
-    WHERE depth > 0 AND boss.salary >= 2 * own.salary::BIGINT
+    WHERE depth > 0 AND reached_salary >= 2 * salary::BIGINT
 )

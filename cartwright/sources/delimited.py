@@ -68,7 +68,9 @@ def read_numbered_lines(spark: SparkSession, folder: str, *parsed: Column) -> Da
         *parsed,
     )
     lines = materialize(lines, "text-lines")
-    splits = lines.groupBy("file", "split").agg(F.count("*").alias("size"), F.max("id").alias("last"))
+    splits = lines.groupBy("file", "split").agg(
+        F.count("*").alias("size"), F.max("id").alias("last")
+    )
     last_place = F.sum("size").over(Window.partitionBy("file").orderBy("split"))
     shifts = splits.select("file", "split", (last_place - F.col("last")).alias("shift"))
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.times import duration, seconds_between, time_slot
 from cartwright.jobs import job
 from cartwright.operators.cleaning import with_known
-from cartwright.operators.joins import having_keys, lookup
+from cartwright.operators.joins import lookup
 from cartwright.operators.sessions import with_session_start
 from cartwright.plans.shop.model import is_zero_priced
 from cartwright.sources.feeds import CARTS, ENTRIES, Feed
@@ -29,14 +29,16 @@ def _version_stream(spark: SparkSession, data_dir: str, feed: Feed, *names: str)
 def stream_zero_priced_windows(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Count each product's distinct zero-priced entries in 24-hour windows that start every 6 hours.
+    """Count each product's distinct zero-priced entries in 24-hour windows, one every 6 hours.
 
     Every version counts at its own time. A table of window members tells which entries are new to
     a window, so the counts are only ever added to.
     """
     lake = lake or Lakehouse.scratch(spark)
     name = "zero_priced_windows"
-    versions = _version_stream(spark, data_dir, ENTRIES, "modified_ts", "product_id", "entry_total_unrounded")
+    versions = _version_stream(
+        spark, data_dir, ENTRIES, "modified_ts", "product_id", "entry_total_unrounded"
+    )
     sightings = versions.where(is_zero_priced()).select(
         F.window("modified_ts", WINDOW_LENGTH, WINDOW_SLIDE)["start"].alias("window_start"),
         "product_id",
@@ -44,11 +46,14 @@ def stream_zero_priced_windows(
         F.col("modified_ts").alias("last_seen"),
     )
     window_key = ["window_start", "product_id"]
-    members = KeyedTable(spark, lake.path(STATE, f"{name}/members"), sightings.schema, [*window_key, "entry_id"])
+    members = KeyedTable(
+        spark, lake.path(STATE, f"{name}/members"), sightings.schema, [*window_key, "entry_id"]
+    )
     counts = KeyedTable(
         spark,
         lake.path(GOLD, name),
-        "window_start timestamp_ntz, product_id bigint, entry_count bigint, last_seen timestamp_ntz",
+        "window_start timestamp_ntz, product_id bigint, "
+        "entry_count bigint, last_seen timestamp_ntz",
         window_key,
     )
     last_seen = F.max("last_seen").alias("last_seen")
@@ -67,7 +72,7 @@ def stream_cart_idle_sessions(
 ) -> DataFrame:
     """Split each cart's actions into sessions that end when it goes quiet for over 30 minutes.
 
-    The sessions of the carts with new actions are worked out again, since a late action can join two.
+    The sessions of carts with new actions are worked out again, since a late action can join two.
     """
     lake = lake or Lakehouse.scratch(spark)
     name = "cart_sessions"
@@ -82,7 +87,8 @@ def stream_cart_idle_sessions(
     )
 
     def sessions_of_active_carts(_stored: DataFrame, new_actions: DataFrame) -> DataFrame:
-        history = having_keys(actions.read(), new_actions.select("cart_id"))
+        active = new_actions.select("cart_id").distinct()
+        history = lookup(actions.read(), active, "cart_id", spread_by="modified_ts", how="inner")
         return (
             with_session_start(history, "cart_id", "modified_ts", IDLE_SECONDS)
             .groupBy("cart_id", "started_at")
@@ -94,7 +100,8 @@ def stream_cart_idle_sessions(
         )
 
     def update(number: int, rows: DataFrame) -> None:
-        sessions.merge(number, actions.add_unseen(number, rows), sessions_of_active_carts, on=["cart_id"])
+        new_actions = actions.add_unseen(number, rows)
+        sessions.merge(number, new_actions, sessions_of_active_carts, on=["cart_id"])
 
     process_available(stream, lake, name, update)
     return sessions.read()
@@ -111,10 +118,10 @@ def stream_cart_entry_match(
     """
     lake = lake or Lakehouse.scratch(spark)
     name = "first_hour_entries"
-    cart_stream = _version_stream(spark, data_dir, CARTS, "created_ts").toDF("cart_id", "cart_created_ts")
-    entry_stream = _version_stream(spark, data_dir, ENTRIES, "cart_id", "created_ts").withColumnRenamed(
-        "created_ts", "entry_created_ts"
-    )
+    cart_stream = _version_stream(spark, data_dir, CARTS, "created_ts")
+    cart_stream = cart_stream.withColumnRenamed("created_ts", "cart_created_ts")
+    entry_stream = _version_stream(spark, data_dir, ENTRIES, "cart_id", "created_ts")
+    entry_stream = entry_stream.withColumnRenamed("created_ts", "entry_created_ts")
     carts = AppendTable(spark, lake.path(STATE, f"{name}/carts"), cart_stream.schema)
     entries = AppendTable(spark, lake.path(STATE, f"{name}/entries"), entry_stream.schema)
     matches = AppendTable(
@@ -132,7 +139,8 @@ def stream_cart_entry_match(
         )
         matches.append(number, found)
 
-    process_available(cart_stream.unionByName(entry_stream, allowMissingColumns=True), lake, name, update)
+    both_streams = cart_stream.unionByName(entry_stream, allowMissingColumns=True)
+    process_available(both_streams, lake, name, update)
     return matches.read()
 
 

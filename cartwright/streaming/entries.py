@@ -7,17 +7,20 @@ from cartwright.jobs import job
 from cartwright.operators.cleaning import add_audit_column
 from cartwright.operators.joins import having_keys
 from cartwright.plans.shop.deliveries import IncrementalDailyReport
-from cartwright.plans.shop.reports import REPORTED_ENTRY_COLUMNS
+from cartwright.plans.shop.model import LINE_COLUMNS
 from cartwright.plans.shop.silver import TYPED_ENTRY_COLUMNS
 from cartwright.sources.feeds import CARTS, ENTRIES
 from cartwright.sources.incremental import KeyedTable
 from cartwright.sources.lakehouse import SILVER, Lakehouse
+from cartwright.sources.scratch import materialize
 from cartwright.streaming.runner import feed_stream, process_available
 
 
 @job
-def stream_silver_entries(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Upsert arriving entry rows into a stamped table. A late old version never replaces a newer."""
+def stream_silver_entries(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
+    """Upsert arriving entry rows into a stamped table. A late old version replaces nothing."""
     lake = lake or Lakehouse.scratch(spark)
     schema = f"{ENTRIES.narrow_schema(*TYPED_ENTRY_COLUMNS)}, load_timestamp timestamp"
     table = KeyedTable(spark, lake.path(SILVER, "live_entries"), schema, [ENTRIES.key])
@@ -31,15 +34,18 @@ def stream_silver_entries(spark: SparkSession, data_dir: str, lake: Lakehouse |
 
 
 @job
-def stream_daily_report(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def stream_daily_report(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Keep the daily report live as entry rows and their corrections arrive. Carts are static."""
     lake = lake or Lakehouse.scratch(spark)
     report = IncrementalDailyReport(lake, "live_daily_report")
-    carts = CARTS.read(spark, data_dir)
+    carts = materialize(CARTS.clean(CARTS.narrow(CARTS.read(spark, data_dir), "cart_id")), "carts")
 
     def update(number: int, rows: DataFrame) -> None:
-        report.apply(number, having_keys(carts, rows.select(F.col("p_order").alias(CARTS.key))), rows)
+        their_carts = having_keys(carts, rows.select(F.col("p_order").alias(CARTS.key)))
+        report.apply(number, their_carts, rows)
 
-    stream = ENTRIES.narrow(feed_stream(spark, data_dir, ENTRIES), *REPORTED_ENTRY_COLUMNS)
+    stream = ENTRIES.narrow(feed_stream(spark, data_dir, ENTRIES), *LINE_COLUMNS)
     process_available(stream, lake, "live_daily_report", update)
     return report.read().drop("last_batch")

@@ -1,6 +1,6 @@
 WITH cart_action AS (
-    SELECT *, coalesce(modified_ts - lag(modified_ts) OVER (PARTITION BY cart_id ORDER BY modified_ts)
-        > INTERVAL 30 MINUTES, true) AS opens
+    SELECT *, lag(modified_ts) OVER (PARTITION BY cart_id ORDER BY modified_ts) AS previous,
+        previous IS NULL OR modified_ts - previous > INTERVAL 30 MINUTES AS opens
     FROM (SELECT DISTINCT cart_id, entry_id, modified_ts FROM valid_entry WHERE cart_id IS NOT NULL)
 )
 SELECT cart_id, min(modified_ts) AS started_at, max(modified_ts) AS last_action_at,

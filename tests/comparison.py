@@ -14,8 +14,8 @@ from cartwright.specs import over_cleaned_feeds
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement in DuckDB over the raw feeds in a folder."""
-    with duckdb.connect() as connection:
+    """Run a statement in DuckDB over the raw feeds in a folder, without spilling to disk."""
+    with duckdb.connect(config={"temp_directory": "", "memory_limit": "6GB"}) as connection:
         for feed in ALL_FEEDS:
             path = Path(data_dir, f"{feed.name}.parquet")
             if path.exists():
@@ -51,7 +51,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert _signature(actual.schema) == _signature(expected.schema)
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    order = [(field.name, "ascending") for field in exact_first if not pa.types.is_nested(field.type)]
+    order = [(f.name, "ascending") for f in exact_first if not pa.types.is_nested(f.type)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:
         if actual[field.name].equals(expected[field.name]):

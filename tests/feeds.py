@@ -51,7 +51,8 @@ def cart(pk, created=NOON, modified=NOON, batch_no=1, **columns) -> dict:
 
 def entry(pk, order, product=1, quantity=1, totalprice=10.0, **columns) -> dict:
     """A raw entry row."""
-    return cart(pk, order=order, product=product, quantity=quantity, totalprice=totalprice, **columns)
+    line = {"order": order, "product": product, "quantity": quantity, "totalprice": totalprice}
+    return cart(pk, **line, **columns)
 
 
 def awkward_rows(feed: Feed) -> list:
@@ -149,7 +150,8 @@ def _employees(d: _Dice) -> list:
     """Two roots, an unknown manager, rings of 1, 2 and 7, a chain of 40, and staff below all."""
     managers = [None, None, 999, 3, 5, 4, 7, 8, 9, 10, 11, 12, 6, 0, *range(13, 52)]
     while len(managers) < 160:
-        managers.append(d.choice([1, d.randint(2, 12), d.randrange(len(managers)), len(managers) - 1]))
+        last = len(managers) - 1
+        managers.append(d.choice([1, d.randint(2, 12), d.randint(0, last), last]))
     ids = d.sample(range(-100, 5000), 1000)
     salaries = [None, 0, 0, -5, 1000, 1999, 2000, 4000, 9000, 2**30, 2**31 - 1]
     return [
@@ -162,7 +164,7 @@ _GENERATORS = {
     "carts": _carts,
     "cart_entries": _entries,
     "addresses": lambda d: d.versions(
-        50, lambda: (d.key(27, 0.1), d.time(), d.time(), d.key(9), d.choice(["01310-100", "", None]))
+        50, lambda: (d.key(27, 0.1), d.time(), d.time(), d.key(9), d.choice(["0131-0", "", None]))
     ),
     "shop_users": _users,
     "regions": lambda d: d.versions(

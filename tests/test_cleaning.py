@@ -37,7 +37,8 @@ def test_the_survivor_is_the_newest_valid_row_then_the_smallest(spark, tmp_path)
 
 def test_clean_carts_are_whole_rows_with_one_stamp(spark, awkward_dir):
     carts = clean_carts(spark, awkward_dir).toArrow()
-    expected = query_cleaned("SELECT * EXCLUDE (place) FROM ranked_cart WHERE place = 1", awkward_dir)
+    winners = "SELECT * EXCLUDE (place) FROM ranked_cart WHERE place = 1"
+    expected = query_cleaned(winners, awkward_dir)
     assert_same_rows(carts.drop_columns("load_timestamp"), expected)
     (stamp,) = carts["load_timestamp"].unique().to_pylist()
     assert abs(datetime.now(UTC) - stamp) < timedelta(minutes=10)
@@ -51,7 +52,8 @@ def test_cleaning_is_idempotent_and_ignores_layout(spark, awkward_dir):
 
 
 def test_any_table_can_be_cleaned_and_stamped(spark):
-    rows = spark.createDataFrame([(1, "b"), (1, "a"), (2, None), (None, "c")], "id int, name string")
+    names = [(1, "b"), (1, "a"), (2, None), (None, "c")]
+    rows = spark.createDataFrame(names, "id int, name string")
     loaded_at = datetime(2024, 1, 1, tzinfo=UTC)
     stamped = add_audit_column(clean_table(rows, "id", ["name"], [F.desc("name")]), loaded_at)
     assert stamped.toArrow().to_pylist() == [{"id": 1, "name": "b", "load_timestamp": loaded_at}]
@@ -92,7 +94,8 @@ def test_a_feed_that_arrives_as_csv_is_read_directly(spark, tmp_path):
 
 def test_silver_load_replaces_its_tables(spark, awkward_dir, sample_dir, lake):
     silver_load(spark, sample_dir, lake)
-    written = {row.table_name: row.rows_written for row in silver_load(spark, awkward_dir, lake).collect()}
+    account = silver_load(spark, awkward_dir, lake)
+    written = dict(rows_of(account.select("table_name", "rows_written")))
     for feed in SHOP_FEEDS:
         stored = spark.table(lake.table_name(SILVER, feed.name)).toArrow()
         assert stored.num_rows == written[feed.name]

@@ -69,7 +69,8 @@ def test_snapshots_bound_what_a_read_opens(stock, monkeypatch):
     for number in range(1, 5):
         set_stock(stock, number, ("a", number), (f"item {number}", 1), (f"item {number - 2}", 0))
     assert dict(rows_of(stock.read())) == {"a": 4, "item 3": 1, "item 4": 1}
-    assert {Path(file).parent.name for file in stock.read().inputFiles()} == {"snapshot_3", "commit_4"}
+    opened = {Path(file).parent.name for file in stock.read().inputFiles()}
+    assert opened == {"snapshot_3", "commit_4"}
 
 
 def test_only_unseen_rows_are_appended(spark, tmp_path):
@@ -106,7 +107,7 @@ def test_a_stream_survives_cuts_late_rows_and_a_stop(spark, tmp_path, lake, monk
             write_feed(tmp_path, feed, awkward_rows(feed))
     deliver(0)
     deliver(1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the test"):
         stop_before_gold_commit(patch, 1)
         job(spark, str(tmp_path), lake)
     deliver(2)

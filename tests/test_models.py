@@ -123,13 +123,15 @@ def test_the_forecast_ignores_carts_from_its_month_on(spark, awkward_dir, tmp_pa
     counts = """
         SELECT product_id, count(*) FILTER (month = '2023-05') AS previous_carts,
             count(*) FILTER (month = '2023-06') AS actual_carts
-        FROM (SELECT *, strftime(created_ts, '%Y-%m') AS month FROM cart) JOIN basket USING (cart_id)
+        FROM (SELECT *, strftime(created_ts, '%Y-%m') AS month FROM cart)
+        JOIN basket USING (cart_id)
         GROUP BY product_id HAVING min(month) < '2023-06'"""
     assert_same_rows(forecast.drop_columns("forecast_carts"), query_cleaned(counts, awkward_dir))
 
     earlier = "SELECT * FROM ranked_cart WHERE place = 1 AND createdts < '2023-06-01'"
     write_feed(tmp_path, CARTS, query_cleaned(earlier, awkward_dir).to_pylist())
-    blind = product_abandonment_forecast(spark, write_feed(tmp_path, ENTRIES, awkward_rows(ENTRIES)))
+    write_feed(tmp_path, ENTRIES, awkward_rows(ENTRIES))
+    blind = product_abandonment_forecast(spark, str(tmp_path))
     assert_same_rows(blind.drop("actual_carts").toArrow(), forecast.drop_columns("actual_carts"))
 
 

@@ -16,7 +16,7 @@ from cartwright.operators.ancestry import CYCLIC, ORPHANED, ROOTED, ancestry_lin
 from cartwright.operators.components import connected_components
 from cartwright.operators.itemsets import frequent_itemsets
 from cartwright.operators.pairs import Baskets
-from cartwright.operators.running import OrderedBlocks, running_count, running_max, running_sum
+from cartwright.operators.running import running_count, running_max, running_sum, with_running
 from cartwright.operators.similarity import similar_items
 from cartwright.sources.scratch import materialize
 from tests.comparison import assert_same_rows, plan_of, rows_of
@@ -73,15 +73,12 @@ def test_groups_beyond_the_split_list_stay_whole(spark, skewed, as_if_huge, monk
     assert joins.lookup(skewed, dimension, "key", "id", "inner").count() == 20_000
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
+@pytest.mark.parametrize("keys", [["key"], [], ["id"]])
 def test_running_aggregates_equal_a_plain_window(skewed, fixed_partitions, keys):
     value = F.col("value")
     order = [F.nullif(F.col("id") % 5, F.lit(2)), F.col("id")]
-    scanned = (
-        OrderedBlocks.cut(skewed, keys, order)
-        .with_running(place=running_count(), total=running_sum(value), best=running_max(value))
-        .rows()
-    )
+    scans = {"place": running_count(), "total": running_sum(value), "best": running_max(value)}
+    scanned = with_running(skewed, keys, order, **scans)
     window = Window.partitionBy(*keys).orderBy(*order)
     aggregates = {"place": F.count("*"), "total": F.sum(value), "best": F.max(value)}
     plain = skewed.withColumns({name: column.over(window) for name, column in aggregates.items()})

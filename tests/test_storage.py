@@ -68,22 +68,28 @@ def test_only_unseen_keys_are_inserted(spark, lake):
 
 
 def test_table_details_agree_with_the_files(spark, awkward_dir, lake):
-    details = {row.table_name: row for row in stored_table_detail(spark, awkward_dir, lake).collect()}
+    described = stored_table_detail(spark, awkward_dir, lake)
+    details = {row.table_name: row for row in described.collect()}
     for feed in (MATCHES, EMPLOYEES):
         detail = details[feed.name]
-        sizes = [file.stat().st_size for file in Path(urlparse(detail.location).path).glob("part-*")]
+        folder = Path(urlparse(detail.location).path)
+        sizes = [file.stat().st_size for file in folder.glob("part-*")]
         assert (detail.num_files, detail.size_bytes) == (len(sizes), sum(sizes))
         assert detail.num_rows == feed.read(spark, awkward_dir).count()
         assert detail.num_columns == len(feed.layout)
         assert detail.is_managed == (feed is EMPLOYEES)
 
 
-def test_a_month_is_read_alone_and_stale_months_vanish(spark, sample_dir, awkward_dir, lake, settings):
+def test_a_month_is_read_alone_and_stale_months_vanish(
+    spark, sample_dir, awkward_dir, lake, settings
+):
     settings("spark.sql.sources.partitionOverwriteMode", "dynamic")
     year_month_product_report(spark, sample_dir, lake)
     report = year_month_product_report(spark, awkward_dir, lake)
-    assert_same_rows(report.toArrow(), run_sql(load_specs()["year_month_product_report"], awkward_dir))
-    assert "PartitionFilters: [isnotnull(month" in plan_of(report.where(F.col("month") == "2023-03"))
+    expected = run_sql(load_specs()["year_month_product_report"], awkward_dir)
+    assert_same_rows(report.toArrow(), expected)
+    one_month = report.where(F.col("month") == "2023-03")
+    assert "PartitionFilters: [isnotnull(month" in plan_of(one_month)
 
 
 @pytest.mark.parametrize("name", ["league_standings", "qualifying_boss", "insert_new_matches"])
