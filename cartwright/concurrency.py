@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from operator import call
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,5 +20,18 @@ def run_together[Item, Result](
     other calls have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [call.result() for call in calls]
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in futures]
+
+
+def run_staggered[Item](
+    spark: SparkSession, steps: Sequence[Callable[[Item], None]], items: Sequence[Item]
+) -> None:
+    """Take each item through all steps in order, starting on the next as soon as a step is free."""
+    for wave in range(len(items) + len(steps) - 1):
+        due = [
+            partial(step, items[wave - lag])
+            for lag, step in enumerate(steps)
+            if 0 <= wave - lag < len(items)
+        ]
+        run_together(spark, call, due)

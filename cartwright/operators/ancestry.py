@@ -1,9 +1,14 @@
-"""Following parent links to their end, at any depth, by pointer jumping."""
+"""Following parent links to their end, at any depth, by pointer jumping.
 
-from collections.abc import Mapping
-from functools import reduce
+Every `node` holds a stretch of its line of ancestors, at first only itself, and `beyond`, the
+parent of that stretch's last node. Appending the stretch of the node beyond makes stretches grow
+geometrically. `status` stays null until it is known how the line ends.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import lookup
@@ -19,44 +24,69 @@ def ancestry_lines(
 ) -> DataFrame:
     """For each `node`, the `line` of distinct known nodes met on the way up, itself first.
 
-    `status` tells how the line ends, and `beyond` is the parent of its last node: null if rooted,
-    an unknown id if orphaned, and a node of the line if cyclic. `attributes` maps the names of
-    further arrays, parallel to `line`, to columns of `nodes`.
+    `beyond` is null if the `status` is rooted, an unknown id if orphaned, and a node of the line if
+    cyclic. `attributes` maps the names of further arrays, parallel to `line`, to columns of
+    `nodes`. Work and space grow with the sum of all depths, as any list of all ancestors does.
+    """
+    arrays = {name: F.array(column) for name, column in {"line": key, **(attributes or {})}.items()}
+    return _follow(nodes, key, parent, arrays, partial(_append_line, list(arrays)))
+
+
+def line_ends(nodes: DataFrame, key: str, parent: str) -> DataFrame:
+    """For each `node`, the `status` and `end` of its line: the top, or a ring's lowest node.
+
+    A cyclic line also has its `ring_length`. Each node needs only a few numbers, so this copes
+    even with one chain or ring through the whole table.
+    """
+    stretch = {
+        "length": F.lit(1).cast("bigint"),
+        "lowest": F.col(key),
+        "lowest_at": F.lit(0).cast("bigint"),
+        "end": F.col(key),
+        "ring_length": F.lit(None).cast("bigint"),
+    }
+    ends = _follow(nodes, key, parent, stretch, _append_summary)
+    return ends.select("node", "status", "end", "ring_length")
+
 
-    Only parents take part in the search, and everyone else joins their parent's line at the end.
-    Work and space grow with the sum of all depths, as any list of all ancestors does.
+def _follow(
+    nodes: DataFrame,
+    key: str,
+    parent: str,
+    stretch: Mapping[str, Column],
+    append: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Triple the stretches until all are finished, which takes about log3(depth) passes.
+
+    `append` gets each row with the row of the node beyond as the struct `upper`. Only parents take
+    part in the passes; everyone else appends their parent's finished line at the end.
     """
-    arrays = {"line": key, **(attributes or {})}
     alone = nodes.select(
         F.col(key).alias("node"),
-        *(F.array(column).alias(name) for name, column in arrays.items()),
+        *(value.alias(name) for name, value in stretch.items()),
         F.col(parent).alias("beyond"),
         F.when(F.isnull(parent), ROOTED).alias("status"),
     )
-    parents = alone.join(nodes.select(F.col(parent).alias("node")).distinct(), "node", "left_semi")
-    return _extend(alone, _complete(materialize(parents, "parents"), list(arrays)), list(arrays))
 
+    def extend(rows: DataFrame, known: DataFrame) -> DataFrame:
+        upper = known.select("node", F.struct(*alone.columns[1:])).toDF("beyond", "upper")
+        return append(lookup(rows, upper, "beyond", spread_by="node")).select(alone.columns)
 
-def _complete(lines: DataFrame, arrays: list[str]) -> DataFrame:
-    """Triple all unfinished lines until none is left, which takes log3(depth) passes."""
-    unfinished, finished = lines, []
+    parents = alone.join(nodes.select(F.col(parent).alias("node")).distinct(), "node", "left_semi")
+    known = unfinished = materialize(parents, "parents")
+    finished = []
     while True:
-        doubled = _extend(unfinished, lines, arrays)
-        extended = materialize(_extend(doubled, lines, arrays), "ancestry")
-        lines = reduce(DataFrame.unionByName, finished, extended)
+        extended = materialize(extend(extend(unfinished, known), known), "ancestry")
+        known = reduce(DataFrame.unionByName, finished, extended)
         unfinished = extended.where(F.isnull("status"))
         if unfinished.isEmpty():
-            return lines
+            return extend(alone, known)
         finished.append(extended.where(F.isnotnull("status")))
 
 
-def _extend(unfinished: DataFrame, lines: DataFrame, arrays: list[str]) -> DataFrame:
-    """Append to each unfinished line the line of the node beyond it."""
-    upper = lines.select(
-        F.col("node").alias("beyond"), F.struct(*arrays, "beyond", "status").alias("upper")
-    )
+def _append_line(arrays: list[str], rows: DataFrame) -> DataFrame:
     found = F.isnotnull("upper")
-    joined = lookup(unfinished, upper, "beyond", spread_by="node").withColumns(
+    appended = rows.withColumns(
         {
             **{name: F.coalesce(F.concat(name, f"upper.{name}"), name) for name in arrays},
             "beyond": F.when(found, F.col("upper.beyond")).otherwise(F.col("beyond")),
@@ -70,9 +100,33 @@ def _extend(unfinished: DataFrame, lines: DataFrame, arrays: list[str]) -> DataF
     )
     # Once a line meets a node again, all that follows is a repetition too.
     distinct = F.when(F.col("status") == CYCLIC, F.array_distinct("line")).otherwise(F.col("line"))
-    return joined.withColumn("status", status).select(
-        "node",
-        *(F.slice(name, 1, F.size(distinct)).alias(name) for name in arrays),
-        F.coalesce(F.get("line", F.size(distinct)), "beyond").alias("beyond"),
-        "status",
+    return appended.withColumn("status", status).withColumns(
+        {
+            **{name: F.slice(name, 1, F.size(distinct)) for name in arrays},
+            "beyond": F.coalesce(F.get("line", F.size(distinct)), "beyond"),
+        }
     )
+
+
+def _append_summary(rows: DataFrame) -> DataFrame:
+    """Two adjoining stretches with the same lowest node have gone once around a ring."""
+    lowest, upper_lowest = F.col("lowest"), F.col("upper.lowest")
+    upper_lowest_at = F.col("length") + F.col("upper.lowest_at")
+
+    def outcome(status: Column, end: Column, ring_length: Column) -> Column:
+        return F.struct(status.alias("status"), end.alias("end"), ring_length.alias("ring_length"))
+
+    own = outcome(F.coalesce("status", F.lit(ORPHANED)), F.col("end"), F.col("ring_length"))
+    closed = outcome(F.lit(CYCLIC), lowest, upper_lowest_at - F.col("lowest_at"))
+    taken_over = outcome(F.col("upper.status"), F.col("upper.end"), F.col("upper.ring_length"))
+    return rows.select(
+        "node",
+        (F.col("length") + F.col("upper.length")).alias("length"),
+        F.least(lowest, upper_lowest).alias("lowest"),
+        F.coalesce(F.when(upper_lowest < lowest, upper_lowest_at), "lowest_at").alias("lowest_at"),
+        "upper.beyond",
+        F.when(F.isnotnull("status") | F.isnull("upper"), own)
+        .when(F.isnull("upper.status") & (upper_lowest == lowest), closed)
+        .otherwise(taken_over)
+        .alias("outcome"),
+    ).select("*", "outcome.*")

@@ -18,8 +18,9 @@ from pyspark.sql.types import ArrayType
 from cartwright.functions.numbers import add_known
 from cartwright.operators.joins import shuffle_partitions
 
-MIN_CUTS = 100
-CUTS_PER_PARTITION = 4
+ROWS_PER_BLOCK = 5_000
+MIN_CUTS = 4
+CUTS_PER_PARTITION = 8
 SAMPLES_PER_CUT = 20
 _BLOCK = "_block"
 _IS_CUT = "_is_cut"
@@ -165,8 +166,10 @@ def _choose_cuts(positions: DataFrame) -> _Cuts:
     They are frozen in a sorted literal, so that all tasks and retries agree on them. They travel
     as JSON, which lets no time zone touch them.
     """
-    wanted = SAMPLES_PER_CUT * max(MIN_CUTS, CUTS_PER_PARTITION * shuffle_partitions(positions))
-    sample = positions.sample(wanted / max(positions.count(), wanted), seed=0)
+    rows = positions.count()
+    most_cuts = CUTS_PER_PARTITION * shuffle_partitions(positions)
+    wanted = SAMPLES_PER_CUT * min(max(rows // ROWS_PER_BLOCK, MIN_CUTS), most_cuts)
+    sample = positions.sample(wanted / max(rows, wanted), seed=0)
     in_order = F.sort_array(F.collect_list(_POSITION))
     spaced = F.filter(in_order, lambda _, at: at % SAMPLES_PER_CUT == 0)
     texts = sample.agg(F.transform(spaced, lambda cut: F.to_json(cut))).first()[0]

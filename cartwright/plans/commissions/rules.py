@@ -104,7 +104,6 @@ def commission_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("payment_count"),
         F.count_if(F.col("running_total") >= THRESHOLD).alias("rows_at_threshold"),
     )
-    best = largest_amounts(payments).withColumnRenamed("seller", "earner")
     by_running = F.col("rows_at_threshold").between(1, MAX_PAYMENTS)
     by_largest = F.col("best_three") >= THRESHOLD
     verdict = (
@@ -114,7 +113,32 @@ def commission_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("neither")
     )
     return (
-        counts.join(best, F.col("seller").eqNullSafe(F.col("earner")), "left")
+        _beside(counts, largest_amounts(payments))
         .select(*counts.columns, sum_of_largest().alias("best_three"))
         .withColumn("verdict", verdict)
     )
+
+
+@job
+def duplicate_payment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sellers with payments that look booked twice, and whether their commission rests on them.
+
+    A duplicate agrees with another payment in buyer, seller, date and amount. `transfers` is the
+    outcome of the largest-payments rule as booked, `transfers_deduplicated` without duplicates.
+    """
+    payments = load_payments(spark, data_dir)
+    bookings = payments.groupBy("buyer", "seller", "paid_on", "amount").agg(
+        (F.count("*") - 1).alias("duplicates")
+    )
+    suspects = bookings.where(F.col("duplicates") > 0).groupBy("seller").agg(
+        F.sum("duplicates").alias("duplicate_count"),
+        cents(or_zero(F.sum(F.col("duplicates") * F.col("amount")))).alias("duplicate_amount"),
+    )
+    deduplicated = fewest_transfers(bookings).toDF("seller", "transfers_deduplicated")
+    return _beside(_beside(suspects, fewest_transfers(payments)), deduplicated)
+
+
+def _beside(sellers: DataFrame, more: DataFrame) -> DataFrame:
+    """Left join two frames with one row per seller, the nameless one included."""
+    other = more.withColumnRenamed("seller", "_seller")
+    return sellers.join(other, F.equal_null("seller", "_seller"), "left").drop("_seller")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import or_zero
 from cartwright.jobs import job
-from cartwright.operators.ancestry import CYCLIC, ORPHANED, ROOTED, ancestry_lines
+from cartwright.operators.ancestry import CYCLIC, ORPHANED, ROOTED, ancestry_lines, line_ends
 from cartwright.sources.feeds import EMPLOYEES
 
 
@@ -49,17 +49,14 @@ def hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def hierarchy_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cycle and unknown manager, with the number of people that it cuts off from any root."""
-    line = F.col("line")
-    ring = F.slice(line, F.array_position(line, F.col("beyond")).cast("int"), F.size(line))
-    lowest_on_ring, top = F.array_min(ring), F.element_at(line, -1)
-    is_cycle = F.col("status") == CYCLIC
+    fault = F.when(F.col("status") == CYCLIC, "cycle").otherwise("unknown_manager")
     return (
-        reporting_lines(EMPLOYEES.read(spark, data_dir))
+        line_ends(EMPLOYEES.read(spark, data_dir), "employee_id", "manager_id")
         .where(F.col("status") != ROOTED)
         .groupBy(
-            F.when(is_cycle, lowest_on_ring).otherwise(top).alias("employee_id"),
-            F.when(is_cycle, "cycle").otherwise("unknown_manager").alias("fault"),
-            F.when(is_cycle, F.size(ring)).alias("cycle_length"),
+            F.col("end").alias("employee_id"),
+            fault.alias("fault"),
+            F.col("ring_length").cast("int").alias("cycle_length"),
         )
         .agg(F.count("*").alias("affected_count"))
     )
@@ -80,3 +77,27 @@ def manager_span_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("depth").alias("levels_below"),
         )
     )
+
+
+@job
+def pay_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount and pay at each level below each root, and how many out-earn a boss there.
+
+    `above_direct_boss` counts those paid more than their manager, and `above_all_bosses` those
+    paid more than everyone above them. Only known salaries are compared.
+    """
+    salaries = F.col("salaries")
+    own, of_bosses = salaries[0], F.slice(salaries, 2, F.size(salaries))
+    return (
+        reporting_lines(EMPLOYEES.read(spark, data_dir), salaries="salary")
+        .where(F.col("status") == ROOTED)
+        .groupBy(F.element_at("line", -1).alias("top_id"), (F.size("line") - 1).alias("depth"))
+        .agg(
+            F.count("*").alias("headcount"),
+            or_zero(F.sum(own)).alias("payroll"),
+            F.min(own).alias("lowest_salary"),
+            F.max(own).alias("highest_salary"),
+            F.count_if(own > F.get(of_bosses, 0)).alias("above_direct_boss"),
+            F.count_if(own > F.array_max(of_bosses)).alias("above_all_bosses"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.concurrency import run_together
@@ -108,6 +108,37 @@ def _repeated_keys(feed: Feed, raw: DataFrame) -> DataFrame:
     )
 
 
+@job
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivery of carts and entries brought: new, updated, resent and stale keys.
+
+    A key is compared by its newest version in the delivery with its newest in all earlier ones.
+    Many stale keys mean that the source sends its extracts out of order.
+    """
+    audits = (_delivered_keys(feed, feed.read(spark, data_dir)) for feed in (CARTS, ENTRIES))
+    return reduce(DataFrame.unionByName, audits)
+
+
+def _delivered_keys(feed: Feed, raw: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(feed.key).orderBy("batch_no")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    newest, known = F.col("newest"), F.col("known")
+    return (
+        feed.valid(raw)
+        .groupBy(feed.key, "batch_no")
+        .agg(F.count("*").alias("rows"), F.max("modifiedts").alias("newest"))
+        .withColumn("known", F.max(newest).over(earlier))
+        .groupBy(F.lit(feed.name).alias("table_name"), "batch_no")
+        .agg(
+            F.sum("rows").alias("valid_rows"),
+            F.count_if(F.isnull(known)).alias("new_keys"),
+            F.count_if(newest > known).alias("updated_keys"),
+            F.count_if(newest == known).alias("resent_keys"),
+            F.count_if(newest < known).alias("stale_keys"),
+        )
+    )
+
+
 @job
 def broken_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each foreign key between the cleaned feeds, the rows where it is null or dangling.

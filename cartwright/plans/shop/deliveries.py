@@ -1,19 +1,17 @@
 """Keeping stored results current as deliveries bring new, late and corrected rows."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import cents, or_zero
 from cartwright.jobs import job
-from cartwright.operators.cleaning import survivor_order, with_known
+from cartwright.operators.cleaning import survivor_order
 from cartwright.operators.ranking import first_per_key
 from cartwright.operators.running import Carry, OrderedBlocks, over_earlier
-from cartwright.plans.shop.model import LINE_COLUMNS
+from cartwright.plans.shop.live_report import Batch, IncrementalDailyReport
 from cartwright.sources.feeds import CARTS, ENTRIES, delivery_numbers
-from cartwright.sources.incremental import SIGN, KeyedTable
-from cartwright.sources.lakehouse import GOLD, SILVER, STATE, Lakehouse
+from cartwright.sources.incremental import KeyedTable
+from cartwright.sources.lakehouse import SILVER, Lakehouse
 from cartwright.sources.scratch import materialize
 
 _TRACKED = ("modified_ts", "cart_total", "address_id", "payment_mode_id")
@@ -70,113 +68,6 @@ def cart_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-class IncrementalDailyReport:
-    """The daily report, updated by differences instead of being recomputed.
-
-    A changed entry takes back what its old version added to its cart and adds the new one. A
-    changed cart does the same to its day. So the work of a batch follows the rows that it
-    changes, however far back they reach. Sums are kept with the number of values in them, which
-    lets a sum turn null again when its last value is taken back.
-    """
-
-    TALLIES = {
-        "entry_count": "bigint",
-        "quantity_count": "bigint",
-        "quantity_sum": "bigint",
-        "value_count": "bigint",
-        "value_sum": "decimal(28,4)",
-    }
-
-    def __init__(self, lake: Lakehouse, name: str):
-        tallies = ", ".join(f"{tally} {kind}" for tally, kind in self.TALLIES.items())
-        self.entries = KeyedTable(
-            lake.spark,
-            lake.path(STATE, f"{name}/entries"),
-            ENTRIES.narrow_schema(*LINE_COLUMNS),
-            [ENTRIES.key],
-        )
-        self.carts = KeyedTable(
-            lake.spark,
-            lake.path(STATE, f"{name}/carts"),
-            f"cart_id bigint, version struct<age: interval day to second, date: date>, {tallies}",
-            ["cart_id"],
-        )
-        self.days = KeyedTable(
-            lake.spark,
-            lake.path(GOLD, name),
-            "date date, abandoned_carts bigint, items_abandoned bigint, "
-            f"unbilled_value decimal(18,2), last_batch int, cart_count bigint, {tallies}",
-            ["date"],
-        )
-
-    def apply(self, number: int, raw_carts: DataFrame, raw_entries: DataFrame) -> None:
-        """Take in one batch of raw rows. A batch that is already in changes nothing."""
-        if self.days.has_commit(number):
-            return
-        entry_changes = self.entries.merge_versions(number, ENTRIES, raw_entries)
-        cart_news = self._entry_differences(entry_changes).unionByName(
-            self._cart_versions(raw_carts), allowMissingColumns=True
-        )
-        cart_changes = self.carts.merge(number, cart_news, self._update_carts)
-        day_news = self._cart_differences(cart_changes)
-        self.days.merge(number, day_news, partial(self._update_days, number))
-
-    def read(self) -> DataFrame:
-        """The stored report, with the `last_batch` that changed each row."""
-        return self.days.read().drop("cart_count", *self.TALLIES)
-
-    @staticmethod
-    def _entry_differences(changes: DataFrame) -> DataFrame:
-        entries = changes.select(*ENTRIES.plain_columns(*LINE_COLUMNS), SIGN)
-        sign = F.col(SIGN)
-        return with_known(entries, "cart_id").select(
-            "cart_id",
-            sign.alias("entry_count"),
-            F.when(F.isnotnull("quantity"), sign).alias("quantity_count"),
-            (sign * F.col("quantity")).alias("quantity_sum"),
-            F.when(F.isnotnull("entry_total"), sign).alias("value_count"),
-            (sign * F.col("entry_total")).alias("value_sum"),
-        )
-
-    @staticmethod
-    def _cart_versions(raw_carts: DataFrame) -> DataFrame:
-        """A cart's least `version` is its current one: the newest, then the first created."""
-        age = F.expr("TIMESTAMP_NTZ '2000-01-01 00:00:00'") - F.col("modified_ts")
-        version = F.struct(age.alias("age"), F.to_date("created_ts").alias("date"))
-        carts = CARTS.typed(CARTS.valid(raw_carts), "created_ts", "modified_ts")
-        return carts.select("cart_id", version.alias("version"))
-
-    def _update_carts(self, stored: DataFrame, news: DataFrame) -> DataFrame:
-        both = stored.unionByName(news)
-        return both.groupBy("cart_id").agg(F.min("version").alias("version"), *_sums(*self.TALLIES))
-
-    def _cart_differences(self, changes: DataFrame) -> DataFrame:
-        reported = with_known(changes, "version").where(F.col("entry_count") > 0)
-        signed = ((F.col(SIGN) * F.col(tally)).alias(tally) for tally in self.TALLIES)
-        return reported.select("version.date", F.col(SIGN).alias("cart_count"), *signed)
-
-    def _update_days(self, number: int, stored: DataFrame, differences: DataFrame) -> DataFrame:
-        published = {
-            "abandoned_carts": F.col("cart_count"),
-            "items_abandoned": F.when(F.col("quantity_count") > 0, F.col("quantity_sum")),
-            "unbilled_value": F.when(F.col("value_count") > 0, cents(F.col("value_sum"))),
-        }
-        unchanged = F.least(*(F.equal_null(name, new) for name, new in published.items()))
-        as_stored = (F.max(name).alias(name) for name in (*published, "last_batch"))
-        return (
-            stored.unionByName(differences, allowMissingColumns=True)
-            .groupBy("date")
-            .agg(*as_stored, *_sums("cart_count", *self.TALLIES))
-            .where(F.col("cart_count") > 0)
-            .withColumn("last_batch", F.when(unchanged, F.col("last_batch")).otherwise(number))
-            .withColumns(published)
-        )
-
-
-def _sums(*names: str) -> list[Column]:
-    return [or_zero(F.sum(name)).alias(name) for name in names]
-
-
 @job
 def daily_report_refresh(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
@@ -184,6 +75,6 @@ def daily_report_refresh(
     """Bring the stored daily report up to date, one delivery at a time, restating past days."""
     report = IncrementalDailyReport(lake or Lakehouse.scratch(spark), "refreshed_daily_report")
     carts, entries = CARTS.read(spark, data_dir), ENTRIES.read(spark, data_dir)
-    for number in delivery_numbers(carts, entries):
-        report.apply(number, _delivery(carts, number), _delivery(entries, number))
+    numbers = delivery_numbers(carts, entries)
+    report.apply([Batch(n, _delivery(carts, n), _delivery(entries, n)) for n in numbers])
     return report.read()

@@ -34,7 +34,10 @@ def filled_carts(carts: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def cart_products(carts: DataFrame, entries: DataFrame) -> DataFrame:
-    """Like `filled_carts`, but one row per cart and product. A null product is kept."""
+    """Like `filled_carts`, but one row per cart and product. A null product is kept.
+
+    The largest cart thus brings at most the catalogue to its task, and only streams through it.
+    """
     return sum_entries(entries, "cart_id", "product_id").join(carts, "cart_id")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartwright.jobs import job
 from cartwright.operators.cleaning import add_audit_column
 from cartwright.operators.joins import having_keys
-from cartwright.plans.shop.deliveries import IncrementalDailyReport
+from cartwright.plans.shop.live_report import Batch, IncrementalDailyReport
 from cartwright.plans.shop.model import LINE_COLUMNS
 from cartwright.plans.shop.silver import TYPED_ENTRY_COLUMNS
 from cartwright.sources.feeds import CARTS, ENTRIES
@@ -44,7 +44,7 @@ def stream_daily_report(
 
     def update(number: int, rows: DataFrame) -> None:
         their_carts = having_keys(carts, rows.select(F.col("p_order").alias(CARTS.key)))
-        report.apply(number, their_carts, rows)
+        report.apply([Batch(number, their_carts, rows)])
 
     stream = ENTRIES.narrow(feed_stream(spark, data_dir, ENTRIES), *LINE_COLUMNS)
     process_available(stream, lake, "live_daily_report", update)

@@ -3,11 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from cartwright.operators import joins, pairs, running
 from cartwright.session import build_session
 from cartwright.sources.feeds import ALL_FEEDS
 from cartwright.sources.lakehouse import Lakehouse
 from tests.feeds import awkward_rows, write_feed
+from tests.scaling import huge_data_paths
 
 
 @pytest.fixture(scope="session")
@@ -75,10 +75,6 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_huge(settings, monkeypatch):
-    """Make a few rows take the paths meant for huge data: salts, tiles, giants and blocks."""
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
-    monkeypatch.setattr(pairs, "ITEMS_PER_CHUNK", 3)
-    monkeypatch.setattr(pairs, "GIANT_BASKET_ITEMS", 4)
-    monkeypatch.setattr(running, "SAMPLES_PER_CUT", 1)
+def as_if_huge(spark):
+    with huge_data_paths(spark):
+        yield

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from cartwright.plans.shop import export
+from cartwright.plans.shop.listings import CART_DETAILS, top_cart_lines
 from cartwright.sources.feeds import CARTS, ENTRIES
 from cartwright.sources.lakehouse import EXPORTS
 from tests.comparison import rows_of
@@ -49,6 +50,20 @@ def test_top_carts_form_one_file_that_a_rerun_replaces(spark, shop_dir, lake):
     ]
 
 
+def test_stale_and_orphaned_rows_cannot_crowd_out_the_true_top(spark, tmp_path):
+    for dimension in CART_DETAILS.values():
+        write_feed(tmp_path, dimension, [])
+    once_dear = [cart(pk, totalprice=1000.0 + pk) for pk in range(200)]
+    now_cheap = [cart(pk, totalprice=1.0, modified=SKIPPED_TIME) for pk in range(200)]
+    write_feed(tmp_path, CARTS, [*once_dear, *now_cheap, cart(500, totalprice=2.0)])
+    orphans = [entry(pk, order=-1, totalprice=1000.0 + pk) for pk in range(200)]
+    data_dir = write_feed(tmp_path, ENTRIES, [*orphans, entry(500, order=7, totalprice=3.0)])
+    carts = export.export_top_carts(spark, data_dir, n=2)
+    assert rows_of(carts.select("cart_id")) == [(500,), (0,)]
+    lines = top_cart_lines(spark, data_dir, n=2)
+    assert rows_of(lines.select("cart_id", "entry_total")) == [(7, 3), (0, None)]
+
+
 def test_the_legacy_export_skips_nulls_and_sorts_by_entry_text(spark, shop_dir, lake):
     export.export_carts_by_details(spark, shop_dir, lake, n=3)
     assert file_texts(lake, "carts_by_details") == [

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartwright.operators import joins, pairs
-from cartwright.operators.ancestry import CYCLIC, ORPHANED, ROOTED, ancestry_lines
+from cartwright.operators.ancestry import CYCLIC, ORPHANED, ROOTED, ancestry_lines, line_ends
 from cartwright.operators.components import connected_components
 from cartwright.operators.itemsets import frequent_itemsets
 from cartwright.operators.pairs import Baskets
@@ -39,7 +39,7 @@ def skewed(spark):
     """A third of the rows have key 0 and a third have none."""
     key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 500 END")
     value = F.when(F.col("id") % 7 > 1, F.hash("id") % 100)
-    return spark.range(30_000).withColumns({"key": key, "value": value})
+    return spark.range(300_000).withColumns({"key": key, "value": value})
 
 
 @pytest.fixture
@@ -70,7 +70,7 @@ def test_lookup_broadcasts_only_the_side_that_is_small(spark, skewed, settings):
 def test_groups_beyond_the_split_list_stay_whole(spark, skewed, as_if_huge, monkeypatch):
     monkeypatch.setattr(joins, "MAX_SPLIT_GROUPS", 3)
     dimension = spark.range(500).select(F.col("id").alias("key"))
-    assert joins.lookup(skewed, dimension, "key", "id", "inner").count() == 20_000
+    assert joins.lookup(skewed, dimension, "key", "id", "inner").count() == 200_000
 
 
 @pytest.mark.parametrize("keys", [["key"], [], ["id"]])
@@ -189,3 +189,17 @@ def test_ancestry_equals_a_plain_walk(spark, parents):
     nodes = spark.createDataFrame(rows, "id int, parent int, weight int")
     lines = ancestry_lines(nodes, "id", "parent", {"weights": "weight"})
     assert sorted(rows_of(lines)) == [walk(node) for node in range(len(parents))]
+
+    def end_of(node):
+        _, line, _, beyond, status = walk(node)
+        ring = line[line.index(beyond) :] if status == CYCLIC else None
+        return node, status, min(ring) if ring else line[-1], ring and len(ring)
+
+    ends = line_ends(nodes, "id", "parent")
+    assert sorted(rows_of(ends)) == [end_of(node) for node in range(len(parents))]
+
+
+def test_a_ring_through_most_of_the_table_is_measured(spark):
+    nodes = spark.range(30_000).withColumn("parent", (F.col("id") + 7) % 20_000)
+    ends = line_ends(nodes, "id", "parent").groupBy("status", "end", "ring_length").count()
+    assert rows_of(ends) == [(CYCLIC, 0, 20_000, 30_000)]

@@ -1,10 +1,13 @@
 """Every job with an exact result against its statement in plain SQL, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cartwright.jobs import all_jobs
 from cartwright.specs import load_specs
 from tests.comparison import assert_same_rows, plan_of, run_sql
+from tests.scaling import huge_data_paths
 
 JOBS = all_jobs()
 SPECS = load_specs()
@@ -23,10 +26,41 @@ ORDERS = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def run_selected_jobs(request, spark, data_dir):
+    """Run the jobs of the tests that use a fixture side by side, as each alone leaves cores idle.
+
+    Streams take turns, because PySpark does not expect two to start at the same moment.
+    """
+
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result, result.toArrow()
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
+        return {n: (streams if n.startswith("stream_") else batches).submit(run, n) for n in names}
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir):
+    return run_selected_jobs(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_dir):
+    with huge_data_paths(spark):
+        return run_selected_jobs(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", SPECS)
-def test_job_matches_its_sql_on_the_sample(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    rows = result.toArrow()
+def test_job_matches_its_sql_on_the_sample(sample_runs, sample_dir, name):
+    result, rows = sample_runs[name].result()
     assert rows.num_rows > 0
     assert_same_rows(rows, run_sql(SPECS[name], sample_dir))
     if name in ORDERS:
@@ -37,14 +71,14 @@ def test_job_matches_its_sql_on_the_sample(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", SPECS)
-def test_job_matches_its_sql_on_awkward_rows(spark, awkward_dir, as_if_huge, name):
-    rows = JOBS[name](spark, awkward_dir).toArrow()
+def test_job_matches_its_sql_on_awkward_rows(awkward_runs, awkward_dir, name):
+    _, rows = awkward_runs[name].result()
     assert rows.num_rows > 0
     assert_same_rows(rows, run_sql(SPECS[name], awkward_dir))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_feeds(spark, empty_dir, name):
-    rows = JOBS[name](spark, empty_dir).toArrow()
+def test_job_copes_with_empty_feeds(empty_runs, empty_dir, name):
+    _, rows = empty_runs[name].result()
     if name in SPECS:
         assert_same_rows(rows, run_sql(SPECS[name], empty_dir))
