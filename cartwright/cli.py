@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -11,11 +12,27 @@ from cartwright.session import build_session
 from cartwright.sources.lakehouse import RESULTS, Lakehouse
 
 
-def run_job(name: str, data_dir: str, lake: Lakehouse) -> DataFrame:
-    """Run a job against a lakehouse, and store what it returns there under `results/<name>`."""
+def run_job(
+    name: str, data_dir: str, lake: Lakehouse, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Run a job against a lakehouse, and store what it returns there under `results/<name>`.
+
+    `options` are further parameters of the job, as text.
+    """
     job = all_jobs()[name]
-    options = {"lake": lake} if "lake" in inspect.signature(job).parameters else {}
-    return lake.publish(job(lake.spark, data_dir, **options), RESULTS, name)
+    defaults = _options_of(job)
+    arguments = {"lake": lake} if "lake" in inspect.signature(job).parameters else {}
+    for option, text in (options or {}).items():
+        if option not in defaults:
+            raise ValueError(f"{name} has no option {option}")
+        kind = type(defaults[option])
+        arguments[option] = date.fromisoformat(text) if kind is date else kind(text)
+    return lake.publish(job(lake.spark, data_dir, **arguments), RESULTS, name)
+
+
+def _options_of(job: Callable[..., DataFrame]) -> dict[str, object]:
+    parameters = inspect.signature(job).parameters.values()
+    return {p.name: p.default for p in parameters if p.default not in (p.empty, None)}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -29,13 +46,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("--output", required=True, help="root folder of the lakehouse")
     run.add_argument("--schema-prefix", default="", help="put before the names of catalog schemas")
     run.add_argument("--format", default="parquet", help="storage format of published datasets")
-    options = parser.parse_args(arguments)
+    run.add_argument(
+        "--option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="change one of the defaults that the list shows",
+    )
+    chosen = parser.parse_args(arguments)
 
-    if options.command == "list":
+    if chosen.command == "list":
         for name, job in jobs.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+            defaults = "".join(f" [{option}={value}]" for option, value in _options_of(job).items())
+            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}{defaults}")
         return
-    lake = Lakehouse(build_session(), options.output, options.schema_prefix, options.format)
-    for name in options.jobs:
-        rows = run_job(name, options.input, lake).count()
+    lake = Lakehouse(build_session(), chosen.output, chosen.schema_prefix, chosen.format)
+    for name in chosen.jobs:
+        rows = run_job(name, chosen.input, lake, dict(chosen.option)).count()
         print(f"{name}: {rows} rows in {lake.path(RESULTS, name)}")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from cartwright.operators.ranking import first_per_key
 
+LOAD_STAMP = "load_timestamp"
+
 
 def with_known(df: DataFrame, *names: str) -> DataFrame:
     """The rows with no null in the named columns. Unlike `dropna`, this reaches the file scan."""
@@ -52,4 +54,4 @@ def mark_survivors(df: DataFrame, key: str, order: Sequence[Column], flag: str)
 
 def add_audit_column(df: DataFrame, at: datetime | None = None) -> DataFrame:
     """Stamp all rows with one `load_timestamp`: `at`, or the time of this call."""
-    return df.withColumn("load_timestamp", F.lit(at or datetime.now(UTC)))
+    return df.withColumn(LOAD_STAMP, F.lit(at or datetime.now(UTC)))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from operator import eq
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 10_000
@@ -41,11 +41,16 @@ def parts_of_largest(sizes: DataFrame, keys: Sequence[str], rows_per_part: int)
     return F.broadcast(largest.select(*keys, parts.alias(PARTS)))
 
 
+def with_origin(key: str) -> Column:
+    """A `spread_by` for raw rows, whose copies differ only in the partition that they lie in."""
+    return F.struct(key, F.spark_partition_id())
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     on: str | Sequence[str],
-    spread_by: str,
+    spread_by: Column | str,
     how: str = "left",
     key_usage: DataFrame | None = None,
 ) -> DataFrame:

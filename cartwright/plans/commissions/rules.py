@@ -59,7 +59,10 @@ def transfers_needed(threshold: Decimal = THRESHOLD, n: int = MAX_PAYMENTS) -> C
 
 @job
 def sellers_running_threshold(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lakehouse | None = None,
+    threshold: Decimal = THRESHOLD,
 ) -> DataFrame:
     """The commission job: publish the sellers who pass the running-total rule.
 
@@ -67,14 +70,16 @@ def sellers_running_threshold(
     """
     lake = lake or Lakehouse.scratch(spark)
     load_payments(spark, data_dir).createOrReplaceTempView(PAYMENTS_VIEW)
-    sellers = sellers_at_threshold(spark.table(PAYMENTS_VIEW))
+    sellers = sellers_at_threshold(spark.table(PAYMENTS_VIEW), threshold)
     return lake.publish(sellers, GOLD, "commissioned_sellers").orderBy("seller")
 
 
 @job
-def sellers_min_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def sellers_min_transfers(
+    spark: SparkSession, data_dir: str, threshold: Decimal = THRESHOLD
+) -> DataFrame:
     """The sellers who reach 1024 with at most three payments, and the fewest that do it."""
-    return fewest_transfers(load_payments(spark, data_dir))
+    return fewest_transfers(load_payments(spark, data_dir), threshold)
 
 
 @job

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.jobs import job
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import lookup, with_origin
 from cartwright.sources.feeds import MATCHES, TEAMS, delivery_numbers
 from cartwright.sources.lakehouse import SILVER, Lakehouse
 from cartwright.sources.tables import insert_new_keys
@@ -31,7 +31,7 @@ def match_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = raw
     for side in ("home", "away"):
         listed = teams.select("team_id", F.lit(True)).toDF(f"{side}_id", f"{side}_listed")
-        rows = lookup(rows, listed, f"{side}_id", spread_by="match_id", key_usage=raw)
+        rows = lookup(rows, listed, f"{side}_id", spread_by=with_origin("match_id"), key_usage=raw)
     result = F.struct("home_id", "away_id", "home_goals", "away_goals")
     faults = {
         "conflict": F.min(result) != F.max(result),

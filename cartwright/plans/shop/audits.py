@@ -9,7 +9,7 @@ from cartwright.concurrency import run_together
 from cartwright.functions.numbers import cents, or_zero
 from cartwright.jobs import job
 from cartwright.operators.cleaning import mark_survivors, survivor_order, with_known
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import lookup, with_origin
 from cartwright.operators.profiling import profile_columns
 from cartwright.plans.shop.model import sum_entries
 from cartwright.sources.feeds import (
@@ -66,7 +66,7 @@ def quarantine_cart_entries(
     marked = mark_survivors(valid, ENTRIES.key, order, "is_current")
     reason = F.when(~F.col("is_current"), "repeat").when(F.isnull("has_cart"), "no_cart")
     classified = materialize(
-        lookup(marked, carts, "p_order", spread_by="modifiedts", key_usage=valid)
+        lookup(marked, carts, "p_order", spread_by=with_origin(ENTRIES.key), key_usage=valid)
         .select(*raw.columns, reason.alias("reason"))
         .unionByName(with_known(raw.withColumn("reason", invalid), "reason")),
         "classified-entries",

@@ -32,8 +32,9 @@ def upsert_carts(spark: SparkSession, data_dir: str, lake: Lakehouse | None = No
     schema = f"{CARTS.schema}, first_batch int"
     table = KeyedTable(spark, lake.path(SILVER, "merged_carts"), schema, [CARTS.key])
     for number in delivery_numbers(raw):
-        delivered = _delivery(raw, number).withColumn("first_batch", F.col("batch_no"))
-        table.merge_versions(number, CARTS, delivered, insert_only=["first_batch"])
+        if not table.has_commit(number):
+            delivered = _delivery(raw, number).withColumn("first_batch", F.col("batch_no"))
+            table.merge_versions(number, CARTS, delivered, insert_only=["first_batch"])
     last_batch = F.col("batch_no").alias("last_batch")
     carts = table.read().select(*CARTS.plain_columns(*_TRACKED), "first_batch", last_batch)
     return carts.withColumn("cart_total", cents(F.col("cart_total")))

@@ -30,11 +30,13 @@ def abandonment_increase_drivers(
     fixes, which tells an unknown value from an open one. Its `z_score` is its own increase in
     units of counting noise. That peaks at the segment that really moved: a wider one adds noise
     without increase, and a narrower one loses part of the increase. Segments are picked best
-    first and never overlap, so their contributions add up. A launch month has no rise to explain.
+    first and never overlap, so their contributions and the `other_change` outside them add up to
+    the increase. A launch month has no rise to explain.
     """
     cells = materialize(_finest_cells(spark, data_dir), "abandonment-cells")
     picked = _pick_disjoint(_growing_segments(cells), segments_per_rise)
     fixed = (F.when(_fixes("fixed", name), name) for name in DIMENSIONS)
+    explained = F.sum("contribution").over(Window.partitionBy(*_RISE))
     return picked.select(
         "product_id",
         month_text(F.col("month")).alias("month_year"),
@@ -48,6 +50,7 @@ def abandonment_increase_drivers(
         "contribution",
         (F.col("contribution") / F.col("increase")).alias("share_of_increase"),
         "z_score",
+        (F.col("increase") - explained).alias("other_change"),
     )
 
 

@@ -67,9 +67,8 @@ def cart_records(carts: DataFrame, entries: DataFrame, keep_empty: bool = True)
     Text is not escaped. Without `keep_empty`, a null field vanishes along with its delimiter.
     """
     lines = F.transform("entries", lambda entry: _render(ENTRY_LAYOUT, entry.getField, keep_empty))
-    own_entries = entries.join(carts.select("cart_id"), "cart_id", "left_semi")
     header = _render(HEADER_LAYOUT, keep_empty=keep_empty)
-    nested = nest_entries(carts, own_entries)
+    nested = nest_entries(carts, entries)
     return nested.withColumns({"header": header, "details": F.concat_ws("\n", lines)})
 
 
@@ -226,9 +225,9 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
         _parse(ENTRY_LAYOUT, *ENTRY_LAYOUT).alias("entry"),
     )
     header_above = running_max(F.when(F.isnotnull("header"), F.struct("place", "header.*")))
-    attributed = with_running(numbered, ["file"], ["place"], cart=header_above)
-    lines = materialize(attributed.drop("header"), "attributed-lines")
-    _check_entry_counts(lines)
+    attributed = with_running(numbered, ["file_id"], ["place"], cart=header_above)
+    lines = materialize(attributed.drop("header", "file"), "attributed-lines")
+    _check_entry_counts(lines, numbered.select("file_id", "file"))
     return lines.where(F.isnotnull("entry")).select(
         "cart.cart_id",
         (F.col("place") - F.col("cart.place")).cast("int").alias("line_no"),
@@ -237,17 +236,18 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _check_entry_counts(lines: DataFrame) -> None:
+def _check_entry_counts(lines: DataFrame, file_names: DataFrame) -> None:
     announced = or_zero("cart.count_entries").alias("announced")
-    records = lines.groupBy("file", F.col("cart.place").alias("header_at"), announced).agg(
+    records = lines.groupBy("file_id", F.col("cart.place").alias("header_at"), announced).agg(
         F.count("entry").alias("entries"),
         F.count("*").alias("lines"),
         F.min("place").alias("start"),
     )
     complete = (F.col("entries") == F.col("announced")) & (F.col("lines") == F.col("entries") + 1)
     for fault in records.where(F.isnull("header_at") | ~complete).take(1):
+        file = file_names.where(F.col("file_id") == fault.file_id).first().file
         raise MalformedExport(
-            f"{fault.file}, line {fault.start}: expected a header and {fault.announced} entries, "
+            f"{file}, line {fault.start}: expected a header and {fault.announced} entries, "
             f"but {fault.entries} of the {fault.lines} lines there are entries"
         )
 

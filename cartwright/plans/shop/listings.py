@@ -120,7 +120,8 @@ def nest_entries(carts: DataFrame, entries: DataFrame) -> DataFrame:
     """
     line = F.struct("product_id", "quantity", cents(F.col("entry_total")).alias("entry_total"))
     in_order = F.sort_array(F.collect_list(F.struct("entry_id", line.alias("line"))))
-    nested = entries.groupBy("cart_id").agg(
+    own_entries = entries.join(carts.select("cart_id"), "cart_id", "left_semi")
+    nested = own_entries.groupBy("cart_id").agg(
         F.sum("quantity").alias("total_quantity"),
         F.count("*").alias("count_entries"),
         in_order["line"].alias("entries"),

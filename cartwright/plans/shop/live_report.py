@@ -66,7 +66,8 @@ class IncrementalDailyReport:
     def apply(self, batches: Sequence[Batch]) -> None:
         """Update the report once per batch, in order. One that is already in changes nothing."""
         steps = (self._merge_entries, self._merge_carts, self._merge_days)
-        run_staggered(self.days.spark, steps, batches)
+        pending = [batch for batch in batches if not self.days.has_commit(batch.number)]
+        run_staggered(self.days.spark, steps, pending)
 
     def read(self) -> DataFrame:
         """The stored report, with the `last_batch` that changed each row."""

@@ -59,7 +59,8 @@ def read_numbered_lines(spark: SparkSession, folder: str, *parsed: Column) -> Da
     """The `parsed` columns of each text line (`value`), with its `file` and `place` there from 1.
 
     Large files are read in parallel splits, in which a running id numbers the lines. The sizes of
-    the splits before it turn that id into the place in the file.
+    the splits before it turn that id into the place in the file. `file_id` stands for the file's
+    name where a number is cheaper to shuffle and sort.
     """
     lines = spark.read.text(folder).select(
         F.col("_metadata.file_name").alias("file"),
@@ -71,8 +72,13 @@ def read_numbered_lines(spark: SparkSession, folder: str, *parsed: Column) -> Da
     splits = lines.groupBy("file", "split").agg(
         F.count("*").alias("size"), F.max("id").alias("last")
     )
-    last_place = F.sum("size").over(Window.partitionBy("file").orderBy("split"))
-    shifts = splits.select("file", "split", (last_place - F.col("last")).alias("shift"))
+    in_order = Window.partitionBy("file").orderBy("split")
+    shifts = splits.select(
+        "file",
+        "split",
+        F.first("last").over(in_order).alias("file_id"),
+        (F.sum("size").over(in_order) - F.col("last")).alias("shift"),
+    )
     return (
         lookup(lines, materialize(shifts, "text-splits"), ["file", "split"], spread_by="id")
         .withColumn("place", F.col("id") + F.col("shift"))

@@ -2,6 +2,9 @@
 
 Extracts overlap and arrive late, so a feed may hold several versions of a key. `Feed.load` is
 how jobs read one: a single current row per key, under plain names and exact types.
+
+Cleaning costs a shuffle of the feed. Shop jobs can therefore also be pointed at the folder of the
+silver layer, whose tables are known by their load stamp and are not cleaned again.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,7 +16,8 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import cents, finite, money, whole
 from cartwright.functions.times import parse_date, parse_time
-from cartwright.operators.cleaning import clean_table, with_known
+from cartwright.operators.cleaning import LOAD_STAMP, clean_table, with_known
+from cartwright.sources.files import exists
 from cartwright.sources.scratch import materialize
 
 
@@ -53,7 +57,9 @@ class Feed:
         return [*map(F.desc, self.newest), *map(F.asc, self.earliest)]
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The raw rows of `<data_dir>/<name>.parquet`, a file or a folder."""
+        """The raw rows of `<data_dir>/<name>.parquet`, a file or a folder; or the silver rows."""
+        if (silver := self._read_silver(spark, data_dir)) is not None:
+            return silver
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
     def parse(self, raw: DataFrame) -> DataFrame:
@@ -114,12 +120,21 @@ class Feed:
 
     def load(self, spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
         """`current` of the feed in `data_dir`."""
+        if (silver := self._read_silver(spark, data_dir)) is not None:
+            return self.typed(silver, *names)
         return self.current(self.read(spark, data_dir), *names)
 
     def load_versions(self, spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
         """Like `load`, but with every valid version and copy of each key. Needs no shuffle."""
         return self.typed(self.valid(self.read(spark, data_dir)), *names)
 
+    def _read_silver(self, spark: SparkSession, data_dir: str) -> DataFrame | None:
+        folder = f"{data_dir}/{self.name}"
+        if not exists(spark, f"{folder}/_SUCCESS"):
+            return None
+        rows = spark.read.parquet(folder)
+        return rows.select(*self.layout) if LOAD_STAMP in rows.columns else None
+
     def _with_key(self, names: tuple[str, ...]) -> list[str]:
         known = list(self.plain or self.layout)
         return list(dict.fromkeys([known[0], *names])) if names else known

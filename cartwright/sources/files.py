@@ -3,6 +3,8 @@
 They go through Hadoop's file system API, so they work wherever Spark can read and write.
 """
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -44,7 +46,10 @@ def name_only_part(spark: SparkSession, folder: str, name: str) -> None:
         raise OSError(f"Could not create {folder}/{name}")
 
 
-def remove_at_exit(spark: SparkSession, folder: str) -> None:
-    """Have a folder that this application created removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a new folder in `parent`, which is removed when the application ends."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
     file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    return folder

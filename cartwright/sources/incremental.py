@@ -51,7 +51,8 @@ class _CommittedTable:
     def has_commit(self, number: int) -> bool:
         """Whether the commit is done. Commits must be made in rising order."""
         snapshots, commits = self._numbers()
-        if number in commits or any(number <= snapshot for snapshot in snapshots):
+        has_expired = bool(snapshots) and number < commits[0]
+        if number in commits or has_expired:
             return True
         if commits and number < commits[-1]:
             raise ValueError(f"{self.folder} is at commit {commits[-1]} and cannot take {number}")

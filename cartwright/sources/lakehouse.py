@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartwright.sources.files import qualified
-from cartwright.sources.scratch import new_folder
+from cartwright.sources.scratch import shared_folder
 from cartwright.sources.tables import create_schema, register_table, save_managed_table
 
 LANDING = "landing"
@@ -39,7 +39,8 @@ class Lakehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty lakehouse in the shared folder, for a run that names no output location."""
-        return cls(spark, new_folder(spark, "run"), f"run_{uuid.uuid4().hex[:12]}_")
+        run = uuid.uuid4().hex[:16]
+        return cls(spark, f"{shared_folder(spark)}/cartwright-run-{run}", f"run_{run}_")
 
     def path(self, layer: str, name: str) -> str:
         """A dataset's full location. The catalog would take a relative one to mean elsewhere."""

@@ -1,11 +1,10 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.sources.files import remove_at_exit
+from cartwright.sources.files import make_temporary_folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,11 +19,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/cartwright/{label}-{uuid.uuid4().hex}"
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """A reliable checkpoint, for when the partitions of `df` and their order must be kept."""
     context = df.sparkSession.sparkContext
@@ -40,7 +34,6 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     pruned by column and tells the optimizer its true size. It lasts as long as the application.
     """
     spark = df.sparkSession
-    folder = new_folder(spark, label)
-    df.write.parquet(folder)
-    remove_at_exit(spark, folder)
+    folder = make_temporary_folder(spark, shared_folder(spark), f"cartwright-{label}")
+    df.write.parquet(folder, mode="append")
     return spark.read.schema(df.schema).parquet(folder)

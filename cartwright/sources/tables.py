@@ -64,7 +64,9 @@ def insert_new_keys(df: DataFrame, name: str, key: str) -> None:
     The table must have one writer at a time.
     """
     stored = df.sparkSession.table(name)
-    new_rows = clean_table(df, key).join(stored.select(key), key, "left_anti")
+    # Spark would move an anti join ahead of the deduplication, and shuffle every copy of a key.
+    known = stored.select(key, F.lit(True).alias("_is_stored"))
+    new_rows = clean_table(df, key).join(known, key, "left").where(F.isnull("_is_stored"))
     new_rows.select(stored.columns).write.insertInto(name)
 
 

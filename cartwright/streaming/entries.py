@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.jobs import job
-from cartwright.operators.cleaning import add_audit_column
+from cartwright.operators.cleaning import LOAD_STAMP, add_audit_column
 from cartwright.operators.joins import having_keys
 from cartwright.plans.shop.live_report import Batch, IncrementalDailyReport
 from cartwright.plans.shop.model import LINE_COLUMNS
@@ -22,7 +22,7 @@ def stream_silver_entries(
 ) -> DataFrame:
     """Upsert arriving entry rows into a stamped table. A late old version replaces nothing."""
     lake = lake or Lakehouse.scratch(spark)
-    schema = f"{ENTRIES.narrow_schema(*TYPED_ENTRY_COLUMNS)}, load_timestamp timestamp"
+    schema = f"{ENTRIES.narrow_schema(*TYPED_ENTRY_COLUMNS)}, {LOAD_STAMP} timestamp"
     table = KeyedTable(spark, lake.path(SILVER, "live_entries"), schema, [ENTRIES.key])
 
     def upsert(number: int, rows: DataFrame) -> None:

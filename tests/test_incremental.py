@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cartwright.jobs import all_jobs
-from cartwright.plans.shop.deliveries import daily_report_refresh
+from cartwright.plans.shop.deliveries import daily_report_refresh, upsert_carts
 from cartwright.sources import incremental
 from cartwright.sources.feeds import ALL_FEEDS, CARTS, ENTRIES, MATCHES, PAYMENTS
 from cartwright.sources.incremental import AppendTable, KeyedTable
@@ -128,6 +128,16 @@ def test_deliveries_resume_after_a_stop(spark, awkward_dir, lake, monkeypatch, n
     assert written < set(Path(lake.root).rglob("part-*"))
 
 
+def test_deliveries_go_on_after_old_commits_have_expired(spark, tmp_path, lake, monkeypatch):
+    monkeypatch.setattr(incremental, "COMMITS_PER_SNAPSHOT", 1)
+    upsert_carts(spark, write_feed(tmp_path, CARTS, [cart(n, batch_no=n) for n in (1, 2, 3)]), lake)
+    (oldest,) = Path(lake.root).rglob("commit_1")
+    (oldest / "_SUCCESS").unlink()
+    write_feed(tmp_path, CARTS, [cart(1, modified=SKIPPED_TIME, batch_no=4)], part=1)
+    carts = upsert_carts(spark, str(tmp_path), lake).select("cart_id", "first_batch", "last_batch")
+    assert sorted(rows_of(carts)) == [(1, 1, 4), (2, 2, 2), (3, 3, 3)]
+
+
 def test_corrections_restate_only_the_days_that_they_change(spark, tmp_path):
     first, second, third, fourth = (NOON.replace(day=day) for day in (1, 2, 3, 4))
     newer = {"modified": SKIPPED_TIME, "batch_no": 2}

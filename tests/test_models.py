@@ -157,6 +157,7 @@ def test_planted_causes_of_a_rise_are_found(spark, tmp_path):
         (52, "state_code,site_id", "S2", 1, None, 40),
         (52, "state_code,price_band", "S3", None, "zero", 12),
     ]
+    assert causes.first().other_change == 0
 
 
 def test_every_rise_is_explained_by_segments_that_do_not_overlap(spark, awkward_dir, as_if_huge):

@@ -116,6 +116,18 @@ def test_a_stopped_analysis_is_finished_by_the_next_run(spark, awkward_dir, lake
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())
-    cli.main(["run", "direct_boss", "--input", awkward_dir, "--output", str(tmp_path)])
-    assert "direct_boss: 160 rows" in capsys.readouterr().out
-    assert spark.read.parquet(str(tmp_path / "results" / "direct_boss")).count() == 160
+    folders = ["--input", awkward_dir, "--output", str(tmp_path)]
+    cli.main(["run", "top_cart_lines", "--option", "n", "7", *folders])
+    assert "top_cart_lines: 7 rows" in capsys.readouterr().out
+    assert spark.read.parquet(str(tmp_path / "results" / "top_cart_lines")).count() == 7
+    with pytest.raises(ValueError, match="direct_boss has no option n"):
+        cli.main(["run", "direct_boss", "--option", "n", "7", *folders])
+
+
+def test_jobs_run_on_the_silver_layer_without_cleaning_again(spark, awkward_dir, lake):
+    jobs, silver_dir = all_jobs(), f"{lake.root}/{SILVER}"
+    jobs["silver_load"](spark, awkward_dir, lake)
+    assert "Window" not in plan_of(jobs["daily_report"](spark, silver_dir))
+    for name in ("daily_report", "enriched_carts", "export_top_carts"):
+        expected = run_sql(load_specs()[name], awkward_dir)
+        assert_same_rows(jobs[name](spark, silver_dir).toArrow(), expected)
