@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
@@ -61,6 +62,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             defaults = "".join(f" [{option}={value}]" for option, value in _options_of(job).items())
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}{defaults}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("cartwright").setLevel(logging.INFO)
     lake = Lakehouse(build_session(), chosen.output, chosen.schema_prefix, chosen.format)
     for name in chosen.jobs:
         rows = run_job(name, chosen.input, lake, dict(chosen.option)).count()

@@ -43,6 +43,7 @@ def remarketing_recommendations(
     votes = lookup(histories, neighbours, "product_id", spread_by="user_id", how="inner").select(
         "user_id", F.inline("votes")
     )
+    # A vote of minus infinity rules out a shopper's own products without another join.
     owned = histories.select("user_id", "product_id", F.lit(float("-inf")).alias("score"))
     scores = (
         votes.unionByName(_popular_offers(histories, n))

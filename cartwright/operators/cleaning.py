@@ -36,19 +36,18 @@ def clean_table(
     return first_per_key(valid, [key], survivor_order(df, key, order_by))
 
 
-def mark_survivors(df: DataFrame, key: str, order: Sequence[Column], flag: str) -> DataFrame:
-    """Keep every row, and set `flag` on exactly one per key: the first in `order`.
+def mark_survivors(df: DataFrame, key: str, order: Sequence[Column], salt: str) -> DataFrame:
+    """Keep every row, and set `is_survivor` on exactly one per key: the first in `order`.
 
-    Rows first compete within their input partition, and only those winners meet by key, so the
-    copies of a hot key never gather in one task.
+    Rows first compete within their `salt`, a column without nulls, and only those winners meet by
+    key, so the copies of a hot key never gather in one task.
     """
-    heat = Window.partitionBy(key, "_partition").orderBy(*order)
-    final = Window.partitionBy(key, "_loser_of").orderBy(*order)
+    heat = Window.partitionBy(key, salt).orderBy(*order)
+    final = Window.partitionBy(key, "_lost_in").orderBy(*order)
     return (
-        df.withColumn("_partition", F.spark_partition_id())
-        .withColumn("_loser_of", F.when(F.row_number().over(heat) > 1, F.col("_partition")))
-        .withColumn(flag, F.isnull("_loser_of") & (F.row_number().over(final) == 1))
-        .drop("_partition", "_loser_of")
+        df.withColumn("_lost_in", F.when(F.row_number().over(heat) > 1, F.col(salt)))
+        .withColumn("is_survivor", F.isnull("_lost_in") & (F.row_number().over(final) == 1))
+        .drop("_lost_in")
     )
 
 

@@ -21,7 +21,9 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that a shuffle of `df` has before any are merged."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = df.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
 def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,11 +43,6 @@ def parts_of_largest(sizes: DataFrame, keys: Sequence[str], rows_per_part: int)
     return F.broadcast(largest.select(*keys, parts.alias(PARTS)))
 
 
-def with_origin(key: str) -> Column:
-    """A `spread_by` for raw rows, whose copies differ only in the partition that they lie in."""
-    return F.struct(key, F.spark_partition_id())
-
-
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

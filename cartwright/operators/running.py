@@ -25,6 +25,7 @@ SAMPLES_PER_CUT = 20
 _BLOCK = "_block"
 _IS_CUT = "_is_cut"
 _POSITION = "_position"
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 type Aggregate = Callable[[Column], Column]
 type Fold = Callable[[Column, WindowSpec], Column]
@@ -172,7 +173,7 @@ def _choose_cuts(positions: DataFrame) -> _Cuts:
     sample = positions.sample(wanted / max(rows, wanted), seed=0)
     in_order = F.sort_array(F.collect_list(_POSITION))
     spaced = F.filter(in_order, lambda _, at: at % SAMPLES_PER_CUT == 0)
-    texts = sample.agg(F.transform(spaced, lambda cut: F.to_json(cut))).first()[0]
+    texts = sample.agg(F.transform(spaced, lambda cut: F.to_json(cut, _EXACT_TIMES))).first()[0]
 
     group_of = {text: json.loads(text)["group"] for text in texts}
     large = {group for group, cuts in Counter(group_of.values()).items() if cuts > 1}

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.jobs import job
-from cartwright.operators.joins import lookup, with_origin
-from cartwright.sources.feeds import MATCHES, TEAMS, delivery_numbers
+from cartwright.operators.joins import lookup
+from cartwright.sources.feeds import MATCHES, TEAMS, delivery_numbers, with_origin
 from cartwright.sources.lakehouse import SILVER, Lakehouse
 from cartwright.sources.tables import insert_new_keys
 
@@ -28,10 +28,10 @@ def match_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per match and fault: conflicting rows, self-match, unknown team, negative goals."""
     raw = MATCHES.read(spark, data_dir)
     teams = TEAMS.read(spark, data_dir)
-    rows = raw
+    rows, scatter = with_origin(raw), F.hash("match_id", "origin")
     for side in ("home", "away"):
         listed = teams.select("team_id", F.lit(True)).toDF(f"{side}_id", f"{side}_listed")
-        rows = lookup(rows, listed, f"{side}_id", spread_by=with_origin("match_id"), key_usage=raw)
+        rows = lookup(rows, listed, f"{side}_id", spread_by=scatter, key_usage=raw)
     result = F.struct("home_id", "away_id", "home_goals", "away_goals")
     faults = {
         "conflict": F.min(result) != F.max(result),

@@ -9,7 +9,7 @@ from cartwright.concurrency import run_together
 from cartwright.functions.numbers import cents, or_zero
 from cartwright.jobs import job
 from cartwright.operators.cleaning import mark_survivors, survivor_order, with_known
-from cartwright.operators.joins import lookup, with_origin
+from cartwright.operators.joins import lookup
 from cartwright.operators.profiling import profile_columns
 from cartwright.plans.shop.model import sum_entries
 from cartwright.sources.feeds import (
@@ -22,6 +22,7 @@ from cartwright.sources.feeds import (
     SITES,
     USERS,
     Feed,
+    with_origin,
 )
 from cartwright.sources.lakehouse import QUARANTINE, SILVER, Lakehouse
 from cartwright.sources.scratch import materialize
@@ -58,15 +59,15 @@ def quarantine_cart_entries(
     for time in ENTRIES.times:
         invalid = invalid.when(F.isnull(time), "null_time")
 
-    valid = ENTRIES.valid(raw)
-    order = survivor_order(valid, ENTRIES.key, ENTRIES.precedence)
+    valid = ENTRIES.valid(with_origin(raw))
+    order = survivor_order(raw, ENTRIES.key, ENTRIES.precedence)
     carts = CARTS.load(spark, data_dir, "cart_id").select(
         F.col("cart_id").alias("p_order"), F.lit(True).alias("has_cart")
     )
-    marked = mark_survivors(valid, ENTRIES.key, order, "is_current")
-    reason = F.when(~F.col("is_current"), "repeat").when(F.isnull("has_cart"), "no_cart")
+    marked = mark_survivors(valid, ENTRIES.key, order, salt="origin")
+    reason = F.when(~F.col("is_survivor"), "repeat").when(F.isnull("has_cart"), "no_cart")
     classified = materialize(
-        lookup(marked, carts, "p_order", spread_by=with_origin(ENTRIES.key), key_usage=valid)
+        lookup(marked, carts, "p_order", spread_by=F.hash(ENTRIES.key, "origin"), key_usage=valid)
         .select(*raw.columns, reason.alias("reason"))
         .unionByName(with_known(raw.withColumn("reason", invalid), "reason")),
         "classified-entries",

@@ -26,7 +26,7 @@ from cartwright.sources.scratch import materialize
 
 LISTED_ROWS = 50
 # How many times more rows than are wanted go on a short list, to allow for stale and orphaned ones.
-SHORTLIST_FACTOR = 40
+SHORTLIST_FACTOR = 10
 CART_LINKS = ("user_id", "payment_mode_id", "payment_info_id", "site_id", "address_id")
 CART_DETAILS = {
     "uid": USERS,

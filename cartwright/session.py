@@ -6,11 +6,14 @@ from pyspark.sql import SparkSession
 
 # Results depend on none of these, so the jobs also run in a session that someone else built.
 RECOMMENDED_SETTINGS = {
+    # Split skewed partitions in the joins that are not salted.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative and incremental jobs plan and compile many similar queries.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs run unattended.
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

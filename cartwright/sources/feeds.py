@@ -20,6 +20,8 @@ from cartwright.operators.cleaning import LOAD_STAMP, clean_table, with_known
 from cartwright.sources.files import exists
 from cartwright.sources.scratch import materialize
 
+ROWS_PER_ORIGIN = 5_000
+
 
 class Converted(NamedTuple):
     """A plain column that is computed from a raw one."""
@@ -311,7 +313,16 @@ def refuse_nulls(df: DataFrame) -> DataFrame:
     )
 
 
+def with_origin(raw: DataFrame) -> DataFrame:
+    """Add `origin`, a number for the short stretch of a file that each row was read from.
+
+    It is a salt that tells even identical copies apart, and is the same on every attempt.
+    """
+    stretch = F.floor(F.col("_metadata.row_index") / ROWS_PER_ORIGIN)
+    return raw.withColumn("origin", F.xxhash64("_metadata.file_path", stretch))
+
+
 def delivery_numbers(*feeds: DataFrame) -> list[int]:
-    """The `batch_no` of every delivery in the raw feeds, in rising order."""
+    """The `batch_no` of every delivery in the raw feeds, rising. Each must be complete."""
     found = (feed.select("batch_no").distinct().collect() for feed in feeds)
     return sorted({row.batch_no for rows in found for row in rows})

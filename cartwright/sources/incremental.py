@@ -10,6 +10,7 @@ Nothing is deleted here: all that precedes the second newest snapshot may be exp
 A table must have one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +23,8 @@ from cartwright.operators.ranking import first_per_key
 from cartwright.sources.feeds import Feed
 from cartwright.sources.files import finished_folders
 
+logger = logging.getLogger(__name__)
+
 COMMITS_PER_SNAPSHOT = 32
 SIGN = "_sign"
 _COMMIT = "_commit"
@@ -92,6 +95,7 @@ class _CommittedTable:
         writer = signed_rows.withColumn(_COMMIT, F.lit(number).cast("long")).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/{kind}_{number}", mode="overwrite")
+        logger.info("Wrote %s %d of %s", kind, number, self.folder)
 
 
 class AppendTable(_CommittedTable):

@@ -1,5 +1,6 @@
 """Where jobs put their results: one folder and one catalog schema per storage layer."""
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from cartwright.sources.files import qualified
 from cartwright.sources.scratch import shared_folder
 from cartwright.sources.tables import create_schema, register_table, save_managed_table
 
+logger = logging.getLogger(__name__)
+
 LANDING = "landing"
 SILVER = "silver"
 QUARANTINE = "quarantine"
@@ -64,6 +67,7 @@ class Lakehouse:
         balanced = df.hint("rebalance", *partition_by) if partition_by else df
         writer = balanced.write.option("partitionOverwriteMode", "static")
         writer.save(folder, self.fmt, "overwrite", list(partition_by))
+        logger.info("Published %s", folder)
         return self.spark.read.load(folder, self.fmt, df.schema).select(df.columns)
 
     def register(self, layer: str, name: str, schema: StructType) -> str:

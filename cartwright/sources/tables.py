@@ -30,8 +30,7 @@ def register_table(
             raise ValueError(f"Table {name} already exists, but not over {folder}")
         spark.catalog.refreshTable(name)
     else:
-        make_folder(spark, folder)
-        spark.catalog.createTable(name, folder, fmt, schema)
+        replace_table(spark, name, schema, folder, fmt)
 
 
 def replace_table(
@@ -43,6 +42,8 @@ def replace_table(
 ) -> None:
     """Create or replace a typed table: over `folder`, or empty and managed if there is none."""
     drop_table(spark, name)
+    if folder is not None:
+        make_folder(spark, folder)
     spark.catalog.createTable(name, folder, fmt, schema)
 
 

@@ -24,7 +24,8 @@ def process_available(
     """Call `handle` with the number and rows of each batch that has not been finished yet.
 
     After a stop, Spark hands over the open batch again, with the same number and rows. Tables
-    that commit under that number thus take in every row exactly once.
+    that commit under that number thus take in every row exactly once. The stream's progress and
+    its tables belong together: to start afresh, use a new lakehouse.
     """
     query = (
         stream.writeStream.foreachBatch(lambda rows, number: handle(number, rows))

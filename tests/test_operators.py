@@ -86,6 +86,14 @@ def test_running_aggregates_equal_a_plain_window(skewed, fixed_partitions, keys)
     assert largest_partition_share(scanned.where(F.col("place") > 0)) < 0.25
 
 
+def test_a_group_that_happened_in_one_instant_is_still_cut(skewed, fixed_partitions):
+    events = skewed.withColumn("time", F.expr("TIMESTAMP_NTZ '2023-03-12 02:30:00.000001'"))
+    scanned = with_running(events, [], ["time", "id"], place=running_count())
+    in_place = scanned.where(F.col("place") == F.col("id") + 1)
+    assert in_place.count() == skewed.count()
+    assert largest_partition_share(in_place) < 0.25
+
+
 @pytest.fixture(scope="module")
 def baskets():
     """Many small baskets, a kit that sells together, and six baskets far larger than the rest."""
