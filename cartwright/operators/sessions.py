@@ -23,4 +23,4 @@ def with_session_start(events: DataFrame, key: str, time: str, gap_seconds: int)
         .withColumn("_start", F.when(opens_session, F.col("_first")))
         .select(key, "_slot", F.max("_start").over(in_order).alias("started_at"))
     )
-    return lookup(slotted, starts, [key, "_slot"], spread_by=time).drop("_slot")
+    return lookup(slotted, starts, [key, "_slot"], spread_by=F.struct(events.columns)).drop("_slot")

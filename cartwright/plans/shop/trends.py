@@ -108,22 +108,31 @@ def launch_month_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def launch_cohort_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the products launched in each month through the months after their launch."""
+    """Follow the products launched in each month through the months after their launch.
+
+    A whole cohort is active in its launch month, so its size is its greatest active count.
+    """
     entries = ENTRIES.load(spark, data_dir, "created_ts", "cart_id", "product_id")
     dated = with_known(entries, "product_id").select(
-        "product_id", "cart_id", month_number("created_ts").alias("month")
+        "entry_id", "product_id", "cart_id", month_number("created_ts").alias("month")
     )
     dated = materialize(dated, "dated-entries")
-    launches = dated.groupBy("product_id").agg(F.min("month").alias("launch"))
-    launches = materialize(launches, "launches")
-    curve = (
-        lookup(dated, launches, "product_id", spread_by="cart_id")
+    monthly = materialize(
+        dated.groupBy("product_id", "month")
+        .count()
+        .withColumn("launch", F.min("month").over(Window.partitionBy("product_id"))),
+        "product-months",
+    )
+    launches = monthly.where(F.col("month") == F.col("launch")).select("product_id", "launch")
+    carts = (
+        lookup(dated, launches, "product_id", spread_by="entry_id")
         .groupBy("launch", "month")
-        .agg(
-            F.count_distinct("product_id").alias("active_products"),
-            F.count("*").alias("entry_count"),
-            F.count_distinct("cart_id").alias("cart_count"),
-        )
+        .agg(F.count_distinct("cart_id").alias("cart_count"))
+    )
+    curve = (
+        monthly.groupBy("launch", "month")
+        .agg(F.count("*").alias("active_products"), F.sum("count").alias("entry_count"))
+        .join(carts, ["launch", "month"])
     )
     return curve.select(
         month_text(F.col("launch")).alias("first_month"),

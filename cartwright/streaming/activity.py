@@ -86,27 +86,30 @@ def stream_cart_idle_sessions(
         ["cart_id", "started_at"],
     )
 
-    def sessions_of_active_carts(_stored: DataFrame, new_actions: DataFrame) -> DataFrame:
-        active = new_actions.select("cart_id").distinct()
-        history = lookup(actions.read(), active, "cart_id", spread_by="modified_ts", how="inner")
-        return (
-            with_session_start(history, "cart_id", "modified_ts", IDLE_SECONDS)
-            .groupBy("cart_id", "started_at")
-            .agg(
-                F.max("modified_ts").alias("last_action_at"),
-                F.count("*").alias("action_count"),
-                F.count_distinct("entry_id").alias("entry_count"),
-            )
-        )
-
     def update(number: int, rows: DataFrame) -> None:
-        new_actions = actions.add_unseen(number, rows)
-        sessions.merge(number, new_actions, sessions_of_active_carts, on=["cart_id"])
+        new = actions.add_unseen(number, rows)
+        active = new.select("cart_id").distinct()
+        action = F.struct("entry_id", "modified_ts")
+        earlier = lookup(actions.read(before=number), active, "cart_id", action, how="inner")
+        restated = _sessions(earlier.unionByName(new))
+        sessions.merge(number, active, lambda _stored, _active: restated, on=["cart_id"])
 
     process_available(stream, lake, name, update)
     return sessions.read()
 
 
+def _sessions(actions: DataFrame) -> DataFrame:
+    return (
+        with_session_start(actions, "cart_id", "modified_ts", IDLE_SECONDS)
+        .groupBy("cart_id", "started_at")
+        .agg(
+            F.max("modified_ts").alias("last_action_at"),
+            F.count("*").alias("action_count"),
+            F.count_distinct("entry_id").alias("entry_count"),
+        )
+    )
+
+
 @job
 def stream_cart_entry_match(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None

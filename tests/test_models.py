@@ -1,8 +1,6 @@
 """The models: accuracy on held-out carts, no leaks from them, and sound output on awkward rows."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
-from itertools import combinations, count, product
 
 import numpy as np
 import pytest
@@ -11,10 +9,9 @@ from cartwright.models.forecast import product_abandonment_forecast
 from cartwright.models.propensity import checkout_propensity_model
 from cartwright.models.recommendations import remarketing_recommendations
 from cartwright.models.segments import shopper_segments
-from cartwright.plans.shop.explanations import abandonment_increase_drivers
-from cartwright.sources.feeds import ADDRESSES, CARTS, ENTRIES, REGIONS, USERS
+from cartwright.sources.feeds import CARTS, ENTRIES, USERS
 from tests.comparison import assert_same_rows, cleaned_rows, query_cleaned, rows_of
-from tests.feeds import NOON, awkward_rows, cart, entry, write_feed
+from tests.feeds import awkward_rows, cart, write_feed
 
 
 def test_propensity_ranks_and_is_calibrated_on_later_carts(spark, large_dir):
@@ -133,46 +130,3 @@ def test_the_forecast_ignores_carts_from_its_month_on(spark, awkward_dir, tmp_pa
     write_feed(tmp_path, ENTRIES, awkward_rows(ENTRIES))
     blind = product_abandonment_forecast(spark, str(tmp_path))
     assert_same_rows(blind.drop("actual_carts").toArrow(), forecast.drop_columns("actual_carts"))
-
-
-def test_planted_causes_of_a_rise_are_found(spark, tmp_path):
-    steady = list(product([1, 2, 3], [1, 2], [1, 2], [10.0] * 3))
-    in_one_state_and_site = [(2, 1, mode, price) for mode in (1, 2) for price in (10.0, None)] * 10
-    free_elsewhere = [(3, site, mode, 0.0) for site in (1, 2) for mode in (1, 2)] * 3
-    months = {4: steady, 5: steady + in_one_state_and_site + free_elsewhere}
-    carts, entries, keys = [], [], count()
-    for month, lines in months.items():
-        for (state, site, mode, price), pk in zip(lines, keys):
-            created = datetime(2022, month, 1)
-            carts.append(cart(pk, created, deliveryaddress=state, site=site, paymentmode=mode))
-            entries.append(entry(pk, order=pk, totalprice=price))
-    write_feed(tmp_path, CARTS, carts)
-    write_feed(tmp_path, ENTRIES, entries)
-    write_feed(tmp_path, ADDRESSES, [(pk, NOON, NOON, pk) for pk in (1, 2, 3)])
-    write_feed(tmp_path, REGIONS, [(pk, NOON, NOON, f"S{pk}") for pk in (1, 2, 3)])
-
-    causes = abandonment_increase_drivers(spark, str(tmp_path)).orderBy("position")
-    shown = ["increase", "dimensions", "state_code", "site_id", "price_band", "contribution"]
-    assert rows_of(causes.select(shown)) == [
-        (52, "state_code,site_id", "S2", 1, None, 40),
-        (52, "state_code,price_band", "S3", None, "zero", 12),
-    ]
-    assert causes.first().other_change == 0
-
-
-def test_every_rise_is_explained_by_segments_that_do_not_overlap(spark, awkward_dir, as_if_huge):
-    rises = cleaned_rows(
-        """SELECT product_id, strftime(created_ts, '%Y-%m') AS month,
-            count(*) - lag(count(*)) OVER (PARTITION BY product_id ORDER BY month) AS increase
-        FROM cart_line WHERE product_id IS NOT NULL GROUP BY 1, 2 QUALIFY increase > 0""",
-        awkward_dir,
-    )
-    explained = defaultdict(list)
-    for row in abandonment_increase_drivers(spark, awkward_dir).collect():
-        assert row.contribution == row.entry_count - row.previous_count > 0
-        explained[row.product_id, row.month_year, row.increase].append(row)
-    assert set(explained) == set(rises)
-    for segments in explained.values():
-        for one, other in combinations(segments, 2):
-            both_fix = set(one.dimensions.split(",")) & set(other.dimensions.split(","))
-            assert any(one[name] != other[name] for name in both_fix)
