@@ -6,8 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import cartwright
-
+_JOB_PACKAGES = ("cartwright.models", "cartwright.plans", "cartwright.streaming")
 _JOBS: dict[str, Callable[..., DataFrame]] = {}
 
 
@@ -18,7 +17,8 @@ def job[Function: Callable[..., DataFrame]](function: Function) -> Function:
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job in the package, by name."""
-    for module in pkgutil.walk_packages(cartwright.__path__, "cartwright."):
-        importlib.import_module(module.name)
+    """Every job on the business feeds, by name."""
+    for package in map(importlib.import_module, _JOB_PACKAGES):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
