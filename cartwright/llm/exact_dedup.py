@@ -11,11 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.llm.columns import stow, text_bytes, unstow
 from cartwright.operators.joins import lookup
+from cartwright.operators.ranking import first_per_key
 from cartwright.sources.scratch import materialize
 
 BITS_PER_ROW = 16
@@ -51,9 +52,7 @@ def drop_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     """One whole row per text: the one that `find_exact_copies` keeps, or any one of its repeats."""
     rows = stow(docs, text_sha256=_digest())
     may_repeat = repeat_filter(rows, max_filter_bytes)
-    # Spark keeps only each task's best row of a text before this window's shuffle.
-    place = F.row_number().over(Window.partitionBy("text_sha256").orderBy(F.desc("row.doc_id")))
-    winners = rows.where(may_repeat).withColumn("place", place).where("place = 1").drop("place")
+    winners = first_per_key(rows.where(may_repeat), ["text_sha256"], [F.desc("row.doc_id")])
     return unstow(rows.where(~may_repeat).unionByName(winners))
 
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from cartwright.llm.byte_bpe import encode_and_decode
 from cartwright.llm.exact_dedup import find_exact_copies
+from cartwright.llm.line_dedup import remove_repeated_lines
 from cartwright.llm.packing import pack_documents
 from cartwright.llm.quality import score_quality, train_quality_model
 from cartwright.llm.simhash import group_near_copies
+from cartwright.llm.substring_dedup import remove_repeated_passages
 from cartwright.llm.token_files import read_token_files, write_token_files
 from cartwright.llm.top_k import quantize, top_inner_products
 from cartwright.sources.files import make_temporary_folder
@@ -96,6 +98,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out("doc_id").alias("held_out"), "score", predicted)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 or more words that an earlier one holds too."""
+    docs = read_table(spark, data_dir, "documents")
+    return remove_repeated_passages(docs.select("doc_id", "text"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the largest quantized inner product."""
     vector = quantize(F.col("embedding"), 1024).alias("vector")
@@ -112,6 +120,11 @@ def packed_sequences(
     return pack_documents(docs, tokenizer, PACKED_END_ID, SEQUENCE_TOKENS, keep_ids=False)
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that occur earlier in the corpus."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one of identical text that is kept, and how many there are."""
     return find_exact_copies(read_table(spark, data_dir, "documents"))

@@ -12,7 +12,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -21,6 +21,7 @@ from cartwright.llm.bk_tree import BkTree
 from cartwright.llm.columns import document_key, per_value, stow, text_bytes, unstow
 from cartwright.llm.linking import LINK, linked_groups, spanning_links
 from cartwright.operators.joins import fits_broadcast, lookup
+from cartwright.operators.ranking import first_per_key
 from cartwright.sources.scratch import materialize
 
 HASH_SEED = 42
@@ -64,9 +65,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     winners = named.groupBy("component").agg(F.min(F.struct(*key)).alias("key")).select("key")
     rows = stow(docs, key=F.struct(*(column.alias(name) for name, column in key.items())))
     # Repeats of a row are dropped before the shuffle, which the join then shares.
-    place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    distinct = rows.withColumn("place", place).where("place = 1")
-    return unstow(distinct.join(winners, "key", "left_semi"))
+    return unstow(first_per_key(rows, ["key"], [F.asc("key")]).join(winners, "key", "left_semi"))
 
 
 def near_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
