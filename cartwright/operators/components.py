@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import lookup
-from cartwright.sources.scratch import materialize
+from cartwright.sources.scratch import materialize, supersede
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")), "edges")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = supersede(edges, _small_star(_large_star(edges)), "edges")
     members = F.explode(F.array("high", "low"))
     return edges.select(members.alias("node"), F.col("low").alias("component")).distinct()
 

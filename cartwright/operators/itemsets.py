@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 
 from cartwright.operators.joins import lookup
 from cartwright.operators.pairs import Baskets, shared_giants
-from cartwright.sources.scratch import materialize
+from cartwright.sources.scratch import materialize, release
 
 
 def frequent_itemsets(baskets: Baskets, min_count: int) -> DataFrame:
@@ -41,6 +41,8 @@ def frequent_itemsets(baskets: Baskets, min_count: int) -> DataFrame:
         survivors = lookup(
             candidates, level.drop("baskets"), ["prefix", "item"], spread_by="basket", how="inner"
         )
-        occurrences = materialize(survivors, "itemset-occurrences")
+        earlier, occurrences = occurrences, materialize(survivors, "itemset-occurrences")
+        if len(levels) > 1:
+            release(earlier)
     found = reduce(DataFrame.unionByName, levels)
     return found.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartwright.jobs import job
 from cartwright.operators.joins import fits_broadcast, lookup
 from cartwright.plans.league.scoring import load_contested_matches, team_games
-from cartwright.sources.scratch import materialize
+from cartwright.sources.scratch import materialize, release
 
 OPPONENT_WEIGHT = 0.5
 STEPS_PER_CHECK = 6
@@ -37,6 +37,7 @@ def team_strength_ratings(
     while steps > 0:
         previous, ratings = ratings, materialize(_refine(schedule, ratings, steps), "ratings")
         steps = _steps_still_needed(previous, ratings, steps, tolerance)
+        release(previous)
     return ratings
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -25,6 +25,23 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations of the files and folders that match a glob pattern."""
+    file_system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def stored_format(spark: SparkSession, folder: str) -> str | None:
+    """The format of a finished Spark write, by the name of one of its files; else None."""
+    if exists(spark, f"{folder}/_SUCCESS"):
+        file_system, path = _locate(spark, folder)
+        listing = file_system.listStatusIterator(path)
+        while listing.hasNext():
+            if (name := listing.next().getPath().getName()).startswith("part-"):
+                return name.rpartition(".")[2]
+    return None
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, if absent."""
     file_system, path = _locate(spark, folder)
@@ -46,10 +63,16 @@ def name_only_part(spark: SparkSession, folder: str, name: str) -> None:
         raise OSError(f"Could not create {folder}/{name}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a new folder in `parent`, which is removed when the application ends."""
-    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+class TemporaryFolder:
+    """A new folder in `parent`, which is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._made = _locate(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)

@@ -1,10 +1,13 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.sources.files import make_temporary_folder
+from cartwright.sources.files import TemporaryFolder
+
+_COPIES: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,6 +22,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def working_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A new folder in shared storage, which lasts at most as long as the application."""
+    return TemporaryFolder(spark, shared_folder(spark), f"cartwright-{label}")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """A reliable checkpoint, for when the partitions of `df` and their order must be kept."""
     context = df.sparkSession.sparkContext
@@ -31,9 +39,31 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` once into shared storage and return a scan of that copy.
 
     This cuts lineage in a way that outlives any executor. Unlike a checkpoint, the copy can be
-    pruned by column and tells the optimizer its true size. It lasts as long as the application.
+    pruned by column and tells the optimizer its true size. It lasts until it is released or the
+    application ends.
     """
-    spark = df.sparkSession
-    folder = make_temporary_folder(spark, shared_folder(spark), f"cartwright-{label}")
-    df.write.parquet(folder, mode="append")
-    return spark.read.schema(df.schema).parquet(folder)
+    folder = working_folder(df.sparkSession, label)
+    df.write.parquet(folder.path, mode="append")
+    copy = df.sparkSession.read.schema(df.schema).parquet(folder.path)
+    _COPIES[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove the files of frames that `materialize` returned, once nothing reads them any more."""
+    for copy in copies:
+        _COPIES.pop(copy).remove()
+
+
+def supersede(copy: DataFrame, successor: DataFrame, label: str) -> DataFrame:
+    """`materialize` the next state of a loop, and `release` the one that it was computed from."""
+    stored = materialize(successor, label)
+    release(copy)
+    return stored
+
+
+def short_list(df: DataFrame, n: int) -> DataFrame:
+    """Compute the first `n` rows once, into a literal table that costs its readers no job."""
+    spark, first = df.sparkSession, df.limit(n)._jdf
+    literal = spark._jsparkSession.createDataFrame(first.collectAsList(), first.schema())
+    return DataFrame(literal, spark)
