@@ -18,8 +18,7 @@ from cartwright.llm.simhash import group_near_copies
 from cartwright.llm.substring_dedup import remove_repeated_passages
 from cartwright.llm.token_files import read_token_files, write_token_files
 from cartwright.llm.top_k import quantize, top_inner_products
-from cartwright.sources.files import make_temporary_folder
-from cartwright.sources.scratch import shared_folder
+from cartwright.sources.scratch import working_folder
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -143,7 +142,7 @@ def token_file_index(
 
     Without a `folder`, the files lie in shared working space until the application ends.
     """
-    folder = folder or make_temporary_folder(spark, shared_folder(spark), "cartwright-tokens")
+    folder = folder or working_folder(spark, "tokens").path
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, folder, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), STORED_END_ID)
     stored = read_token_files(spark, folder)
