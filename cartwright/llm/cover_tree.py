@@ -12,6 +12,8 @@ import numpy as np
 from cartwright.llm.arrays import concatenated_ranges
 
 LEAF_POINTS = 16
+# Fewer data points are scored against a whole group of queries faster than it is split.
+POINTS_WORTH_A_SPLIT = 128
 _NO_SCORE = np.iinfo(np.int64).min
 _ROUNDING = 1e-9
 
@@ -98,15 +100,17 @@ class DualTreeSearch:
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query id, data id and score of every match. Ties go to the smaller data id."""
         queries, data, root = self.queries, self.data, np.zeros(1, np.int64)
-        self._score(0, data.starts[root])
-        pending = [(0, root)]
+        sizes = data.stops - data.starts
+        top = data.children(root) if sizes[0] > 1 else root
+        self._score(0, data.starts[top])
+        pending = [(0, top)]
         while pending:
             group, nodes = pending.pop()
-            nodes = self._promising(group, nodes[data.stops[nodes] - data.starts[nodes] > 1])
+            nodes = self._promising(group, nodes[sizes[nodes] > 1])
             if not nodes.size:
                 continue
-            is_large = queries.stops[group] - queries.starts[group] > LEAF_POINTS
-            if is_large and queries.radii[group] > 2 * data.radii[nodes].max():
+            is_wider = queries.radii[group] > data.radii[nodes[0]]
+            if is_wider and sizes[nodes].sum() > POINTS_WORTH_A_SPLIT:
                 pending.extend((child, nodes) for child in queries.children(np.array([group])))
             else:
                 opened, waiting = np.split(nodes, [math.ceil(len(nodes) / 4)])

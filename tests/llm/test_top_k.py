@@ -56,7 +56,7 @@ def test_nodes_nest_cover_and_keep_apart():
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.integers(0, 999), st.integers(1, 150), st.integers(1, 5), st.sampled_from([0, 1, 300]))
+@given(st.integers(0, 999), st.integers(1, 300), st.integers(1, 5), st.sampled_from([0, 1, 300]))
 def test_the_dual_tree_search_is_exact_with_ties(seed, size, width, spread):
     search(clustered(seed, size, width, spread), every=2, k=seed % 12 + 1)
 
