@@ -6,14 +6,13 @@ Gehrke and Hooker, "Accurate intelligible models with pairwise interactions" (20
 """
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, product
 from typing import NamedTuple
 
 import numpy as np
 
 FEATURE_BINS = 64
-PAIR_BINS = 16
-TREE_DEPTH = 2
+PAIR_BINS = 32
 LEAF_PENALTY = 1.0
 
 
@@ -62,7 +61,7 @@ def fit_additive_model(
 
     def promise(term: Term) -> float:
         sums = _gradient_sums(term, term.cells(rows), labels, log_odds)
-        return float((sums[0] * _grow_tree(sums, TREE_DEPTH)).sum())
+        return float((sums[0] * _grow_tree(sums)).sum())
 
     coarse = [_borders(column, PAIR_BINS) for column in rows.T]
     candidates = [_blank_term(pair, coarse) for pair in combinations(features, 2)]
@@ -101,7 +100,7 @@ def _boost(
     cells = [term.cells(rows) for term in terms]
     for _ in range(cycles):
         for term, own in zip(terms, cells):
-            step = rate * _grow_tree(_gradient_sums(term, own, labels, log_odds), TREE_DEPTH)
+            step = rate * _grow_tree(_gradient_sums(term, own, labels, log_odds))
             term.table[...] += step
             log_odds += step.ravel()[own]
 
@@ -116,19 +115,27 @@ def _gradient_sums(
     return np.reshape(sums, (2, *term.table.shape))
 
 
-def _grow_tree(sums: np.ndarray, depth: int) -> np.ndarray:
-    """The value that a greedy tree of Newton steps gives each cell."""
-    residual, curvature = total = sums.reshape(2, -1).sum(axis=1)
-    best_gain, best_cut = residual**2 / (curvature + LEAF_PENALTY), None
-    for axis in range(1, sums.ndim):
-        if depth and sums.shape[axis] > 1:
-            along = np.moveaxis(sums, axis, 1).reshape(2, sums.shape[axis], -1).sum(axis=2)
-            left = along.cumsum(axis=1)[:, :-1]
-            gains = sum(r**2 / (c + LEAF_PENALTY) for r, c in (left, total[:, None] - left))
-            if gains.max() > best_gain:
-                best_gain, best_cut = gains.max(), (axis, gains.argmax() + 1)
-    if best_cut is None:
+def _grow_tree(sums: np.ndarray) -> np.ndarray:
+    """The Newton step that a tree of up to four leaves gives each cell.
+
+    One feature is cut greedily, twice. A pair is cut on both features at once, since neither cut
+    need help on its own.
+    """
+    return _cut_all_axes(sums, depth=2 if sums.ndim == 2 else 1)
+
+
+def _cut_all_axes(sums: np.ndarray, depth: int) -> np.ndarray:
+    axes = tuple(range(1, sums.ndim))
+    if not depth or not sums.size:
+        residual, curvature = sums.sum(axis=axes)
         return np.full(sums.shape[1:], residual / (curvature + LEAF_PENALTY))
-    axis, at = best_cut
-    sides = [_grow_tree(side, depth - 1) for side in np.split(sums, [at], axis)]
-    return np.concatenate(sides, axis - 1)
+    leaves = [sums]
+    for axis in axes:
+        lower = [leaf.cumsum(axis) for leaf in leaves]
+        leaves = lower + [leaf.take([-1], axis) - leaf for leaf in lower]
+    gains = sum(residual**2 / (curvature + LEAF_PENALTY) for residual, curvature in leaves)
+    cut = np.unravel_index(gains.argmax(), gains.shape)
+    steps = np.empty(gains.shape)
+    for cells in product(*((slice(at + 1), slice(at + 1, None)) for at in cut)):
+        steps[cells] = _cut_all_axes(sums[:, *cells], depth - 1)
+    return steps
