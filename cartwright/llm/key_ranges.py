@@ -50,7 +50,7 @@ def _numbered(range_column: str, within: Column) -> Column:
 
 
 def _with_cuts_passed(df: DataFrame, key: Column, rows: int) -> DataFrame:
-    """Add the `key`, the number of cuts that it has reached or `passed`, and whether it `is_cut`."""
+    """Add the `key`, how many cuts it has reached or `passed`, and whether it `is_cut`."""
     keyed, key = df.withColumn("key", key), F.col("key")
     wanted = SAMPLES_PER_CUT * CUTS_PER_PARTITION * shuffle_partitions(df)
     sample = keyed.select(key).sample(wanted / max(rows, wanted), seed=0)

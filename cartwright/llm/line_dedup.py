@@ -22,7 +22,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Delete from each `text` the runs of `min_lines` or more lines that occurred earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Lines end at line
-    feeds and are compared exactly, by 128 bits of hash. Blank ones are neither compared nor deleted.
+    feeds and are compared exactly, by 128 bits of hash. Blank ones are passed over, and stay.
     Adds `removed_lines`, their numbers from 0, and `longest_repeat`, the most lines in a row that
     also stand in any other place.
 

@@ -109,6 +109,7 @@ def _with_lcp(ordered: DataFrame, symbols: DataFrame) -> DataFrame:
         .groupBy("slot")
         .agg(F.min("offset").alias("mismatch"))
     )
-    end = F.when(~(is_open & F.col("is_reducible")), F.col("at") + F.coalesce("mismatch", "at_most"))
+    is_known = ~(is_open & F.col("is_reducible"))
+    end = F.when(is_known, F.col("at") + F.coalesce("mismatch", "at_most"))
     lcp = F.last(end, ignorenulls=True).over(along_sequence()) - F.col("at")
     return bounded.join(mismatches, "slot", "left").withColumn("lcp", lcp)

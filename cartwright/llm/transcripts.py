@@ -29,7 +29,7 @@ _STATES = 2 * len(ROLES)
 
 
 class SpeakerModel(NamedTuple):
-    """Log-probabilities: of each state after each other or, last, at the start; and of each clue."""
+    """Log-probabilities of each state after each state or, last, at the start; and of clues."""
 
     transitions: np.ndarray
     emissions: Mapping[str, np.ndarray]

@@ -17,7 +17,7 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "Two Words",
-    "It's 12.5%, isn't it?!  WE'LL see...\n\n\tİstanbul ΟΔΟΣ straße e\u0301 \u0301x\u00a0y\x1cz\x85",
+    "It's 12.5%, isn't it?!  WE'LL...\n\n\tİstanbul ΟΔΟΣ straße é ́x y\x1cz\x85",
     "日本語の文章。😀👍🏽 a\x00b",
     "spelled <|endoftext|> out and <|ENDOFTEXT|>.",
 ]

@@ -29,6 +29,7 @@ from tests.llm.corpora import (
     prose,
 )
 
+FEW_BITS = st.integers(-64, 64)
 COPIES = [*odd_rows(), *((100 + n, f"text {n % 40 if n % 3 else 0}") for n in range(90))]
 
 
@@ -94,7 +95,7 @@ def test_fingerprints_follow_their_definition(text):
     assert fingerprint((text or "").encode()) % 2**64 == plain_fingerprint(text)
 
 
-@given(st.lists(st.integers(-64, 64), min_size=1), st.lists(st.integers(-64, 64)), st.integers(0, 3))
+@given(st.lists(FEW_BITS, min_size=1), st.lists(FEW_BITS), st.integers(0, 3))
 def test_a_tree_finds_exactly_what_lies_within_the_radius(members, probes, radius):
     found = BkTree.build(np.array(members)).within(np.array(probes, np.int64), radius)
     expected = [(p, m) for p in probes for m in members if ((p ^ m) % 2**64).bit_count() <= radius]
@@ -121,7 +122,8 @@ def test_crowded_shards_lose_no_link(spark, as_if_huge, monkeypatch, max_bits):
         prints.append(dice.choice(prints) ^ flips)
     prints = {bits - 2**63 for bits in prints}
     links = near_links(spark.createDataFrame(zip(prints), "fingerprint bigint"), max_bits)
-    expected = {p: min(group) for p, group in plain_groups(prints, max_bits).items() if len(group) > 1}
+    groups = plain_groups(prints, max_bits)
+    expected = {bits: min(group) for bits, group in groups.items() if len(group) > 1}
     assert dict(linked_groups(links).collect()) == expected
 
 
@@ -132,7 +134,8 @@ def test_near_copies_of_odd_rows(spark):
     assert Counter((i, bits % 2**64, group) for i, bits, group in found) == expected
 
     kept = drop_near_copies(corpus(spark, rows)).collect()
-    assert Counter(row.doc_id for row in kept) == Counter(i for i, _, group in expected if i == group)
+    winners = (doc_id for doc_id, _, group in expected if doc_id == group)
+    assert Counter(row.doc_id for row in kept) == Counter(winners)
     assert_other_columns_kept(kept)
 
 

@@ -57,7 +57,7 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(spark):
     dice = random.Random(3)
     sequences = [dice.choices([1, 2], [3, 1], k=dice.randint(1, 24)) for _ in range(40)]
     sequences += [[1] * 32, [1] * 16, [1] * 4, [1, 2] * 8, sequences[0], sequences[1][2:], [3]]
-    symbols = [(n, at + 5, s) for n, sequence in enumerate(sequences) for at, s in enumerate(sequence)]
+    symbols = [(n, at, s) for n, row in enumerate(sequences) for at, s in enumerate(row, 5)]
     frame = spark.createDataFrame(symbols, "sequence int, at int, symbol bigint")
     rows = sorted(suffix_array(frame).collect(), key=lambda row: row.slot)
     suffixes = [sequences[row.sequence][row.at - 5 :] for row in rows]

@@ -49,14 +49,15 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
         expected = {i: text for i, text in expected.items() if i not in dropped} | changed
         assert docs.dtypes == columns
         assert set(docs.collect()) == {
-            (doc_id, text, None, "web", len(text), *["mine"] * 4) for doc_id, text in expected.items()
+            (i, text, None, "web", len(text), *["mine"] * 4) for i, text in expected.items()
         }
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).where("piece = 0").collect()
     assert len(pieces) == len(expected) and {piece.doc_id for piece in pieces} == set(expected)
 
 
 @pytest.mark.parametrize(
-    ("texts", "packed"), [([], []), ([(1, None), (2, ""), (3, " \n"), (4, "word")], [(1, 1), (4, 2)])]
+    ("texts", "packed"),
+    [([], []), ([(1, None), (2, ""), (3, " \n"), (4, "word")], [(1, 1), (4, 2)])],
 )
 def test_a_whole_run_on_empty_input(spark, tmp_path, texts, packed):
     pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, texts, []))

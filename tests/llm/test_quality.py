@@ -45,7 +45,7 @@ def test_held_out_documents_are_classified_well(spark, large_dir):
 
 def test_held_out_labels_are_never_learned(spark, sample_dir, tmp_path):
     labels = queries.read_table(spark, sample_dir, "labels")
-    flipped = F.when(queries.is_held_out("doc_id"), 1 - F.col("quality")).otherwise(F.col("quality"))
+    flipped = F.col("quality").bitwiseXOR(queries.is_held_out("doc_id").cast("int"))
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     docs = queries.read_table(spark, sample_dir, "documents")
     one, other = (queries.with_quality_score(spark, docs, str(d)) for d in (sample_dir, tmp_path))

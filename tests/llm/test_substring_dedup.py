@@ -29,7 +29,8 @@ def plain_removals(texts: dict[int, str]) -> dict[int, set[int]]:
         for line in text.encode().split(b"\n"):
             stop = start + len(line.split())
             if stop - start >= 50:
-                paragraphs[doc_id, start, stop] = {words[at : at + 5] for at in range(start, stop - 4)}
+                shingles = {words[at : at + 5] for at in range(start, stop - 4)}
+                paragraphs[doc_id, start, stop] = shingles
             start = stop
     sharing = defaultdict(list)
     for place, shingles in paragraphs.items():
@@ -83,7 +84,9 @@ def test_tiles_connect_all_similar_sets_of_a_crowded_bucket(spark, as_if_huge, m
         0.8,
     )
     similar = [
-        (a, b) for a, b in combinations(ids, 2) if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8
+        (a, b)
+        for a, b in combinations(ids, 2)
+        if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8
     ]
     assert groups_of(ids, links.collect()) == groups_of(ids, similar)
 

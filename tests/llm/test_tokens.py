@@ -32,7 +32,8 @@ from tests.llm.corpora import ODD_TEXTS, assert_other_columns_kept, corpus, odd_
 
 RANK_FILE = queries.tokenizer_file(queries.BYTE_RANKS)
 WORD_FILE = queries.tokenizer_file(queries.WORD_TOKENIZER)
-TRICKY_TEXTS = st.text(st.sampled_from(sorted(set("".join(ODD_TEXTS[1:])))) | st.characters(codec="utf-8"))
+TRICKY_SIGNS = st.sampled_from(sorted(set("".join(ODD_TEXTS[1:]))))
+TRICKY_TEXTS = st.text(TRICKY_SIGNS) | st.text("aS'lé1 .,!") | st.text()
 
 
 @pytest.fixture(scope="module")
