@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 _DATE_SHAPE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME_SHAPE = r"\d{2}:\d{2}:\d{2}"
+_FRACTION_SHAPE = r"(\.\d{1,9})?"
 
 
 def parse_date(text: Column) -> Column:
@@ -18,9 +19,16 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE_SHAPE}\z"), text.try_cast("date"))
 
 
-def parse_time(text: Column) -> Column:
-    """A real time written exactly as yyyy-MM-dd HH:mm:ss, else null."""
-    return F.when(text.rlike(rf"\A{_DATE_SHAPE} {_TIME_SHAPE}\z"), text.try_cast("timestamp_ntz"))
+def parse_time(text: Column, fractions: bool = False) -> Column:
+    """A real time written exactly as yyyy-MM-dd HH:mm:ss, and maybe `fractions`; else null."""
+    shape = rf"\A{_DATE_SHAPE} {_TIME_SHAPE}{_FRACTION_SHAPE if fractions else ''}\z"
+    return F.when(text.rlike(shape), text.try_cast("timestamp_ntz"))
+
+
+def utc_clock(instant: Column) -> Column:
+    """What a clock in UTC shows at an instant."""
+    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
 
 
 def time_text(time: Column) -> Column:

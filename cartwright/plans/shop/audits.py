@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartwright.concurrency import run_together
 from cartwright.functions.numbers import cents, or_zero
 from cartwright.jobs import job
-from cartwright.operators.cleaning import mark_survivors, survivor_order, with_known
+from cartwright.operators.cleaning import mark_survivors, with_known
 from cartwright.operators.joins import lookup
 from cartwright.operators.profiling import profile_columns
 from cartwright.plans.shop.model import sum_entries
@@ -59,12 +59,11 @@ def quarantine_cart_entries(
     for time in ENTRIES.times:
         invalid = invalid.when(F.isnull(time), "null_time")
 
-    valid = ENTRIES.valid(with_origin(raw))
-    order = survivor_order(raw, ENTRIES.key, ENTRIES.precedence)
+    valid = with_known(with_origin(raw), ENTRIES.key, *ENTRIES.times)
     carts = CARTS.load(spark, data_dir, "cart_id").select(
         F.col("cart_id").alias("p_order"), F.lit(True).alias("has_cart")
     )
-    marked = mark_survivors(valid, ENTRIES.key, order, salt="origin")
+    marked = mark_survivors(valid, ENTRIES.key, ENTRIES.raw_order(raw), salt="origin")
     reason = F.when(~F.col("is_survivor"), "repeat").when(F.isnull("has_cart"), "no_cart")
     classified = materialize(
         lookup(marked, carts, "p_order", spread_by=F.hash(ENTRIES.key, "origin"), key_usage=valid)
@@ -154,7 +153,7 @@ def broken_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         sightings.append(children.select(F.explode(keys_by_link), F.lit(1)))
         for key, parent in parents.items():
             # The extra null key counts for nothing, but gives a link of empty feeds its row.
-            known = parent.load_versions(spark, data_dir, key).union(spark.sql("SELECT NULL"))
+            known = parent.load_any(spark, data_dir, key).union(spark.sql("SELECT NULL"))
             sightings.append(known.select(links[key], key, F.lit(0)))
     keys = (
         reduce(DataFrame.union, sightings)

@@ -68,7 +68,7 @@ def load_carts_with_state(spark: SparkSession, data_dir: str, *names: str) -> Da
         load_address_states(spark, data_dir),
         "address_id",
         spread_by="cart_id",
-        key_usage=CARTS.load_versions(spark, data_dir, "address_id"),
+        key_usage=CARTS.load_any(spark, data_dir, "address_id"),
     )
 
 

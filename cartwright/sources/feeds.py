@@ -4,7 +4,8 @@ Extracts overlap and arrive late, so a feed may hold several versions of a key.
 how jobs read one: a single current row per key, under plain names and exact types.
 
 Cleaning costs a shuffle of the feed. Shop jobs can therefore also be pointed at the folder of the
-silver layer, whose tables are known by their load stamp and are not cleaned again.
+silver layer, whose tables are known by their load stamp and are not cleaned again. A job that
+needs more than the current rows refuses such a folder.
 """
 
 from collections.abc import Callable, Mapping
@@ -15,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import cents, finite, money, whole
-from cartwright.functions.times import parse_date, parse_time
+from cartwright.functions.times import parse_date, parse_time, utc_clock
 from cartwright.operators.cleaning import LOAD_STAMP, clean_table, with_known
-from cartwright.sources.files import exists
-from cartwright.sources.scratch import materialize
+from cartwright.sources.files import exists, stored_format
+from cartwright.sources.scratch import short_list
 
 ROWS_PER_ORIGIN = 5_000
 
@@ -30,7 +31,7 @@ class Converted(NamedTuple):
     convert: Callable[[Column], Column]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feed:
     """A raw table whose first column is its key.
 
@@ -59,20 +60,48 @@ class Feed:
         return [*map(F.desc, self.newest), *map(F.asc, self.earliest)]
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The raw rows of `<data_dir>/<name>.parquet`, a file or a folder; or the silver rows."""
-        if (silver := self._read_silver(spark, data_dir)) is not None:
-            return silver
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        """The raw rows of `<data_dir>/<name>.parquet`: a file, or a folder with one layout."""
+        location = f"{data_dir}/{self.name}.parquet"
+        if not exists(spark, location) and self._read_silver(spark, data_dir) is not None:
+            raise ValueError(f"This job needs the raw {self.name}, not the silver in {data_dir}")
+        return self.conform(spark.read.parquet(location), location)
+
+    def read_any(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Rows that include all current ones: those of the silver layer, or else the raw rows."""
+        silver = self._read_silver(spark, data_dir)
+        return self.read(spark, data_dir) if silver is None else silver
+
+    def conform(self, delivered: DataFrame, location: str) -> DataFrame:
+        """The feed's columns, found by name in any case or place, in their declared types.
+
+        Unknown columns are ignored, and a missing one is an error. Malformed values become null.
+        """
+        found = {column.name.lower(): column for column in delivered.schema}
+        if missing := [name for name in self.layout if name not in found]:
+            raise ValueError(f"{location} lacks the column {', '.join(missing)}")
+
+        def declared(name: str, kind: str) -> Column | str:
+            sent_as = found[name].dataType.simpleString()
+            if (found[name].name, sent_as) == (name, kind):
+                return name
+            value = delivered[found[name].name]
+            if (sent_as, kind) == ("string", "timestamp_ntz"):
+                return parse_time(value, fractions=True).alias(name)
+            if (sent_as, kind) == ("timestamp", "timestamp_ntz"):
+                return utc_clock(value).alias(name)
+            return value.try_cast(kind).alias(name)
+
+        return delivered.select([declared(*column) for column in self.layout.items()])
 
     def parse(self, raw: DataFrame) -> DataFrame:
         """Parse times that are sent as text. Malformed times, NaN and infinity become null."""
-        parsed = {}
-        for name, kind in raw.dtypes:
-            if kind in ("double", "float"):
-                parsed[name] = finite(F.col(name))
-            elif kind == "string" and name in self.times:
-                parsed[name] = parse_time(F.col(name))
-        return raw.withColumns(parsed)
+        return raw.withColumns(self._parsed(raw))
+
+    def raw_order(self, raw: DataFrame) -> list[Column]:
+        """The order in which `clean` ranks a key's versions, for rows that must stay as sent."""
+        parsed = self._parsed(raw)
+        values = [parsed.get(name, F.col(name)) for name in raw.columns if name != self.key]
+        return [*self.precedence, *map(F.asc_nulls_last, [*values, *parsed])]
 
     def valid(self, raw: DataFrame) -> DataFrame:
         """Every version that has its key and times."""
@@ -114,10 +143,11 @@ class Feed:
         of those must be among them; how many such rows there are is not known in advance.
         """
         source = self._column(by).source
-        greatest = self.valid(raw).orderBy(F.desc_nulls_last(source)).limit(versions)
-        shortlist = materialize(greatest.select(self.key, source), "shortlist")
+        greatest = self.valid(raw).select(self.key, source).orderBy(F.desc_nulls_last(source))
+        shortlist = short_list(greatest, versions)
         their_versions = raw.join(F.broadcast(shortlist.select(self.key)), self.key, "left_semi")
-        lowest = self.typed(shortlist, by).agg(F.min(by)).scalar()
+        listed = with_known(self.typed(shortlist, by), by).collect()
+        lowest = min((row[by] for row in listed), default=None)
         return self.current(their_versions, by, *names).where(F.col(by) > lowest)
 
     def load(self, spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
@@ -130,13 +160,26 @@ class Feed:
         """Like `load`, but with every valid version and copy of each key. Needs no shuffle."""
         return self.typed(self.valid(self.read(spark, data_dir)), *names)
 
+    def load_any(self, spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+        """`load` or `load_versions`, whichever needs no shuffle. Both have the same keys."""
+        return self.typed(self.valid(self.read_any(spark, data_dir)), *names)
+
     def _read_silver(self, spark: SparkSession, data_dir: str) -> DataFrame | None:
         folder = f"{data_dir}/{self.name}"
-        if not exists(spark, f"{folder}/_SUCCESS"):
+        if (fmt := stored_format(spark, folder)) is None:
             return None
-        rows = spark.read.parquet(folder)
+        rows = spark.read.load(folder, fmt)
         return rows.select(*self.layout) if LOAD_STAMP in rows.columns else None
 
+    def _parsed(self, raw: DataFrame) -> dict[str, Column]:
+        parsed = {}
+        for name, kind in raw.dtypes:
+            if kind in ("double", "float"):
+                parsed[name] = finite(F.col(name))
+            elif kind == "string" and name in self.times:
+                parsed[name] = parse_time(F.col(name))
+        return parsed
+
     def _with_key(self, names: tuple[str, ...]) -> list[str]:
         known = list(self.plain or self.layout)
         return list(dict.fromkeys([known[0], *names])) if names else known
@@ -323,6 +366,6 @@ def with_origin(raw: DataFrame) -> DataFrame:
 
 
 def delivery_numbers(*feeds: DataFrame) -> list[int]:
-    """The `batch_no` of every delivery in the raw feeds, rising. Each must be complete."""
+    """The `batch_no` of every delivery in the raw feeds, rising."""
     found = (feed.select("batch_no").distinct().collect() for feed in feeds)
     return sorted({row.batch_no for rows in found for row in rows})

@@ -14,7 +14,7 @@ from cartwright.plans.shop.silver import clean_carts, ingest_users_csv, silver_l
 from cartwright.sources.feeds import CARTS, ENTRIES, SHOP_FEEDS, USERS, refuse_nulls
 from cartwright.sources.lakehouse import QUARANTINE, SILVER
 from tests.comparison import assert_same_rows, plan_of, query_cleaned, rows_of
-from tests.feeds import NOON, SKIPPED_TIME, TEXTS, cart, write_feed
+from tests.feeds import NOON, SKIPPED_TIME, TEXTS, cart, entry, write_feed
 
 LATER = NOON + timedelta(hours=1)
 
@@ -36,7 +36,10 @@ def test_the_survivor_is_the_newest_valid_row_then_the_smallest(spark, tmp_path)
 
 
 def test_clean_carts_are_whole_rows_with_one_stamp(spark, awkward_dir):
-    carts = clean_carts(spark, awkward_dir).toArrow()
+    whole = clean_carts(spark, awkward_dir)
+    as_sent = set(map(repr, CARTS.read(spark, awkward_dir).collect()))
+    assert set(map(repr, whole.drop("load_timestamp").collect())) <= as_sent
+    carts = CARTS.parse(whole).toArrow()
     winners = "SELECT * EXCLUDE (place) FROM ranked_cart WHERE place = 1"
     expected = query_cleaned(winners, awkward_dir)
     assert_same_rows(carts.drop_columns("load_timestamp"), expected)
@@ -108,7 +111,23 @@ def test_quarantined_and_accepted_rows_make_up_the_feed(spark, awkward_dir, lake
     quarantine_cart_entries(spark, awkward_dir, lake)
     rejected = spark.table(lake.table_name(QUARANTINE, "cart_entries")).drop("reason")
     accepted = spark.table(lake.table_name(SILVER, "accepted_cart_entries"))
-    assert_same_rows(
-        ENTRIES.parse(rejected.unionByName(accepted)).toArrow(),
-        ENTRIES.parse(ENTRIES.read(spark, awkward_dir)).toArrow(),
-    )
+    stored, sent = rejected.unionByName(accepted), ENTRIES.read(spark, awkward_dir)
+    assert Counter(map(repr, stored.collect())) == Counter(map(repr, sent.collect()))
+
+
+def test_whole_rows_keep_their_infinities_though_these_rank_as_missing(spark, tmp_path, lake):
+    carts = [cart(1, totalprice=-math.inf), cart(2, totalprice=-math.inf), cart(2, totalprice=3.0)]
+    folder = write_feed(tmp_path, CARTS, carts)
+    cleaned = clean_carts(spark, folder).select("pk", "p_totalprice")
+    assert sorted(rows_of(cleaned)) == [(1, -math.inf), (2, 3.0)]
+
+    prices = [(1, 1, math.inf), (2, 9, math.inf), (3, 1, -math.inf), (3, 1, 5.0)]
+    write_feed(tmp_path, ENTRIES, [entry(pk, order, totalprice=p) for pk, order, p in prices])
+    quarantine_cart_entries(spark, folder, lake)
+    rejected = spark.table(lake.table_name(QUARANTINE, "cart_entries"))
+    accepted = spark.table(lake.table_name(SILVER, "accepted_cart_entries"))
+    assert sorted(rows_of(accepted.select("pk", "p_totalprice"))) == [(1, math.inf), (3, 5.0)]
+    assert sorted(rows_of(rejected.select("pk", "p_totalprice", "reason"))) == [
+        (2, math.inf, "no_cart"),
+        (3, -math.inf, "repeat"),
+    ]
