@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwright.sources.scratch import materialize
+from cartwright.sources.scratch import short_list
 
 
 def top_per_group(
@@ -28,7 +28,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 def top_rows(
     df: DataFrame, order: Sequence[Column], n: int, leaders: DataFrame | None = None
 ) -> DataFrame:
-    """The first `n` rows with their `position`, materialized. Each task keeps only its best `n`.
+    """The first `n` rows with their `position`, computed once. Each task keeps only its best `n`.
 
     `leaders` is a shortcut for a costly `df`: any number of its very first rows. If they turn out
     to be enough, `df` is never computed.
@@ -36,8 +36,8 @@ def top_rows(
 
     def first_of(rows: DataFrame) -> DataFrame:
         position = F.row_number().over(Window.orderBy(*order))
-        return materialize(rows.orderBy(*order).limit(n).withColumn("position", position), "top")
+        return short_list(rows.orderBy(*order).limit(n).withColumn("position", position), n)
 
-    if leaders is not None and (top := first_of(leaders)).count() == n:
+    if leaders is not None and len((top := first_of(leaders)).select("position").collect()) == n:
         return top
     return first_of(df)

@@ -60,5 +60,5 @@ def abandoned_cart_analysis(
 
 
 def _store_export(carts: DataFrame, entries: DataFrame, folder: str) -> DataFrame:
-    records = export.cart_records(export.dearest_carts(carts), entries)
-    return export.count_records(export.write_records(records, folder), folder)
+    export.write_records(export.cart_records(export.dearest_carts(carts), entries), folder)
+    return export.count_records(carts.sparkSession, folder)

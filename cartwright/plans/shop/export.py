@@ -12,15 +12,15 @@ from cartwright.functions.numbers import cents, or_zero
 from cartwright.functions.text import delimited, single_field, split_fields
 from cartwright.functions.times import time_text
 from cartwright.jobs import job
-from cartwright.operators.joins import fits_broadcast, having_keys
-from cartwright.operators.ranking import first_per_key, top_rows
+from cartwright.operators.joins import having_keys
+from cartwright.operators.ranking import top_rows
 from cartwright.operators.running import running_max, with_running
 from cartwright.plans.shop.listings import LISTED_ROWS, SHORTLIST_FACTOR, nest_entries
 from cartwright.plans.shop.model import LINE_COLUMNS
 from cartwright.sources.delimited import read_numbered_lines, write_text_file, write_text_partitions
 from cartwright.sources.feeds import CARTS, ENTRIES
 from cartwright.sources.lakehouse import EXPORTS, Lakehouse
-from cartwright.sources.scratch import checkpointed, materialize
+from cartwright.sources.scratch import checkpointed, materialize, short_list
 
 # The fields of the two kinds of line, in order, with the types that they are read back as.
 HEADER_LAYOUT = {
@@ -37,6 +37,7 @@ HEADER_LAYOUT = {
 }
 ENTRY_LAYOUT = {"product_id": "bigint", "quantity": "bigint", "entry_total": "decimal(18,2)"}
 
+MAX_LISTED_ENTRIES = 50_000
 EXPORT_FILE = "carts.txt"
 EXPORTED_CART_COLUMNS = tuple(name for name in HEADER_LAYOUT if name in CARTS.plain)
 
@@ -80,33 +81,35 @@ def dearest_carts(
     return top_rows(carts, by_total, n, leaders)
 
 
-def write_records(records: DataFrame, folder: str) -> DataFrame:
-    """Replace `folder` with one text file of the records in `position` order, and return them."""
-    records = materialize(records.select("cart_id", "position", "header", "details"), "records")
+def write_records(records: DataFrame, folder: str, n: int = LISTED_ROWS) -> DataFrame:
+    """Replace `folder` with one text file of the top `n` records by `position`, and return them."""
+    in_order = records.select("cart_id", "position", "header", "details").orderBy("position")
+    records = short_list(in_order, n)
     record = F.concat_ws("\n", "header", F.nullif("details", F.lit("")))
     write_text_file(records, record, ["position"], folder, EXPORT_FILE)
     return records
 
 
-def count_records(records: DataFrame, folder: str) -> DataFrame:
-    """`row_count`, the number of the records whose header is found in the text in `folder`.
+def count_records(spark: SparkSession, folder: str) -> DataFrame:
+    """`row_count`, the number of cart records in the text in `folder`.
 
-    Unescaped text may break a header over several lines, so its first line stands for it.
+    Unescaped text may break a header over several lines, so it is known by how it opens.
     """
-    openings = records.select(F.split("header", "[\r\n]")[0].alias("value"))
-    found = openings.join(records.sparkSession.read.text(folder), "value", "left_semi")
-    return found.agg(F.count("*").alias("row_count"))
+    opens_record = F.col("value").rlike(r"^-?\d+\|\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\||$)")
+    return spark.read.text(folder).agg(F.count_if(opens_record).alias("row_count"))
 
 
 def _load_entries_around(spark: SparkSession, data_dir: str, carts: DataFrame) -> DataFrame:
     """Current entries, among them all those of a few carts, without cleaning the whole feed.
 
     An entry can move between carts, so all versions are kept of any that ever was in one of them.
+    If those are too many to list, the whole feed is cleaned after all.
     """
-    raw = ENTRIES.read(spark, data_dir)
+    raw = ENTRIES.read_any(spark, data_dir)
     cart_keys = carts.select(F.col("cart_id").alias("p_order"))
-    keys = materialize(having_keys(raw, cart_keys).select(ENTRIES.key).distinct(), "entry-ids")
-    if fits_broadcast(keys):
+    their_ids = having_keys(raw, cart_keys).select(ENTRIES.key).distinct()
+    keys = short_list(their_ids, MAX_LISTED_ENTRIES + 1)
+    if len(keys.collect()) <= MAX_LISTED_ENTRIES:
         raw = raw.join(F.broadcast(keys), ENTRIES.key, "left_semi")
     return ENTRIES.current(raw, *LINE_COLUMNS)
 
@@ -117,11 +120,11 @@ def export_top_carts(
 ) -> DataFrame:
     """Export the 50 carts with the highest totals as one text file."""
     lake = lake or Lakehouse.scratch(spark)
-    raw, total = CARTS.read(spark, data_dir), "cart_total_unrounded"
+    raw, total = CARTS.read_any(spark, data_dir), "cart_total_unrounded"
     leaders = CARTS.leaders(raw, total, SHORTLIST_FACTOR * n, *EXPORTED_CART_COLUMNS)
     carts = dearest_carts(CARTS.current(raw, total, *EXPORTED_CART_COLUMNS), n, leaders)
     records = cart_records(carts, _load_entries_around(spark, data_dir, carts))
-    return write_records(records, lake.path(EXPORTS, "top_carts")).orderBy("position")
+    return write_records(records, lake.path(EXPORTS, "top_carts"), n)
 
 
 @job
@@ -131,26 +134,33 @@ def export_carts_by_details(
     """The legacy export: the 50 carts whose entry text sorts highest, with null fields left out.
 
     A line feed sorts below all that a line can hold, so carts rank by their first line before
-    anything else. Only those whose first line is among the best 50 are rendered in full.
+    anything else, and then by having a second. That settles all but the carts with several lines
+    whose first is among the best. Only those need their whole text, and only 50 carts a header.
     """
     lake = lake or Lakehouse.scratch(spark)
     entries = ENTRIES.load(spark, data_dir, *LINE_COLUMNS)
-    openings = materialize(
-        CARTS.load(spark, data_dir, "cart_id")
-        .join(first_per_key(entries, ["cart_id"], [F.asc("entry_id")]), "cart_id", "left")
-        .select("cart_id", _render(ENTRY_LAYOUT, keep_empty=False).alias("opening")),
-        "first-lines",
+    line = _render(ENTRY_LAYOUT, keep_empty=False)
+    lines = materialize(entries.select("cart_id", "entry_id", line.alias("line")), "entry-lines")
+    first_lines = lines.groupBy("cart_id").agg(
+        F.min_by("line", "entry_id").alias("details"), (F.count("*") > 1).alias("has_more")
     )
-    cutoff = openings.orderBy(F.desc("opening")).limit(n).agg(F.min("opening")).scalar()
-    shortlist = materialize(openings.where(F.col("opening") >= cutoff), "shortlist")
-    carts = CARTS.load(spark, data_dir, *EXPORTED_CART_COLUMNS)
-    records = cart_records(
-        having_keys(carts, shortlist.select("cart_id")),
-        _load_entries_around(spark, data_dir, shortlist),
-        keep_empty=False,
-    )
-    ranked = top_rows(records, [F.desc("details"), F.asc("cart_id")], n)
-    return write_records(ranked, lake.path(EXPORTS, "carts_by_details")).orderBy("position")
+    raw_carts = CARTS.read_any(spark, data_dir)
+    openings = CARTS.current(raw_carts, "cart_id").join(first_lines, "cart_id", "left")
+    openings = materialize(openings.fillna({"details": "", "has_more": False}), "first-lines")
+    leaders = top_rows(openings, [F.desc("details"), F.desc("has_more"), F.asc("cart_id")], n)
+
+    cutoff = leaders.agg(F.min("details")).scalar()
+    undecided = openings.where(F.col("has_more") & (F.col("details") >= cutoff)).select("cart_id")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("entry_id", "line")))["line"], "\n")
+    whole = having_keys(lines, undecided).groupBy("cart_id").agg(text.alias("details"))
+    contenders = whole.union(leaders.where("NOT has_more").select(whole.columns))
+    ranked = top_rows(contenders, [F.desc("details"), F.asc("cart_id")], n).drop("details")
+
+    their_versions = having_keys(raw_carts, ranked.select(F.col("cart_id").alias(CARTS.key)))
+    described = CARTS.current(their_versions, *EXPORTED_CART_COLUMNS)
+    carts = short_list(described.join(ranked, "cart_id"), n)
+    records = cart_records(carts, _load_entries_around(spark, data_dir, carts), keep_empty=False)
+    return write_records(records, lake.path(EXPORTS, "carts_by_details"), n)
 
 
 def export_lines(carts: DataFrame, entries: DataFrame) -> DataFrame:

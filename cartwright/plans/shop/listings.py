@@ -22,7 +22,7 @@ from cartwright.sources.feeds import (
     USERS,
 )
 from cartwright.sources.lakehouse import GOLD, Lakehouse
-from cartwright.sources.scratch import materialize
+from cartwright.sources.scratch import short_list
 
 LISTED_ROWS = 50
 # How many times more rows than are wanted go on a short list, to allow for stale and orphaned ones.
@@ -52,9 +52,8 @@ def dearest_lines(
     """
     by_price = [F.desc_nulls_last("entry_total_unrounded"), F.asc("cart_id"), F.asc("entry_id")]
     if dearest_entries is None:
-        priced = with_known(entries, "entry_total_unrounded")
-        dearest_entries = priced.orderBy(*by_price).limit(SHORTLIST_FACTOR * n)
-    shortlist = F.broadcast(materialize(dearest_entries, "dearest-entries"))
+        dearest_entries = with_known(entries, "entry_total_unrounded")
+    shortlist = F.broadcast(short_list(dearest_entries.orderBy(*by_price), SHORTLIST_FACTOR * n))
     leaders = carts.join(shortlist, "cart_id", "left_semi").join(shortlist, "cart_id")
     contenders = top_per_group(entries, ["cart_id"], by_price, n).drop("position")
     lines = top_rows(carts.join(contenders, "cart_id", "left"), by_price, n, leaders)
@@ -78,7 +77,7 @@ def dearest_lines(
 @job
 def top_cart_lines(spark: SparkSession, data_dir: str, n: int = LISTED_ROWS) -> DataFrame:
     """The 50 dearest cart lines, with their shopper, payment, site and address details."""
-    raw = ENTRIES.read(spark, data_dir)
+    raw = ENTRIES.read_any(spark, data_dir)
     price, listed = "entry_total_unrounded", ("cart_id", "quantity", "entry_total")
     return dearest_lines(
         CARTS.load(spark, data_dir, "created_ts", *CART_LINKS),
@@ -103,7 +102,7 @@ def enriched_carts(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
         SITES.load(spark, data_dir),
     )
     carts = CARTS.load(spark, data_dir, "created_ts", "cart_total", *CART_LINKS)
-    versions = CARTS.load_versions(spark, data_dir, *CART_LINKS)
+    versions = CARTS.load_any(spark, data_dir, *CART_LINKS)
     for dimension in dimensions:
         key = dimension.columns[0]
         carts = lookup(carts, dimension, key, spread_by="cart_id", key_usage=versions)

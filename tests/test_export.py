@@ -116,3 +116,17 @@ def test_a_damaged_export_is_refused(spark, tmp_path, lines):
     (tmp_path / "carts.txt").write_text("\n".join(lines))
     with pytest.raises(export.MalformedExport, match="carts.txt, line 1"):
         export.read_export(spark, str(tmp_path))
+
+
+def test_carts_tied_on_their_first_line_are_ranked_by_the_rest_and_then_by_id(spark, tmp_path):
+    write_feed(tmp_path, CARTS, [cart(pk) for pk in range(5_000)])
+    seconds = [entry(9_000, 4_000, product=1), entry(9_001, 4_001, product=2)]
+    write_feed(tmp_path, ENTRIES, [*(entry(pk, pk) for pk in range(5_000)), *seconds])
+    records = export.export_carts_by_details(spark, str(tmp_path), n=4)
+    assert rows_of(records.select("cart_id", "position")) == [(4001, 1), (4000, 2), (0, 3), (1, 4)]
+
+
+def test_doubled_and_stray_records_are_counted(spark, tmp_path):
+    lines = [HEADER.format(1, 1), "5|1|2.00", HEADER.format(1, 1), "5|1|2.00", HEADER.format(9, "")]
+    (tmp_path / "carts.txt").write_text("\n".join(lines))
+    assert rows_of(export.count_records(spark, str(tmp_path))) == [(3,)]
