@@ -9,32 +9,30 @@ from cartwright.operators.cleaning import survivor_order
 from cartwright.operators.ranking import first_per_key
 from cartwright.operators.running import Carry, OrderedBlocks, over_earlier
 from cartwright.plans.shop.live_report import Batch, IncrementalDailyReport
-from cartwright.sources.feeds import CARTS, ENTRIES, delivery_numbers
+from cartwright.sources.deliveries import pending_intakes
+from cartwright.sources.feeds import CARTS, ENTRIES
 from cartwright.sources.incremental import KeyedTable
-from cartwright.sources.lakehouse import SILVER, Lakehouse
+from cartwright.sources.lakehouse import SILVER, STATE, Lakehouse
 from cartwright.sources.scratch import materialize
 
 _TRACKED = ("modified_ts", "cart_total", "address_id", "payment_mode_id")
 
 
-def _delivery(raw: DataFrame, number: int) -> DataFrame:
-    return raw.where(F.col("batch_no") == number)
-
-
 @job
 def upsert_carts(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Merge each unmerged delivery into the stored cart table: insert, update, or ignore as stale.
 
     `first_batch` is the delivery that inserted a cart, `last_batch` the one with its current row.
+    A delivery that has grown since it was merged is merged again.
     """
     lake = lake or Lakehouse.scratch(spark)
     raw = CARTS.read(spark, data_dir)
     schema = f"{CARTS.schema}, first_batch int"
     table = KeyedTable(spark, lake.path(SILVER, "merged_carts"), schema, [CARTS.key])
-    for number in delivery_numbers(raw):
-        if not table.has_commit(number):
-            delivered = _delivery(raw, number).withColumn("first_batch", F.col("batch_no"))
-            table.merge_versions(number, CARTS, delivered, insert_only=["first_batch"])
+    plan = lake.path(STATE, "merged_carts/intakes")
+    for intake in pending_intakes(plan, [raw], table.last_commit()):
+        delivered = intake.rows_of(raw).withColumn("first_batch", F.col("batch_no"))
+        table.merge_versions(intake.commit, CARTS, delivered, insert_only=["first_batch"])
     last_batch = F.col("batch_no").alias("last_batch")
     carts = table.read().select(*CARTS.plain_columns(*_TRACKED), "first_batch", last_batch)
     return carts.withColumn("cart_total", cents(F.col("cart_total")))
@@ -73,9 +71,13 @@ def cart_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_report_refresh(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Bring the stored daily report up to date, one delivery at a time, restating past days."""
-    report = IncrementalDailyReport(lake or Lakehouse.scratch(spark), "refreshed_daily_report")
-    carts, entries = CARTS.read(spark, data_dir), ENTRIES.read(spark, data_dir)
-    numbers = delivery_numbers(carts, entries)
-    report.apply([Batch(n, _delivery(carts, n), _delivery(entries, n)) for n in numbers])
+    """Bring the stored daily report up to date, one delivery at a time, restating past days.
+
+    A delivery that has grown since it was taken in is taken in again.
+    """
+    lake, name = lake or Lakehouse.scratch(spark), "refreshed_daily_report"
+    report = IncrementalDailyReport(lake, name)
+    feeds = CARTS.read(spark, data_dir), ENTRIES.read(spark, data_dir)
+    intakes = pending_intakes(lake.path(STATE, f"{name}/intakes"), feeds, report.days.last_commit())
+    report.apply([Batch(i.commit, *map(i.rows_of, feeds), label=i.batch_no) for i in intakes])
     return report.read()

@@ -17,11 +17,12 @@ from cartwright.sources.lakehouse import GOLD, STATE, Lakehouse
 
 
 class Batch(NamedTuple):
-    """Raw cart and entry rows that are taken in together."""
+    """Raw cart and entry rows that are taken in as one commit. Changed days show its `label`."""
 
     number: int
     carts: DataFrame
     entries: DataFrame
+    label: int
 
 
 class IncrementalDailyReport:
@@ -85,7 +86,7 @@ class IncrementalDailyReport:
 
     def _merge_days(self, batch: Batch) -> None:
         differences = self._cart_differences(self.carts.changes(batch.number))
-        self.days.merge(batch.number, differences, partial(self._update_days, batch.number))
+        self.days.merge(batch.number, differences, partial(self._update_days, batch.label))
 
     @staticmethod
     def _entry_differences(changes: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ class IncrementalDailyReport:
         signed = ((F.col(SIGN) * F.col(tally)).alias(tally) for tally in self.TALLIES)
         return reported.select("version.date", F.col(SIGN).alias("cart_count"), *signed)
 
-    def _update_days(self, number: int, stored: DataFrame, differences: DataFrame) -> DataFrame:
+    def _update_days(self, label: int, stored: DataFrame, differences: DataFrame) -> DataFrame:
         published = {
             "abandoned_carts": F.col("cart_count"),
             "items_abandoned": F.when(F.col("quantity_count") > 0, F.col("quantity_sum")),
@@ -126,7 +127,7 @@ class IncrementalDailyReport:
             .groupBy("date")
             .agg(*as_stored, *_sums("cart_count", *self.TALLIES))
             .where(F.col("cart_count") > 0)
-            .withColumn("last_batch", F.when(unchanged, F.col("last_batch")).otherwise(number))
+            .withColumn("last_batch", F.when(unchanged, F.col("last_batch")).otherwise(label))
             .withColumns(published)
         )
 

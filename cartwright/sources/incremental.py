@@ -8,6 +8,8 @@ again: every step reads the state from before that batch, and finished steps are
 Every so often the whole state is saved as a snapshot, which bounds the folders that a read opens.
 Nothing is deleted here: all that precedes the second newest snapshot may be expired.
 A table must have one writer at a time.
+
+Every folder is written in key order, and a batch scans only the ranges of its own keys.
 """
 
 import logging
@@ -20,6 +22,7 @@ from pyspark.sql.types import StructType
 from cartwright.operators.cleaning import survivor_order
 from cartwright.operators.joins import having_keys
 from cartwright.operators.ranking import first_per_key
+from cartwright.operators.skipping import clustered, near_keys
 from cartwright.sources.feeds import Feed
 from cartwright.sources.files import finished_folders
 
@@ -35,10 +38,13 @@ type Combine = Callable[[DataFrame, DataFrame], DataFrame]
 class _CommittedTable:
     """The folders of a table, whose rows carry their commit and a `SIGN`: 1 added, -1 removed."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str] = ()
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        self.keys = list(keys or self.schema.names)
         self._file_schema = StructType(list(self.schema)).add(SIGN, "long").add(_COMMIT, "long")
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -53,14 +59,17 @@ class _CommittedTable:
 
     def has_commit(self, number: int) -> bool:
         """Whether the commit is done. Commits must be made in rising order."""
-        snapshots, commits = self._numbers()
-        has_expired = bool(snapshots) and number < commits[0]
-        if number in commits or has_expired:
+        _, commits = self._numbers()
+        if number in commits:
             return True
         if commits and number < commits[-1]:
             raise ValueError(f"{self.folder} is at commit {commits[-1]} and cannot take {number}")
         return False
 
+    def last_commit(self) -> int | None:
+        """The number of the newest finished commit, if there is one."""
+        return max(self._numbers()[1], default=None)
+
     def _resolve(self, history: DataFrame) -> DataFrame:
         return history
 
@@ -92,14 +101,19 @@ class _CommittedTable:
             self._write(self._signed(self.read(), 1), "snapshot", number)
 
     def _write(self, signed_rows: DataFrame, kind: str, number: int) -> None:
-        writer = signed_rows.withColumn(_COMMIT, F.lit(number).cast("long")).write
+        numbered = signed_rows.withColumn(_COMMIT, F.lit(number).cast("long"))
+        writer = clustered(numbered, self.keys).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/{kind}_{number}", mode="overwrite")
         logger.info("Wrote %s %d of %s", kind, number, self.folder)
 
 
 class AppendTable(_CommittedTable):
-    """A table that only grows."""
+    """A table that only grows. It is stored in order of `keys`, by default all its columns."""
+
+    def near(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The part of what `read` gives that may share its first key with a `wanted` row."""
+        return near_keys(self.read(before), wanted, self.keys[0])
 
     def append(self, number: int, rows: DataFrame) -> DataFrame:
         """Add rows as the given commit, and return what that commit holds."""
@@ -110,7 +124,7 @@ class AppendTable(_CommittedTable):
     def add_unseen(self, number: int, rows: DataFrame) -> DataFrame:
         """`append` one copy of each row that the table lacks. Rows must have no nulls."""
         distinct = rows.select(self.schema.names).distinct()
-        seen = having_keys(self.read(before=number), rows.select(self.schema.names))
+        seen = having_keys(self.near(rows, before=number), rows.select(self.schema.names))
         return self.append(number, distinct.join(seen, self.schema.names, "left_anti"))
 
 
@@ -128,8 +142,7 @@ class KeyedTable(_CommittedTable):
         keys: Sequence[str],
         null_keys: bool = False,
     ):
-        super().__init__(spark, folder, schema)
-        self.keys = list(keys)
+        super().__init__(spark, folder, schema, keys)
         self.null_keys = null_keys
 
     def merge(
@@ -137,7 +150,7 @@ class KeyedTable(_CommittedTable):
     ) -> DataFrame:
         """Replace the stored rows that `incoming` touches, and return the commit's `changes`.
 
-        Rows are touched by key, or by the key columns `on`. `combine` takes those stored rows and
+        Rows are touched by key, or by the leading keys `on`. `combine` takes those stored rows and
         `incoming`, and gives their replacements. Only rows that really change are written.
         """
         if not self.has_commit(number):
@@ -179,7 +192,7 @@ class KeyedTable(_CommittedTable):
         return self.merge(number, rows.select(self.schema.names), combine)
 
     def _touched_history(self, incoming: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        history = self._scan(self._live_folders())
+        history = near_keys(self._scan(self._live_folders()), incoming, self.keys[0])
         return having_keys(history, incoming.select(*(on or self.keys)), self.null_keys)
 
     def _resolve(self, history: DataFrame) -> DataFrame:

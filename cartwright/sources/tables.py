@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwright.operators.cleaning import clean_table
+from cartwright.operators.joins import fits_broadcast, having_keys
+from cartwright.operators.skipping import clustered, near_keys
 from cartwright.sources.files import make_folder, qualified
 
 
@@ -62,13 +64,16 @@ def insert_new_keys(df: DataFrame, name: str, key: str) -> None:
     """Append the smallest row of each key that the table lacks; stored rows never change.
 
     Loading the same rows again adds nothing, and completes an append that stopped halfway.
-    The table must have one writer at a time.
+    Only the stored ranges of the new keys are read. The table must have one writer at a time.
     """
     stored = df.sparkSession.table(name)
+    known = near_keys(stored.select(key), df, key)
+    if not fits_broadcast(known):
+        known = having_keys(known, df.select(key))
     # Spark would move an anti join ahead of the deduplication, and shuffle every copy of a key.
-    known = stored.select(key, F.lit(True).alias("_is_stored"))
+    known = known.withColumn("_is_stored", F.lit(True))
     new_rows = clean_table(df, key).join(known, key, "left").where(F.isnull("_is_stored"))
-    new_rows.select(stored.columns).write.insertInto(name)
+    clustered(new_rows.select(stored.columns), [key], size_of=df).write.insertInto(name)
 
 
 def table_detail(spark: SparkSession, name: str) -> DataFrame:

@@ -18,6 +18,7 @@ WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"
 IDLE_SECONDS = 30 * 60
 FIRST_HOUR_SECONDS = 3600
+_BY_CART = ("cart_id", "entry_id")
 
 
 def _version_stream(spark: SparkSession, data_dir: str, feed: Feed, *names: str) -> DataFrame:
@@ -77,7 +78,7 @@ def stream_cart_idle_sessions(
     lake = lake or Lakehouse.scratch(spark)
     name = "cart_sessions"
     stream = _version_stream(spark, data_dir, ENTRIES, "cart_id", "modified_ts")
-    actions = AppendTable(spark, lake.path(STATE, f"{name}/actions"), stream.schema)
+    actions = AppendTable(spark, lake.path(STATE, f"{name}/actions"), stream.schema, _BY_CART)
     sessions = KeyedTable(
         spark,
         lake.path(GOLD, name),
@@ -90,7 +91,7 @@ def stream_cart_idle_sessions(
         new = actions.add_unseen(number, rows)
         active = new.select("cart_id").distinct()
         action = F.struct("entry_id", "modified_ts")
-        earlier = lookup(actions.read(before=number), active, "cart_id", action, how="inner")
+        earlier = lookup(actions.near(new, before=number), active, "cart_id", action, how="inner")
         restated = _sessions(earlier.unionByName(new))
         sessions.merge(number, active, lambda _stored, _active: restated, on=["cart_id"])
 
@@ -126,7 +127,7 @@ def stream_cart_entry_match(
     entry_stream = _version_stream(spark, data_dir, ENTRIES, "cart_id", "created_ts")
     entry_stream = entry_stream.withColumnRenamed("created_ts", "entry_created_ts")
     carts = AppendTable(spark, lake.path(STATE, f"{name}/carts"), cart_stream.schema)
-    entries = AppendTable(spark, lake.path(STATE, f"{name}/entries"), entry_stream.schema)
+    entries = AppendTable(spark, lake.path(STATE, f"{name}/entries"), entry_stream.schema, _BY_CART)
     matches = AppendTable(
         spark,
         lake.path(GOLD, name),
@@ -137,8 +138,8 @@ def stream_cart_entry_match(
     def update(number: int, rows: DataFrame) -> None:
         new_carts = carts.add_unseen(number, rows.where(F.isnull("entry_id")))
         new_entries = entries.add_unseen(number, rows.where(F.isnotnull("entry_id")))
-        found = _first_hour(carts.read(), new_entries).unionByName(
-            _first_hour(new_carts, entries.read(before=number))
+        found = _first_hour(carts.near(new_entries), new_entries).unionByName(
+            _first_hour(new_carts, entries.near(new_carts, before=number))
         )
         matches.append(number, found)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartwright.jobs import job
 from cartwright.operators.cleaning import LOAD_STAMP, add_audit_column
 from cartwright.operators.joins import having_keys
+from cartwright.operators.skipping import clustered, near_keys
 from cartwright.plans.shop.live_report import Batch, IncrementalDailyReport
 from cartwright.plans.shop.model import LINE_COLUMNS
 from cartwright.plans.shop.silver import TYPED_ENTRY_COLUMNS
@@ -40,11 +41,13 @@ def stream_daily_report(
     """Keep the daily report live as entry rows and their corrections arrive. Carts are static."""
     lake = lake or Lakehouse.scratch(spark)
     report = IncrementalDailyReport(lake, "live_daily_report")
-    carts = materialize(CARTS.clean(CARTS.narrow(CARTS.read(spark, data_dir), "cart_id")), "carts")
+    carts = CARTS.clean(CARTS.narrow(CARTS.read(spark, data_dir), "cart_id"))
+    carts = materialize(clustered(carts, [CARTS.key]), "carts")
 
     def update(number: int, rows: DataFrame) -> None:
-        their_carts = having_keys(carts, rows.select(F.col("p_order").alias(CARTS.key)))
-        report.apply([Batch(number, their_carts, rows)])
+        wanted = rows.select(F.col("p_order").alias(CARTS.key))
+        their_carts = having_keys(near_keys(carts, wanted, CARTS.key), wanted)
+        report.apply([Batch(number, their_carts, rows, label=number)])
 
     stream = ENTRIES.narrow(feed_stream(spark, data_dir, ENTRIES), *LINE_COLUMNS)
     process_available(stream, lake, "live_daily_report", update)

@@ -18,38 +18,21 @@ def stream_league_standings(
     """Keep every team's games and points current, counting each match once.
 
     If an earlier delivery of a match turns up late, the result that stood until then is taken back.
+    A batch touches only the teams that played in it. The current team list is joined on reading,
+    so idle teams are listed too, and one that is registered late keeps its earlier games.
     """
     lake = lake or Lakehouse.scratch(spark)
     name = "live_standings"
-    teams = TEAMS.read(spark, data_dir)
     matches = KeyedTable(spark, lake.path(STATE, f"{name}/matches"), MATCHES.schema, [MATCHES.key])
     standings = KeyedTable(
-        spark,
-        lake.path(GOLD, name),
-        "team_id bigint, team_name string, played bigint, points bigint",
-        ["team_id"],
+        spark, lake.path(GOLD, name), "team_id bigint, played bigint, points bigint", ["team_id"]
     )
+    sums = [F.sum(total).alias(total) for total in ("played", "points")]
 
     def update(number: int, rows: DataFrame) -> None:
         games = team_games(matches.merge_versions(number, MATCHES, rows))
-        gained = games.groupBy("team_id").agg(
-            F.sum(SIGN).alias("played"), F.sum(F.col(SIGN) * F.col("points")).alias("points")
-        )
-        standings.merge(number, teams.join(gained, "team_id", "left").fillna(0), _add_gains)
+        gains = games.withColumns({"played": F.col(SIGN), "points": F.col(SIGN) * F.col("points")})
+        standings.accumulate(number, gains, *sums)
 
     process_available(feed_stream(spark, data_dir, MATCHES), lake, name, update)
-    return standings.read()
-
-
-def _add_gains(stored: DataFrame, gains: DataFrame) -> DataFrame:
-    """Add up games and points; a team's name is always the one in the current team list."""
-    return (
-        stored.drop("team_name")
-        .unionByName(gains, allowMissingColumns=True)
-        .groupBy("team_id")
-        .agg(
-            F.max("team_name").alias("team_name"),
-            F.sum("played").alias("played"),
-            F.sum("points").alias("points"),
-        )
-    )
+    return TEAMS.read(spark, data_dir).join(standings.read(), "team_id", "left").fillna(0)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwright.sources.feeds import Feed
 from cartwright.sources.lakehouse import STATE, Lakehouse
+from cartwright.sources.scratch import materialize, release
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
@@ -27,8 +28,15 @@ def process_available(
     that commit under that number thus take in every row exactly once. The stream's progress and
     its tables belong together: to start afresh, use a new lakehouse.
     """
+
+    def process(rows: DataFrame, number: int) -> None:
+        # Handlers read a batch several times, and plan their joins by its true size.
+        batch = materialize(rows, "batch")
+        handle(number, batch)
+        release(batch)
+
     query = (
-        stream.writeStream.foreachBatch(lambda rows, number: handle(number, rows))
+        stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", lake.path(STATE, f"{name}/progress"))
         .trigger(availableNow=True)
         .start()

@@ -1,5 +1,6 @@
 """Making a few rows behave like a huge table."""
 
+import uuid
 from contextlib import contextmanager
 
 import pytest
@@ -24,3 +25,21 @@ def huge_data_paths(spark: SparkSession):
             yield
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+
+
+@contextmanager
+def measured_work(spark: SparkSession):
+    """A dict that gets the `read_rows` and `shuffled_bytes` of the Spark jobs in the block."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = list(map(store.lastStageAttempt, known))
+    work["read_rows"] = sum(stage.inputRecords() for stage in stages)
+    work["shuffled_bytes"] = sum(stage.shuffleWriteBytes() for stage in stages)

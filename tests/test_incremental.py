@@ -7,14 +7,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cartwright.jobs import all_jobs
+from cartwright.operators.skipping import near_keys
 from cartwright.plans.shop.deliveries import daily_report_refresh, upsert_carts
 from cartwright.sources import incremental
-from cartwright.sources.feeds import ALL_FEEDS, CARTS, ENTRIES, MATCHES, PAYMENTS
+from cartwright.sources.feeds import ALL_FEEDS, CARTS, ENTRIES, MATCHES, PAYMENTS, TEAMS
 from cartwright.sources.incremental import AppendTable, KeyedTable
+from cartwright.sources.tables import insert_new_keys
 from cartwright.specs import load_specs
 from cartwright.streaming import runner
+from cartwright.streaming.league import stream_league_standings
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.feeds import NOON, SKIPPED_TIME, awkward_rows, cart, entry, write_feed
+from tests.scaling import measured_work
 
 STREAMED_FEEDS = {
     "stream_silver_entries": [ENTRIES],
@@ -156,3 +160,70 @@ def test_corrections_restate_only_the_days_that_they_change(spark, tmp_path):
         (third.date(), 1, 1, 10, 1),
         (fourth.date(), 1, 1, None, 2),
     ]
+
+
+def test_late_files_and_late_deliveries_are_taken_in(spark, tmp_path, lake, monkeypatch):
+    monkeypatch.setattr(incremental, "COMMITS_PER_SNAPSHOT", 1)
+    arrivals = [{1: 2}, {2: 2, 3: 3}, {4: 1}]
+    for part, batch_of in enumerate(arrivals):
+        write_feed(tmp_path, CARTS, [cart(pk, batch_no=n) for pk, n in batch_of.items()], part)
+        entries = [entry(pk, pk, batch_no=n) for pk, n in batch_of.items()]
+        write_feed(tmp_path, ENTRIES, entries, part)
+        carts = upsert_carts(spark, str(tmp_path), lake)
+        report = daily_report_refresh(spark, str(tmp_path), lake)
+    assert dict(rows_of(carts.select("cart_id", "first_batch"))) == {1: 2, 2: 2, 3: 3, 4: 1}
+    assert rows_of(report) == [(NOON.date(), 4, 4, 40, 1)]
+
+
+def test_a_skipped_commit_is_refused_even_after_a_snapshot(stock, monkeypatch):
+    monkeypatch.setattr(incremental, "COMMITS_PER_SNAPSHOT", 1)
+    set_stock(stock, 2, ("a", 1))
+    set_stock(stock, 3, ("a", 2))
+    with pytest.raises(ValueError, match="cannot take 1"):
+        set_stock(stock, 1, ("b", 1))
+
+
+def test_teams_are_listed_before_the_first_match_file(spark, tmp_path):
+    (tmp_path / "league_matches.parquet").mkdir()
+    standings = stream_league_standings(spark, write_feed(tmp_path, TEAMS, [(1, "A"), (2, "B")]))
+    assert sorted(rows_of(standings)) == [(1, "A", 0, 0), (2, "B", 0, 0)]
+
+
+@pytest.mark.parametrize("kind", ["keyed", "appended", "catalog"])
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, lake, settings, kind):
+    settings("spark.sql.autoBroadcastJoinThreshold", "100k")
+    size = 1_000_003
+    stored = spark.range(size).select((F.col("id") * 7_919 % size).alias("id"))
+    batch = spark.range(size - 1_000, size + 1).union(spark.range(7, size, 500_000))
+    keyed = KeyedTable(spark, lake.path("state", "keyed"), "id bigint", ["id"])
+    appended = AppendTable(spark, lake.path("state", "appended"), "id bigint")
+    name = lake.register("silver", "ids", batch.schema)
+    take, read = {
+        "keyed": (lambda number, rows: keyed.merge(number, rows, lambda _, new: new), keyed.read),
+        "appended": (appended.add_unseen, appended.read),
+        "catalog": (lambda _, rows: insert_new_keys(rows, name, "id"), lambda: spark.table(name)),
+    }[kind]
+    take(1, stored)
+    with measured_work(spark) as work:
+        take(2, batch)
+    assert 0 < work["read_rows"] < size / 5
+    assert read().count() == size + 1
+
+
+@pytest.mark.parametrize(
+    "key",
+    [
+        "id * 4611686018427387 - 9223372036854775807",
+        "concat(IF(id % 2 = 0, 'é', ''), id)",
+        "DATE '2023-01-01' + int(id)",
+        "TIMESTAMP_NTZ '2023-03-12 02:00:00' + id * INTERVAL '600.000001' SECOND",
+    ],
+)
+def test_skipping_loses_no_wanted_key(spark, as_if_huge, key):
+    stored = spark.range(2_000).withColumn("key", F.expr(f"IF(id = 5, NULL, {key})"))
+    wanted = {0, 1, 2, 5, 700, 1_998, 1_999}
+    near = near_keys(stored, stored.where(F.col("id").isin(wanted)), "key")
+    found = {row.id for row in near.collect()}
+    assert wanted <= found and len(found) < 500
+    many = stored.where("id < 100 OR id = 700 OR id > 1900")
+    assert many.exceptAll(near_keys(stored, many, "key")).isEmpty()
