@@ -2,24 +2,25 @@
 
 No basket is ever collected into a row or sent to one task, and none is cut short. Where every
 pair is asked for, large baskets are tiled. Where only frequent or best pairs are, rare items are
-removed first and the pairs of giant baskets are not listed at all.
+removed first, and a giant basket pairs only the items that are in enough other giants too.
 """
 
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwright.functions.numbers import or_zero
 from cartwright.operators.cleaning import with_known
 from cartwright.operators.joins import PARTS, ROWS, group_sizes, lookup, parts_of_largest
 from cartwright.operators.ranking import top_per_group
+from cartwright.operators.running import running_count, with_running
 from cartwright.sources.scratch import materialize
 
 ITEMS_PER_CHUNK = 128
 GIANT_BASKET_ITEMS = 1_000
 MAX_GIANTS = 63
-MAX_GIANTS_FOR_PARTNERS = 4
 
 
 @dataclass(frozen=True)
@@ -83,6 +84,25 @@ class Baskets:
         frequent = materialize(supports.where(F.col("support") >= min_count), "item-supports")
         return replace(self, items=lookup(self.items, frequent, "item", "basket", how="inner"))
 
+    def candidate_pairs(self, min_count: int, *shared: str) -> tuple[DataFrame, "Giants"]:
+        """The `pairs`, but of giant baskets only enough to show each pair in `min_count` baskets.
+
+        Each item is left out of its own `min_count - 1` largest giants. The smallest of the baskets
+        that hold such a pair is not among those for either item, so the pair is listed there. Rows
+        from giants have an `ordinary` of 0 instead of 1: the `Giants` have to count themselves.
+        """
+        huge = with_known(self.sizes, "basket").where(F.col(ROWS) > GIANT_BASKET_ITEMS)
+        if huge.isEmpty():
+            return self.pairs(*shared).withColumn("ordinary", F.lit(1)), Giants(None, shared)
+        sized = lookup(self.items, huge.select("basket", ROWS), "basket", spread_by="item")
+        giant = materialize(with_known(sized, ROWS), "giant-baskets")
+        largest_first = [-F.col(ROWS), "basket"]
+        ranked = with_running(giant, ["item", *shared], largest_first, nth=running_count())
+        listed = ranked.where(F.col("nth") >= min_count).drop("nth")
+        listed = materialize(listed.unionByName(sized.where(F.isnull(ROWS))), "listed-items")
+        pairs = replace(self, items=listed).pairs(*shared)
+        return pairs.withColumn("ordinary", F.isnull(f"{ROWS}1").cast("int")), Giants(giant, shared)
+
     def split_off_giants(self, at_most: int) -> tuple[Self, DataFrame]:
         """The ordinary baskets, and the rows of the largest few if those are huge.
 
@@ -104,6 +124,42 @@ class Baskets:
         return replace(self, items=marked.where(~in_giant)), marked.where(in_giant)
 
 
+@dataclass(frozen=True)
+class Giants:
+    """The rows of the baskets whose pairs were not all listed, if there are any."""
+
+    rows: DataFrame | None
+    shared: tuple[str, ...]
+
+    def add_to(self, pairs: DataFrame) -> DataFrame:
+        """Add to the `baskets` of each distinct pair the giants that hold both its items.
+
+        The giants of the item that is in fewer are looked through for the other.
+        """
+        if self.rows is None:
+            return pairs
+        pairs, shared = materialize(pairs, "pairs"), self.shared
+        keys = ["item1", "item2", *shared]
+        counts, wanted = self.rows.groupBy("item", *shared).count(), pairs.select(keys)
+        for side, other in ("12", "21"):
+            own = counts.toDF(f"item{side}", *shared, f"count{side}")
+            wanted = lookup(wanted, own, [f"item{side}", *shared], f"item{other}", how="inner")
+        wanted = wanted.selectExpr(
+            *keys,
+            "IF(count1 <= count2, item1, item2) AS item",
+            "IF(count1 <= count2, item2, item1) AS sought",
+        )
+        held = self.rows.select("basket", "item", *shared)
+        together = (
+            lookup(wanted, held, ["item", *shared], spread_by="sought", how="inner")
+            .join(held.withColumnRenamed("item", "sought"), ["basket", "sought", *shared])
+            .groupBy(keys)
+            .count()
+        )
+        counted = pairs.join(together, keys, "left")
+        return counted.withColumn("baskets", F.col("baskets") + or_zero("count")).drop("count")
+
+
 def shared_giants() -> Column:
     """The bits of the giant baskets that hold both items of a pair."""
     return F.col("giants1").bitwiseAND(F.col("giants2"))
@@ -123,39 +179,44 @@ def count_pairs(baskets: Baskets) -> DataFrame:
 
 def frequent_pairs(baskets: Baskets, min_count: int) -> DataFrame:
     """The pairs in at least `min_count` baskets, with each item's own count as its `support`."""
-    ordinary, _ = baskets.with_frequent_items(min_count).split_off_giants(min_count - 1)
-    return (
-        ordinary.pairs()
-        .groupBy("item1", "item2", "support1", "support2")
-        .agg((F.count("*") + F.bit_count(F.max(shared_giants()))).alias("baskets"))
-        .where(F.col("baskets") >= min_count)
-    )
+    listed, giants = baskets.with_frequent_items(min_count).candidate_pairs(min_count)
+    counts = listed.groupBy("item1", "item2", "support1", "support2").agg(_ordinary_baskets())
+    return giants.add_to(counts).where(F.col("baskets") >= min_count)
 
 
 def top_partners(baskets: Baskets, n: int) -> DataFrame:
     """For each `item`, the `n` partners that share the most `baskets`; ties go to the lowest.
 
-    Partners that an item meets only in the same giant baskets are all tied, so just the lowest
-    `n + 1` of each such set can make the list. Those stand in for the giants' pairs, and as four
-    giants form at most 15 sets, they are few enough to broadcast.
+    Partners that are not listed share one giant basket, so they are all tied, and only the lowest
+    `n + 1` items of that basket can make anyone's list. Those stand in for its pairs.
+    """
+    listed, giants = baskets.candidate_pairs(2)
+    counts = giants.add_to(listed.groupBy("item1", "item2").agg(_ordinary_baskets()))
+    partners = counts.select(both_ways("item1", "item2", ("item", "partner")), "baskets")
+    if giants.rows is not None:
+        lowest = top_per_group(giants.rows, ["basket"], [F.asc("item")], n + 1)
+        lowest = lowest.selectExpr("basket", "item AS partner")
+        stand_ins = lookup(giants.rows, lowest, "basket", spread_by="item")
+        stand_ins = stand_ins.where("item != partner").select("item", "partner", F.lit(1))
+        most = F.max("baskets").alias("baskets")
+        partners = partners.union(stand_ins).groupBy("item", "partner").agg(most)
+    return top_per_group(partners, ["item"], [F.desc("baskets"), F.asc("partner")], n)
+
+
+def rising_pairs(baskets: Baskets, period: str) -> DataFrame:
+    """The pairs in more `baskets` in a numbered `period` than their `previous_count`, if not zero.
+
+    That takes two baskets, so only such periods need to be listed, and those just before them.
     """
-    ordinary, giant = baskets.split_off_giants(MAX_GIANTS_FOR_PARTNERS)
-    met = ordinary.pairs().select(
-        both_ways("item1", "item2", ("item", "partner")),
-        shared_giants().alias("giants"),
-        F.lit(1).alias("meetings"),
-    )
-    lowest = top_per_group(giant, ["basket", "giants"], [F.asc("item")], n + 1)
-    lowest = lowest.withColumnsRenamed({"item": "partner", "giants": "giants2"})
-    stand_ins = (
-        giant.withColumnRenamed("giants", "giants1")
-        .join(F.broadcast(lowest), "basket")
-        .where(F.col("item") != F.col("partner"))
-        .select("item", "partner", shared_giants().alias("giants"), F.lit(0).alias("meetings"))
-    )
-    counts = (
-        met.unionByName(stand_ins)
-        .groupBy("item", "partner")
-        .agg((F.sum("meetings") + F.bit_count(F.max("giants"))).alias("baskets"))
-    )
-    return top_per_group(counts, ["item"], [F.desc("baskets"), F.asc("partner")], n)
+    listed, giants = baskets.candidate_pairs(2, period)
+    if giants.rows is not None:
+        both = F.stack(F.lit(2), period, "ordinary", F.col(period) - 1, F.lit(0))
+        listed = listed.select("item1", "item2", both.alias(period, "ordinary"))
+    counts = giants.add_to(listed.groupBy("item1", "item2", period).agg(_ordinary_baskets()))
+    just_before = Window.partitionBy("item1", "item2").orderBy(period).rangeBetween(-1, -1)
+    compared = counts.withColumn("previous_count", F.sum("baskets").over(just_before))
+    return compared.where(F.col("previous_count").between(1, F.col("baskets") - 1))
+
+
+def _ordinary_baskets() -> Column:
+    return F.sum("ordinary").alias("baskets")

@@ -2,10 +2,9 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.numbers import or_zero
 from cartwright.functions.times import month_number, month_text
 from cartwright.jobs import job
 from cartwright.operators.cleaning import with_known
@@ -16,7 +15,7 @@ from cartwright.operators.pairs import (
     Baskets,
     count_pairs,
     frequent_pairs,
-    shared_giants,
+    rising_pairs,
     top_partners,
 )
 from cartwright.operators.similarity import similar_items
@@ -105,35 +104,13 @@ def product_companions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFr
 
 @job
 def rising_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs that share more carts than in the calendar month before, when they shared some.
-
-    Such a month has two or more carts with the pair, so one giant basket can be set aside.
-    """
+    """The pairs that share more carts than in the calendar month before, when they shared some."""
     months = CARTS.load(spark, data_dir, "created_ts").select(
         F.col("cart_id").alias("basket"), month_number("created_ts").alias("month")
     )
     baskets = Baskets.stored(_load_items(spark, data_dir).join(months, "basket"))
-    ordinary, giant = baskets.split_off_giants(1)
-    giant_months = [row.month for row in giant.select("month").take(1)]
-    month = F.col("month")
-    month_before = Window.partitionBy("item1", "item2").orderBy(month).rangeBetween(-1, -1)
-    from_giant_now, from_giant_before = (
-        F.when(at.isin(giant_months), F.col("in_giant")).otherwise(0) for at in (month, month - 1)
-    )
-    return (
-        ordinary.pairs("month")
-        .groupBy("item1", "item2", "month")
-        .agg(F.count("*").alias("ordinary"), F.max(shared_giants()).alias("in_giant"))
-        .withColumns(
-            {
-                "baskets": F.col("ordinary") + from_giant_now,
-                "previous_count": or_zero(F.sum("ordinary").over(month_before)) + from_giant_before,
-            }
-        )
-        .where(F.col("previous_count").between(1, F.col("baskets") - 1))
-        .select("item1", "item2", month_text(month).alias("month"), "baskets", "previous_count")
-        .withColumnsRenamed(_SHOP_NAMES)
-    )
+    rising = rising_pairs(baskets, "month").withColumn("month", month_text(F.col("month")))
+    return rising.withColumnsRenamed(_SHOP_NAMES)
 
 
 @job

@@ -147,6 +147,17 @@ def test_top_partners_are_exact_despite_giant_baskets(items, baskets, as_if_huge
     ]
 
 
+def test_disjoint_giants_are_counted_without_listing_their_pairs(spark):
+    giants = spark.range(20_000).selectExpr("id div 2000 AS basket", "id AS item")
+    small = spark.createDataFrame([(b, i) for b in (90, 91) for i in (7, 8)], giants.schema)
+    baskets = Baskets.stored(giants.union(small))
+    assert baskets.candidate_pairs(2)[0].count() == 2
+    assert rows_of(pairs.frequent_pairs(baskets, 3)) == [(7, 8, 3, 3, 3)]
+    best = rows_of(pairs.top_partners(baskets, 1).select("item", "partner", "baskets"))
+    lowest_other = {i: (i - i % 2000 + (i % 2000 == 0), 1) for i in range(20_000)}
+    assert {item: (other, n) for item, other, n in best} == lowest_other | {7: (8, 3), 8: (7, 3)}
+
+
 def test_frequent_itemsets_of_every_size(items, baskets, as_if_huge):
     expected = {s: n for k in range(2, 9) for s, n in set_counts(baskets, k).items() if n >= 3}
     assert 4 <= max(map(len, expected)) < 8
