@@ -1,87 +1,100 @@
-"""Products to offer each shopper, learned from what others abandoned around the same products."""
+"""Products to offer each shopper, learned from the families of products that others abandoned."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.jobs import job
 from cartwright.operators.joins import lookup
-from cartwright.operators.pairs import both_ways
-from cartwright.operators.ranking import top_per_group
+from cartwright.operators.ranking import first_per_key, top_per_group
 from cartwright.operators.running import running_count, with_running
 from cartwright.plans.shop.model import load_held_products, load_member_carts
-from cartwright.sources.scratch import materialize
+from cartwright.sources.scratch import materialize, release, supersede
 
 CUTOFF = date(2023, 1, 1)
-CONTEXT_PRODUCTS = 3
-NEIGHBOURS = 15
-# Sightings added to a product's total, which weakens the votes of products that are seldom seen.
-SHRINKAGE = 20
-POPULARITY_WEIGHT = 0.001
 
 
 @job
 def remarketing_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, n: int = 10
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, n: int = 10, passes: int = 5
 ) -> DataFrame:
     """Recommend ten products to each shopper with carts before the cutoff, none of them their own.
 
-    This is an item-based nearest-neighbour model. Two products are close if shoppers took them up
-    shortly after one another, which takes a few pairs per product instead of all pairs per
-    shopper. Each product in a history votes for its neighbours, and popularity fills up the list.
+    Products are sorted into families by `passes` of label propagation over every history row, which
+    needs no pairs of products. A product's score is its share of all histories, plus its share of
+    its family times that family's share of the shopper's history. The list is the exact top `n`.
     """
     is_past = F.to_date("created_ts") < F.lit(cutoff)
     carts = load_member_carts(spark, data_dir, "created_ts").where(is_past)
-    histories = materialize(
-        load_held_products(spark, data_dir, carts)
-        .groupBy("user_id", "product_id")
-        .agg(F.min("created_ts").alias("first_seen")),
-        "histories",
-    )
-    neighbours = materialize(_neighbours(histories), "neighbours")
-    votes = lookup(histories, neighbours, "product_id", spread_by="user_id", how="inner").select(
-        "user_id", F.inline("votes")
-    )
-    # A vote of minus infinity rules out a shopper's own products without another join.
-    owned = histories.select("user_id", "product_id", F.lit(float("-inf")).alias("score"))
+    held = load_held_products(spark, data_dir, carts).select("user_id", "product_id")
+    histories = materialize(held.distinct(), "histories")
+    total = max(histories.count(), 1)
+    products = _product_families(histories, total, passes)
+
+    # Minus infinity rules out a shopper's own products without another join.
+    owned = histories.withColumn("score", F.lit(float("-inf")))
     scores = (
-        votes.unionByName(_popular_offers(histories, n))
+        _offers(histories, products, total, n)
         .unionByName(owned)
         .groupBy("user_id", "product_id")
-        .agg(F.sum("score").alias("score"))
-        .where(F.col("score") > 0)
+        .agg(F.max("score").alias("score"), F.min("score").alias("lowest"))
+        .where(F.col("lowest") > 0)
     )
     offers = top_per_group(scores, ["user_id"], [F.desc("score"), F.asc("product_id")], n)
     return offers.select("user_id", "position", "product_id", "score")
 
 
-def _neighbours(histories: DataFrame) -> DataFrame:
-    """Per product, its `votes`: the closest other products, each with a score."""
-    steps = with_running(histories, ["user_id"], ["first_seen", "product_id"], step=running_count())
-    steps = materialize(steps.drop("first_seen"), "history-steps")
-    ahead = F.explode(F.sequence(F.col("step") + 1, F.col("step") + CONTEXT_PRODUCTS))
-    close = steps.withColumn("step", ahead).join(
-        steps.withColumnRenamed("product_id", "later"), ["user_id", "step"]
-    )
-    names = ("product_id", "neighbour")
-    sightings = close.select(both_ways("product_id", "later", names)).groupBy(*names).count()
-    closest_first = [F.desc("count"), F.asc("neighbour")]
-    nearest = top_per_group(sightings, ["product_id"], closest_first, NEIGHBOURS)
-    share = F.col("count") / (F.sum("count").over(Window.partitionBy("product_id")) + SHRINKAGE)
-    vote = F.struct(F.col("neighbour").alias("product_id"), "score")
-    scored = nearest.withColumn("score", share)
-    return scored.groupBy("product_id").agg(F.collect_list(vote).alias("votes"))
-
-
-def _popular_offers(histories: DataFrame, n: int) -> DataFrame:
-    """For each shopper, enough of the most popular products that `n` are left without their own."""
-    popularity = materialize(histories.groupBy("product_id").count(), "popularity")
-    ranked = with_running(popularity, [], [-F.col("count"), "product_id"], rank=running_count())
-    ranked = materialize(ranked.drop("count"), "ranks")
-    wanted = histories.groupBy("user_id").count().select(
-        "user_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("count") + n)).alias("rank")
-    )
-    return lookup(wanted, ranked, "rank", spread_by="user_id", how="inner").select(
-        "user_id", "product_id", (POPULARITY_WEIGHT / F.col("rank")).alias("score")
-    )
+def _product_families(histories: DataFrame, total: int, passes: int) -> DataFrame:
+    """Each product's `family`, and the number of history rows that it has as `links`."""
+    products = histories.groupBy("product_id").agg(F.count("*").alias("links"))
+    shoppers = histories.groupBy("user_id").agg(F.count("*").alias("links"))
+    products, shoppers = materialize(products, "products"), materialize(shoppers, "shoppers")
+    labelled = materialize(products.withColumn("family", F.col("product_id")), "families")
+    for _ in range(passes):
+        tastes = materialize(_adopt_family(shoppers, labelled, histories, total), "tastes")
+        relabelled = _adopt_family(products, tastes, histories, total)
+        labelled = supersede(labelled, relabelled, "families")
+        release(tastes)
+    return labelled
+
+
+def _adopt_family(own: DataFrame, others: DataFrame, histories: DataFrame, total: int) -> DataFrame:
+    """Give one side of the histories the family that most exceeds chance among its partners.
+
+    The excess is counted in whole rows, and ties go by a lot that all share, which lets families
+    grow. Discounting chance keeps a best seller from drawing everything into one family.
+    """
+    key, other_key = own.columns[0], others.columns[0]
+    votes = lookup(histories, others.drop("links"), other_key, key).groupBy(key, "family").count()
+    votes = lookup(lookup(votes, own, key, "family"), _family_sizes(others), "family", key)
+    excess = F.round(F.col("count") - F.col("links") * (F.col("family_links") / total))
+    best = first_per_key(votes, [key], [excess.desc(), F.xxhash64("family").asc()])
+    return best.select(key, "links", "family")
+
+
+def _family_sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("family").agg(F.sum("links").alias("family_links"))
+
+
+def _offers(histories: DataFrame, products: DataFrame, total: int, n: int) -> DataFrame:
+    """The most popular products overall, and of each family that a shopper has a product of.
+
+    Within each such list scores fall with popularity, so `n` more than the shopper has of it are
+    all that can make their top `n`.
+    """
+
+    def leading(wanted: DataFrame, keys: list[str], score: Column) -> DataFrame:
+        ranked = with_running(products, keys, [-F.col("links"), "product_id"], rank=running_count())
+        places = wanted.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("count") + n)))
+        found = lookup(places, materialize(ranked, "ranks"), [*keys, "rank"], "user_id", "inner")
+        return found.select("user_id", "product_id", score.alias("score"))
+
+    lengths = histories.groupBy("user_id").count()
+    labelled = lookup(histories, products, "product_id", "user_id")
+    tastes = labelled.groupBy("user_id", "family").count()
+    tastes = lookup(tastes, lengths.withColumnRenamed("count", "length"), "user_id", "family")
+    tastes = materialize(lookup(tastes, _family_sizes(products), "family", "user_id"), "tastes")
+    overall = F.col("links") / total
+    in_family = F.col("links") / F.col("family_links") * F.col("count") / F.col("length")
+    return leading(lengths, [], overall).union(leading(tastes, ["family"], overall + in_family))

@@ -10,17 +10,15 @@ from cartwright.plans.shop.model import load_member_carts
 from cartwright.sources.scratch import materialize
 
 SEED = 7
-# Both in standard deviations. The search ends when no centre moves further than the tolerance.
-CELL_WIDTH = 0.1
-CENTRE_TOLERANCE = 0.005
+# In standard deviations. The search ends when no centre moves further than this.
+CENTRE_TOLERANCE = 1e-6
 
 
 @job
 def shopper_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Cluster identified shoppers by k-means on standardized log carts, log value and idle days.
 
-    The centres are fitted to a fine grid of weighted cells, so the many passes of k-means do not
-    grow with the shoppers. Segments are numbered by rising value, which keeps their meaning stable.
+    Segments are numbered by rising value, which keeps their meaning stable.
     """
     price = F.col("cart_total_unrounded")
     shoppers = materialize(
@@ -42,13 +40,9 @@ def shopper_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> D
         return described.drop("last_day").withColumn("segment", F.lit(0))
 
     scaled = [(axis - mean) / (spread or 1.0) for axis, mean, spread in zip(axes, means, spreads)]
-    cells = shoppers.groupBy(*(F.floor(axis / CELL_WIDTH) for axis in scaled)).agg(
-        array_to_vector(F.array(*map(F.avg, scaled))).alias("features"),
-        F.count("*").alias("shoppers"),
-    )
-    k_means = KMeans(k=segments, weightCol="shoppers", seed=SEED, maxIter=100, tol=CENTRE_TOLERANCE)
-    model = k_means.fit(materialize(cells.select("features", "shoppers"), "shopper-cells"))
     points = described.withColumn("features", array_to_vector(F.array(*scaled)))
+    k_means = KMeans(k=segments, seed=SEED, initSteps=segments, maxIter=100, tol=CENTRE_TOLERANCE)
+    model = k_means.fit(points.select("features"))
     values = [centre[0] for centre in model.clusterCenters()]
     by_value = sorted(range(len(values)), key=values.__getitem__)
     segment = F.array_position(F.lit(by_value), F.col("prediction")).cast("int") - 1

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.times import month_number, month_text
@@ -17,53 +17,64 @@ from cartwright.sources.scratch import materialize
 
 DIMENSIONS = ("state_code", "site_id", "payment_mode_id", "price_band")
 REGULAR_PRICE_MARGIN = 0.1
-_RISE = ("product_id", "month")
+# The product is wrapped in a struct, so that the unknown product joins like any other.
+_RISE = ("product", "month")
 
 
 @job
 def abandonment_increase_drivers(
-    spark: SparkSession, data_dir: str, segments_per_rise: int = 3
+    spark: SparkSession, data_dir: str, min_z: float = 3.0
 ) -> DataFrame:
-    """Explain each monthly rise of a product by the few segments that account for it best.
+    """Explain each monthly rise of a product by the segments that clearly drive it, if any do.
 
     A segment fixes any of state, site, payment mode and price band; `dimensions` names those it
     fixes, which tells an unknown value from an open one. Its `z_score` is its own increase in
     units of counting noise. That peaks at the segment that really moved: a wider one adds noise
-    without increase, and a narrower one loses part of the increase. Segments are picked best
-    first and never overlap, so their contributions and the `other_change` outside them add up to
-    the increase. A launch month has no rise to explain.
+    without increase, and a narrower one loses part of the increase.
+
+    Segments that do not overlap are named best first, for as long as one has grown by `min_z` and
+    has outgrown the rest by as much. What they leave over is one more row, whose `cause` is
+    `across_the_board`, or `launch` in a product's first month. So every rise has rows whose
+    contributions add up to it, and `is_evident` is false where one could be mere noise.
     """
     cells = materialize(_finest_cells(spark, data_dir), "abandonment-cells")
-    picked = _pick_disjoint(_growing_segments(cells), segments_per_rise)
-    fixed = (F.when(_fixes("fixed", name), name) for name in DIMENSIONS)
-    explained = F.sum("contribution").over(Window.partitionBy(*_RISE))
-    return picked.select(
-        "product_id",
+    causes = _causes(_segments(cells), min_z)
+    fixed = (F.when(_fixes(F.col("fixed"), name), name) for name in DIMENSIONS)
+    cause = F.when(F.col("fixed") > 0, "segment").when(F.isnull("previous_month"), "launch")
+    contribution = F.col("entry_count") - F.col("previous_count")
+    z_score = _growth(F.col("previous_count"), F.col("entry_count"))
+    return causes.select(
+        "product.product_id",
         month_text(F.col("month")).alias("month_year"),
         month_text(F.col("previous_month")).alias("previous_month"),
         "increase",
-        "position",
+        (F.col("place") + 1).alias("position"),
+        cause.otherwise("across_the_board").alias("cause"),
         F.concat_ws(",", *fixed).alias("dimensions"),
         *DIMENSIONS,
         "previous_count",
         "entry_count",
-        "contribution",
-        (F.col("contribution") / F.col("increase")).alias("share_of_increase"),
-        "z_score",
-        (F.col("increase") - explained).alias("other_change"),
+        contribution.alias("contribution"),
+        (contribution / F.col("increase")).alias("share_of_increase"),
+        z_score.alias("z_score"),
+        (F.abs(z_score) >= min_z).alias("is_evident"),
     )
 
 
-def _fixes(mask: str, dimension: str) -> Column:
+def _fixes(mask: Column, dimension: str) -> Column:
     return F.getbit(mask, F.lit(DIMENSIONS.index(dimension))) == 1
 
 
+def _growth(before: Column, after: Column) -> Column:
+    return (after - before) / F.sqrt(after + before)
+
+
 def _finest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries per product, month and value of all dimensions."""
     entries = ENTRIES.load(
         spark, data_dir, "cart_id", "product_id", "quantity", "entry_total", "entry_total_unrounded"
     )
-    banded = _with_price_band(materialize(with_known(entries, "cart_id", "product_id"), "entries"))
+    banded = _with_price_band(materialize(with_known(entries, "cart_id"), "entries"))
     carts = load_carts_with_state(spark, data_dir, "created_ts", "site_id", "payment_mode_id")
     return (
         banded.groupBy("cart_id", "product_id", "price_band")
@@ -92,57 +103,71 @@ def _with_price_band(entries: DataFrame) -> DataFrame:
     return priced.withColumn("price_band", band)
 
 
-def _growing_segments(cells: DataFrame) -> DataFrame:
-    """Every segment of every rise that has more entries than in the month compared with."""
-    monthly = cells.groupBy(*_RISE).agg(F.sum("entry_count").alias("entry_count"))
-    rises = with_known(rising_months(monthly), "previous_month").drop("entry_count")
+def _segments(cells: DataFrame) -> DataFrame:
+    """The counts in both months of every segment of every rise. With `fixed` 0 it is the whole."""
+    product = F.struct("product_id").alias("product")
+    monthly = cells.groupBy("product_id", "month").agg(F.sum("entry_count").alias("entry_count"))
+    rises = rising_months(monthly).select(product, "month", "previous_month", "increase")
     compared = rises.withColumn("cell_month", F.explode(F.array("previous_month", "month"))).join(
-        cells.withColumnRenamed("month", "cell_month"), ["product_id", "cell_month"]
+        cells.select(product, F.col("month").alias("cell_month"), *DIMENSIONS, "entry_count"),
+        ["product", "cell_month"],
     )
-    is_current = (F.col("cell_month") == F.col("month")).cast("int")
-    # Shuffling by rise comes first, so that the fifteenfold expansion stays within each task.
+    is_current, fixed = (F.col("cell_month") == F.col("month")).cast("int"), F.col("fixed")
+    finest = F.when(F.isnull("previous_month"), 0).otherwise(2 ** len(DIMENSIONS) - 1)
+    # Shuffling by rise comes first, so that the sixteenfold expansion stays within each task.
     return (
         compared.repartition(*_RISE)
-        .withColumn("fixed", F.explode(F.lit(list(range(1, 2 ** len(DIMENSIONS))))))
-        .withColumns({name: F.when(_fixes("fixed", name), F.col(name)) for name in DIMENSIONS})
+        .withColumn("fixed", F.explode(F.sequence(F.lit(0), finest)))
+        .withColumns({name: F.when(_fixes(fixed, name), F.col(name)) for name in DIMENSIONS})
         .groupBy(*_RISE, "previous_month", "increase", "fixed", *DIMENSIONS)
         .agg(
             F.sum(F.col("entry_count") * (1 - is_current)).alias("previous_count"),
             F.sum(F.col("entry_count") * is_current).alias("entry_count"),
         )
-        .withColumn("contribution", F.col("entry_count") - F.col("previous_count"))
-        .where(F.col("contribution") > 0)
-        .withColumn("noise", F.sqrt(F.col("entry_count") + F.col("previous_count")))
-        .withColumn("z_score", F.col("contribution") / F.col("noise"))
     )
 
 
-def _pick_disjoint(segments: DataFrame, n: int) -> DataFrame:
-    """Per rise, take the best segment `n` times, each time ruling out all that overlap it.
+def _causes(segments: DataFrame, min_z: float) -> DataFrame:
+    """Per rise, the segments that stand out and then the rest, each with its `place`.
 
-    Of equally good segments the simplest wins. All steps share one sort.
+    The candidates of a rise are at most the combinations of the dimensions' values. They are gone
+    through once, best first. The list of causes begins with the rest, at first the whole.
     """
-    best_first = (
-        Window.partitionBy(*_RISE)
-        .orderBy(F.desc("z_score"), "complexity", "fixed", *DIMENSIONS)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    segment = F.struct("fixed", *DIMENSIONS)
-    is_open, is_best = F.isnull("position"), segment == F.col("best")
-    apart = reduce(
-        or_,
-        (
-            _fixes("fixed", name) & _fixes("best.fixed", name) & ~F.equal_null(name, f"best.{name}")
-            for name in DIMENSIONS
-        ),
+
+    def consider(causes: Column, candidate: Column) -> Column:
+        rest, named = causes[0], F.slice(causes, 2, F.size(causes))
+        is_cause = F.forall(named, lambda other: _are_apart(candidate, other)) & (
+            _gain_in_share(candidate, rest) >= min_z
+        )
+        for count in ("previous_count", "entry_count"):
+            rest = rest.withField(count, rest[count] - candidate[count])
+        extended = F.concat(F.array(rest), named, F.array(candidate))
+        return F.when(is_cause, extended).otherwise(causes)
+
+    segment = F.struct("fixed", *DIMENSIONS, "previous_count", "entry_count")
+    is_whole, growth = F.col("fixed") == 0, _growth(F.col("previous_count"), F.col("entry_count"))
+    ranked = F.struct(-growth, F.bit_count("fixed"), segment.alias("segment"))
+    candidates = F.collect_list(F.when(~is_whole & (growth >= min_z), ranked))
+    rises = segments.groupBy(*_RISE, "previous_month", "increase").agg(
+        F.max(F.when(is_whole, segment)).alias("whole"), F.sort_array(candidates).alias("ranked")
     )
-    remaining = segments.withColumns(
-        {"complexity": F.bit_count("fixed"), "position": F.lit(None).cast("int")}
+    judged = rises.withColumn("causes", F.aggregate("ranked.segment", F.array("whole"), consider))
+    rest_last = F.array_append(F.slice("causes", 2, F.size("causes")), F.col("causes")[0])
+    causes = judged.select("*", F.posexplode(rest_last).alias("place", "cause"))
+    return causes.select(*_RISE, "previous_month", "increase", "place", "cause.*").where(
+        F.col("entry_count") != F.col("previous_count")
     )
-    for position in range(1, n + 1):
-        remaining = (
-            remaining.withColumn("best", F.first(F.when(is_open, segment), True).over(best_first))
-            .withColumn("position", F.coalesce("position", F.when(is_best, position)))
-            .where(~is_open | apart)
-        )
-    return remaining.where(~is_open)
+
+
+def _are_apart(one: Column, other: Column) -> Column:
+    """Whether two segments fix some dimension to different values."""
+    both = one.fixed.bitwiseAND(other.fixed)
+    return reduce(or_, (_fixes(both, d) & ~F.equal_null(one[d], other[d]) for d in DIMENSIONS))
+
+
+def _gain_in_share(part: Column, whole: Column) -> Column:
+    """By how many standard errors a part's share of the whole rose; null if it could not vary."""
+    before, after = whole.previous_count.cast("double"), whole.entry_count.cast("double")
+    pooled = F.try_divide(part.previous_count + part.entry_count, before + after)
+    error = F.sqrt(pooled * (1 - pooled) * before * after * (before + after))
+    return F.try_divide(part.entry_count * before - part.previous_count * after, error)

@@ -5,9 +5,12 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import combinations, count, pairwise, product
 
+import pytest
+
 from cartwright.plans.shop.explanations import DIMENSIONS, abandonment_increase_drivers
 from cartwright.sources.feeds import ADDRESSES, CARTS, ENTRIES, REGIONS
-from tests.comparison import cleaned_rows, rows_of
+from cartwright.specs import load_specs
+from tests.comparison import cleaned_rows, rows_of, run_sql
 from tests.feeds import NOON, cart, entry, write_feed
 
 DESCRIBED_ENTRIES = """
@@ -22,70 +25,89 @@ DESCRIBED_ENTRIES = """
         CASE WHEN priced.price = 0 THEN 'zero' WHEN ratio < 0.9 THEN 'low'
             WHEN ratio > 1.1 THEN 'high' WHEN is_priced THEN 'regular' END
     FROM priced JOIN located_cart c USING (cart_id)"""
+STEADY = list(product([1, 2, 3], [1, 2], [1, 2], [10.0] * 3))
 
 
-def test_planted_causes_of_a_rise_are_found(spark, tmp_path):
-    steady = list(product([1, 2, 3], [1, 2], [1, 2], [10.0] * 3))
-    in_one_state_and_site = [(2, 1, mode, price) for mode in (1, 2) for price in (10.0, None)] * 10
-    free_elsewhere = [(3, site, mode, 0.0) for site in (1, 2) for mode in (1, 2)] * 3
-    months = {4: steady, 5: steady + in_one_state_and_site + free_elsewhere}
+def causes_in_may(spark, folder, april, may) -> list[tuple]:
+    """Explain two months of one product's entries, each a state, site, payment mode and price."""
     carts, entries, keys = [], [], count()
-    for month, lines in months.items():
+    for month, lines in {4: april, 5: may}.items():
         for (state, site, mode, price), pk in zip(lines, keys):
             created = datetime(2022, month, 1)
             carts.append(cart(pk, created, deliveryaddress=state, site=site, paymentmode=mode))
             entries.append(entry(pk, order=pk, totalprice=price))
-    write_feed(tmp_path, CARTS, carts)
-    write_feed(tmp_path, ENTRIES, entries)
-    write_feed(tmp_path, ADDRESSES, [(pk, NOON, NOON, pk) for pk in (1, 2, 3)])
-    write_feed(tmp_path, REGIONS, [(pk, NOON, NOON, f"S{pk}") for pk in (1, 2, 3)])
-
-    causes = abandonment_increase_drivers(spark, str(tmp_path)).orderBy("position")
-    shown = ["increase", "dimensions", "state_code", "site_id", "price_band", "contribution"]
-    assert rows_of(causes.select(shown)) == [
-        (52, "state_code,site_id", "S2", 1, None, 40),
-        (52, "state_code,price_band", "S3", None, "zero", 12),
+    write_feed(folder, CARTS, carts)
+    write_feed(folder, ENTRIES, entries)
+    write_feed(folder, ADDRESSES, [(pk, NOON, NOON, pk) for pk in range(9)])
+    write_feed(folder, REGIONS, [(pk, NOON, NOON, f"S{pk}") for pk in range(9)])
+    causes = abandonment_increase_drivers(spark, str(folder)).orderBy("month_year", "position")
+    shown = ["cause", "dimensions", "state_code", "site_id", "price_band", "contribution"]
+    launch, *rest = rows_of(causes.select(*shown, "is_evident"))
+    assert launch == ("launch", "", None, None, None, len(april), True)
+    return rest
+
+
+def test_planted_causes_of_a_rise_are_found(spark, tmp_path):
+    in_one_state_and_site = [(2, 1, mode, price) for mode in (1, 2) for price in (10.0, None)] * 10
+    free_elsewhere = [(3, site, mode, 0.0) for site in (1, 2) for mode in (1, 2)] * 3
+    may = STEADY + in_one_state_and_site + free_elsewhere
+    assert causes_in_may(spark, tmp_path, STEADY, may) == [
+        ("segment", "state_code,site_id", "S2", 1, None, 40, True),
+        ("segment", "state_code,price_band", "S3", None, "zero", 12, True),
     ]
-    assert causes.first().other_change == 0
-
-
-def test_every_rise_is_explained_by_segments_that_do_not_overlap(spark, awkward_dir, as_if_huge):
-    rises = cleaned_rows(
-        """SELECT product_id, strftime(created_ts, '%Y-%m') AS month,
-            count(*) - lag(count(*)) OVER (PARTITION BY product_id ORDER BY month) AS increase
-        FROM cart_line WHERE product_id IS NOT NULL GROUP BY 1, 2 QUALIFY increase > 0""",
-        awkward_dir,
-    )
-    explained = defaultdict(list)
-    for row in abandonment_increase_drivers(spark, awkward_dir).collect():
-        assert row.contribution == row.entry_count - row.previous_count > 0
-        explained[row.product_id, row.month_year, row.increase].append(row)
-    assert set(explained) == set(rises)
-    for segments in explained.values():
-        for one, other in combinations(segments, 2):
-            both_fix = set(one.dimensions.split(",")) & set(other.dimensions.split(","))
-            assert any(one[name] != other[name] for name in both_fix)
-
-
-def test_each_segment_is_the_best_that_brute_force_finds(spark, awkward_dir):
-    counts = defaultdict(lambda: defaultdict(Counter))
+
+
+def test_as_many_segments_are_named_as_stand_out(spark, tmp_path):
+    april = [(state, site, 1, 10.0) for state in range(6) for site in range(6)] * 10
+    may = april + [(n, n, 1, 10.0) for n in range(5)] * 80
+    expected = [("segment", "state_code,site_id", f"S{n}", n, None, 80, True) for n in range(5)]
+    assert causes_in_may(spark, tmp_path, april, may) == expected
+
+
+@pytest.mark.parametrize(("added", "is_evident"), [(STEADY * 9, True), (STEADY[:1], False)])
+def test_an_even_or_tiny_rise_blames_no_segment(spark, tmp_path, added, is_evident):
+    causes = causes_in_may(spark, tmp_path, STEADY, STEADY + added)
+    assert causes == [("across_the_board", "", None, None, None, len(added), is_evident)]
+
+
+def test_every_rise_is_explained_in_full(spark, awkward_dir, as_if_huge):
+    explained = Counter()
+    for row in abandonment_increase_drivers(spark, awkward_dir, min_z=1.0).collect():
+        explained[row.product_id, row.month_year] += row.contribution
+    rises = run_sql(load_specs()["abandonment_increase"], awkward_dir).to_pylist()
+    assert explained == {(r["product_id"], r["month_year"]): r["increase"] for r in rises}
+
+
+def test_the_segments_are_those_that_brute_force_picks(spark, awkward_dir):
+    min_z, counts = 1.1, defaultdict(lambda: defaultdict(Counter))
     for product_id, month, *values in cleaned_rows(DESCRIBED_ENTRIES, awkward_dir):
-        for size in range(1, len(DIMENSIONS) + 1):
+        for size in range(len(DIMENSIONS) + 1):
             counts[product_id][month].update(combinations(zip(DIMENSIONS, values), size))
     picks = defaultdict(list)
-    for row in abandonment_increase_drivers(spark, awkward_dir).orderBy("position").collect():
-        picks[row.product_id, row.previous_month, row.month_year].append(row)
+    causes = abandonment_increase_drivers(spark, awkward_dir, min_z).where("cause = 'segment'")
+    for row in causes.orderBy("position").collect():
+        picks[row.product_id, row.month_year].append(row)
+
+    def stands_out(segment):
+        pooled = (before[segment] + after[segment]) / (before[()] + after[()])
+        if not before[()] or pooled == 1:
+            return False
+        error = math.sqrt(pooled * (1 - pooled) * (1 / before[()] + 1 / after[()]))
+        return after[segment] / after[()] - before[segment] / before[()] >= min_z * error
 
     assert picks
-    for (product_id, earlier, later), rows in picks.items():
-        assert (earlier, later) in pairwise(sorted(counts[product_id]))
-        before, after = counts[product_id][earlier], counts[product_id][later]
-        scores = {s: n / math.sqrt(before[s] + after[s]) for s, n in (after - before).items()}
-        for row in rows:
-            fixed = {name: row[name] for name in row.dimensions.split(",")}
-            segment = tuple(fixed.items())
-            assert (row.previous_count, row.entry_count) == (before[segment], after[segment])
-            assert row.z_score == scores[segment] == max(scores.values())
-            scores = {s: z for s, z in scores.items() if any(fixed.get(n, v) != v for n, v in s)}
-        assert len(rows) == 3 or not scores
-        assert sum(row.contribution for row in rows) + rows[0].other_change == rows[0].increase
+    for product_id, months in counts.items():
+        for earlier, later in pairwise(sorted(months)):
+            before, after = months[earlier].copy(), months[later].copy()
+            scores = {s: n / math.sqrt(before[s] + after[s]) for s, n in (after - before).items()}
+            scores = {s: z for s, z in scores.items() if s and z >= min_z and () in scores}
+            for row in picks[product_id, later]:
+                fixed = {name: row[name] for name in row.dimensions.split(",")}
+                segment = tuple(fixed.items())
+                assert (row.previous_count, row.entry_count) == (before[segment], after[segment])
+                best = max(map(scores.get, filter(stands_out, scores)))
+                assert row.z_score == scores[segment] == best
+                apart = (s for s in scores if any(fixed.get(name, v) != v for name, v in s))
+                scores = {other: scores[other] for other in apart}
+                before[()], after[()] = before[()] - before[segment], after[()] - after[segment]
+            assert not any(map(stands_out, scores))

@@ -11,7 +11,7 @@ from cartwright.models.recommendations import remarketing_recommendations
 from cartwright.models.segments import shopper_segments
 from cartwright.sources.feeds import CARTS, ENTRIES, USERS
 from tests.comparison import assert_same_rows, cleaned_rows, query_cleaned, rows_of
-from tests.feeds import awkward_rows, cart, write_feed
+from tests.feeds import awkward_rows, cart, entry, write_feed
 
 
 def test_propensity_ranks_and_is_calibrated_on_later_carts(spark, large_dir):
@@ -79,6 +79,17 @@ def test_recommendations_are_complete_on_awkward_rows(spark, awkward_dir, as_if_
     assert checked_recommendations(spark, awkward_dir)
 
 
+def test_a_long_history_relates_its_first_product_to_its_last(spark, tmp_path):
+    family, best_sellers = list(range(30)), list(range(100, 140))
+    histories = [family[:1], *[family] * 4, family[-1:], *[best_sellers] * 10]
+    lines = [(user, product) for user, held in enumerate(histories) for product in held]
+    write_feed(tmp_path, USERS, [])
+    write_feed(tmp_path, CARTS, [cart(user, user=user) for user in range(len(histories))])
+    write_feed(tmp_path, ENTRIES, [entry(pk, *line) for pk, line in enumerate(lines)])
+    offers = remarketing_recommendations(spark, str(tmp_path), n=1)
+    assert offers.where("user_id = 0").first().product_id == family[-1]
+
+
 SHOPPER_FACTS = """
     SELECT user_id, count(*) AS cart_count, sum(greatest(price, 0)) AS total_value,
         (max(max(created_ts::DATE)) OVER () - max(created_ts::DATE))::INTEGER AS idle_days
@@ -109,12 +120,26 @@ def test_segments_of_awkward_or_identical_shoppers(spark, awkward_dir, tmp_path)
     assert sorted(rows_of(twins)) == [(1, 1, 0.0, 0, 0), (2, 1, 0.0, 0, 0)]
 
 
+def test_close_but_different_shoppers_fill_all_segments(spark, tmp_path):
+    write_feed(tmp_path, USERS, [])
+    carts = [cart(n, user=n, totalprice=(20 if n % 2 else 2000) + n / 1000) for n in range(200)]
+    shoppers = shopper_segments(spark, write_feed(tmp_path, CARTS, carts)).collect()
+    assert {shopper.segment for shopper in shoppers} == set(range(5))
+
+
 def test_the_forecast_beats_repeating_last_month(spark, large_dir):
     products = product_abandonment_forecast(spark, large_dir).toPandas()
     errors = products[["forecast_carts", "previous_carts"]].sub(products.actual_carts, axis=0).abs()
     assert errors.forecast_carts.mean() < 0.9 * errors.previous_carts.mean()
 
 
+def test_close_but_different_shoppers_fill_all_segments(spark, tmp_path):
+    write_feed(tmp_path, USERS, [])
+    carts = [cart(n, user=n, totalprice=(20 if n % 2 else 2000) + n / 1000) for n in range(200)]
+    shoppers = shopper_segments(spark, write_feed(tmp_path, CARTS, carts)).collect()
+    assert {shopper.segment for shopper in shoppers} == set(range(5))
+
+
 def test_the_forecast_ignores_carts_from_its_month_on(spark, awkward_dir, tmp_path):
     forecast = product_abandonment_forecast(spark, awkward_dir).toArrow()
     counts = """
