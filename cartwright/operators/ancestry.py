@@ -5,18 +5,21 @@ parent of that stretch's last node. Appending the stretch of the node beyond mak
 geometrically. `status` stays null until it is known how the line ends.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.functions.numbers import add_known
 from cartwright.operators.joins import lookup
-from cartwright.sources.scratch import materialize
+from cartwright.sources.scratch import materialize, supersede
 
 ROOTED = "rooted"
 ORPHANED = "orphaned"
 CYCLIC = "cyclic"
+PASSES_WITHOUT_TIERS = 4
+NODES_PER_LANDMARK = 16
 
 
 def ancestry_lines(
@@ -32,21 +35,61 @@ def ancestry_lines(
     return _follow(nodes, key, parent, arrays, partial(_append_line, list(arrays)))
 
 
-def line_ends(nodes: DataFrame, key: str, parent: str) -> DataFrame:
+def ancestry_tiers(nodes: DataFrame, key: str, parent: str, value: Column) -> list[DataFrame]:
+    """All lines of ancestors in pieces, whose total size is near-linear at any depth.
+
+    A tier gives each of its nodes a `stretch` of values, its own first, and a node `beyond`, whose
+    stretch in the next tier continues the line. The first tier has all nodes, and is the only one
+    unless some line is very long. Then stretches end below landmarks, a few nodes drawn by lot, and
+    the landmarks form the next tier. On a ring, a line may go round more than once.
+    """
+    tiers, nodes = [], nodes.select(key, F.array(value), parent).toDF("id", "own", "up")
+    alone, piece = {**_summary_of("id"), "stretch": F.col("own")}, ["node", "stretch", "beyond"]
+    append = partial(_append_summary, stretch=F.concat)
+    while True:
+        passes = 1 if tiers else PASSES_WITHOUT_TIERS
+        if (lines := _follow(nodes, "id", "up", alone, append, passes)) is not None:
+            return [*tiers, lines.select(piece)]
+        is_landmark = F.xxhash64(F.lit(len(tiers)), "node") % NODES_PER_LANDMARK == 0
+        cut = _follow(nodes, "id", "up", alone, append, hidden=is_landmark)
+        tiers.append(materialize(cut.select(piece), "tier"))
+        nodes = tiers[-1].where(is_landmark).toDF("id", "own", "up")
+
+
+def line_ends(nodes: DataFrame, key: str, parent: str, peak_of: str | None = None) -> DataFrame:
     """For each `node`, the `status` and `end` of its line: the top, or a ring's lowest node.
 
-    A cyclic line also has its `ring_length`. Each node needs only a few numbers, so this copes
-    even with one chain or ring through the whole table.
+    A cyclic line also has its `ring_length`. With `peak_of`, each line has that column's greatest
+    value as `peak`, and one that is not cyclic has its `length`. Each node needs only a few
+    numbers, so this copes even with one chain or ring through the whole table.
     """
-    stretch = {
-        "length": F.lit(1).cast("bigint"),
-        "lowest": F.col(key),
-        "lowest_at": F.lit(0).cast("bigint"),
-        "end": F.col(key),
-        "ring_length": F.lit(None).cast("bigint"),
-    }
-    ends = _follow(nodes, key, parent, stretch, _append_summary)
-    return ends.select("node", "status", "end", "ring_length")
+    alone = {**_summary_of(key), "peak": F.col(peak_of or key)}
+    ends = _follow(nodes, key, parent, alone, partial(_append_summary, peak=F.greatest))
+    measures = ["peak", "length"] if peak_of else []
+    return ends.select("node", "status", "end", "ring_length", *measures)
+
+
+def subtree_totals(forest: DataFrame, sums: Sequence[str], distances: Sequence[str]) -> DataFrame:
+    """Aggregate over each `node` of a forest and all below it. A root's `parent` must be null.
+
+    Columns in `sums` are added up. For those in `distances`, the result is the greatest of a value
+    plus the steps up from its node. In pass k every node hands what it has gathered, which reaches
+    2^k levels down, to its ancestor 2^k steps up.
+    """
+    state, steps = materialize(forest.select("node", "parent", *sums, *distances), "subtrees"), 1
+    aggregates = [*(F.sum(n).alias(n) for n in sums), *(F.max(n).alias(n) for n in distances)]
+    while not (senders := state.where(F.isnotnull("parent"))).isEmpty():
+        farther = ((F.col(name) + steps).alias(name) for name in distances)
+        handed_up = senders.select(F.col("parent").alias("node"), *sums, *farther)
+        jumps = senders.select("node", "parent").toDF("parent", "above")
+        gathered = (
+            lookup(state, jumps, "parent", spread_by="node")
+            .unionByName(handed_up, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.max("above").alias("parent"), *aggregates)
+        )
+        state, steps = supersede(state, gathered, "subtrees"), 2 * steps
+    return state.drop("parent")
 
 
 def _follow(
@@ -55,11 +98,14 @@ def _follow(
     parent: str,
     stretch: Mapping[str, Column],
     append: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+    max_passes: int | None = None,
+    hidden: Column | None = None,
+) -> DataFrame | None:
     """Triple the stretches until all are finished, which takes about log3(depth) passes.
 
     `append` gets each row with the row of the node beyond as the struct `upper`. Only parents take
-    part in the passes; everyone else appends their parent's finished line at the end.
+    part in the passes; everyone else appends their parent's finished line at the end. To those
+    below it, a `hidden` node is unknown. Gives None if `max_passes` are not enough.
     """
     alone = nodes.select(
         F.col(key).alias("node"),
@@ -73,15 +119,17 @@ def _follow(
         return append(lookup(rows, upper, "beyond", spread_by="node")).select(alone.columns)
 
     parents = alone.join(nodes.select(F.col(parent).alias("node")).distinct(), "node", "left_semi")
-    known = unfinished = materialize(parents, "parents")
+    visible = parents if hidden is None else parents.where(~hidden)
+    known = unfinished = materialize(visible, "parents")
     finished = []
-    while True:
+    while len(finished) != max_passes:
         extended = materialize(extend(extend(unfinished, known), known), "ancestry")
         known = reduce(DataFrame.unionByName, finished, extended)
         unfinished = extended.where(F.isnull("status"))
         if unfinished.isEmpty():
             return extend(alone, known)
         finished.append(extended.where(F.isnotnull("status")))
+    return None
 
 
 def _append_line(arrays: list[str], rows: DataFrame) -> DataFrame:
@@ -108,8 +156,27 @@ def _append_line(arrays: list[str], rows: DataFrame) -> DataFrame:
     )
 
 
-def _append_summary(rows: DataFrame) -> DataFrame:
-    """Two adjoining stretches with the same lowest node have gone once around a ring."""
+def _summary_of(key: str) -> dict[str, Column]:
+    """What `_append_summary` needs to know of a stretch of one node."""
+    return {
+        "length": F.lit(1).cast("bigint"),
+        "lowest": F.col(key),
+        "lowest_at": F.lit(0).cast("bigint"),
+        "end": F.col(key),
+        "ring_length": F.lit(None).cast("bigint"),
+    }
+
+
+def _append_summary(rows: DataFrame, **combiners: Callable[[str, str], Column]) -> DataFrame:
+    """Two adjoining stretches with the same lowest node have gone once around a ring.
+
+    `combiners` say how further columns of an unfinished stretch take in those of the upper one.
+    """
+    grows = F.isnull("status") & F.isnotnull("upper")
+    combined = (
+        F.when(grows, combine(name, f"upper.{name}")).otherwise(F.col(name)).alias(name)
+        for name, combine in combiners.items()
+    )
     lowest, upper_lowest = F.col("lowest"), F.col("upper.lowest")
     upper_lowest_at = F.col("length") + F.col("upper.lowest_at")
 
@@ -121,11 +188,12 @@ def _append_summary(rows: DataFrame) -> DataFrame:
     taken_over = outcome(F.col("upper.status"), F.col("upper.end"), F.col("upper.ring_length"))
     return rows.select(
         "node",
-        (F.col("length") + F.col("upper.length")).alias("length"),
+        add_known(F.col("length"), F.col("upper.length")).alias("length"),
+        *combined,
         F.least(lowest, upper_lowest).alias("lowest"),
         F.coalesce(F.when(upper_lowest < lowest, upper_lowest_at), "lowest_at").alias("lowest_at"),
-        "upper.beyond",
-        F.when(F.isnotnull("status") | F.isnull("upper"), own)
+        F.nvl2("upper", "upper.beyond", "beyond").alias("beyond"),
+        F.when(~grows, own)
         .when(F.isnull("upper.status") & (upper_lowest == lowest), closed)
         .otherwise(taken_over)
         .alias("outcome"),

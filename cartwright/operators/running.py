@@ -74,6 +74,11 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def running_min(value: Column) -> Running:
+    """The least non-null value so far."""
+    return Running(value, F.min, F.least)
+
+
 @dataclass(frozen=True)
 class OrderedBlocks:
     """Rows in ordered groups, the large ones cut into blocks that fit a task."""

@@ -6,38 +6,86 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.jobs import job
+from cartwright.operators.ancestry import ancestry_tiers
 from cartwright.operators.joins import lookup
-from cartwright.plans.org.structure import reporting_lines
+from cartwright.operators.running import running_min, with_running
 from cartwright.sources.feeds import EMPLOYEES
 from cartwright.sources.lakehouse import TRUSTED, Lakehouse
+from cartwright.sources.scratch import materialize
 
-SALARY_RATIO = 2
+SALARY_RATIO = 2.0
+
+type Pick = Literal["min_id", "nearest"]
 
 
 def better_paid_boss(
-    employees: DataFrame, ratio: float = SALARY_RATIO, pick: Literal["min_id", "nearest"] = "min_id"
+    employees: DataFrame, ratio: float = SALARY_RATIO, pick: Pick = "min_id"
 ) -> DataFrame:
     """For each employee, the lowest-id or nearest boss who earns at least `ratio` times as much.
 
     Gives `boss_id`, `depth` and `boss_salary`, all null if nobody qualifies. An unknown salary
-    never qualifies, but the search goes on past it.
+    never qualifies, but the search goes on past it. Everyone scans their own short stretch of the
+    reporting line. In a very deep chart, the longer stretches above are searched by sorting.
+    """
+    person = F.struct(F.col("employee_id").alias("id"), "salary")
+    own, *higher = ancestry_tiers(employees, "employee_id", "manager_id", person)
+
+    def candidate(boss: Column, depth: Column) -> Column:
+        qualifies = (boss.id != F.col("node")) & (boss.salary >= F.col("needed"))
+        return F.when(qualifies, _ranked(boss, depth, pick))
+
+    searches = own.withColumn("needed", F.col("stretch")[0].salary.cast("bigint") * ratio).select(
+        F.col("node").alias("employee_id"),
+        "needed",
+        F.array_min(F.transform("stretch", candidate)).alias("best"),
+        F.size("stretch").alias("passed"),
+        "beyond",
+    )
+    for tier in higher:
+        searches = _search_further(materialize(searches, "searches"), tier, pick)
+    return searches.selectExpr(
+        "employee_id", "best.boss.id AS boss_id", "best.depth", "best.boss.salary AS boss_salary"
+    )
+
+
+def _ranked(boss: Column, depth: Column, pick: Pick) -> Column:
+    """A boss at some depth, in a form of which the preferred one is the least."""
+    rank = {"min_id": boss.id, "nearest": depth}[pick]
+    return F.struct(rank.alias("rank"), depth.alias("depth"), boss.alias("boss"))
+
+
+def _search_further(searches: DataFrame, tier: DataFrame, pick: Pick) -> DataFrame:
+    """Take each search through the stretch `beyond`, without handing it a copy of that stretch.
+
+    A stretch's bosses and searchers are sorted by falling pay, so a searcher's answer is the best
+    boss so far. On a ring that may be the searcher, so the runner-up is tracked too: the best of
+    all who lost a comparison. For that each boss queues twice, to look and then to enter.
     """
-    needed = F.col("salaries")[0].cast("bigint") * ratio
-
-    def candidate(boss_id: Column, depth: Column) -> Column:
-        salary = F.col("salaries")[depth]
-        boss = F.struct(
-            {"min_id": boss_id, "nearest": depth}[pick].alias("rank"),
-            boss_id.alias("boss_id"),
-            depth.alias("depth"),
-            salary.alias("boss_salary"),
-        )
-        return F.when((depth > 0) & (salary >= needed), boss)
-
-    return (
-        reporting_lines(employees, salaries="salary")
-        .withColumn("boss", F.array_min(F.transform("line", candidate)))
-        .select("employee_id", "boss.boss_id", "boss.depth", "boss.boss_salary")
+    bosses = tier.select("node", F.posexplode("stretch").alias("depth", "boss"))
+    offers = bosses.where("boss.salary IS NOT NULL").select(
+        F.col("node").alias("beyond"),
+        F.col("boss.salary").alias("needed"),
+        _ranked(F.col("boss"), F.col("depth"), pick).alias("offer"),
+        F.explode(F.lit([False, True])).alias("has_entered"),
+    )
+    queue = materialize(offers.unionByName(searches, allowMissingColumns=True), "queue")
+    order = [-F.col("needed"), "employee_id", "offer", "has_entered"]
+    entered = F.when(F.col("has_entered"), F.col("offer"))
+    led = with_running(queue, ["beyond"], order, first=running_min(entered))
+    led = materialize(led.where(entered.isNull()), "queue")
+    loser = F.when(F.col("offer.boss.id") != F.col("first.boss.id"), F.greatest("offer", "first"))
+    followed = with_running(led, ["beyond"], order, second=running_min(loser))
+    answered = followed.where(F.isnull("offer"))
+
+    onward = tier.selectExpr("node AS beyond", "beyond AS next", "size(stretch) AS length")
+    found = F.expr("IF(first.boss.id = employee_id, second, first)")
+    further = F.when(found.isNotNull(), _ranked(found.boss, found.depth + F.col("passed"), pick))
+    return lookup(answered, onward, "beyond", spread_by="employee_id", key_usage=searches).select(
+        "employee_id",
+        "needed",
+        F.least("best", further).alias("best"),
+        (F.col("passed") + F.col("length")).alias("passed"),
+        F.col("next").alias("beyond"),
     )
 
 
@@ -55,15 +103,19 @@ def direct_boss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def qualifying_boss(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def qualifying_boss(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, ratio: float = SALARY_RATIO
+) -> DataFrame:
     """The org-chart job: publish everyone's lowest-id boss who earns at least twice as much."""
     lake = lake or Lakehouse.scratch(spark)
-    bosses = better_paid_boss(EMPLOYEES.read(spark, data_dir)).select("employee_id", "boss_id")
-    published = lake.publish(bosses, TRUSTED, "qualifying_bosses")
+    bosses = better_paid_boss(EMPLOYEES.read(spark, data_dir), ratio)
+    published = lake.publish(bosses.select("employee_id", "boss_id"), TRUSTED, "qualifying_bosses")
     return lake.save_managed(published, TRUSTED, "qualifying_bosses").orderBy("employee_id")
 
 
 @job
-def nearest_qualifying_boss(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_qualifying_boss(
+    spark: SparkSession, data_dir: str, ratio: float = SALARY_RATIO
+) -> DataFrame:
     """Each employee's closest boss up the line who earns at least twice as much."""
-    return better_paid_boss(EMPLOYEES.read(spark, data_dir), pick="nearest")
+    return better_paid_boss(EMPLOYEES.read(spark, data_dir), ratio, pick="nearest")

@@ -6,15 +6,23 @@ from pyspark.sql import functions as F
 from cartwright.functions.numbers import or_zero
 from cartwright.jobs import job
 from cartwright.operators.ancestry import CYCLIC, ORPHANED, ROOTED, ancestry_lines, line_ends
+from cartwright.operators.joins import lookup
 from cartwright.sources.feeds import EMPLOYEES
+from cartwright.sources.scratch import materialize
 
 
-def reporting_lines(employees: DataFrame, **attributes: str) -> DataFrame:
+def reporting_lines(employees: DataFrame) -> DataFrame:
     """The `ancestry_lines` of the employees."""
-    lines = ancestry_lines(employees, "employee_id", "manager_id", attributes)
+    lines = ancestry_lines(employees, "employee_id", "manager_id")
     return lines.withColumnRenamed("node", "employee_id")
 
 
+def reporting_line_ends(employees: DataFrame) -> DataFrame:
+    """The `line_ends` of the employees."""
+    ends = line_ends(employees, "employee_id", "manager_id")
+    return ends.withColumnRenamed("node", "employee_id")
+
+
 def _with_depth(line: Column, name: str) -> Column:
     return F.posexplode(line).alias("depth", name)
 
@@ -36,14 +44,19 @@ def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee's level and reporting line from the top. A line into a cycle has no top."""
-    path = F.when(F.col("status") != CYCLIC, F.reverse("line"))
-    return reporting_lines(EMPLOYEES.read(spark, data_dir)).select(
+    employees = EMPLOYEES.read(spark, data_dir)
+    marked = employees.join(reporting_line_ends(employees), "employee_id")
+    marked = materialize(marked.select("employee_id", "manager_id", "status"), "line-ends")
+    is_cyclic = F.col("status") == CYCLIC
+    paths = reporting_lines(marked.where(~is_cyclic)).select(
         "employee_id",
         "status",
-        path[0].alias("top_id"),
-        (F.array_size(path) - 1).alias("depth"),
-        path.alias("path"),
+        F.element_at("line", -1).alias("top_id"),
+        (F.size("line") - 1).alias("depth"),
+        F.reverse("line").alias("path"),
     )
+    cyclic = marked.where(is_cyclic).select("employee_id", "status")
+    return paths.unionByName(cyclic, allowMissingColumns=True)
 
 
 @job
@@ -62,23 +75,6 @@ def hierarchy_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
-def manager_span_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headcount, payroll and number of levels under every manager."""
-    lines = reporting_lines(EMPLOYEES.read(spark, data_dir), salaries="salary")
-    return (
-        lines.select(F.col("salaries")[0].alias("salary"), _with_depth(F.col("line"), "manager_id"))
-        .where(F.col("depth") > 0)
-        .groupBy("manager_id")
-        .agg(
-            F.count_if(F.col("depth") == 1).alias("direct_reports"),
-            F.count("*").alias("all_reports"),
-            or_zero(F.sum("salary")).alias("payroll"),
-            F.max("depth").alias("levels_below"),
-        )
-    )
-
-
 @job
 def pay_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount and pay at each level below each root, and how many out-earn a boss there.
@@ -86,18 +82,21 @@ def pay_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     `above_direct_boss` counts those paid more than their manager, and `above_all_bosses` those
     paid more than everyone above them. Only known salaries are compared.
     """
-    salaries = F.col("salaries")
-    own, of_bosses = salaries[0], F.slice(salaries, 2, F.size(salaries))
+    employees = EMPLOYEES.read(spark, data_dir)
+    lines = line_ends(employees, "employee_id", "manager_id", peak_of="salary")
+    bosses = lines.where(F.col("status") == ROOTED).withColumnRenamed("node", "manager_id")
+    pay = employees.selectExpr("employee_id AS manager_id", "salary AS boss_salary")
+    own, depth = F.col("salary"), or_zero("length").cast("int")
     return (
-        reporting_lines(EMPLOYEES.read(spark, data_dir), salaries="salary")
-        .where(F.col("status") == ROOTED)
-        .groupBy(F.element_at("line", -1).alias("top_id"), (F.size("line") - 1).alias("depth"))
+        lookup(employees, bosses.join(pay, "manager_id"), "manager_id", spread_by="employee_id")
+        .where(F.isnull("manager_id") | F.isnotnull("end"))
+        .groupBy(F.coalesce("end", "employee_id").alias("top_id"), depth.alias("depth"))
         .agg(
             F.count("*").alias("headcount"),
             or_zero(F.sum(own)).alias("payroll"),
             F.min(own).alias("lowest_salary"),
             F.max(own).alias("highest_salary"),
-            F.count_if(own > F.get(of_bosses, 0)).alias("above_direct_boss"),
-            F.count_if(own > F.array_max(of_bosses)).alias("above_all_bosses"),
+            F.count_if(own > F.col("boss_salary")).alias("above_direct_boss"),
+            F.count_if(own > F.col("peak")).alias("above_all_bosses"),
         )
     )
