@@ -27,10 +27,16 @@ def run_job(
         if option not in defaults:
             raise ValueError(f"{name} has no option {option}")
         kind = type(defaults[option])
-        arguments[option] = date.fromisoformat(text) if kind is date else kind(text)
+        arguments[option] = {date: date.fromisoformat, bool: _truth}.get(kind, kind)(text)
     return lake.publish(job(lake.spark, data_dir, **arguments), RESULTS, name)
 
 
+def _truth(text: str) -> bool:
+    if text.lower() not in ("true", "false"):
+        raise ValueError(f"Expected true or false, not {text}")
+    return text.lower() == "true"
+
+
 def _options_of(job: Callable[..., DataFrame]) -> dict[str, object]:
     parameters = inspect.signature(job).parameters.values()
     return {p.name: p.default for p in parameters if p.default not in (p.empty, None)}

@@ -63,6 +63,7 @@ def sellers_running_threshold(
     data_dir: str,
     lake: Lakehouse | None = None,
     threshold: Decimal = THRESHOLD,
+    max_payments: int = MAX_PAYMENTS,
 ) -> DataFrame:
     """The commission job: publish the sellers who pass the running-total rule.
 
@@ -70,16 +71,19 @@ def sellers_running_threshold(
     """
     lake = lake or Lakehouse.scratch(spark)
     load_payments(spark, data_dir).createOrReplaceTempView(PAYMENTS_VIEW)
-    sellers = sellers_at_threshold(spark.table(PAYMENTS_VIEW), threshold)
+    sellers = sellers_at_threshold(spark.table(PAYMENTS_VIEW), threshold, max_payments)
     return lake.publish(sellers, GOLD, "commissioned_sellers").orderBy("seller")
 
 
 @job
 def sellers_min_transfers(
-    spark: SparkSession, data_dir: str, threshold: Decimal = THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    threshold: Decimal = THRESHOLD,
+    max_payments: int = MAX_PAYMENTS,
 ) -> DataFrame:
     """The sellers who reach 1024 with at most three payments, and the fewest that do it."""
-    return fewest_transfers(load_payments(spark, data_dir), threshold)
+    return fewest_transfers(load_payments(spark, data_dir), threshold, max_payments)
 
 
 @job

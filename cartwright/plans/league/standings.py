@@ -31,7 +31,7 @@ def standings(
 
 @job
 def league_standings(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, include_idle: bool = True
 ) -> DataFrame:
     """Load teams and matches into tables, and publish the league table, best team first."""
     lake = lake or Lakehouse.scratch(spark)
@@ -41,7 +41,7 @@ def league_standings(
 
     table, folder = lake.table_name(GOLD, "league_standings"), lake.path(GOLD, "league_standings")
     replace_table(spark, table, StructType.fromDDL(STANDINGS_SCHEMA), folder, lake.fmt)
-    standings(teams, matches).write.insertInto(table, overwrite=True)
+    standings(teams, matches, include_idle).write.insertInto(table, overwrite=True)
     return spark.table(table).orderBy(F.desc("points"), "team_id")
 
 
