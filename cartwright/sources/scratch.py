@@ -1,6 +1,8 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwright.sources.files import TemporaryFolder
 
 _COPIES: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_ON_THE_WAY: ContextVar[list[TemporaryFolder]] = ContextVar("copies_on_the_way")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +49,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     df.write.parquet(folder.path, mode="append")
     copy = df.sparkSession.read.schema(df.schema).parquet(folder.path)
     _COPIES[copy] = folder
+    _ON_THE_WAY.get([]).append(folder)
     return copy
 
 
@@ -62,6 +66,19 @@ def supersede(copy: DataFrame, successor: DataFrame, label: str) -> DataFrame:
     return stored
 
 
+def distill(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` what `compute` returns, and remove all copies that it made on the way."""
+    scope = _ON_THE_WAY.set(made := [])
+    try:
+        result = compute()
+    finally:
+        _ON_THE_WAY.reset(scope)
+    stored = materialize(result, label)
+    for folder in made:
+        folder.remove()
+    return stored
+
+
 def short_list(df: DataFrame, n: int) -> DataFrame:
     """Compute the first `n` rows once, into a literal table that costs its readers no job."""
     spark, first = df.sparkSession, df.limit(n)._jdf

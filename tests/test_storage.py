@@ -14,11 +14,12 @@ from cartwright.plans.shop import analysis
 from cartwright.plans.shop.reports import year_month_product_report
 from cartwright.sources import tables
 from cartwright.sources.delimited import read_csv
-from cartwright.sources.feeds import EMPLOYEES, MATCHES
+from cartwright.sources.feeds import EMPLOYEES, MATCHES, PAYMENTS, TEAMS
 from cartwright.sources.lakehouse import GOLD, SILVER, Lakehouse
-from cartwright.sources.scratch import materialize, shared_folder
+from cartwright.sources.scratch import distill, materialize, release, shared_folder
 from cartwright.specs import load_specs
 from tests.comparison import assert_same_rows, plan_of, rows_of, run_sql
+from tests.feeds import write_feed
 
 
 def test_csv_types_can_be_inferred(spark, tmp_path):
@@ -124,10 +125,49 @@ def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, caps
         cli.main(["run", "direct_boss", "--option", "n", "7", *folders])
 
 
-def test_jobs_run_on_the_silver_layer_without_cleaning_again(spark, awkward_dir, lake):
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_jobs_run_on_the_silver_layer_without_cleaning_again(spark, awkward_dir, lake, fmt):
+    lake = Lakehouse(spark, lake.root, lake.prefix, fmt)
     jobs, silver_dir = all_jobs(), f"{lake.root}/{SILVER}"
     jobs["silver_load"](spark, awkward_dir, lake)
     assert "Window" not in plan_of(jobs["daily_report"](spark, silver_dir))
     for name in ("daily_report", "enriched_carts", "export_top_carts"):
         expected = run_sql(load_specs()[name], awkward_dir)
         assert_same_rows(jobs[name](spark, silver_dir).toArrow(), expected)
+    for name in ("duplicate_key_audit", "cart_version_history", "repeat_abandonment"):
+        with pytest.raises(ValueError, match="needs the raw"):
+            jobs[name](spark, silver_dir)
+
+
+def test_only_working_copies_can_be_released(spark, awkward_dir):
+    copy = materialize(spark.range(3), "numbers")
+    folder = Path(urlparse(copy.inputFiles()[0]).path).parent
+    release(copy)
+    assert not folder.exists()
+    with pytest.raises(KeyError):
+        release(MATCHES.read(spark, awkward_dir))
+
+
+def test_distilling_keeps_only_the_result(spark):
+    steps = [materialize(spark.range(3), "input")]
+
+    def compute():
+        steps.append(materialize(steps[0].union(steps[0]), "step"))
+        return steps[1].distinct()
+
+    assert distill(compute, "result").count() == steps[0].count() == 3
+    assert not any(Path(urlparse(file).path).exists() for file in steps[1].inputFiles())
+
+
+def test_the_business_rules_are_options(tmp_path, lake):
+    write_feed(tmp_path, EMPLOYEES, [(1, "a", 150, None), (2, "b", 100, 1)])
+    write_feed(tmp_path, TEAMS, [(1, "A"), (2, "Idle")])
+    write_feed(tmp_path, MATCHES, [(1, 1, 9, 1, 0, 1)])
+    write_feed(tmp_path, PAYMENTS, [(n, "x", "Ana", None, 256.0) for n in range(7)])
+    for name, options, expected in [
+        ("qualifying_boss", {"ratio": "1.5"}, [(1, None), (2, 1)]),
+        ("league_standings", {"include_idle": "false"}, [(1, "A", 3)]),
+        ("sellers_running_threshold", {"max_payments": "4"}, [("Ana",)]),
+        ("sellers_min_transfers", {"max_payments": "4"}, [("Ana", 4)]),
+    ]:
+        assert sorted(rows_of(cli.run_job(name, str(tmp_path), lake, options))) == expected
