@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cartwright.jobs import all_jobs
 from cartwright.specs import load_specs
@@ -23,7 +24,8 @@ ORDERS = {
     "sellers_running_threshold": [("seller", "ascending")],
     "top_abandoned_products": [("total_quantity", "descending")],
 }
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+CROSS_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
+UNSCALABLE_STEPS = (*CROSS_JOINS, "EvalPython")
 
 
 def run_selected_jobs(request, spark, data_dir):
@@ -44,7 +46,17 @@ def run_selected_jobs(request, spark, data_dir):
 
 @pytest.fixture(scope="module")
 def sample_runs(request, spark, sample_dir):
-    return run_selected_jobs(request, spark, sample_dir)
+    """A job fails here if it writes any frame on its way whose plan would not scale."""
+    open_writer = DataFrameWriter.__init__
+
+    def open_checked(writer, df):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        assert not [step for step in (*CROSS_JOINS, "BatchEvalPython") if step in plan]
+        open_writer(writer, df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", open_checked)
+        return run_selected_jobs(request, spark, sample_dir)
 
 
 @pytest.fixture(scope="module")
