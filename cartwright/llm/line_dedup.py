@@ -13,7 +13,7 @@ from cartwright.llm.columns import document_key, stow, unstow
 from cartwright.llm.key_ranges import with_rank
 from cartwright.llm.suffix_array import PLACE, along_sequence, suffix_array
 from cartwright.operators.running import running_max, with_running
-from cartwright.sources.scratch import materialize
+from cartwright.sources.scratch import distill, materialize
 
 _DOCUMENT = ["doc_id", "variant"]
 
@@ -30,8 +30,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     a null id takes no part. Repeated rows count as one document. Different texts under one id are
     ordered by a hash.
     """
-    suffixes = materialize(suffix_array(_line_sequences(docs)), "suffix-array")
-    verdicts = materialize(_verdicts(suffixes, min_lines), "line-verdicts")
+    verdicts = distill(lambda: _verdicts(docs, min_lines), "line-verdicts")
     is_cut = F.size("removed_lines") > 0
     rows = stow(docs, **document_key()).join(verdicts, _DOCUMENT, "left")
     rows = rows.withColumn("lines", F.when(is_cut, F.split("row.text", "\n")))
@@ -73,8 +72,9 @@ def _line_sequences(docs: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(suffixes: DataFrame, min_lines: int) -> DataFrame:
-    """The `removed_lines` and the `longest_repeat` of each document in the suffix array."""
+def _verdicts(docs: DataFrame, min_lines: int) -> DataFrame:
+    """The `removed_lines` and the `longest_repeat` of each document with a line that may repeat."""
+    suffixes = materialize(suffix_array(_line_sequences(docs)), "suffix-array")
     opening = F.when(F.col("lcp") < min_lines, F.col("slot"))
     intervals = with_running(suffixes, [], ["slot"], interval=running_max(opening))
     earliest = intervals.groupBy("interval").agg(F.min_by("slot", F.struct(*PLACE)).alias("slot"))
