@@ -4,6 +4,8 @@ Each stage takes a session, the documents that its predecessor kept and the inpu
 the last return the columns of `documents`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from cartwright.llm.line_dedup import remove_repeated_lines
 from cartwright.llm.packing import pack_documents
 from cartwright.llm.simhash import drop_near_copies
 from cartwright.llm.substring_dedup import remove_repeated_passages
-from cartwright.sources.scratch import materialize
+from cartwright.sources.scratch import distill, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +57,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, handing over through Parquet in shared working space."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    for number, (name, stage) in enumerate(STAGES):
+        handed_over, docs = docs, distill(partial(stage, spark, docs, sf_dir), name)
+        if number:
+            release(handed_over)
     return docs
 
 
