@@ -12,7 +12,14 @@ from cartwright.functions.numbers import cents, or_zero
 from cartwright.functions.text import delimited, single_field, split_fields
 from cartwright.functions.times import time_text
 from cartwright.jobs import job
-from cartwright.operators.joins import having_keys
+from cartwright.operators.cleaning import with_known
+from cartwright.operators.joins import (
+    ROWS,
+    ROWS_PER_SALT,
+    group_sizes,
+    having_keys,
+    parts_of_largest,
+)
 from cartwright.operators.ranking import top_rows
 from cartwright.operators.running import running_max, with_running
 from cartwright.plans.shop.listings import LISTED_ROWS, SHORTLIST_FACTOR, nest_entries
@@ -168,11 +175,16 @@ def export_lines(carts: DataFrame, entries: DataFrame) -> DataFrame:
 
     Delimiters and line breaks inside text become spaces, so the lines can be parsed. A cart's
     lines must end up in one file, so they are returned together and in order in one partition.
-    They pass through it as rows that can spill, never as one value.
+    They pass through it as rows that can spill, never as one value. Large groups of entries without
+    a cart are dropped beforehand, so that they never gather.
     """
     own_fields = {name: HEADER_LAYOUT[name] for name in EXPORTED_CART_COLUMNS}
     headers = carts.select("cart_id", _render(own_fields, parseable=True).alias("text"))
-    lines = entries.where(F.isnotnull("cart_id")).select(
+    entries = with_known(entries, "cart_id")
+    large = group_sizes(entries, ["cart_id"]).where(F.col(ROWS) > ROWS_PER_SALT)
+    dangling = large.join(carts, "cart_id", "left_anti")
+    dangling = parts_of_largest(dangling, ["cart_id"], ROWS_PER_SALT)
+    lines = entries.join(dangling, "cart_id", "left_anti").select(
         "cart_id", "entry_id", "quantity", _render(ENTRY_LAYOUT).alias("text")
     )
     header_first = Window.partitionBy("cart_id").orderBy(F.asc_nulls_first("entry_id"))

@@ -10,7 +10,7 @@ from cartwright.plans.shop import export
 from cartwright.plans.shop.listings import CART_DETAILS, top_cart_lines
 from cartwright.sources.feeds import CARTS, ENTRIES
 from cartwright.sources.lakehouse import EXPORTS
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.feeds import NOON, SKIPPED_TIME, cart, entry, write_feed
 
 HEADER = "{}|2022-05-20 12:00:00||||||||{}"
@@ -130,3 +130,11 @@ def test_doubled_and_stray_records_are_counted(spark, tmp_path):
     lines = [HEADER.format(1, 1), "5|1|2.00", HEADER.format(1, 1), "5|1|2.00", HEADER.format(9, "")]
     (tmp_path / "carts.txt").write_text("\n".join(lines))
     assert rows_of(export.count_records(spark, str(tmp_path))) == [(3,)]
+
+
+def test_many_entries_of_a_missing_cart_never_reach_the_cart_window(spark, tmp_path):
+    write_feed(tmp_path, CARTS, [cart(1)])
+    folder = write_feed(tmp_path, ENTRIES, [entry(pk, 9 if pk else 1) for pk in range(20_000)])
+    lines = export.export_lines(CARTS.load(spark, folder), ENTRIES.load(spark, folder))
+    assert [row[:2] for row in lines.collect()] == [(1, 0), (1, 1)]
+    assert "LeftAnti" in plan_of(lines).partition("Exchange hashpartitioning(cart_id")[2]
