@@ -34,8 +34,8 @@ def spans(employees: DataFrame) -> DataFrame:
     forest = people.join(feet, "employee_id", "left").select(
         F.col("employee_id").alias("node"),
         F.when(~is_top, F.col("manager_id")).alias("parent"),
-        F.lit(1).alias("headcount"),
-        or_zero("salary").alias("pay"),
+        F.lit(1).cast("bigint").alias("headcount"),
+        or_zero("salary").cast("bigint").alias("pay"),
         F.lit(0).alias("height"),
         "to_foot",
     )
