@@ -68,7 +68,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 def is_held_out(id_column: str) -> Column:
     """Whether a row is in the fifth that no model learns from, so that it can be judged there."""
-    return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == 0
+    return (F.crc32(F.col(id_column).cast("string").cast("binary")) % 5).eqNullSafe(0)
 
 
 def with_quality_score(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Exact top-k search by inner product, with cover trees over both the queries and the data.
 
 Both sides are dealt into blocks of bounded size, and each block is indexed once. Every query tree
-then meets every data tree in a dual-tree search, and the short lists are merged per query.
+then meets every data tree in a dual-tree search, and the short lists are merged per query. Trees
+meet in square tiles, so each is shuffled once per tile and not once per partner.
 """
 
 import math
@@ -19,6 +20,7 @@ from cartwright.sources.scratch import materialize
 
 QUERIES_PER_TREE = 1_024
 POINTS_PER_TREE = 2_048
+MAX_TREES_PER_TILE_SIDE = 64
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -53,9 +55,12 @@ def top_inner_products(
     distinct = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     asked, n_asked = _index(distinct, queries_per_tree, "asked")
     stored, n_stored = _index(_usable(data), points_per_tree, "stored")
-    tile, tasks = ["asked_block", "stored_block"], shuffle_partitions(data)
-    asked = asked.withColumn("stored_block", _each_of(n_stored)).repartition(tasks, *tile)
-    stored = stored.withColumn("asked_block", _each_of(n_asked)).repartition(tasks, *tile)
+    tile, tasks = ["row", "column"], shuffle_partitions(data)
+    side = min(math.isqrt(n_asked * n_stored // tasks // 4) or 1, MAX_TREES_PER_TILE_SIDE)
+    own = F.floor(F.col("block") / side)
+    asked = asked.select("asked", own.alias("row"), _below(n_stored / side).alias("column"))
+    stored = stored.select("stored", own.alias("column"), _below(n_asked / side).alias("row"))
+    asked, stored = (trees.repartition(tasks, *tile) for trees in (asked, stored))
     tiles = asked.join(stored.hint("merge"), tile)
     matches = tiles.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -68,8 +73,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
 
 
-def _each_of(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1)))
+def _below(limit: float) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(math.ceil(limit) - 1)))
 
 
 def _index(vectors: DataFrame, per_tree: int, name: str) -> tuple[DataFrame, int]:
@@ -81,10 +86,10 @@ def _index(vectors: DataFrame, per_tree: int, name: str) -> tuple[DataFrame, int
         points = np.zeros((len(lists), lengths.max()), np.int64)
         points[np.arange(lengths.max()) < lengths[:, None]] = lists.flatten().to_numpy()
         tree = CoverTree.build(block["vec_id"].to_numpy(), points)
-        return pa.table({f"{name}_block": [key[0].as_py()], name: [pack_arrays(tree)]})
+        return pa.table({"block": [key[0].as_py()], name: [pack_arrays(tree)]})
 
     vectors = materialize(vectors, "vectors")
     blocks = max(1, math.ceil(vectors.count() / per_tree))
     block = F.pmod(F.xxhash64("vec_id", "_metadata.row_index"), F.lit(blocks))
     grouped = vectors.withColumn("block", block).groupBy("block")
-    return grouped.applyInArrow(build, f"{name}_block bigint, {name} binary"), blocks
+    return grouped.applyInArrow(build, f"block bigint, {name} binary"), blocks

@@ -76,7 +76,7 @@ def test_odd_vectors_over_several_blocks(spark):
     rows = [(i, [x / 4 + 0.1 for x in vector]) for i, vector in usable] + [*unusable, (None, [9.0])]
     vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").coalesce(2)
     vectors = with_clashing_columns(vectors.withColumn("vector", quantize(F.col("embedding"), 4)))
-    found = top_inner_products(vectors, vectors, 5, queries_per_tree=25, points_per_tree=20)
+    found = top_inner_products(vectors, vectors, 5, queries_per_tree=6, points_per_tree=4)
     assert sorted(found.collect()) == plain_top(dict(usable).items(), usable, 5)
 
 
