@@ -135,7 +135,7 @@ def test_deliveries_resume_after_a_stop(spark, awkward_dir, lake, monkeypatch, n
 def test_deliveries_go_on_after_old_commits_have_expired(spark, tmp_path, lake, monkeypatch):
     monkeypatch.setattr(incremental, "COMMITS_PER_SNAPSHOT", 1)
     upsert_carts(spark, write_feed(tmp_path, CARTS, [cart(n, batch_no=n) for n in (1, 2, 3)]), lake)
-    (oldest,) = Path(lake.root).rglob("commit_1")
+    (oldest,) = Path(lake.root, "silver").rglob("commit_1")
     (oldest / "_SUCCESS").unlink()
     write_feed(tmp_path, CARTS, [cart(1, modified=SKIPPED_TIME, batch_no=4)], part=1)
     carts = upsert_carts(spark, str(tmp_path), lake).select("cart_id", "first_batch", "last_batch")
