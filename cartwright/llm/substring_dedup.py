@@ -9,11 +9,12 @@ always collide, and colliding ones are verified word for word.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.llm.columns import document_key, per_value, slices, stow, text_bytes, unstow
@@ -22,7 +23,7 @@ from cartwright.llm.linking import linked_groups
 from cartwright.llm.minhash import Banding, Words
 from cartwright.operators.joins import lookup
 from cartwright.operators.ranking import first_per_key
-from cartwright.sources.scratch import materialize
+from cartwright.sources.scratch import distill, materialize
 
 _DOCUMENT = ["doc_id", "variant"]
 _PLACE = [*_DOCUMENT, "start", "stop"]
@@ -54,20 +55,9 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
     if likeness.min_words < 2 * likeness.shingle_words:
         raise ValueError("A passage must be at least two shingles long")
     texts = stow(docs, **document_key(), text=text_bytes()).drop("row").where("doc_id IS NOT NULL")
-    units = materialize(_colliding_units(texts, likeness), "units")
-    # Equal units are verified once, at their first place.
-    forms = units.groupBy("bucket", "content", "is_paragraph").agg(
-        F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies")
-    )
-    forms = materialize(forms, "forms")
-    rivals = materialize(_with_centre(forms), "rivals")
-    evidence = materialize(_evidence(rivals, texts, likeness), "evidence")
-
-    keepers = forms.join(_cluster_keepers(rivals, evidence, likeness), "content", "left")
-    keeper = F.coalesce(F.when(F.col("is_paragraph"), F.col("keeper")), "first").alias("keeper")
-    keepers = keepers.select("bucket", "content", keeper)
-    copies = _outside_keeper(lookup(units, keepers, ["bucket", "content"], spread_by="doc_id"))
-    return _cut(docs, copies.unionByName(_repeated_windows(evidence, likeness.min_words)))
+    with _dropping_shuffles(docs.sparkSession):
+        verdicts = distill(lambda: _verdicts(texts, likeness), "cuts")
+    return _cut(docs, verdicts)
 
 
 def cut_words(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, list[tuple]]:
@@ -95,6 +85,40 @@ def cut_words(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, li
     return b"".join([*kept, text[position:]]), sum(stop - start for start, stop in merged), merged
 
 
+def _verdicts(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The `spans` to cut from each document that has any, and their `sources`."""
+    units = materialize(_colliding_units(texts, likeness), "units")
+    # Equal units are verified once, at their first place.
+    forms = units.groupBy("bucket", "content", "is_paragraph").agg(
+        F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies")
+    )
+    forms = materialize(forms, "forms")
+    rivals = materialize(_with_centre(forms), "rivals")
+    evidence = materialize(_evidence(rivals, texts, likeness), "evidence")
+
+    keepers = forms.join(_cluster_keepers(rivals, evidence, likeness), "content", "left")
+    keeper = F.coalesce(F.when(F.col("is_paragraph"), F.col("keeper")), "first").alias("keeper")
+    keepers = keepers.select("bucket", "content", keeper)
+    copies = _outside_keeper(lookup(units, keepers, ["bucket", "content"], spread_by="doc_id"))
+    copies = copies.unionByName(_repeated_windows(evidence, likeness.min_words))
+    return copies.groupBy(*_DOCUMENT).agg(
+        F.collect_set(F.struct("start", "stop")).alias("spans"),
+        F.sort_array(F.collect_set("source")).alias("sources"),
+    )
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free a step's shuffle files once its result is stored, not at a later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _colliding_units(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The paragraphs and stretches of windows, once for each `bucket` that they share with another.
 
@@ -202,18 +226,14 @@ def _outside_keeper(places: DataFrame) -> DataFrame:
     return places.where(is_copy).select(*_PLACE, F.col("keeper.doc_id").alias("source"))
 
 
-def _cut(docs: DataFrame, copies: DataFrame) -> DataFrame:
+def _cut(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     def shorten(row: dict | None) -> tuple:
         if row is None:
             return None, 0, []
         text, starts, stops = row.values()
         return cut_words(text, list(zip(starts, stops)))
 
-    verdicts = copies.groupBy(*_DOCUMENT).agg(
-        F.collect_set(F.struct("start", "stop")).alias("spans"),
-        F.sort_array(F.collect_set("source")).alias("sources"),
-    )
-    rows = stow(docs, **document_key()).join(materialize(verdicts, "cuts"), _DOCUMENT, "left")
+    rows = stow(docs, **document_key()).join(verdicts, _DOCUMENT, "left")
     request = F.struct(F.col("row.text").cast("binary"), "spans.start", "spans.stop")
     shortened = per_value(shorten, F.when(F.isnotnull("spans"), request), _SHORTENED)
     return unstow(
