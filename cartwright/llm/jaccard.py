@@ -14,7 +14,7 @@ from cartwright.llm.linking import LINK, spanning_links
 from cartwright.operators.joins import lookup
 from cartwright.sources.scratch import materialize
 
-SETS_PER_BLOCK = 512
+SETS_PER_BLOCK = 128
 ELEMENTS_PER_PRODUCT = 4_096
 
 
