@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.llm.columns import per_value, share, text_bytes
+from cartwright.llm.columns import per_batch, share, text_bytes
 from cartwright.llm.word_tokens import DocumentEncoder
 from cartwright.sources.scratch import materialize
 
@@ -44,8 +44,7 @@ def pack_documents(
     """
     encoder = share(docs.sparkSession, DocumentEncoder(tokenizer_file, end_id))
 
-    def cut(text: bytes) -> list[tuple]:
-        ids = encoder.value.encode(text)
+    def cut(ids: np.ndarray) -> list[tuple]:
         parts = (ids[start : start + capacity] for start in range(0, len(ids), capacity))
         return [
             (at, at * capacity, len(part), zlib.crc32(part), part.tobytes() if keep_ids else None)
@@ -64,7 +63,8 @@ def pack_documents(
         placed = pool.append_column("sequence_id", [sequence_ids * pools + key[0].as_py()])
         return placed.append_column("offset", [offsets]).drop_columns("pool")
 
-    cuts = per_value(cut, text_bytes(), f"array<struct<{_PIECE}>>")
+    kind = f"array<struct<{_PIECE}>>"
+    cuts = per_batch(lambda texts: list(map(cut, encoder.value.encode(texts))), text_bytes(), kind)
     documents = docs.select(F.col("doc_id").cast("bigint"), cuts.alias("pieces"))
     pieces = materialize(documents.select("doc_id", F.inline("pieces")), "pieces")
     pools = max(1, math.ceil(pieces.count() / pieces_per_pool))

@@ -91,7 +91,7 @@ def _write_shard(
     ):
         offsets.write(np.zeros(1, "<u8").tobytes())
         for batch in batches:
-            encoded = [encoder.encode(text) for text in batch["text"].to_pylist()]
+            encoded = encoder.encode(batch["text"].to_pylist())
             ends = n_tokens + np.cumsum([len(ids) for ids in encoded])
             tokens.write(np.concatenate(encoded).astype(f"<u{id_bytes}").tobytes())
             offsets.write(ends.astype("<u8").tobytes())

@@ -1,14 +1,24 @@
 """Token ids from a `tokenizers` file, with each distinct word encoded only once per worker."""
 
 import json
+import re
+import string
+from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_CACHED_WORDS = 1_000_000
-MAX_CACHED_WORD_BYTES = 40
+from cartwright.llm.word_table import WordTable
+
+# In UTF-8: a to z, and the small Latin-1 letters both of whose bytes are printable.
+_PLAIN_LETTERS = re.compile(rb"(?:[a-z]|\xc3[\xa1-\xac\xae-\xb6\xb8-\xbf])++")
+_SPACE, _LETTER, _SIGN, _OTHER = range(4)
+_KINDS = dict.fromkeys(string.whitespace, _SPACE) | dict.fromkeys(string.ascii_letters, _LETTER)
+_KINDS |= dict.fromkeys(string.punctuation, _SIGN)
+_BYTE_KINDS = bytes(_KINDS.get(chr(byte), _OTHER) for byte in range(256))
 
 # The steps of a tokenizer that ignores case and white space and parts letters from other signs.
 _WORDWISE_NORMALIZERS = [
@@ -43,41 +53,52 @@ class DocumentEncoder:
             and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRETOKENIZERS
         )
         self._added = [token["content"].encode() for token in settings["added_tokens"]]
-        self._end = np.array([end_id], "<u4").tobytes()
+        self._end = np.array([end_id], "<u4")
         self.largest_id = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
 
-    def encode(self, text: bytes) -> np.ndarray:
-        """The ids of a UTF-8 text and the end id, as little-endian unsigned 32-bit integers."""
-        if self._is_wordwise and not any(token in text for token in self._added):
-            ids = b"".join(map(self._words.__getitem__, text.lower().split()))
-        else:
-            ids = self._words.encode(text)
-        return np.frombuffer(ids + self._end, "<u4")
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of each UTF-8 text and the end id, as little-endian unsigned 32-bit integers."""
+        by_words = [self._is_wordwise and not any(map(t.__contains__, self._added)) for t in texts]
+        parts = [b"", *(text if ok else b"" for text, ok in zip(texts, by_words)), b""]
+        joined = b" ".join(parts).lower()
+        starts, stops = _word_bounds(joined)
+        ids, counts = self._words.ids(joined, starts, stops - starts)
+        firsts = np.searchsorted(starts, np.cumsum([len(part) + 1 for part in parts]))
+        spans = pairwise(np.append(0, np.cumsum(counts))[firsts])
+        return [
+            np.append(ids[start:stop] if ok else np.array(self._encode(text), "<u4"), self._end)
+            for text, ok, (start, stop) in zip(texts, by_words, spans)
+        ]
+
+    def _encode(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
 
     @cached_property
-    def _words(self) -> "_WordCache":
+    def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return _WordCache(tokenizer)
+        return tokenizer
 
+    @cached_property
+    def _words(self) -> WordTable:
+        merge = self._tokenizer.model.tokenize
 
-class _WordCache(dict):
-    """The packed ids of words. It starts afresh when it is full."""
+        def encode_word(word: bytes) -> list[int]:
+            if not _PLAIN_LETTERS.fullmatch(word):
+                return self._encode(word)
+            # The steps before the model do no more to these than show each byte as a character.
+            return [token.id for token in merge(word.decode("latin-1"))]
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        return WordTable(encode_word)
 
-    def encode(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, "<u4").tobytes()
 
-    def __missing__(self, word: bytes) -> bytes:
-        if word[-1] in b".,;:!?" and word[-2:-1].isalpha():
-            return self[word[:-1]] + self[word[-1:]]
-        ids = self.encode(word)
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        if len(word) <= MAX_CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
+def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and stop, in a text that has a space at either end.
+
+    A word ends at ASCII white space, and where an ASCII sign follows an ASCII letter.
+    """
+    kinds = np.frombuffer(text.translate(_BYTE_KINDS), np.uint8)
+    before, here = kinds[:-1], kinds[1:]
+    is_border = (before == _SPACE) | (here == _SPACE) | (before == _LETTER) & (here == _SIGN)
+    return tuple(np.flatnonzero(is_border & (side != _SPACE)) + 1 for side in (here, before))

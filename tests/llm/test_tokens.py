@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from cartwright.llm import queries, token_files, word_tokens
+from cartwright.llm import queries, token_files, word_table
 from cartwright.llm.byte_bpe import (
     SPLIT_PATTERN,
     ByteBpe,
@@ -110,21 +110,27 @@ def test_round_trip_digests_of_the_sample(spark, sample_dir, sample_texts, byte_
 
 
 @settings(deadline=None, max_examples=1000)
-@given(TRICKY_TEXTS)
-def test_the_word_cache_changes_no_id(encoder, word_ids, text):
-    assert encoder.encode(text.encode()).tolist() == word_ids(text, 1)
+@given(st.lists(TRICKY_TEXTS, max_size=4))
+def test_the_word_cache_changes_no_id(encoder, word_ids, texts):
+    encoded = encoder.encode([text.encode() for text in texts])
+    assert [ids.tolist() for ids in encoded] == [word_ids(text, 1) for text in texts]
+
+
+def test_every_latin_character_is_encoded_as_by_the_library(encoder, word_ids):
+    text = " ".join(f"{sign} a{sign} {sign}a a{sign}s {sign}." for sign in map(chr, range(0x400)))
+    assert encoder.encode([text.encode()])[0].tolist() == word_ids(text, 1)
 
 
 def test_a_full_word_cache_starts_afresh(word_ids, monkeypatch):
-    monkeypatch.setattr(word_tokens, "MAX_CACHED_WORDS", 10)
-    text = prose(1, 500)
-    assert DocumentEncoder(WORD_FILE, 1).encode(text.encode()).tolist() == word_ids(text, 1)
+    monkeypatch.setattr(word_table, "SLOT_BITS", 8)
+    text = " ".join([prose(1, 2_000), *("a" * n + end for n in range(30) for end in "ab\0")])
+    assert DocumentEncoder(WORD_FILE, 1).encode([text.encode()])[0].tolist() == word_ids(text, 1)
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     file, text = queries.tokenizer_file("byte_bpe_50k.json"), ODD_TEXTS[5]
     expected = Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
-    assert DocumentEncoder(file, 7).encode(text.encode()).tolist() == [*expected, 7]
+    assert DocumentEncoder(file, 7).encode([text.encode()])[0].tolist() == [*expected, 7]
 
 
 @given(st.lists(st.integers(1, 20), max_size=10))
