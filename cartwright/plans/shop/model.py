@@ -9,6 +9,7 @@ from cartwright.sources.feeds import ADDRESSES, CARTS, ENTRIES, REGIONS, USERS
 from cartwright.sources.scratch import materialize
 
 GUEST_UID = "anonymous"
+HOT_CART_SAMPLE = 0.01
 LINE_COLUMNS = ("cart_id", "product_id", "quantity", "entry_total")
 
 
@@ -41,6 +42,16 @@ def cart_products(carts: DataFrame, entries: DataFrame) -> DataFrame:
     return sum_entries(entries, "cart_id", "product_id").join(carts, "cart_id")
 
 
+def cart_lines(carts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each entry with its cart, for reports that count no distinct carts.
+
+    This saves the shuffle that `cart_products` spends on summing first. Very large carts are found
+    in a sample, which affects only the balance of the join.
+    """
+    sample = entries.select("cart_id").sample(HOT_CART_SAMPLE, seed=0)
+    return lookup(entries, carts, "cart_id", spread_by="entry_id", how="inner", key_usage=sample)
+
+
 def load_held_products(
     spark: SparkSession, data_dir: str, carts: DataFrame, *sums: str
 ) -> DataFrame:

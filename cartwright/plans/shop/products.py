@@ -10,7 +10,7 @@ from cartwright.jobs import job
 from cartwright.operators.cleaning import with_known
 from cartwright.operators.joins import lookup
 from cartwright.operators.running import running_count, running_max, running_sum, with_running
-from cartwright.plans.shop.model import is_zero_priced, load_held_products
+from cartwright.plans.shop.model import cart_lines, is_zero_priced, load_held_products
 from cartwright.sources.feeds import CARTS, ENTRIES
 from cartwright.sources.scratch import materialize
 
@@ -69,7 +69,8 @@ def product_value_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     A product is A while those before it hold under 80% of the value, and B while under 95%.
     """
     carts = CARTS.load(spark, data_dir, "cart_id")
-    held = load_held_products(spark, data_dir, carts, "entry_total")
+    entries = ENTRIES.load(spark, data_dir, "cart_id", "product_id", "entry_total")
+    held = cart_lines(carts, with_known(entries, "product_id"))
     value = F.col("unbilled_value")
     products = held.groupBy("product_id").agg(cents(F.sum("entry_total")).alias("unbilled_value"))
     products = materialize(products.where(value > 0), "product-values")

@@ -11,7 +11,7 @@ from cartwright.jobs import job
 from cartwright.operators.cleaning import with_known
 from cartwright.operators.joins import lookup
 from cartwright.operators.ranking import first_per_key
-from cartwright.plans.shop.model import cart_products
+from cartwright.plans.shop.model import cart_lines
 from cartwright.sources.feeds import CARTS, ENTRIES
 from cartwright.sources.scratch import materialize
 
@@ -21,9 +21,9 @@ MIN_STREAK_MONTHS = 3
 def entries_by_month(carts: DataFrame, entries: DataFrame) -> DataFrame:
     """`entry_count` per product and `month` number of the cart's creation."""
     return (
-        cart_products(carts, entries)
+        cart_lines(carts, entries.select("entry_id", "cart_id", "product_id"))
         .groupBy("product_id", month_number("created_ts").alias("month"))
-        .agg(F.sum("entry_count").alias("entry_count"))
+        .agg(F.count("*").alias("entry_count"))
     )
 
 
