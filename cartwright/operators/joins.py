@@ -1,6 +1,6 @@
 """Many-to-one joins that stay parallel when a key is hot or mostly null."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from operator import eq
 
 from pyspark.sql import Column, DataFrame
@@ -82,6 +82,12 @@ def lookup(
     return salted.drop(PARTS).join(copies.drop(PARTS), [*keys, "_salt"], how).drop("_salt")
 
 
+def is_among(name: str, ids: Iterable[int | None]) -> Column:
+    """Whether a column holds one of a few ids. Unlike a join, this test reaches the file scan."""
+    known = ", ".join(f"{int(value)}L" for value in ids if value is not None)
+    return F.expr(f"{name} IN ({known or 'NULL'})")
+
+
 def having_keys(df: DataFrame, wanted: DataFrame, match_nulls: bool = False) -> DataFrame:
     """The rows of `df` that agree with some row of `wanted` in all its columns.
 

@@ -18,6 +18,7 @@ from cartwright.operators.joins import (
     ROWS_PER_SALT,
     group_sizes,
     having_keys,
+    is_among,
     parts_of_largest,
 )
 from cartwright.operators.ranking import top_rows
@@ -113,11 +114,10 @@ def _load_entries_around(spark: SparkSession, data_dir: str, carts: DataFrame) -
     If those are too many to list, the whole feed is cleaned after all.
     """
     raw = ENTRIES.read_any(spark, data_dir)
-    cart_keys = carts.select(F.col("cart_id").alias("p_order"))
-    their_ids = having_keys(raw, cart_keys).select(ENTRIES.key).distinct()
-    keys = short_list(their_ids, MAX_LISTED_ENTRIES + 1)
-    if len(keys.collect()) <= MAX_LISTED_ENTRIES:
-        raw = raw.join(F.broadcast(keys), ENTRIES.key, "left_semi")
+    in_carts = is_among("p_order", (key for (key,) in carts.select("cart_id").collect()))
+    keys = raw.where(in_carts).select(ENTRIES.key).distinct().take(MAX_LISTED_ENTRIES + 1)
+    if len(keys) <= MAX_LISTED_ENTRIES:
+        raw = raw.where(is_among(ENTRIES.key, (key for (key,) in keys)))
     return ENTRIES.current(raw, *LINE_COLUMNS)
 
 

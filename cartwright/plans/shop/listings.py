@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.numbers import cents
 from cartwright.jobs import job
 from cartwright.operators.cleaning import with_known
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import is_among, lookup
 from cartwright.operators.ranking import top_per_group, top_rows
 from cartwright.plans.shop.model import LINE_COLUMNS, address_states
 from cartwright.sources.feeds import (
@@ -53,15 +53,16 @@ def dearest_lines(
     by_price = [F.desc_nulls_last("entry_total_unrounded"), F.asc("cart_id"), F.asc("entry_id")]
     if dearest_entries is None:
         dearest_entries = with_known(entries, "entry_total_unrounded")
-    shortlist = F.broadcast(short_list(dearest_entries.orderBy(*by_price), SHORTLIST_FACTOR * n))
-    leaders = carts.join(shortlist, "cart_id", "left_semi").join(shortlist, "cart_id")
+    shortlist = short_list(dearest_entries.orderBy(*by_price), SHORTLIST_FACTOR * n)
+    their_carts = carts.where(is_among("cart_id", (row.cart_id for row in shortlist.collect())))
+    leaders = their_carts.join(F.broadcast(shortlist), "cart_id")
     contenders = top_per_group(entries, ["cart_id"], by_price, n).drop("position")
     lines = top_rows(carts.join(contenders, "cart_id", "left"), by_price, n, leaders)
 
-    described, details = lines, []
+    described, details, chosen = lines, [], lines.collect()
     for dimension in dimensions:
         key, *added = dimension.columns
-        wanted = dimension.join(F.broadcast(lines.select(key)), key, "left_semi")
+        wanted = dimension.where(is_among(key, (row[key] for row in chosen)))
         described = described.join(F.broadcast(wanted), key, "left")
         details += added
     return described.select(

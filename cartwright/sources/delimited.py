@@ -28,15 +28,19 @@ def write_csv(df: DataFrame, folder: str, sep: str = DELIMITER) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, infer_types: bool = True, sep: str = DELIMITER
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    sep: str = DELIMITER,
+    infer_types: bool = True,
 ) -> DataFrame:
-    """Read CSV under the names in its header: as text, or typed at the cost of another pass.
+    """Read CSV under `schema`, or by its header: as text, or typed at the cost of another pass.
 
-    Empty fields are null. A file whose header disagrees with the others fails the read. Values may
+    Empty fields are null. A file whose header disagrees with those names fails the read. Values may
     span lines, so files cannot be split: a large feed should arrive as many files.
     """
     reader = spark.read.options(**_CSV_DIALECT, sep=sep, multiLine=True)
-    return reader.csv(path, inferSchema=infer_types, enforceSchema=False)
+    return reader.csv(path, schema, inferSchema=infer_types, enforceSchema=False)
 
 
 def write_text_file(

@@ -12,14 +12,15 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.numbers import cents, finite, money, whole
 from cartwright.functions.times import parse_date, parse_time, utc_clock
 from cartwright.operators.cleaning import LOAD_STAMP, clean_table, with_known
-from cartwright.sources.files import exists, stored_format
-from cartwright.sources.scratch import short_list
+from cartwright.operators.joins import is_among
+from cartwright.sources.files import parquet_layout, stored_format
 
 ROWS_PER_ORIGIN = 5_000
 
@@ -62,9 +63,16 @@ class Feed:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The raw rows of `<data_dir>/<name>.parquet`: a file, or a folder with one layout."""
         location = f"{data_dir}/{self.name}.parquet"
-        if not exists(spark, location) and self._read_silver(spark, data_dir) is not None:
-            raise ValueError(f"This job needs the raw {self.name}, not the silver in {data_dir}")
-        return self.conform(spark.read.parquet(location), location)
+        try:
+            as_declared = spark.read.schema(self.schema).parquet(location)
+        except AnalysisException as error:
+            if self._read_silver(spark, data_dir) is None:
+                raise
+            raise ValueError(f"This job needs the raw {self.name}, not a silver layer") from error
+        sent = parquet_layout(as_declared)
+        if sent.toNullable() == as_declared.schema:
+            return as_declared
+        return self.conform(spark.read.schema(sent).parquet(location), location)
 
     def read_any(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Rows that include all current ones: those of the silver layer, or else the raw rows."""
@@ -144,10 +152,9 @@ class Feed:
         """
         source = self._column(by).source
         greatest = self.valid(raw).select(self.key, source).orderBy(F.desc_nulls_last(source))
-        shortlist = short_list(greatest, versions)
-        their_versions = raw.join(F.broadcast(shortlist.select(self.key)), self.key, "left_semi")
-        listed = with_known(self.typed(shortlist, by), by).collect()
-        lowest = min((row[by] for row in listed), default=None)
+        shortlist = self.typed(greatest.limit(versions), by).collect()
+        their_versions = raw.where(is_among(self.key, (key for key, _ in shortlist)))
+        lowest = min((value for _, value in shortlist if value is not None), default=None)
         return self.current(their_versions, by, *names).where(F.col(by) > lowest)
 
     def load(self, spark: SparkSession, data_dir: str, *names: str) -> DataFrame:

@@ -3,16 +3,25 @@
 They go through Hadoop's file system API, so they work wherever Spark can read and write.
 """
 
+import json
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+_SPARK_PARQUET = "org.apache.spark.sql.execution.datasources.parquet"
 
 
 def _locate(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = getattr(spark._jvm, _HADOOP_PATH)(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _path_of_uri(spark: SparkSession, uri: str):
+    return getattr(spark._jvm, _HADOOP_PATH)(getattr(spark._jvm, "java.net.URI")(uri))
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location in full, with its file system."""
     file_system, path = _locate(spark, location)
@@ -42,6 +51,18 @@ def stored_format(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def parquet_layout(scan: DataFrame) -> StructType:
+    """The schema in the footer of a scan's first file. Letting Spark infer it would cost a job."""
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not files:
+        return scan.schema
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _path_of_uri(spark, files[0]))
+    converter = getattr(spark._jvm, f"{_SPARK_PARQUET}.ParquetToSparkSchemaConverter")
+    convert = converter(spark._jsparkSession.sessionState().conf()).convert
+    return StructType.fromJson(json.loads(convert(footer.getFileMetaData().getSchema()).json()))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, if absent."""
     file_system, path = _locate(spark, folder)

@@ -46,7 +46,8 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     application ends.
     """
     folder = working_folder(df.sparkSession, label)
-    df.write.parquet(folder.path, mode="append")
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder.path, mode="append")
     copy = df.sparkSession.read.schema(df.schema).parquet(folder.path)
     _COPIES[copy] = folder
     _ON_THE_WAY.get([]).append(folder)

@@ -67,9 +67,9 @@ def insert_new_keys(df: DataFrame, name: str, key: str) -> None:
     Only the stored ranges of the new keys are read. The table must have one writer at a time.
     """
     stored = df.sparkSession.table(name)
-    known = near_keys(stored.select(key), df, key)
+    known = stored.select(key)
     if not fits_broadcast(known):
-        known = having_keys(known, df.select(key))
+        known = having_keys(near_keys(known, df, key), df.select(key))
     # Spark would move an anti join ahead of the deduplication, and shuffle every copy of a key.
     known = known.withColumn("_is_stored", F.lit(True))
     new_rows = clean_table(df, key).join(known, key, "left").where(F.isnull("_is_stored"))
