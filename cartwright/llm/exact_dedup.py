@@ -29,7 +29,7 @@ def find_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     """For every row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     Of identical texts the largest id is kept; a null text equals an empty one. A null id loses to
-    any other. Repeated rows each count, and share one verdict. Texts are read once, whatever their
+    any other. Repeated rows each count, and share one outcome. Texts are read once, whatever their
     length, and other columns are ignored. A corpus that outgrows `max_filter_bytes`, at two bytes
     a row, raises more false alarms, until all digests are shuffled as they would be unfiltered.
     """

@@ -30,9 +30,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     a null id takes no part. Repeated rows count as one document. Different texts under one id are
     ordered by a hash.
     """
-    verdicts = distill(lambda: _verdicts(docs, min_lines), "line-verdicts")
+    decisions = distill(lambda: _decisions(docs, min_lines), "line-decisions")
     is_cut = F.size("removed_lines") > 0
-    rows = stow(docs, **document_key()).join(verdicts, _DOCUMENT, "left")
+    rows = stow(docs, **document_key()).join(decisions, _DOCUMENT, "left")
     rows = rows.withColumn("lines", F.when(is_cut, F.split("row.text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     shortened = F.array_join(F.transform(kept, lambda line: F.col("lines")[line]), "\n")
@@ -72,7 +72,7 @@ def _line_sequences(docs: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(docs: DataFrame, min_lines: int) -> DataFrame:
+def _decisions(docs: DataFrame, min_lines: int) -> DataFrame:
     """The `removed_lines` and the `longest_repeat` of each document with a line that may repeat."""
     suffixes = materialize(suffix_array(_line_sequences(docs)), "suffix-array")
     opening = F.when(F.col("lcp") < min_lines, F.col("slot"))

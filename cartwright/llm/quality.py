@@ -78,7 +78,7 @@ def train_quality_model(
     of their id. Labels that are null, have no document or contradict each other are left out, and
     repeated rows count once. Without any label every score is one half.
     """
-    verdicts = (
+    decisions = (
         labels.where(F.col("quality").cast("int").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg(F.col("quality").cast("int")).alias("label"))
@@ -86,7 +86,7 @@ def train_quality_model(
         .join(docs.select("doc_id").distinct(), "doc_id")
     )
     by_lot = [F.xxhash64("doc_id"), "doc_id"]
-    sample = F.broadcast(verdicts.orderBy(*by_lot).limit(max_rows))
+    sample = F.broadcast(decisions.orderBy(*by_lot).limit(max_rows))
     features = per_value(text_features, text_bytes(), "array<double>").alias("features")
     examples = docs.select("doc_id", "text").join(sample, "doc_id")
     examples = examples.select("doc_id", "label", features).distinct()

@@ -100,7 +100,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 or more words that an earlier one holds too."""
     docs = read_table(spark, data_dir, "documents")
-    return remove_repeated_passages(docs.select("doc_id", "text"))
+    shortened = remove_repeated_passages(docs.select("doc_id", "text"))
+    return shortened.withColumn("had_repeats", F.col("removed_words") > 0)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

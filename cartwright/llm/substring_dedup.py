@@ -56,8 +56,8 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
         raise ValueError("A passage must be at least two shingles long")
     texts = stow(docs, **document_key(), text=text_bytes()).drop("row").where("doc_id IS NOT NULL")
     with _dropping_shuffles(docs.sparkSession):
-        verdicts = distill(lambda: _verdicts(texts, likeness), "cuts")
-    return _cut(docs, verdicts)
+        decisions = distill(lambda: _decisions(texts, likeness), "cuts")
+    return _cut(docs, decisions)
 
 
 def cut_words(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, list[tuple]]:
@@ -85,7 +85,7 @@ def cut_words(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, li
     return b"".join([*kept, text[position:]]), sum(stop - start for start, stop in merged), merged
 
 
-def _verdicts(texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _decisions(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The `spans` to cut from each document that has any, and their `sources`."""
     units = materialize(_colliding_units(texts, likeness), "units")
     # Equal units are verified once, at their first place.
@@ -226,14 +226,14 @@ def _outside_keeper(places: DataFrame) -> DataFrame:
     return places.where(is_copy).select(*_PLACE, F.col("keeper.doc_id").alias("source"))
 
 
-def _cut(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _cut(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     def shorten(row: dict | None) -> tuple:
         if row is None:
             return None, 0, []
         text, starts, stops = row.values()
         return cut_words(text, list(zip(starts, stops)))
 
-    rows = stow(docs, **document_key()).join(verdicts, _DOCUMENT, "left")
+    rows = stow(docs, **document_key()).join(decisions, _DOCUMENT, "left")
     request = F.struct(F.col("row.text").cast("binary"), "spans.start", "spans.stop")
     shortened = per_value(shorten, F.when(F.isnotnull("spans"), request), _SHORTENED)
     return unstow(
