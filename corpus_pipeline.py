@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that its predecessor kept and the input folder. All but
-the last return the columns of `documents`.
+the last return the columns of `documents`, extra ones included, whatever their names.
+
+An empty table stays empty. A null text is scored and packed as an empty one, and other nulls pass
+through. Ties go to the smallest id. Repeated rows are treated alike until the SimHash stage keeps
+one of them. A row with a null id loses no lines or passages.
 """
 
 from functools import partial
