@@ -19,7 +19,8 @@ ROOTED = "rooted"
 ORPHANED = "orphaned"
 CYCLIC = "cyclic"
 PASSES_WITHOUT_TIERS = 4
-NODES_PER_LANDMARK = 16
+# The stretches of a tier hold about this many values per node of the whole table.
+NODES_PER_LANDMARK = 8
 
 
 def ancestry_lines(

@@ -59,26 +59,29 @@ def _search_further(searches: DataFrame, tier: DataFrame, pick: Pick) -> DataFra
 
     A stretch's bosses and searchers are sorted by falling pay, so a searcher's answer is the best
     boss so far. On a ring that may be the searcher, so the runner-up is tracked too: the best of
-    all who lost a comparison. For that each boss queues twice, to look and then to enter.
+    all who lost a comparison. For that each boss queues twice, to look and then to enter. The
+    nearest boss needs no runner-up, as everyone past the searcher has been met already.
     """
+    needs_second = pick == "min_id"
     bosses = tier.select("node", F.posexplode("stretch").alias("depth", "boss"))
     offers = bosses.where("boss.salary IS NOT NULL").select(
         F.col("node").alias("beyond"),
         F.col("boss.salary").alias("needed"),
         _ranked(F.col("boss"), F.col("depth"), pick).alias("offer"),
-        F.explode(F.lit([False, True])).alias("has_entered"),
+        F.explode(F.lit([False, True] if needs_second else [True])).alias("has_entered"),
     )
     queue = materialize(offers.unionByName(searches, allowMissingColumns=True), "queue")
     order = [-F.col("needed"), "employee_id", "offer", "has_entered"]
     entered = F.when(F.col("has_entered"), F.col("offer"))
-    led = with_running(queue, ["beyond"], order, first=running_min(entered))
-    led = materialize(led.where(entered.isNull()), "queue")
-    loser = F.when(F.col("offer.boss.id") != F.col("first.boss.id"), F.greatest("offer", "first"))
-    followed = with_running(led, ["beyond"], order, second=running_min(loser))
-    answered = followed.where(F.isnull("offer"))
+    led = with_running(queue, ["beyond"], order, first=running_min(entered)).where(entered.isNull())
+    if needs_second:
+        loser = F.expr("IF(offer.boss.id != first.boss.id, greatest(offer, first), NULL)")
+        led = with_running(materialize(led, "queue"), ["beyond"], order, second=running_min(loser))
+    answered = led.where(F.isnull("offer"))
 
     onward = tier.selectExpr("node AS beyond", "beyond AS next", "size(stretch) AS length")
-    found = F.expr("IF(first.boss.id = employee_id, second, first)")
+    runner_up = F.col("second") if needs_second else None
+    found = F.when(F.expr("first.boss.id != employee_id"), F.col("first")).otherwise(runner_up)
     further = F.when(found.isNotNull(), _ranked(found.boss, found.depth + F.col("passed"), pick))
     return lookup(answered, onward, "beyond", spread_by="employee_id", key_usage=searches).select(
         "employee_id",
