@@ -3,27 +3,54 @@
 Every member is first compared with its bucket's centre. Those that match it are connected already
 and need not meet each other. Only the outsiders are compared with all members, in tiles of bounded
 size. So two similar sets that share a bucket always end up connected, however large it is.
+
+Boilerplate fills a bucket with outsiders that have nothing else in common. Such buckets are first
+broken up by the prefix and position filters of Xiao et al., "Efficient similarity joins for near
+duplicate detection" (2008), which part no similar pair.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.llm.linking import LINK, spanning_links
 from cartwright.operators.joins import lookup
-from cartwright.sources.scratch import materialize
+from cartwright.sources.scratch import distill, materialize
 
 SETS_PER_BLOCK = 128
 ELEMENTS_PER_PRODUCT = 4_096
+# Up to here, tiles copy each member of a bucket only a few times.
+OUTSIDERS_PER_BUCKET = 512
 
 
 def verified_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """`LINK` rows that connect the members of a bucket whose Jaccard index reaches `similarity`.
 
     `members` has a row for each `bucket` and `id`, with the id of the bucket's `centre`. `sets`
-    has the distinct `elements` of each `id`.
+    has the distinct `elements` of each `id`. Similar members of two crowded buckets may be
+    connected as well.
     """
+    links, members = _meet_centres(members, sets, similarity)
+    counts = members.where("is_outsider").groupBy("bucket").agg(F.count("*").alias("outsiders"))
+    crowded = materialize(counts.where(F.col("outsiders") > OUTSIDERS_PER_BUCKET), "crowded")
+    if not crowded.isEmpty():
+        marked = lookup(members, crowded, "bucket", spread_by="id")
+        crowd = marked.where(F.isnotnull("outsiders"))
+        regrouped = distill(lambda: _regroup(crowd, sets, similarity), "regrouped")
+        more_links, regrouped = _meet_centres(regrouped, sets, similarity)
+        links = links.union(more_links)
+        members = marked.where(F.isnull("outsiders")).drop("outsiders").unionByName(regrouped)
+
+    tiles = _tiles(members, sets).groupBy("bucket", "row", "column")
+    further = tiles.applyInArrow(lambda tile: pa.table(_link_tile(tile, similarity)), LINK)
+    return links.union(further)
+
+
+def _meet_centres(
+    members: DataFrame, sets: DataFrame, similarity: float
+) -> tuple[DataFrame, DataFrame]:
+    """The links from members to their centres, and all but the centres with `is_outsider`."""
     members = members.where(F.col("id") != F.col("centre"))
     pairs = members.select("id", "centre").distinct().join(sets, "id")
     centres = sets.select(F.col("id").alias("centre"), F.col("elements").alias("at_centre"))
@@ -32,12 +59,51 @@ def verified_links(members: DataFrame, sets: DataFrame, similarity: float) -> Da
     jaccard = F.col("common") / (F.size("elements") + F.size("at_centre") - F.col("common"))
     spokes = pairs.select("id", "centre", (jaccard < similarity).alias("is_outsider"))
     spokes = materialize(spokes, "spokes")
+    links = spokes.where("NOT is_outsider").selectExpr("id AS one", "centre AS other")
+    return links, materialize(members.join(spokes, ["id", "centre"]), "members")
+
+
+def _regroup(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """New buckets, one per element, for the sets that could be similar with it as rarest in common.
+
+    A bucket without any former outsider has nothing left to find. Its most typical set is its
+    `centre`.
+    """
+    roles = members.select("id", "is_outsider").union(members.select("centre", F.lit(False)))
+    involved = roles.groupBy("id").agg(F.max("is_outsider").alias("was_outsider")).join(sets, "id")
+    prefixes = materialize(_prefixes(materialize(involved, "crowd"), similarity), "prefixes")
+
+    size, rest = F.col("size"), F.col("rest")
+    limits = prefixes.groupBy("bucket").agg(
+        F.min(size).alias("smallest"), F.min(size - rest).alias("fewest_rarer")
+    )
+    only_in_partner = F.greatest("fewest_rarer", F.col("smallest") - rest)
+    bounded = lookup(prefixes, limits, "bucket", spread_by="id", how="inner")
+    viable = materialize(bounded.where(rest / (size + only_in_partner) >= similarity), "viable")
 
-    tiles = _tiles(materialize(members.join(spokes, ["id", "centre"]), "members"), sets)
-    further = tiles.groupBy("bucket", "row", "column").applyInArrow(
-        lambda tile: pa.table(_link_tile(tile, similarity)), LINK
+    buckets = viable.groupBy("bucket").agg(
+        F.max_by("id", F.struct("typicality", "id")).alias("centre"),
+        F.max("was_outsider").alias("is_open"),
+    )
+    centred = lookup(viable, buckets.where("is_open"), "bucket", spread_by="id", how="inner")
+    return centred.select("bucket", "id", "centre")
+
+
+def _prefixes(sets: DataFrame, similarity: float) -> DataFrame:
+    """As `bucket`, each element that can be the rarest which a set shares with a similar one.
+
+    `rest` counts it and the set's commoner elements, which are all that the two can then share.
+    """
+    sized = sets.withColumn("size", F.size("elements"))
+    held = sized.withColumn("bucket", F.explode("elements")).drop("elements")
+    shared = held.groupBy("bucket").agg(F.count("*").alias("holders")).where("holders > 1")
+    own = Window.partitionBy("id")
+    return (
+        lookup(held, materialize(shared, "shared"), "bucket", spread_by="id", how="inner")
+        .withColumn("rest", F.row_number().over(own.orderBy(F.desc("holders"), "bucket")))
+        .withColumn("typicality", F.sum("holders").over(own) / F.sqrt("size"))
+        .where(F.col("rest") / F.col("size") >= similarity)
     )
-    return spokes.where("NOT is_outsider").selectExpr("id AS one", "centre AS other").union(further)
 
 
 def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:

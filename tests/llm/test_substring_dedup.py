@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +12,7 @@ from cartwright.llm.jaccard import verified_links
 from cartwright.llm.minhash import Banding, Words
 from cartwright.llm.substring_dedup import cut_words, remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, assert_other_columns_kept, corpus, groups_of, prose
+from tests.scaling import measured_work
 
 
 def edited(text: str, *places: int) -> str:
@@ -71,24 +72,55 @@ def test_cuts_keep_the_line_breaks_around_them(spans, expected):
     assert cut_words(b" a b\n\nc d\te ", spans)[0] == expected
 
 
-def test_tiles_connect_all_similar_sets_of_a_crowded_bucket(spark, as_if_huge, monkeypatch):
+def bucket_groups(spark, sets: list[set[int]], centre: int) -> dict:
+    """The groups that are found among sets which all share one bucket."""
+    ids = range(len(sets))
+    members = [(7, i, centre) for i in ids]
+    links = verified_links(
+        spark.createDataFrame(members, "bucket bigint, id bigint, centre bigint"),
+        spark.createDataFrame(zip(ids, map(list, sets)), "id bigint, elements array<bigint>"),
+        0.8,
+    )
+    return groups_of(ids, links.collect())
+
+
+@pytest.mark.parametrize("outsiders_per_bucket", [0, 512], ids=["regrouped", "tiled"])
+def test_all_similar_sets_of_a_crowded_bucket_are_connected(
+    spark, as_if_huge, monkeypatch, outsiders_per_bucket
+):
     monkeypatch.setattr(jaccard, "SETS_PER_BLOCK", 16)
     monkeypatch.setattr(jaccard, "ELEMENTS_PER_PRODUCT", 7)
+    monkeypatch.setattr(jaccard, "OUTSIDERS_PER_BUCKET", outsiders_per_bucket)
     dice, sets = random.Random(5), [set(range(20))]
     for _ in range(80):
         sets.append(dice.choice(sets) ^ set(dice.sample(range(40), dice.randint(1, 7))))
+    # Pairs exactly at the threshold and just under it, nested and overlapping.
+    shapes = product([4, 12, 28], [(0, 0), (1, 0), (0, 1), (1, 1)])
+    for pair, (common, (left, surplus)) in enumerate(shapes, 1):
+        start, stop, right = 100 * pair, 100 * pair + common, common // 4 - left + surplus
+        sets += [set(range(start - left, stop)), set(range(start, stop + right))]
     ids = range(len(sets))
-    links = verified_links(
-        spark.createDataFrame([(7, i, 3) for i in ids], "bucket bigint, id bigint, centre bigint"),
-        spark.createDataFrame(zip(ids, map(list, sets)), "id bigint, elements array<bigint>"),
-        0.8,
-    )
     similar = [
         (a, b)
         for a, b in combinations(ids, 2)
         if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8
     ]
-    assert groups_of(ids, links.collect()) == groups_of(ids, similar)
+    assert bucket_groups(spark, sets, centre=3) == groups_of(ids, similar)
+
+
+def test_a_bucket_of_boilerplate_costs_a_few_copies_of_each_set(spark):
+    dice = random.Random(6)
+
+    def fresh(count: int) -> set[int]:
+        return {dice.getrandbits(63) for _ in range(count)}
+
+    boilerplate = fresh(40)
+    sets = [boilerplate | fresh(6 + number % 20) for number in range(10_000)]
+    twins = [(number, len(sets) + number) for number in range(1_000)]
+    sets += [sets[number] | fresh(1) for number, _ in twins]
+    with measured_work(spark) as work:
+        assert bucket_groups(spark, sets, centre=0) == groups_of(range(len(sets)), twins)
+    assert work["shuffled_bytes"] < 10 * 8 * sum(map(len, sets))
 
 
 def test_planted_passages_and_odd_rows(spark, as_if_huge):
