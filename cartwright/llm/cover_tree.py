@@ -75,16 +75,45 @@ def _cover(points: np.ndarray, scale: float) -> list[np.ndarray]:
     return groups
 
 
+class ShortLists:
+    """The `k` best `scores` so far of each query, best first, and the data `ids` that gave them."""
+
+    def __init__(self, query_ids: np.ndarray, k: int):
+        self.query_ids, self.k = query_ids, k
+        self.scores = np.full((len(query_ids), k), _NO_SCORE)
+        self.ids = np.zeros_like(self.scores)
+
+    def offer(self, rows: slice, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in a table of scores of some queries with new points. Ties go to the smaller id."""
+        k, held = self.k, self.scores[rows]
+        scores[self.query_ids[rows, None] == ids] = _NO_SCORE
+        may_enter = scores >= held[:, -1:]
+        if np.count_nonzero(may_enter) > 2 * held.size:
+            may_enter &= scores >= np.partition(scores, -k, axis=1)[:, [-k]]
+        row, column = np.nonzero(may_enter)
+        scores, ids = np.append(held, scores[row, column]), np.append(self.ids[rows], ids[column])
+        row = np.append(np.arange(len(held)).repeat(k), row)
+        order = np.lexsort((ids, ~scores, row))
+        best = order[np.searchsorted(row[order], np.arange(len(held)))[:, None] + np.arange(k)]
+        self.scores[rows], self.ids[rows] = scores[best], ids[best]
+
+    def matches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query id, data id and score of every match."""
+        found = self.scores != _NO_SCORE
+        return self.query_ids[found.nonzero()[0]], self.ids[found], self.scores[found]
+
+
 class DualTreeSearch:
-    """The `k` largest inner products of each query with data points of another id.
+    """Offers the `best` lists of the queries their largest inner products with other ids.
 
     A group of queries and the data nodes that it may still need descend together. A data node is
     dropped as soon as no point within its radius can give any query within the group's radius as
-    much as the group's worst kth score. `scored` counts the inner products of the base cases.
+    much as the group's worst kth score. So lists that other data trees have filled prune from the
+    start. `scored` counts the inner products of the base cases.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int):
-        self.queries, self.data, self.k, self.scored = queries, data, k, 0
+    def __init__(self, queries: CoverTree, data: CoverTree, best: ShortLists):
+        self.queries, self.data, self.best, self.scored = queries, data, best, 0
         width = min(queries.points.shape[1], data.points.shape[1])
         asked, stored = queries.points[:, :width], data.points[:, :width]
         self._asked_norms = np.linalg.norm(asked.astype(np.float64), axis=1)
@@ -94,11 +123,9 @@ class DualTreeSearch:
             raise OverflowError("Inner products of these vectors may not fit 64 bits")
         exact = np.float64 if largest < 2**53 else np.int64
         self._asked, self._stored = asked.astype(exact), stored.astype(exact)
-        self._scores = np.full((len(asked), k), _NO_SCORE)
-        self._ids = np.zeros_like(self._scores)
 
-    def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query id, data id and score of every match. Ties go to the smaller data id."""
+    def run(self) -> None:
+        """Search the whole data tree."""
         queries, data, root = self.queries, self.data, np.zeros(1, np.int64)
         sizes = data.stops - data.starts
         top = data.children(root) if sizes[0] > 1 else root
@@ -116,8 +143,6 @@ class DualTreeSearch:
                 opened, waiting = np.split(nodes, [math.ceil(len(nodes) / 4)])
                 self._score(group, data.starts[data.children(opened, skip=1)])
                 pending.append((group, np.concatenate([waiting, data.children(opened)])))
-        found = self._scores != _NO_SCORE
-        return queries.ids[found.nonzero()[0]], self._ids[found], self._scores[found]
 
     def _promising(self, group: int, nodes: np.ndarray) -> np.ndarray:
         """The nodes that may hold a match for some query of the group, the likeliest first."""
@@ -127,19 +152,12 @@ class DualTreeSearch:
         at_centres = self._stored[centres] @ self._asked[first]
         norms = self._stored_norms[centres]
         margins = (norm + reach) * (norms + radii) * (1 + _ROUNDING) - norm * norms
-        may_match = at_centres + margins >= self._scores[first:stop, -1].min()
+        may_match = at_centres + margins >= self.best.scores[first:stop, -1].min()
         return nodes[may_match][np.argsort(-at_centres[may_match])]
 
     def _score(self, group: int, points: np.ndarray) -> None:
         """Offer data points, which they have not met yet, to all queries of a group."""
-        rows, k = slice(self.queries.starts[group], self.queries.stops[group]), self.k
+        rows = slice(self.queries.starts[group], self.queries.stops[group])
         scores = (self._asked[rows] @ self._stored[points].T).astype(np.int64)
-        scores[self.queries.ids[rows, None] == self.data.ids[points]] = _NO_SCORE
         self.scored += scores.size
-        ids = np.hstack([self._ids[rows], np.broadcast_to(self.data.ids[points], scores.shape)])
-        scores = np.hstack([self._scores[rows], scores])
-        row, column = np.nonzero(scores >= np.partition(scores, -k, axis=1)[:, [-k]])
-        scores, ids = scores[row, column], ids[row, column]
-        firsts = np.unique(row, return_index=True)[1]
-        best = np.lexsort((ids, ~scores, row))[firsts[:, None] + np.arange(k)]
-        self._scores[rows], self._ids[rows] = scores[best], ids[best]
+        self.best.offer(rows, self.data.ids[points], scores)

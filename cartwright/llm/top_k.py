@@ -2,11 +2,14 @@
 
 Both sides are dealt into blocks of bounded size, and each block is indexed once. Every query tree
 then meets every data tree in a dual-tree search, and the short lists are merged per query. Trees
-meet in square tiles, so each is shuffled once per tile and not once per partner.
+meet in square tiles, so each is shuffled once per tile and not once per partner. A query tree keeps
+its kth scores from one data tree of a tile to the next, and gives one short list for them all.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.llm.arrays import pack_arrays, unpack_arrays
-from cartwright.llm.cover_tree import CoverTree, DualTreeSearch
+from cartwright.llm.cover_tree import CoverTree, DualTreeSearch, ShortLists
 from cartwright.operators.joins import shuffle_partitions
 from cartwright.sources.scratch import materialize
 
@@ -46,11 +49,13 @@ def top_inner_products(
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in zip(batch["asked"], batch["stored"]):
-                trees = (CoverTree(*unpack_arrays(tree.as_py())) for tree in pair)
-                matches = DualTreeSearch(*trees, k).run()
-                yield pa.record_batch(list(matches), names=["query_id", "vec_id", "score"])
+        pairs = chain.from_iterable(zip(batch["asked"], batch["stored"]) for batch in batches)
+        for packed, partners in groupby(pairs, key=itemgetter(0)):
+            query_tree = _unpack(packed)
+            best = ShortLists(query_tree.ids, k)
+            for _, data_tree in partners:
+                DualTreeSearch(query_tree, _unpack(data_tree), best).run()
+            yield pa.record_batch(list(best.matches()), names=["query_id", "vec_id", "score"])
 
     distinct = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     asked, n_asked = _index(distinct, queries_per_tree, "asked")
@@ -73,6 +78,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
 
 
+def _unpack(tree: pa.Scalar) -> CoverTree:
+    return CoverTree(*unpack_arrays(tree.as_py()))
+
+
 def _below(limit: float) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(math.ceil(limit) - 1)))
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartwright.llm import queries
-from cartwright.llm.cover_tree import LEAF_POINTS, CoverTree, DualTreeSearch
+from cartwright.llm.cover_tree import LEAF_POINTS, CoverTree, DualTreeSearch, ShortLists
 from cartwright.llm.top_k import quantize, top_inner_products
 from tests.llm.corpora import with_clashing_columns
 
@@ -30,14 +30,19 @@ def plain_top(asked, stored, k) -> list[tuple]:
     return rows
 
 
-def search(points: np.ndarray, every: int, k: int) -> DualTreeSearch:
+def search(points: np.ndarray, every: int, k: int, data_trees: int = 1) -> list[int]:
+    """Check a search against brute force, and give the products computed in each data tree."""
     ids = np.arange(len(points))
-    trees = CoverTree.build(ids[::every], points[::every]), CoverTree.build(ids, points)
-    finder = DualTreeSearch(*trees, k)
+    asked = CoverTree.build(ids[::every], points[::every])
+    best, scored = ShortLists(asked.ids, k), []
+    for part in np.array_split(ids, min(data_trees, len(ids)))[::-1]:
+        finder = DualTreeSearch(asked, CoverTree.build(part, points[part]), best)
+        finder.run()
+        scored.append(finder.scored)
     rows = list(enumerate(points.tolist()))
     expected = [(query, i, score) for query, _, i, score in plain_top(rows[::every], rows, k)]
-    assert sorted(zip(*finder.run())) == sorted(expected)
-    return finder
+    assert sorted(zip(*best.matches())) == sorted(expected)
+    return scored
 
 
 def test_nodes_nest_cover_and_keep_apart():
@@ -61,12 +66,23 @@ def test_the_dual_tree_search_is_exact_with_ties(seed, size, width, spread):
     search(clustered(seed, size, width, spread), every=2, k=seed % 12 + 1)
 
 
+@settings(deadline=None, max_examples=40)
+@given(st.integers(0, 999), st.integers(1, 200), st.integers(2, 9), st.sampled_from([0, 1, 300]))
+def test_short_lists_stay_exact_from_one_data_tree_to_the_next(seed, size, data_trees, spread):
+    search(clustered(seed, size, 3, spread), every=2, k=seed % 12 + 1, data_trees=data_trees)
+
+
+def test_later_data_trees_are_pruned_by_earlier_scores():
+    scored = search(clustered(2, 2_000, 16, 20), every=10, k=30, data_trees=5)
+    assert scored[-1] < scored[0]
+
+
 def test_scores_beyond_double_precision_stay_exact():
     search(clustered(1, 60, 2, 1) + 2**30, every=3, k=4)
 
 
 def test_clustered_data_is_mostly_pruned():
-    assert search(clustered(2, 2_000, 16, 20), every=10, k=10).scored < 0.25 * 200 * 2_000
+    assert search(clustered(2, 2_000, 16, 20), every=10, k=10)[0] < 0.25 * 200 * 2_000
 
 
 def test_odd_vectors_over_several_blocks(spark):
