@@ -4,6 +4,9 @@ In the first pass tasks set each text's bits in a `seen` filter, and in a `twice
 were set before. The filters are merged segment by segment, and only `twice` is broadcast. In the
 second pass a row that misses it is certainly unique and passes straight through. The others are
 grouped by their SHA-256, so a false alarm costs time but never changes the result.
+
+`seen` grows with the corpus and is never whole in one place. `twice` is sparse, so where it is too
+large to broadcast, neighbouring words of it are folded into one.
 """
 
 import math
@@ -30,8 +33,8 @@ def find_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
 
     Of identical texts the largest id is kept; a null text equals an empty one. A null id loses to
     any other. Repeated rows each count, and share one outcome. Texts are read once, whatever their
-    length, and other columns are ignored. A corpus that outgrows `max_filter_bytes`, at two bytes
-    a row, raises more false alarms, until all digests are shuffled as they would be unfiltered.
+    length, and other columns are ignored. At most `max_filter_bytes` are broadcast. Beyond some
+    eight rows a byte false alarms mount, until all digests are shuffled as if unfiltered.
     """
     digests = materialize(docs.select("doc_id", _digest().alias("text_sha256")), "digests")
     may_repeat = repeat_filter(digests, max_filter_bytes)
@@ -58,26 +61,34 @@ def drop_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
 
 def repeat_filter(digests: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Column:
     """A test that holds for each `text_sha256` that occurs twice in `digests`, and for few more."""
-    words = max(1, min(math.ceil(digests.count() * BITS_PER_ROW / 64), max_bytes // 8))
+    words = max(1, math.ceil(digests.count() * BITS_PER_ROW / 64))
+    fold = math.ceil(words / max(1, max_bytes // 8))
+    span = fold * WORDS_PER_SEGMENT
     hashes = F.xxhash64("text_sha256")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_segments(batch[0].to_numpy(), words) for batch in batches if len(batch))
+        return (_segments(batch[0].to_numpy(), words, span) for batch in batches if len(batch))
+
+    def merge(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        folded = np.bitwise_or.reduce(_set_twice(batches, span).reshape(-1, fold), axis=1)
+        yield pa.record_batch({"segment": [key[0].as_py()], "twice": [folded.tobytes()]})
 
     merged = (
         digests.select(hashes)
         .mapInArrow(fill, "segment bigint, words binary, seen binary, twice binary")
         .groupBy("segment")
-        .applyInArrow(_merge_segment, "segment bigint, twice binary")
+        .applyInArrow(merge, "segment bigint, twice binary")
     )
-    twice = np.zeros((math.ceil(words / WORDS_PER_SEGMENT), WORDS_PER_SEGMENT), np.uint64)
+    twice = np.zeros((math.ceil(words / span), WORDS_PER_SEGMENT), np.uint64)
     for segment, bits in merged.collect():
         twice[segment] = np.frombuffer(bits, np.uint64)
     shared = digests.sparkSession.sparkContext.broadcast(twice.ravel())
 
     def test(batch: pa.Array) -> pa.Array:
         word, bits = _probes(batch.to_numpy(), words)
-        return pa.array((shared.value[word] >> bits & 1).all(axis=0))
+        return pa.array((shared.value[word // fold] >> bits & 1).all(axis=0))
 
     return F.arrow_udf(test, "boolean")(hashes)
 
@@ -92,15 +103,15 @@ def _probes(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes % words, np.stack([hashes >> (58 - 6 * probe) & 63 for probe in range(PROBES)])
 
 
-def _segments(hashes: np.ndarray, words: int) -> pa.RecordBatch:
-    """The words of both filters that a batch of hashes touches, a row per segment."""
+def _segments(hashes: np.ndarray, words: int, span: int) -> pa.RecordBatch:
+    """The words of both filters that a batch of hashes touches, a row per `span` of words."""
     word, bits = _probes(hashes, words)
     places, counts = np.unique(word * 64 + bits, return_counts=True)
     touched, starts = np.unique(places // 64, return_index=True)
     masks = np.uint64(1) << places % 64
-    segments, cuts = np.unique(touched // WORDS_PER_SEGMENT, return_index=True)
+    segments, cuts = np.unique(touched // span, return_index=True)
     arrays = {
-        "words": (touched % WORDS_PER_SEGMENT).astype(np.uint16),
+        "words": (touched % span).astype(np.uint32),
         "seen": np.bitwise_or.reduceat(masks, starts),
         "twice": np.bitwise_or.reduceat(masks * (counts > 1), starts),
     }
@@ -108,14 +119,13 @@ def _segments(hashes: np.ndarray, words: int) -> pa.RecordBatch:
     return pa.record_batch({"segment": segments.astype(np.int64), **parts})
 
 
-def _merge_segment(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    seen, twice = np.zeros((2, WORDS_PER_SEGMENT), np.uint64)
+def _set_twice(batches: Iterator[pa.RecordBatch], span: int) -> np.ndarray:
+    """The bits of one segment that were set more than once, in one batch or in several."""
+    seen, twice = np.zeros((2, span), np.uint64)
     for batch in batches:
         for part in batch.to_pylist():
-            words = np.frombuffer(part["words"], np.uint16)
+            words = np.frombuffer(part["words"], np.uint32)
             bits = np.frombuffer(part["seen"], np.uint64)
             twice[words] |= np.frombuffer(part["twice"], np.uint64) | seen[words] & bits
             seen[words] |= bits
-    yield pa.record_batch({"segment": [key[0].as_py()], "twice": [twice.tobytes()]})
+    return twice

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from xxhash import xxh64
 
-from cartwright.llm import linking, queries, simhash
+from cartwright.llm import exact_dedup, linking, queries, simhash
 from cartwright.llm.bk_tree import BkTree
 from cartwright.llm.exact_dedup import drop_exact_copies, find_exact_copies, repeat_filter
 from cartwright.llm.linking import linked_groups, spanning_links
@@ -72,15 +72,19 @@ def test_exact_copies_of_odd_rows_whatever_the_filter_size(spark, as_if_huge, fi
     assert_other_columns_kept(kept)
 
 
-def test_the_filter_stops_all_repeats_and_few_others(spark):
+@pytest.mark.parametrize(
+    ("max_bytes", "false_alarms"), [(1 << 20, 0.01), (10_000, 0.1)], ids=["whole", "folded"]
+)
+def test_the_filter_stops_all_repeats_and_few_others(spark, monkeypatch, max_bytes, false_alarms):
+    monkeypatch.setattr(exact_dedup, "WORDS_PER_SEGMENT", 500)
     number = F.col("id") % 40_000
     digests = spark.range(41_000, numPartitions=4).select(
         number.alias("number"), F.sha2(number.cast("string"), 256).alias("text_sha256")
     )
-    suspects = digests.where(repeat_filter(digests))
+    suspects = digests.where(repeat_filter(digests, max_bytes))
     repeats, total = suspects.agg(F.count_if(F.col("number") < 1_000), F.count("*")).first()
     assert repeats == 2_000
-    assert total - repeats < 0.01 * 39_000
+    assert total - repeats < false_alarms * 39_000
 
 
 def test_exact_copies_of_the_sample_match_their_sql(spark, sample_dir):
