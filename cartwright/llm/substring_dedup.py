@@ -27,6 +27,7 @@ from cartwright.sources.scratch import distill, materialize
 
 _DOCUMENT = ["doc_id", "variant"]
 _PLACE = [*_DOCUMENT, "start", "stop"]
+_FORM = [*_DOCUMENT, "content"]
 _BANDED = """doc_id bigint, variant int, start int, stop int, is_paragraph boolean,
     content bigint, bucket bigint, salt int, collides boolean"""
 _SHORTENED = "struct<text: binary, words: bigint, spans: array<struct<start: int, stop: int>>>"
@@ -100,7 +101,8 @@ def _decisions(texts: DataFrame, likeness: Likeness) -> DataFrame:
     keeper = F.coalesce(F.when(F.col("is_paragraph"), F.col("keeper")), "first").alias("keeper")
     keepers = keepers.select("bucket", "content", keeper)
     copies = _outside_keeper(lookup(units, keepers, ["bucket", "content"], spread_by="doc_id"))
-    copies = copies.unionByName(_repeated_windows(evidence, likeness.min_words))
+    parts = _repeated_windows(evidence, likeness.min_words)
+    copies = copies.select(*_PLACE, "source").unionByName(_at_every_place(parts, units))
     return copies.groupBy(*_DOCUMENT).agg(
         F.collect_set(F.struct("start", "stop")).alias("spans"),
         F.sort_array(F.collect_set("source")).alias("sources"),
@@ -209,21 +211,34 @@ def _cluster_keepers(rivals: DataFrame, evidence: DataFrame, likeness: Likeness)
 
 def _repeated_windows(evidence: DataFrame, min_words: int) -> DataFrame:
     """The later copies among the windows of stretches that collide without being equal."""
-    windows = evidence.where("NOT is_paragraph").select(
-        "first.*", "bucket", F.posexplode("hashes").alias("shift", "window")
+    return _held_earlier(evidence.where("NOT is_paragraph")).withColumn("words", F.lit(min_words))
+
+
+def _held_earlier(evidence: DataFrame) -> DataFrame:
+    """The `shift` of each of a form's `hashes` that an earlier document holds in that `bucket`."""
+    held = evidence.select(
+        "first.*", "bucket", "content", F.posexplode("hashes").alias("shift", "hash")
     )
-    start = F.col("start") + F.col("shift")
-    windows = windows.withColumns({"start": start, "stop": start + min_words}).drop("shift")
-    holders = windows.groupBy("bucket", "window").agg(
+    holders = held.groupBy("bucket", "hash").agg(
         F.min(F.struct(*_DOCUMENT)).alias("keeper"), F.count("*").alias("copies")
     )
-    repeated = holders.where("copies > 1")
-    return _outside_keeper(lookup(windows, repeated, ["bucket", "window"], "doc_id", how="inner"))
+    repeated = lookup(held, holders.where("copies > 1"), ["bucket", "hash"], "doc_id", how="inner")
+    return _outside_keeper(repeated).select(*_FORM, "shift", "source")
+
+
+def _at_every_place(parts: DataFrame, units: DataFrame) -> DataFrame:
+    """The `words` from each `shift` of a form, wherever its first document holds that form.
+
+    Later documents lose the form whole, so a much copied one is no hot key here.
+    """
+    start = F.col("start") + F.col("shift")
+    places = units.join(parts, _FORM).withColumns({"start": start, "stop": start + F.col("words")})
+    return places.select(*_PLACE, "source")
 
 
 def _outside_keeper(places: DataFrame) -> DataFrame:
     is_copy = F.expr("doc_id != keeper.doc_id OR variant != keeper.variant")
-    return places.where(is_copy).select(*_PLACE, F.col("keeper.doc_id").alias("source"))
+    return places.where(is_copy).withColumn("source", F.col("keeper.doc_id"))
 
 
 def _cut(docs: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -148,6 +148,19 @@ def test_planted_passages_and_odd_rows(spark, as_if_huge):
     assert_other_columns_kept(rows)
 
 
+def test_a_passage_is_cut_wherever_a_later_document_repeats_it(spark, as_if_huge):
+    texts = {}
+    for seed, length in enumerate([50, 55, 60, 90]):
+        passage = prose(seed, length)
+        line = f"{prose(seed + 10, 60)} {passage} {prose(seed + 20, 60)}"
+        texts |= {seed: passage, seed + 10: "\n".join([line] * 3), seed + 20: f"{line}\n{line}"}
+    period = f"{prose(30, 70)} "
+    texts |= {30: " ".join(period.split()[:52]), 31: period * 6}
+    expected = plain_removals(texts)
+    for row in remove_repeated_passages(corpus(spark, list(texts.items()))).collect():
+        assert {at for span in row.removed_spans for at in range(*span)} == expected[row.doc_id]
+
+
 def test_the_sample_loses_what_brute_force_removes(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     texts = dict(zip(table["doc_id"], table["text"]))
