@@ -67,10 +67,20 @@ class Words:
         starts = np.arange(start, (self.count if stop is None else stop) - size + 1)
         return self.span_hashes(starts, starts + size)
 
+    def line_borders(self, start: int, stop: int) -> np.ndarray:
+        """Where a paragraph's lines with words begin, and where it ends, counted from its start."""
+        first, last = np.searchsorted(self.line_starts, [start, stop])
+        return np.unique(self.line_starts[first : last + 1] - start).astype(np.int32)
+
     def paragraph_bands(self, min_words: int, shingle_words: int, banding: Banding) -> Keyed:
-        """Each line of `min_words` or more, once for each band of its signature."""
-        is_long = np.diff(self.line_starts) >= min_words
-        starts, stops = self.line_starts[:-1][is_long], self.line_starts[1:][is_long]
+        """Each paragraph of `min_words` or more, once for each band of its signature.
+
+        A paragraph is a line of that length, or a text's whole run of adjacent shorter lines.
+        """
+        long_lines = np.flatnonzero(np.diff(self.line_starts) >= min_words)
+        breaks = np.union1d(self.text_starts, self.line_starts[np.r_[long_lines, long_lines + 1]])
+        is_long = np.diff(breaks) >= min_words
+        starts, stops = breaks[:-1][is_long], breaks[1:][is_long]
         shingles = np.append(self.shingles(shingle_words), np.uint64(0))
         borders = np.stack([starts, stops - shingle_words + 1], axis=1).ravel()
         factors = _mix(np.arange(1, banding.bands * banding.rows + 1, dtype=np.uint64)) | 1

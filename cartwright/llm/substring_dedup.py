@@ -3,9 +3,11 @@
 Paragraphs that collide in a band are verified by exact Jaccard similarity and clustered by
 connected components. Each cluster stays in its earliest document and is cut from the others.
 
-A passage pasted into the middle of a paragraph, or made of short ones, leaves no two paragraphs
-alike. So every window of `min_words` words is banded too, as a floating paragraph. Equal windows
-always collide, and colliding ones are verified word for word.
+A run of adjacent short lines counts as one paragraph, but loses only the lines that are copies.
+
+A passage pasted into the middle of a paragraph leaves no two paragraphs alike. So every window of
+`min_words` words is banded too, as a floating paragraph. Equal windows always collide, and
+colliding ones are verified word for word.
 """
 
 from collections.abc import Iterator
@@ -30,6 +32,7 @@ _PLACE = [*_DOCUMENT, "start", "stop"]
 _FORM = [*_DOCUMENT, "content"]
 _BANDED = """doc_id bigint, variant int, start int, stop int, is_paragraph boolean,
     content bigint, bucket bigint, salt int, collides boolean"""
+_LINES = "array<struct<shift: int, words: int>>"
 _SHORTENED = "struct<text: binary, words: bigint, spans: array<struct<start: int, stop: int>>>"
 
 
@@ -45,9 +48,11 @@ class Likeness(NamedTuple):
 def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Cut from each `text` the passages that a document with a smaller id holds too.
 
-    A passage is a line of `min_words` or more with similar word shingles, or any `min_words` equal
-    words in a row; white space and the case of A to Z do not matter. Repeats within a document
-    stay. Adds `removed_words`, the `removed_spans` in words from 0, and the ids `copied_from`.
+    A passage is a paragraph of `min_words` or more with similar word shingles, or any `min_words`
+    equal words in a row; white space and the case of A to Z do not matter. A paragraph is one line,
+    or a whole run of adjacent lines under `min_words`. Of a run, those lines go whose words lie
+    mostly in shingles of its earlier likenesses. Repeats within a document stay. Adds
+    `removed_words`, the `removed_spans` in words from 0, and the ids `copied_from`.
 
     Every row is returned, even if none of its text is left. A null, empty or short text is left as
     it is, and a row with a null id takes no part. Repeated rows count as one document. Different
@@ -97,11 +102,14 @@ def _decisions(texts: DataFrame, likeness: Likeness) -> DataFrame:
     rivals = materialize(_with_centre(forms), "rivals")
     evidence = materialize(_evidence(rivals, texts, likeness), "evidence")
 
-    keepers = forms.join(_cluster_keepers(rivals, evidence, likeness), "content", "left")
+    clusters = materialize(_cluster_keepers(rivals, evidence, likeness), "keepers")
+    single_lines = clusters.where("NOT is_run").select("content", "keeper")
+    keepers = forms.join(single_lines, "content", "left")
     keeper = F.coalesce(F.when(F.col("is_paragraph"), F.col("keeper")), "first").alias("keeper")
     keepers = keepers.select("bucket", "content", keeper)
     copies = _outside_keeper(lookup(units, keepers, ["bucket", "content"], spread_by="doc_id"))
     parts = _repeated_windows(evidence, likeness.min_words)
+    parts = parts.unionByName(_repeated_lines(clusters, evidence, likeness.shingle_words))
     copies = copies.select(*_PLACE, "source").unionByName(_at_every_place(parts, units))
     return copies.groupBy(*_DOCUMENT).agg(
         F.collect_set(F.struct("start", "stop")).alias("spans"),
@@ -172,41 +180,67 @@ def _with_centre(forms: DataFrame) -> DataFrame:
 
 
 def _evidence(rivals: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The `hashes` to verify: a paragraph's distinct shingles, or each window of a stretch."""
+    """The `hashes` of a paragraph's shingles or a stretch's windows, and its lines' `borders`."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, wanted = Words(batch["text"].to_pylist()), batch["wanted"].flatten()
             bases = np.repeat(words.text_starts[:-1], batch["wanted"].value_lengths().to_numpy())
             spans = (bases + wanted.field("first").field(end).to_numpy() for end in _PLACE[2:])
-            hashes = [
-                np.unique(words.shingles(likeness.shingle_words, *span).view(np.int64))
-                if is_paragraph
-                else words.shingles(likeness.min_words, *span).view(np.int64)
-                for *span, is_paragraph in zip(*spans, wanted.field("is_paragraph").to_pylist())
-            ]
-            yield pa.RecordBatch.from_struct_array(wanted).append_column("hashes", pa.array(hashes))
+            hashes, borders = [], []
+            for *span, is_paragraph in zip(*spans, wanted.field("is_paragraph").to_pylist()):
+                size = likeness.shingle_words if is_paragraph else likeness.min_words
+                hashes.append(words.shingles(size, *span).view(np.int64))
+                borders.append(words.line_borders(*span) if is_paragraph else None)
+            answer = pa.RecordBatch.from_struct_array(wanted)
+            answer = answer.append_column("hashes", pa.array(hashes))
+            yield answer.append_column("borders", pa.array(borders, pa.list_(pa.int32())))
 
     window_bucket = F.when(~F.col("is_paragraph"), F.col("bucket")).alias("bucket")
     requests = rivals.select("first", "content", "is_paragraph", window_bucket)
     wanted = requests.groupBy("first.doc_id", "first.variant").agg(
         F.collect_set(F.struct(*requests.columns)).alias("wanted")
     )
-    answers = requests.withColumn("hashes", F.lit(None).cast("array<bigint>")).schema
+    answers = requests.withColumn("hashes", F.lit(None).cast("array<bigint>"))
+    answers = answers.withColumn("borders", F.lit(None).cast("array<int>")).schema
     once_each = first_per_key(texts, _DOCUMENT, _DOCUMENT)
     return once_each.join(wanted, _DOCUMENT).mapInArrow(read, answers)
 
 
 def _cluster_keepers(rivals: DataFrame, evidence: DataFrame, likeness: Likeness) -> DataFrame:
     """For each paragraph `content` with a near copy, the first place of its cluster as `keeper`."""
-    paragraphs = evidence.where("is_paragraph")
+    paragraphs = evidence.where("is_paragraph").withColumn("is_run", F.size("borders") > 2)
     members = rivals.where("is_paragraph").select("bucket", F.col("content").alias("id"), "centre")
-    sets = paragraphs.selectExpr("content AS id", "hashes AS elements")
+    sets = paragraphs.selectExpr("content AS id", "array_distinct(hashes) AS elements")
     clusters = linked_groups(verified_links(members, sets, likeness.similarity))
     placed = clusters.withColumnRenamed("node", "content").join(paragraphs, "content")
-    placed = materialize(placed.select("content", "component", "first"), "clusters")
+    placed = materialize(placed.select("content", "component", "first", "is_run"), "clusters")
     keepers = placed.groupBy("component").agg(F.min("first").alias("keeper"))
-    return lookup(placed, keepers, "component", spread_by="content").select("content", "keeper")
+    return lookup(placed, keepers, "component", spread_by="content")
+
+
+def _repeated_lines(clusters: DataFrame, evidence: DataFrame, shingle_words: int) -> DataFrame:
+    """The lines of runs that lie mostly in shingles of earlier documents in their cluster."""
+
+    def copied_lines(run: dict) -> list[tuple]:
+        borders = np.array(run["borders"])
+        is_shared = np.zeros(borders[-1], np.int32)
+        is_shared[np.add.outer(run["shifts"], np.arange(shingle_words))] = 1
+        starts, sizes = borders[:-1], np.diff(borders)
+        is_copy = 2 * np.add.reduceat(is_shared, starts) > sizes
+        return list(zip(starts[is_copy].tolist(), sizes[is_copy].tolist()))
+
+    runs = clusters.where("is_run").select("first.*", "component", "keeper")
+    with_copies = _outside_keeper(runs).select("component").distinct()
+    members = lookup(clusters, with_copies, "component", spread_by="content", how="inner")
+    paragraphs = evidence.where("is_paragraph").drop("bucket")
+    members = paragraphs.join(members.selectExpr("content", "component AS bucket"), "content")
+    members = materialize(members, "runs")
+    shared = _held_earlier(members).groupBy(*_FORM)
+    shared = shared.agg(F.collect_list("shift").alias("shifts"), F.min("source").alias("source"))
+    shared = shared.join(members.select("content", "borders"), "content")
+    lines = per_value(copied_lines, F.struct("borders", "shifts"), _LINES)
+    return shared.withColumn("lines", lines).select(*_FORM, "source", F.inline("lines"))
 
 
 def _repeated_windows(evidence: DataFrame, min_words: int) -> DataFrame:

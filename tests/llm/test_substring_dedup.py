@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, product
+from itertools import accumulate, combinations, groupby, pairwise, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,20 +19,28 @@ def edited(text: str, *places: int) -> str:
     return " ".join("edit" if at in places else word for at, word in enumerate(text.split()))
 
 
+def plain_paragraphs(text: str) -> list[tuple[range, ...]]:
+    """Each long line and each long run of short ones, as the places of the words of its lines."""
+    sizes = (len(line.split()) for line in text.encode().split(b"\n"))
+    lines, paragraphs = (range(*span) for span in pairwise(accumulate(sizes, initial=0))), []
+    for is_long, run in groupby(lines, lambda line: len(line) >= 50):
+        paragraphs += zip(run) if is_long else [tuple(run)]
+    return [lines for lines in paragraphs if sum(map(len, lines)) >= 50]
+
+
 def plain_removals(texts: dict[int, str]) -> dict[int, set[int]]:
     """The places of the words that each document should lose."""
-    removed, holders, paragraphs = defaultdict(set), {}, {}
+    removed, holders, paragraphs, layouts = defaultdict(set), {}, {}, {}
     for doc_id, text in sorted(texts.items()):
-        words, start = tuple(text.encode().lower().split()), 0
+        words = tuple(text.encode().lower().split())
         for at in range(len(words) - 49):
             if holders.setdefault(hash(words[at : at + 50]), doc_id) != doc_id:
                 removed[doc_id].update(range(at, at + 50))
-        for line in text.encode().split(b"\n"):
-            stop = start + len(line.split())
-            if stop - start >= 50:
-                shingles = {words[at : at + 5] for at in range(start, stop - 4)}
-                paragraphs[doc_id, start, stop] = shingles
-            start = stop
+        for lines in plain_paragraphs(text):
+            start, stop = lines[0].start, lines[-1].stop
+            shingles = {at: words[at : at + 5] for at in range(start, stop - 4)}
+            paragraphs[doc_id, start, stop] = set(shingles.values())
+            layouts[doc_id, start, stop] = lines, shingles
     sharing = defaultdict(list)
     for place, shingles in paragraphs.items():
         for shingle in shingles:
@@ -45,7 +53,12 @@ def plain_removals(texts: dict[int, str]) -> dict[int, set[int]]:
     )
     for (doc_id, start, stop), group in groups_of(paragraphs, similar).items():
         if doc_id != min(group)[0]:
-            removed[doc_id].update(range(start, stop))
+            lines, shingles = layouts[doc_id, start, stop]
+            earlier = set().union(*(paragraphs[place] for place in group if place[0] < doc_id))
+            shared = {at + step for at in shingles if shingles[at] in earlier for step in range(5)}
+            for line in lines:
+                if len(line) >= 50 or 2 * len(shared.intersection(line)) > len(line):
+                    removed[doc_id].update(line)
     return removed
 
 
@@ -161,6 +174,26 @@ def test_a_passage_is_cut_wherever_a_later_document_repeats_it(spark, as_if_huge
         assert {at for span in row.removed_spans for at in range(*span)} == expected[row.doc_id]
 
 
+def test_an_edited_passage_of_short_lines_is_cut_and_new_lines_stay(spark):
+    def in_lines(text: str, *breaks: int) -> str:
+        spans = pairwise([0, *breaks, None])
+        return "\n\n".join(" ".join(text.split()[start:stop]) for start, stop in spans)
+
+    passage, paragraph, own = prose(1, 96), prose(2, 140), prose(3, 70)
+    lines = in_lines(edited(paragraph, 45, 90), 35, 70, 105)
+    cases = [
+        (1, *[in_lines(passage, 25, 73, 75)] * 2, []),
+        (2, in_lines(edited(passage, 25, 46), 25, 73, 75), "", [1]),
+        (3, paragraph, paragraph, []),
+        (4, f"a new title\n{lines}\n{own}\n" * 2, f"a new title\n{own}\n" * 2, [3]),
+        (5, edited(passage, 30, 60), "", [1]),
+        (6, *[in_lines(edited(passage, 20, 40, 70), 25, 73, 75)] * 2, []),
+    ]
+    rows = remove_repeated_passages(corpus(spark, [case[:2] for case in cases])).collect()
+    found = sorted((row.doc_id, row.text, row.copied_from) for row in rows)
+    assert found == [(doc_id, text, sources) for doc_id, _, text, sources in cases]
+
+
 def test_the_sample_loses_what_brute_force_removes(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     texts = dict(zip(table["doc_id"], table["text"]))
