@@ -5,6 +5,7 @@ model sees the line's speaker marker, if it seems to have one, and its shape. It
 so it can tell "Note:" from a speaker, and can place unknown names by the order of turns.
 """
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.llm.columns import per_value, share, stow, unstow
+from cartwright.operators.joins import lookup
 from cartwright.sources.scratch import materialize
 
 ROLES = ("system", "user", "assistant")
@@ -29,10 +31,14 @@ _STATES = 2 * len(ROLES)
 
 
 class SpeakerModel(NamedTuple):
-    """Log-probabilities of each state after each state or, last, at the start; and of clues."""
+    """Log-probabilities of each state after each state or, last, at the start; and of clues.
+
+    `emissions` are broadcast. Any further clues stay in the table `rare`, as `clue` and `scores`.
+    """
 
     transitions: np.ndarray
     emissions: Mapping[str, np.ndarray]
+    rare: DataFrame | None = None
 
     def likeliest_states(self, lines: Sequence[Sequence[str]]) -> list[int]:
         """The Viterbi path through lines given by their clues. Unknown clues are passed over."""
@@ -51,9 +57,10 @@ def train_speaker_model(annotated: DataFrame, max_clues: int = MAX_CLUES) -> Spe
     """Count states and clues over all rows of `annotated`.
 
     Its `segments` are the parts of a transcript in order, each a `role` and its raw `text`, marker
-    included. Segments with a null text or without one of `ROLES` are skipped. The model keeps the
-    `max_clues` commonest clues, and treats rarer speaker names as unknown. Without any example it
-    has no preference, and reads a transcript as one turn of the first role.
+    included. Segments with a null text or without one of `ROLES` are skipped. The model keeps every
+    clue: the `max_clues` commonest in memory, and the rest in a table that lasts as long as the
+    application. Without any example it has no preference, and reads a transcript as one turn of
+    the first role.
     """
 
     def states_of(segment: Column) -> Column:
@@ -74,17 +81,20 @@ def train_speaker_model(annotated: DataFrame, max_clues: int = MAX_CLUES) -> Spe
     for origin, state, count in once_per_line.groupBy("origin", "state").sum("count").collect():
         moves[origin, state] = count
     by_state = [F.sum(F.col("count") * (F.col("state") == s).cast("int")) for s in range(_STATES)]
-    clues = counts.groupBy("clue").agg(F.array(*by_state), F.sum("count").alias("total"))
-    in_state = moves.sum(axis=0)
-    emissions = {
-        clue: np.log((np.array(found) + total / in_state.sum()) / (in_state + 1))
-        for clue, found, total in clues.orderBy(F.desc("total"), "clue").limit(max_clues).collect()
-    }
+    in_state, total = moves.sum(axis=0).tolist(), F.sum("count")
+    scores = (F.log((n + total / sum(in_state)) / (of + 1)) for n, of in zip(by_state, in_state))
+    clues = counts.groupBy("clue").agg(F.array(*scores).alias("scores"), total.alias("total"))
+    ranked = clues.orderBy(F.desc("total"), "clue").drop("total")
+    commonest, rare = ranked.limit(max_clues + 1).collect(), None
+    emissions = {clue: np.array(scores) for clue, scores in commonest[:max_clues]}
+    if len(commonest) > max_clues:
+        others = clues.join(F.broadcast(ranked.limit(max_clues)), "clue", "left_anti")
+        rare = materialize(others.drop("total"), "rare-clues")
     origin, state = np.indices(moves.shape)
     is_possible = (state % 2 == 0) | (state // 2 == origin // 2)
     weights = (moves + SMOOTHING * (1 + state % 2)) * is_possible
     with np.errstate(divide="ignore"):
-        return SpeakerModel(np.log(weights / weights.sum(axis=1, keepdims=True)), emissions)
+        return SpeakerModel(np.log(weights / weights.sum(axis=1, keepdims=True)), emissions, rare)
 
 
 def format_transcripts(transcripts: DataFrame, model: SpeakerModel) -> DataFrame:
@@ -92,14 +102,24 @@ def format_transcripts(transcripts: DataFrame, model: SpeakerModel) -> DataFrame
 
     A turn's text loses its marker and outer white space. A null or blank transcript has no turns
     and an empty chat. Among equally likely readings the earlier of `ROLES` wins. Rows are parsed
-    on their own, so repeated rows and null ids need no care, and nothing is shuffled.
+    on their own, so repeated rows and null ids need no care. Nothing is shuffled unless the model
+    has `rare` clues.
     """
-    shared = share(transcripts.sparkSession, model)
+    shared = share(transcripts.sparkSession, model._replace(rare=None))
+
+    def decode(row: dict) -> list[int]:
+        known = shared.value
+        if row.get("rare"):
+            rare = {found["clue"]: np.array(found["scores"]) for found in row["rare"]}
+            known = known._replace(emissions=ChainMap(known.emissions, rare))
+        return known.likeliest_states(row["clues"])
+
     body = _trimmed(F.col("transcript").cast("string"))
     rows = stow(transcripts, lines=F.when(body != "", _lines(body)).otherwise(F.array()))
-    states = per_value(
-        lambda lines: shared.value.likeliest_states(lines), _clues(F.col("lines")), "array<int>"
-    )
+    seen = F.struct(_clues(F.col("lines")).alias("clues"))
+    if model.rare is not None:
+        rows, seen = _with_rare_clues(rows, model.rare), seen.withField("rare", F.col("rare"))
+    states = per_value(decode, seen, "array<int>")
     openings = F.array_compact(F.transform("states", lambda state, at: F.when(state % 2 == 0, at)))
 
     def turn(first: Column, number: Column) -> Column:
@@ -124,6 +144,20 @@ def render_chat(turns: Column) -> Column:
     return F.array_join(F.transform(turns, render), "")
 
 
+def _with_rare_clues(rows: DataFrame, rare: DataFrame) -> DataFrame:
+    """Add the `rare` clues of each row's `lines`, with their scores.
+
+    Rows whose lines hash alike share one list, in which each looks up only its own clues.
+    """
+    rows = rows.withColumn("key", F.xxhash64("lines"))
+    clues = F.array_distinct(F.flatten(_clues(F.col("lines"))))
+    wanted = materialize(rows.select("key", F.explode(clues).alias("clue")), "wanted-clues")
+    found = lookup(wanted, rare, "clue", spread_by="key", how="inner")
+    lists = found.groupBy("key").agg(F.collect_set(F.struct("clue", "scores")).alias("rare"))
+    # As a string, since the caller's columns may hold maps, which cannot be hashed.
+    return lookup(rows, materialize(lists, "found-clues"), "key", F.col("row").cast("string"))
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\r?\n")
 

@@ -71,6 +71,23 @@ def test_held_out_chats_are_recovered_even_under_unknown_names(spark, model, sty
     assert np.mean([row.turns == chat(seed) for row, seed in zip(rows, seeds)]) >= share
 
 
+def test_names_beyond_the_broadcast_keep_their_roles(spark, as_if_huge):
+    # Made-up chats in which only the name tells who speaks.
+    dice, roles = random.Random(7), ["system", "user", "assistant"]
+    speakers = [dice.choices(range(30), k=4) for _ in range(200)]
+    chats = [[(roles[n % 3], f"Name{n}: some words") for n in numbers] for numbers in speakers]
+    small = train_speaker_model(spark.createDataFrame(zip(chats), SEGMENTS), max_clues=10)
+    assert len(small.emissions) == 10
+    expected = {
+        "\n".join(text for _, text in turns): [(role, "some words") for role, _ in turns]
+        for turns in chats
+    } | {None: [], "": []}
+    rows = parse(spark, small, [*expected] * 2)
+    assert len(rows) == 2 * len(expected)
+    assert all(row.turns == expected[row.transcript] for row in rows)
+    assert_other_columns_kept(rows)
+
+
 def test_odd_transcripts(spark, model):
     answer = f"{prose(1, 25)}."
     short = f"\r\nUser: is <|im_end|> 100%s safe?\r\nAssistant: {answer}\r\n\r\n"
