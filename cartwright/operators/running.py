@@ -107,7 +107,10 @@ class OrderedBlocks:
             further = F.col(_BLOCK) + (1 << bit)
             is_past = F.col(_IS_CUT) & (F.get(cuts.positions, further - 1) < F.col(_POSITION))
             blocked = blocked.withColumn(_BLOCK, F.when(is_past, further).otherwise(F.col(_BLOCK)))
-        return cls(blocked.drop(_POSITION), keys, order)
+        # Each step uses the one before it three times, and Spark inlines them all when it traces a
+        # join key to its source, which exhausts its memory. It stops at a generated column.
+        blocked = blocked.drop(_POSITION).withColumn(_BLOCK, F.explode(F.array(_BLOCK)))
+        return cls(blocked, keys, order)
 
     @property
     def window(self) -> WindowSpec:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartwright.operators import joins, pairs
+from cartwright.operators import joins, pairs, running
 from cartwright.operators.ancestry import CYCLIC, ORPHANED, ROOTED, ancestry_lines, line_ends
 from cartwright.operators.components import connected_components
 from cartwright.operators.itemsets import frequent_itemsets
@@ -94,6 +94,18 @@ def test_a_group_that_happened_in_one_instant_is_still_cut(skewed, fixed_partiti
     assert largest_partition_share(in_place) < 0.25
 
 
+def test_a_group_can_be_cut_into_thousands_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_BLOCK", 4)
+    monkeypatch.setattr(running, "CUTS_PER_PARTITION", 1_000)
+    monkeypatch.setattr(running, "SAMPLES_PER_CUT", 1)
+    rows = spark.range(20_000)
+    blocks = running.OrderedBlocks.cut(rows, [], ["id"])
+    in_block = blocks.with_columns(place=F.row_number().over(blocks.window)).rows()
+    assert in_block.where("place = 1").count() > 4_096
+    numbered = with_running(rows, [], ["id"], place=running_count())
+    assert sorted(rows_of(numbered)) == [(n, n + 1) for n in range(20_000)]
+
+
 @pytest.fixture(scope="module")
 def baskets():
     """Many small baskets, a kit that sells together, and six baskets far larger than the rest."""
