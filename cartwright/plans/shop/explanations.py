@@ -17,6 +17,7 @@ from cartwright.sources.scratch import materialize
 
 DIMENSIONS = ("state_code", "site_id", "payment_mode_id", "price_band")
 REGULAR_PRICE_MARGIN = 0.1
+CELLS_PER_TASK = 25_000
 # The product is wrapped in a struct, so that the unknown product joins like any other.
 _RISE = ("product", "month")
 
@@ -38,7 +39,7 @@ def abandonment_increase_drivers(
     contributions add up to it, and `is_evident` is false where one could be mere noise.
     """
     cells = materialize(_finest_cells(spark, data_dir), "abandonment-cells")
-    causes = _causes(_segments(cells), min_z)
+    causes = _causes(_segments(cells, min_z), min_z)
     fixed = (F.when(_fixes(F.col("fixed"), name), name) for name in DIMENSIONS)
     cause = F.when(F.col("fixed") > 0, "segment").when(F.isnull("previous_month"), "launch")
     contribution = F.col("entry_count") - F.col("previous_count")
@@ -103,27 +104,37 @@ def _with_price_band(entries: DataFrame) -> DataFrame:
     return priced.withColumn("price_band", band)
 
 
-def _segments(cells: DataFrame) -> DataFrame:
-    """The counts in both months of every segment of every rise. With `fixed` 0 it is the whole."""
+def _segments(cells: DataFrame, min_z: float) -> DataFrame:
+    """The counts in both months of every rise (`fixed` 0) and of its segments that grew by `min_z`.
+
+    No segment can grow by more than one that was empty and now holds the whole month, so a rise
+    is not broken up if even that would be too little.
+    """
     product = F.struct("product_id").alias("product")
     monthly = cells.groupBy("product_id", "month").agg(F.sum("entry_count").alias("entry_count"))
-    rises = rising_months(monthly).select(product, "month", "previous_month", "increase")
+    may_have_segments = F.isnotnull("previous_month") & (
+        _growth(F.lit(0), F.col("entry_count")) >= min_z
+    )
+    finest = F.when(may_have_segments, 2 ** len(DIMENSIONS) - 1).otherwise(0).alias("finest")
+    rises = rising_months(monthly).select(product, "month", "previous_month", "increase", finest)
     compared = rises.withColumn("cell_month", F.explode(F.array("previous_month", "month"))).join(
         cells.select(product, F.col("month").alias("cell_month"), *DIMENSIONS, "entry_count"),
         ["product", "cell_month"],
     )
     is_current, fixed = (F.col("cell_month") == F.col("month")).cast("int"), F.col("fixed")
-    finest = F.when(F.isnull("previous_month"), 0).otherwise(2 ** len(DIMENSIONS) - 1)
-    # Shuffling by rise comes first, so that the sixteenfold expansion stays within each task.
+    # Shuffling by rise comes first, so that the sixteenfold expansion stays within each task. Spark
+    # would size those tasks by the rows before the expansion, and their sums would spill to disk.
+    tasks = cells.count() // CELLS_PER_TASK + 1
     return (
-        compared.repartition(*_RISE)
-        .withColumn("fixed", F.explode(F.sequence(F.lit(0), finest)))
+        compared.repartition(tasks, *_RISE)
+        .withColumn("fixed", F.explode(F.sequence(F.lit(0), "finest")))
         .withColumns({name: F.when(_fixes(fixed, name), F.col(name)) for name in DIMENSIONS})
         .groupBy(*_RISE, "previous_month", "increase", "fixed", *DIMENSIONS)
         .agg(
             F.sum(F.col("entry_count") * (1 - is_current)).alias("previous_count"),
             F.sum(F.col("entry_count") * is_current).alias("entry_count"),
         )
+        .where((fixed == 0) | (_growth(F.col("previous_count"), F.col("entry_count")) >= min_z))
     )
 
 
@@ -147,7 +158,7 @@ def _causes(segments: DataFrame, min_z: float) -> DataFrame:
     segment = F.struct("fixed", *DIMENSIONS, "previous_count", "entry_count")
     is_whole, growth = F.col("fixed") == 0, _growth(F.col("previous_count"), F.col("entry_count"))
     ranked = F.struct(-growth, F.bit_count("fixed"), segment.alias("segment"))
-    candidates = F.collect_list(F.when(~is_whole & (growth >= min_z), ranked))
+    candidates = F.collect_list(F.when(~is_whole, ranked))
     rises = segments.groupBy(*_RISE, "previous_month", "increase").agg(
         F.max(F.when(is_whole, segment)).alias("whole"), F.sort_array(candidates).alias("ranked")
     )

@@ -111,3 +111,28 @@ def test_the_segments_are_those_that_brute_force_picks(spark, awkward_dir):
                 scores = {other: scores[other] for other in apart}
                 before[()], after[()] = before[()] - before[segment], after[()] - after[segment]
             assert not any(map(stands_out, scores))
+
+
+def write_unlocated_shop(folder, carts, entries) -> str:
+    write_feed(folder, CARTS, carts)
+    write_feed(folder, ENTRIES, entries)
+    write_feed(folder, ADDRESSES, [])
+    return write_feed(folder, REGIONS, [])
+
+
+def test_a_task_expands_a_bounded_number_of_cells(spark, tmp_path):
+    months = enumerate([4] * 10 + [5] * 20)
+    carts = [cart(pk, datetime(2022, month, 1), site=pk, paymentmode=pk) for pk, month in months]
+    entries = [entry(pk, pk % 30, product=pk // 30) for pk in range(60_000)]
+    causes = abandonment_increase_drivers(spark, write_unlocated_shop(tmp_path, carts, entries))
+    explained = Counter((row.cause, row.contribution) for row in causes.collect())
+    assert explained == {("launch", 10): 2_000, ("across_the_board", 10): 2_000}
+    assert len(entries) / causes.rdd.getNumPartitions() <= 25_000
+
+
+def test_the_smallest_month_that_can_hold_a_cause_is_broken_up(spark, tmp_path):
+    months = enumerate([4] * 8 + [5] * 9)
+    carts = [cart(pk, datetime(2022, month, 1), site=month) for pk, month in months]
+    data_dir = write_unlocated_shop(tmp_path, carts, [entry(pk, pk) for pk in range(17)])
+    causes = abandonment_increase_drivers(spark, data_dir).where("cause = 'segment'")
+    assert rows_of(causes.select("dimensions", "site_id", "z_score")) == [("site_id", 5, 3.0)]
